@@ -25,6 +25,7 @@ class Logistic:
 
     c: float = 1.0
     max_iterations: int = 3_000
+    tolerance: float = 1e-6
     weighting: Weighting = "balanced"
 
     def estimator(self, total_weight: float) -> Estimator:
@@ -35,7 +36,7 @@ class Logistic:
             regParam=1 / (self.c * total_weight),
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-8,
+            tol=self.tolerance,
         )
 
 

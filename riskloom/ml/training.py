@@ -8,11 +8,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from riskloom.columns import LABEL, ROW_ID, TIMESTAMP
 from riskloom.functions.sql import literal
-from riskloom.ml.learners import WEIGHT, Learner
+from riskloom.ml.learners import WEIGHT, Learner, Logistic
 from riskloom.ml.matrix import deal_rows
 from riskloom.ml.model import FEATURES, FraudModel, fit_preprocessing, predict
 from riskloom.operators import splits
@@ -27,6 +30,21 @@ def _fit(rows: DataFrame, counts: splits.ClassCounts, learner: Learner) -> Trans
     return estimator.fit(with_columns(rows, {WEIGHT: splits.row_weight(weights)}))
 
 
+def _fit_part(rows: DataFrame, counts: splits.ClassCounts, learner: Learner) -> Transformer:
+    """Fit on a sample or on some folds, in which an input may happen to be constant.
+
+    MLlib would find a deviation of rounding noise for it and divide by that, which stalls the
+    logistic solver. Zeroing the input gives the same optimum: no coefficient for it.
+    """
+    if isinstance(learner, Logistic):
+        low, high = rows.select(Summarizer.metrics("min", "max").summary(rows[FEATURES])).first()[0]
+        varies = low.toArray() < high.toArray()
+        if not varies.all():
+            mask = ElementwiseProduct(scalingVec=Vectors.dense(varies), inputCol="_all", outputCol=FEATURES)
+            rows = mask.transform(rows.withColumnRenamed(FEATURES, "_all"))
+    return _fit(rows, counts, learner)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Training rows as stored feature vectors, with the preprocessing that was learned from them.
@@ -94,10 +112,10 @@ def compare(training: TrainingSet, validation: DataFrame, learners: Mapping[str,
 
     def score(name: str) -> DataFrame:
         if len(counts) == 2:
-            scored = predict(held_out, _fit(sample, counts, learners[name]), [ROW_ID, LABEL])
+            scored = predict(held_out, _fit_part(sample, counts, learners[name]), [ROW_ID, LABEL])
         else:
             scored = select(held_out, [ROW_ID, LABEL], **{PROBABILITY: literal(float(1 in counts))})
-        return materialize(with_columns(scored, {"model_name": literal(name)}))
+        return with_columns(materialize(scored), {"model_name": literal(name)})
 
     scores = union_all(side_by_side(sample.sparkSession, [partial(score, name) for name in learners]))
     return Comparison(scores, materialize(rank_models(evaluate(scores, by=["model_name"]))))
@@ -124,12 +142,12 @@ def tune(training: TrainingSet, settings: Sequence[Learner], folds: int = splits
         outside = {c: sum(n for fold, label, n in sizes if fold != fold_no and label == c) for c in (0, 1)}
         held_out = folded.where(f"fold_no = {fold_no}")
         if all(outside.values()):
-            classifier = _fit(folded.where(f"fold_no <> {fold_no}"), outside, settings[setting_no])
+            classifier = _fit_part(folded.where(f"fold_no <> {fold_no}"), outside, settings[setting_no])
             scored = predict(held_out, classifier, ["fold_no", LABEL])
         else:
             scored = select(held_out, ["fold_no", LABEL], **{PROBABILITY: "double(NULL)"})
         # Storing the scores lets the model go before the next one is fitted.
-        return materialize(with_columns(scored, {"setting_no": str(setting_no)}))
+        return with_columns(materialize(scored), {"setting_no": str(setting_no)})
 
     key = ["setting_no", "fold_no"]
     tried = [(setting_no, fold_no) for setting_no in range(len(settings)) for fold_no in range(folds)]

@@ -63,7 +63,7 @@ def refresh_customer_features(spark: SparkSession, uploads: str, dictionary: str
     """Insert the records of new uploads, and update the rows whose windows they fall into.
 
     Only the affected customers' rows near the new records are read again, and only rows that
-    change are written. ``change_kind`` says what last happened to a row.
+    change are written. ``change_kind`` compares a row with the table as it was started.
     """
     features = BatchTable.open(spark, table, _FEATURE_KEY)
     stored = features.read()
@@ -84,4 +84,4 @@ def _changed_rows(stored: DataFrame, added: DataFrame) -> DataFrame:
     pool = near.unionByName(with_columns(added, {"is_added": "TRUE"}), allowMissingColumns=True)
     recomputed = with_behaviour(pool, [*BEHAVIOUR, Trailing("n_added", "count", LONGEST_SPAN, "is_added")])
     changed = recomputed.where("is_added OR n_added > 0")
-    return with_columns(changed, {"change_kind": "IF(is_added, 'inserted', 'updated')"})
+    return with_columns(changed, {"change_kind": "IF(origin = 'upload', 'inserted', 'updated')"})

@@ -58,12 +58,19 @@ def _split_and_prepare(
 
 
 def fit_model(
-    spark: SparkSession, payments: str, output: str, learner: Learner, stored_inputs_only: bool = False
+    spark: SparkSession,
+    payments: str,
+    output: str,
+    candidate: str,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
+    stored_inputs_only: bool = False,
 ) -> JobResult:
-    """Fit one learner on the earlier payments, save it and score the later ones.
+    """Fit one of the candidates on the earlier payments, save it and score the later ones.
 
-    Boosted trees without class weights also get their training loss per round written out.
+    With ``stored_inputs_only`` it sees only the measures and flags, and so needs no history to
+    score. Boosted trees without class weights also get their learning curve written out.
     """
+    learner = candidates[candidate].learner
     rows, training = _split_and_prepare(spark, payments, learner, stored_inputs_only)
     if not training.has_both_classes:
         return publish(_no_scores(rows), output, skipped=_ONE_CLASS)
@@ -76,18 +83,23 @@ def fit_model(
 
 
 def tune_model(
-    spark: SparkSession, payments: str, output: str, candidate: Candidate, stored_inputs_only: bool = False
+    spark: SparkSession,
+    payments: str,
+    output: str,
+    candidate: str,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
+    stored_inputs_only: bool = False,
 ) -> JobResult:
     """Cross-validate a candidate's grid on the training rows, then refit and save the best setting.
 
     Returns one row per setting and fold, with a column for each field of the grid.
     """
-    _, training = _split_and_prepare(spark, payments, candidate.learner, stored_inputs_only)
-    settings = candidate.settings()
+    settings = candidates[candidate].settings()
+    _, training = _split_and_prepare(spark, payments, settings[0], stored_inputs_only)
     best, trials = tune(training, settings)
     tried = {
         name: f"array({literals(getattr(setting, name) for setting in settings)})[setting_no]"
-        for name in candidate.grid
+        for name in candidates[candidate].grid
     }
     trials = write_stage(with_columns(trials, tried), f"{output}/trials")
     if not training.has_both_classes:

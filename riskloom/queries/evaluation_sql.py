@@ -60,7 +60,7 @@ dated AS (
     SELECT *, strftime(txn_timestamp, '%Y-%m') AS month, round(fraud_probability, 9) AS score FROM scored),
 segments(is_fraud, score, dimension, group_value) AS (
     {stacked("dated", ("channel", "kyc_tier", "home_country", "month"), "is_fraud, score")})
-{metrics("segments", ["dimension", "group_value"])}"""
+{metrics("(FROM segments WHERE group_value IS NOT NULL)", ["dimension", "group_value"])}"""
 
 SAVED_MODEL_LEADERBOARD = f"""
 {_FEATURED}, {SPLITS},

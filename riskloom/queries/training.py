@@ -33,41 +33,41 @@ INTERACTIVE: Candidates = resized(
 _TRIAL = ("fold_no", "pr_auc", "mean_pr_auc", "is_chosen")
 
 
-def _fit(spark: SparkSession, data_dir: str, candidate: Candidate, stored_inputs_only: bool = False) -> DataFrame:
+def _fit(spark: SparkSession, data_dir: str, name: str, candidates: Candidates) -> DataFrame:
     payments, output = DataFolder(data_dir).payments, new_folder(spark, "fit")
-    result = train.fit_model(spark, payments, output, candidate.learner, stored_inputs_only)
+    result = train.fit_model(spark, payments, output, name, candidates, stored_inputs_only=name == "logistic")
     return select(result.table, [ROW_ID, LABEL, PROBABILITY])
 
 
-def _tune(spark: SparkSession, data_dir: str, candidate: Candidate, stored_inputs_only: bool = False) -> DataFrame:
+def _tune(spark: SparkSession, data_dir: str, name: str, candidates: Candidates) -> DataFrame:
     payments, output = DataFolder(data_dir).payments, new_folder(spark, "tuning")
-    result = train.tune_model(spark, payments, output, candidate, stored_inputs_only)
-    return select(result.table, [*candidate.grid, *_TRIAL])
+    result = train.tune_model(spark, payments, output, name, candidates, stored_inputs_only=name == "logistic")
+    return select(result.table, [*candidates[name].grid, *_TRIAL])
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Later payments as scored by a balanced logistic regression on the measures and flags."""
-    return _fit(spark, data_dir, candidates["logistic"], stored_inputs_only=True)
+    return _fit(spark, data_dir, "logistic", candidates)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Later payments as scored by a balanced random forest on the full features."""
-    return _fit(spark, data_dir, candidates["random_forest"])
+    return _fit(spark, data_dir, "random_forest", candidates)
 
 
 def fit_boosted_weighted(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """Later payments as scored by boosted trees for which fraud counts tenfold."""
-    return _fit(spark, data_dir, candidates["boosted_weighted"])
+    return _fit(spark, data_dir, "boosted_weighted", candidates)
 
 
 def fit_boosted_balanced(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """Later payments as scored by class-balanced boosted trees."""
-    return _fit(spark, data_dir, candidates["boosted_balanced"])
+    return _fit(spark, data_dir, "boosted_balanced", candidates)
 
 
 def fit_boosted_plain(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """Later payments as scored by unweighted boosted trees; their learning curve is written."""
-    return _fit(spark, data_dir, candidates["boosted_plain"])
+    return _fit(spark, data_dir, "boosted_plain", candidates)
 
 
 def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
@@ -78,18 +78,18 @@ def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates =
 
 def tune_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Average precision per fold for each strength of regularisation; the best is refitted."""
-    trials = _tune(spark, data_dir, candidates["logistic"], stored_inputs_only=True)
+    trials = _tune(spark, data_dir, "logistic", candidates)
     return trials.withColumnRenamed("c", "c_value")
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """Average precision per fold for each forest size; the best is refitted."""
-    return _tune(spark, data_dir, candidates["random_forest"])
+    return _tune(spark, data_dir, "random_forest", candidates)
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """Average precision per fold for random settings of balanced boosting; the best is refitted."""
-    return _tune(spark, data_dir, candidates["boosted_balanced"])
+    return _tune(spark, data_dir, "boosted_balanced", candidates)
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
@@ -108,8 +108,7 @@ def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candid
 def retrain_and_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
     data, output = DataFolder(data_dir), new_folder(spark, "retraining")
-    learner = CANDIDATES["logistic"].learner
-    fitted = train.fit_model(spark, data.payments, f"{output}/fit", learner, stored_inputs_only=True)
+    fitted = train.fit_model(spark, data.payments, f"{output}/fit", "logistic", stored_inputs_only=True)
     shown = [*RECORD_KEY, "transaction_id", *DECISION]
     if "skipped" in fitted.report:
         return select(fitted.table.selectExpr("*", "0L AS upload_id", "0L AS line_no"), shown)

@@ -50,3 +50,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     pd.testing.assert_frame_equal(actual.to_pandas(), expected.to_pandas(), rtol=1e-9, atol=1e-12)
     assert [column.null_count for column in actual] == [column.null_count for column in expected]
+
+
+def read_report_table(folder: Path, sep: str = ",") -> pd.DataFrame:
+    """The single delimited file that a report folder must hold."""
+    (file,) = folder.glob("part-*")
+    return pd.read_csv(file, sep=sep, keep_default_na=False, na_values=[""])
