@@ -20,6 +20,11 @@ def lines(text: str) -> str:
     return f"split({text}, {literal(_LINE_END)})"
 
 
+def record_count(text: str) -> str:
+    """How many lines after the header are not empty."""
+    return f"coalesce(array_size(filter({lines(text)}, (line, at) -> at > 0 AND line <> '')), 0)"
+
+
 def first_line(text: str) -> str:
     """The header line of a file, without a byte-order mark."""
     line = f"get(split({text}, {literal(_LINE_END)}, 2), 0)"

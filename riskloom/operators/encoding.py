@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import CATEGORIES
 from riskloom.functions.sql import literal, quote, text_array
-from riskloom.operators.frames import (
-    MAX_BROADCAST_BYTES,
-    MAX_BROADCAST_ROWS,
-    aggregate,
-    select,
-    unpivot,
-    with_columns,
-)
+from riskloom.operators.frames import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, aggregate, select, unpivot, with_columns
 from riskloom.operators.layout import UNSAFE_RUN, safe_names
 from riskloom.operators.learned import Learned
 from riskloom.operators.ordering import with_position
@@ -71,13 +64,13 @@ class Vocabulary(Learned):
         kept = [name for name in df.columns if name not in self.levels]
         return select(df, kept, **self.indicators(kept))
 
-    def active_indicators(self) -> str:
-        """A row's indicators that are 1, as a sorted array of ``<column>_<level>``."""
+    def active_indicators(self, separator: str) -> str:
+        """A row's indicators that are 1, each as ``<column>_<level>``, by column name."""
         active = [
             f"IF(array_contains({text_array(levels)}, {quote(c)}), {literal(f'{c}_')} || {quote(c)}, NULL)"
-            for c, levels in self.levels.items()
+            for c, levels in sorted(self.levels.items())
         ]
-        return f"sort_array(array_compact(array({', '.join(active)})))"
+        return f"concat_ws({literal(separator)}, {', '.join(active)})"
 
     def with_slots(self, df: DataFrame) -> DataFrame:
         """Add the sparse form: per column, the number of its indicator that is 1, or null."""

@@ -109,15 +109,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(small, df.schema))
 
 
-def not_yet_in(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose key a much larger ``table`` lacks.
+def narrowed_to(table: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` with a key of ``df``: a mere scan while those keys are few."""
+    return table.join(broadcast_if_small(select(df, [key]).distinct()), key, "left_semi")
 
-    A plain anti join would shuffle every key of the table. Here it is first narrowed to the keys
-    of ``df``, which takes only a scan as long as those can be broadcast.
-    """
-    offered = broadcast_if_small(select(df, [key]).distinct())
-    present = select(table, [key]).join(offered, key, "left_semi")
-    return df.join(broadcast_if_small(present.distinct()), key, "left_anti")
+
+def not_yet_in(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose key a large ``table`` lacks, without shuffling all of its keys."""
+    present = narrowed_to(select(table, [key]), df, key).distinct()
+    return df.join(broadcast_if_small(present), key, "left_anti")
 
 
 def spread(df: DataFrame) -> DataFrame:

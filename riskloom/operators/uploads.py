@@ -118,15 +118,20 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return select(failed, RECORD_KEY, reason=reason, line_text="line_text")
 
 
-def ingestion_status(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """Per upload: whether it was accepted, and how many sound and malformed records it has."""
-    counts = {"n_records": "count_if(NOT malformed)", "n_malformed": "count_if(malformed)"}
+def ingestion_status(uploads: DataFrame, expected: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Per upload: whether it was accepted, and how many records were ``stored`` or malformed."""
+    files = select(
+        _with_header(uploads, expected),
+        ["upload_id", "file_name", "missing_columns"],
+        n_lines=f"IF({IS_ACCEPTED}, {csv_text.record_count('csv_text')}, 0)",
+    )
     return select(
-        headers.join(aggregate(records, ["upload_id"], counts), "upload_id", "left"),
+        files.distinct().join(aggregate(stored, ["upload_id"], {"n_stored": "count(*)"}), "upload_id", "left"),
         ["upload_id", "file_name"],
         status=f"IF({IS_ACCEPTED}, 'success', 'error')",
         missing_columns="missing_columns",
-        **{name: f"coalesce({name}, 0)" for name in counts},
+        n_records="coalesce(n_stored, 0)",
+        n_malformed="n_lines - coalesce(n_stored, 0)",
     )
 
 

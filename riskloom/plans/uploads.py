@@ -49,14 +49,8 @@ class Inbox:
 def ingest_uploads(spark: SparkSession, uploads: str, dictionary: str, output: str) -> JobResult:
     """Store the sound records of accepted uploads, unlabelled, and each upload's status."""
     inbox = Inbox.read(spark, uploads, dictionary)
-    records = inbox.records()
-    status, _ = side_by_side(
-        spark,
-        [
-            lambda: write_stage(parsing.ingestion_status(inbox.headers(), records), f"{output}/status"),
-            lambda: write_stage(parsing.raw_records(records), f"{output}/records"),
-        ],
-    )
+    stored = write_stage(parsing.raw_records(inbox.records()), f"{output}/records")
+    status = write_stage(parsing.ingestion_status(inbox.deliveries, inbox.expected, stored), f"{output}/status")
     totals = status.selectExpr(
         "count(*) AS uploads",
         "count_if(status = 'error') AS refused_uploads",

@@ -10,9 +10,9 @@ from riskloom.operators import metrics, scoring, splits
 from riskloom.operators.features import FULL_INPUTS, LIGHT_INPUTS, with_full_features
 from riskloom.plans.score import DEPLOYED, score_payments
 from riskloom.plans.train import export_metrics
+from riskloom.queries.inputs import open_folder, read_history
 from riskloom.sources.csv_files import write_report_table
 from riskloom.sources.saved_models import load_named, load_usable
-from riskloom.sources.tables import DataFolder, read_history
 from riskloom.workspace import materialize, new_folder
 
 UPSTREAM_SCORE = "risk_score_internal"
@@ -44,20 +44,20 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable saved model's probability and decision for every payment."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     return score_payments(spark, data.payments, data.models, new_folder(spark, "predictions")).table
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's metrics on the history, by channel, identity tier, country and month."""
-    (model,) = load_named(spark, DataFolder(data_dir).models, [DEPLOYED])
+    (model,) = load_named(spark, open_folder(spark, data_dir).models, [DEPLOYED])
     featured = with_full_features(read_history(spark, data_dir))
     return backtest.metrics_by_segment(scoring.with_probability(featured, model, FULL_INPUTS))
 
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable saved models, ranked by average precision on the validation period."""
-    models, _ = load_usable(spark, DataFolder(data_dir).models)
+    models, _ = load_usable(spark, open_folder(spark, data_dir).models)
     featured = with_full_features(splits.with_time_split(read_history(spark, data_dir)))
     scored = scoring.score_with_each(featured.where(splits.IS_VALIDATION), models, FULL_INPUTS)
     return backtest.leaderboard(scored, [model.name for model in models])
@@ -65,7 +65,7 @@ def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved boosted model's log loss after each tree; also as a tab-separated file."""
-    (model,) = load_named(spark, DataFolder(data_dir).models, [BOOSTED_CANDIDATE])
+    (model,) = load_named(spark, open_folder(spark, data_dir).models, [BOOSTED_CANDIDATE])
     featured = with_full_features(read_history(spark, data_dir))
     curve = materialize(scoring.loss_by_round(featured, model, FULL_INPUTS))
     write_report_table(curve, new_folder(spark, "loss-curve"), order="tree_no", sep="\t")
@@ -74,6 +74,6 @@ def boosted_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the deployed model's decisions change when it gets only the light features."""
-    (model,) = load_named(spark, DataFolder(data_dir).models, [DEPLOYED])
+    (model,) = load_named(spark, open_folder(spark, data_dir).models, [DEPLOYED])
     featured = with_full_features(read_history(spark, data_dir))
     return scoring.decision_changes(featured, model, FULL_INPUTS, LIGHT_INPUTS)

@@ -10,20 +10,20 @@ from riskloom.operators.cleaning import clean_export, correct_categories
 from riskloom.operators.features import BEHAVIOUR_FEATURES, with_behaviour
 from riskloom.operators.frames import select
 from riskloom.plans.explore import BOXED_MEASURES, PLOTTED_MEASURES, explore, export_timelines
-from riskloom.sources.tables import DataFolder, read_history, read_payments
+from riskloom.queries.inputs import open_folder, read_export, read_history
 from riskloom.workspace import materialize, new_folder
 
 
 def channel_fraud_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw export: channels by fraud rate, and how active their customers were that day."""
-    raw = read_payments(spark, DataFolder(data_dir).export)
+    raw = read_export(spark, data_dir)
     cleaned = clean_export(select(raw, [ROW_ID, *KEYS, "customer_id", "channel", LABEL]))
     return fraud_rates.channel_activity(materialize(cleaned.drop(ROW_ID, "transaction_id")))
 
 
 def explore_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rates overall and by class, channel, tier, country, hour and weekday, with its files."""
-    return explore(spark, DataFolder(data_dir).payments, new_folder(spark, "exploration")).table
+    return explore(spark, open_folder(spark, data_dir).payments, new_folder(spark, "exploration")).table
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +84,5 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_customer_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's place in an export that is ordered by customer and time."""
-    result = export_timelines(spark, DataFolder(data_dir).payments, new_folder(spark, "timelines"))
+    result = export_timelines(spark, open_folder(spark, data_dir).payments, new_folder(spark, "timelines"))
     return select(result.table, [ROW_ID, "sort_pos", "customer_id", "transaction_id", TIMESTAMP])

@@ -9,34 +9,30 @@ from riskloom.functions.sql import literal
 from riskloom.operators import cleaning, profiling
 from riskloom.operators.frames import select, spread, union_all
 from riskloom.plans.ingest import ingest_export, prune_export
+from riskloom.queries.inputs import open_folder, read_export
 from riskloom.sources.stages import write_stage
-from riskloom.sources.tables import DataFolder, read_payments
 from riskloom.workspace import new_folder
 
 
-def _export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_payments(spark, DataFolder(data_dir).export)
-
-
 def _payment_columns_first(df: DataFrame) -> DataFrame:
     return select(df, dict.fromkeys([ROW_ID, *PAYMENT_COLUMNS, *df.columns]))
 
 
 def ingest_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned stage: one typed row per transaction, its first copy with a valid timestamp."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     result = ingest_export(spark, data.export, data.dictionary, new_folder(spark, "cleaned"))
     return _payment_columns_first(result.table)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule removes from the export, and how many remain."""
-    return profiling.cleaning_audit(_export(spark, data_dir))
+    return profiling.cleaning_audit(read_export(spark, data_dir))
 
 
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and null cells of the export as stored, once typed and once cleaned."""
-    raw = _export(spark, data_dir)
+    raw = read_export(spark, data_dir)
     stages = {"raw": raw, "typed": cleaning.type_payments(spread(raw)), "cleaned": cleaning.clean_export(raw)}
     return union_all(
         profiling.table_shape(df).selectExpr(f"{literal(name)} AS stage_name", "*") for name, df in stages.items()
@@ -45,41 +41,41 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the export repeats, and whether their copies disagree."""
-    return profiling.duplicate_transactions(spread(_export(spark, data_dir)))
+    return profiling.duplicate_transactions(spread(read_export(spark, data_dir)))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the cleaned export by missing values, and whether it is ready for modelling."""
-    return profiling.missing_report(cleaning.clean_export(_export(spark, data_dir)))
+    return profiling.missing_report(cleaning.clean_export(read_export(spark, data_dir)))
 
 
 def type_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure, the cells of the export that are missing, numbers, or something else."""
-    return profiling.type_anomalies(spread(_export(spark, data_dir)))
+    return profiling.type_anomalies(spread(read_export(spark, data_dir)))
 
 
 def export_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text columns of the export could be made numeric or boolean without losing a value."""
-    raw = _export(spark, data_dir)
+    raw = read_export(spark, data_dir)
     return profiling.text_kinds(spread(raw), cleaning.text_columns(raw))
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which typed columns of the export carry no information; the table is written without them."""
-    return prune_export(spark, DataFolder(data_dir).export, new_folder(spark, "pruned")).table
+    return prune_export(spark, open_folder(spark, data_dir).export, new_folder(spark, "pruned")).table
 
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of every category in the export, and the value it is corrected to."""
-    return profiling.category_spellings(_export(spark, data_dir))
+    return profiling.category_spellings(read_export(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per cleaned column, to spot those too wide for indicators."""
-    return profiling.approx_cardinality(cleaning.clean_text(spread(_export(spark, data_dir))))
+    return profiling.approx_cardinality(cleaning.clean_text(spread(read_export(spark, data_dir))))
 
 
 def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as it reads back from a CSV stage: unchanged, but for the missing tokens."""
-    stored = write_stage(spread(_export(spark, data_dir)), new_folder(spark, "csv-stage"), "csv")
+    stored = write_stage(spread(read_export(spark, data_dir)), new_folder(spark, "csv-stage"), "csv")
     return _payment_columns_first(stored)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.columns import IS_LABELLED, LABEL, MEASURES, ROW_ID, TIMESTAMP
 from riskloom.operators import distributions, splits
 from riskloom.operators.frames import select
-from riskloom.sources.tables import read_history
+from riskloom.queries.inputs import read_history
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from riskloom.operators.features import BEHAVIOUR_FEATURES
 from riskloom.operators.frames import select, with_columns
 from riskloom.operators.uploads import IS_ACCEPTED
 from riskloom.plans.score import DECISION
-from riskloom.sources.tables import DataFolder
+from riskloom.queries.inputs import open_folder
 from riskloom.streaming import arrivals, payments
 from riskloom.workspace import new_folder
 
@@ -21,26 +21,26 @@ def _output_and_progress(spark: SparkSession) -> tuple[str, str]:
 
 def stream_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per transaction of the streamed export, with its number of copies."""
-    stream = payments.follow_export(spark, DataFolder(data_dir).export, *_output_and_progress(spark))
+    stream = payments.follow_export(spark, open_folder(spark, data_dir).export, *_output_and_progress(spark))
     shown = ["customer_id", TIMESTAMP, "channel", "amount_usd", "fee", LABEL]
     return select(stream.result(), ["transaction_id", ROW_ID, "n_copies", *shown])
 
 
 def stream_channel_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily payment counts and fraud rates per channel of the streamed payments."""
-    source = DataFolder(data_dir).payments
+    source = open_folder(spark, data_dir).payments
     return payments.follow_channel_rates(spark, source, *_output_and_progress(spark)).result()
 
 
 def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behaviour features as of their latest streamed payment."""
-    source = DataFolder(data_dir).payments
+    source = open_folder(spark, data_dir).payments
     return payments.follow_customer_profiles(spark, source, *_output_and_progress(spark)).result()
 
 
 def score_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the arriving files: a row per scored record, and one per refused upload."""
-    data, (output, progress) = DataFolder(data_dir), _output_and_progress(spark)
+    data, (output, progress) = open_folder(spark, data_dir), _output_and_progress(spark)
     scores = arrivals.score_arrivals(spark, data.uploads, data.dictionary, data.models, output, progress).result()
     refused = arrivals.receipts(spark, output).read().where(f"NOT {IS_ACCEPTED}")
     outcomes = with_columns(scores, {"status": "'scored'"}).unionByName(
@@ -52,13 +52,13 @@ def score_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scoring_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of files received and refused, and of records dropped, scored and flagged."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     inputs = (data.uploads, data.dictionary, data.models)
     return arrivals.monitor_arrivals(spark, *inputs, *_output_and_progress(spark)).result()
 
 
 def _full_scores(spark: SparkSession, data_dir: str, grow_history: bool) -> DataFrame:
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     inputs = (data.uploads, data.dictionary, data.models, data.payments)
     stream = arrivals.score_arrivals_with_history(spark, *inputs, *_output_and_progress(spark), grow_history)
     return select(stream.result(), [*RECORD_KEY, "transaction_id", *BEHAVIOUR_FEATURES, *DECISION])

@@ -15,7 +15,7 @@ from riskloom.operators.metrics import PROBABILITY
 from riskloom.plans import train
 from riskloom.plans.end_to_end import train_from_export
 from riskloom.plans.score import DECISION, score_with_trained_model
-from riskloom.sources.tables import DataFolder, read_history
+from riskloom.queries.inputs import open_folder, read_history
 from riskloom.workspace import new_folder
 
 Candidates = Mapping[str, Candidate]
@@ -34,13 +34,13 @@ _TRIAL = ("fold_no", "pr_auc", "mean_pr_auc", "is_chosen")
 
 
 def _fit(spark: SparkSession, data_dir: str, name: str, candidates: Candidates) -> DataFrame:
-    payments, output = DataFolder(data_dir).payments, new_folder(spark, "fit")
+    payments, output = open_folder(spark, data_dir).payments, new_folder(spark, "fit")
     result = train.fit_model(spark, payments, output, name, candidates, stored_inputs_only=name == "logistic")
     return select(result.table, [ROW_ID, LABEL, PROBABILITY])
 
 
 def _tune(spark: SparkSession, data_dir: str, name: str, candidates: Candidates) -> DataFrame:
-    payments, output = DataFolder(data_dir).payments, new_folder(spark, "tuning")
+    payments, output = open_folder(spark, data_dir).payments, new_folder(spark, "tuning")
     result = train.tune_model(spark, payments, output, name, candidates, stored_inputs_only=name == "logistic")
     return select(result.table, [*candidates[name].grid, *_TRIAL])
 
@@ -72,7 +72,7 @@ def fit_boosted_plain(spark: SparkSession, data_dir: str, candidates: Candidates
 
 def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """Five candidates fitted on a 30% sample: their validation scores, metrics and the winner."""
-    result = train.compare_candidates(spark, DataFolder(data_dir).payments, new_folder(spark, "comparison"), candidates)
+    result = train.compare_candidates(spark, open_folder(spark, data_dir).payments, new_folder(spark, "comparison"), candidates)
     return select(result.table, ["model_name", ROW_ID, LABEL, PROBABILITY, "roc_auc", "pr_auc", "f1_score", "is_best"])
 
 
@@ -94,20 +94,20 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, candidates: Candidate
 
 def train_fraud_model(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """The latest payments as scored by the tuned winner of the comparison."""
-    result = train.train_from_payments(spark, DataFolder(data_dir).payments, new_folder(spark, "training"), candidates)
+    result = train.train_from_payments(spark, open_folder(spark, data_dir).payments, new_folder(spark, "training"), candidates)
     return select(result.table, [ROW_ID, LABEL, "model_name", *DECISION])
 
 
 def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
     """The export's latest transactions as scored at the end of the whole training path."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     result = train_from_export(spark, data.export, data.dictionary, new_folder(spark, "end-to-end"), candidates)
     return select(result.table, [ROW_ID, "transaction_id", LABEL, *DECISION])
 
 
 def retrain_and_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
-    data, output = DataFolder(data_dir), new_folder(spark, "retraining")
+    data, output = open_folder(spark, data_dir), new_folder(spark, "retraining")
     fitted = train.fit_model(spark, data.payments, f"{output}/fit", "logistic", stored_inputs_only=True)
     shown = [*RECORD_KEY, "transaction_id", *DECISION]
     if "skipped" in fitted.report:

@@ -10,18 +10,18 @@ from riskloom.operators import uploads as parsing
 from riskloom.operators.frames import select
 from riskloom.plans import history, score
 from riskloom.plans import uploads as jobs
+from riskloom.queries.inputs import open_folder
 from riskloom.sources.saved_models import load_named, load_usable
-from riskloom.sources.tables import DataFolder
 from riskloom.workspace import new_folder
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> jobs.Inbox:
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     return jobs.Inbox.read(spark, data.uploads, data.dictionary)
 
 
 def _light_scores(spark: SparkSession, data_dir: str, inbox: jobs.Inbox) -> DataFrame:
-    (model,) = load_named(spark, DataFolder(data_dir).models, [score.DEPLOYED])
+    (model,) = load_named(spark, open_folder(spark, data_dir).models, [score.DEPLOYED])
     return score.score_lightly(inbox.cleaned(), model)
 
 
@@ -39,26 +39,26 @@ def upload_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's status and record counts; the sound records are stored without their label."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     return jobs.ingest_uploads(spark, data.uploads, data.dictionary, new_folder(spark, "ingested")).table
 
 
 def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed uploaded records that have a transaction id and a valid timestamp."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     result = jobs.clean_uploads(spark, data.uploads, data.dictionary, new_folder(spark, "cleaned-uploads"))
     return select(result.table, [*RECORD_KEY, *UNLABELLED_COLUMNS])
 
 
 def upload_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: uploaded lines that cannot be scored, each with its reason."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     return jobs.quarantine_records(spark, data.uploads, data.dictionary, new_folder(spark, "quarantine")).table
 
 
 def upload_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light features of the cleaned records: UTC hour, weekday and month, and 0/1 flags."""
-    data, output = DataFolder(data_dir), new_folder(spark, "light-features")
+    data, output = open_folder(spark, data_dir), new_folder(spark, "light-features")
     jobs.clean_uploads(spark, data.uploads, data.dictionary, output)
     result = jobs.light_features(spark, f"{output}/records", f"{output}/features")
     return select(result.table, [*RECORD_KEY, *KEYS, *features.LIGHT_CALENDAR_PARTS, *FLAGS])
@@ -66,20 +66,20 @@ def upload_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs of each saved model the light path supplies, fills in or sets to zero."""
-    models, _ = load_usable(spark, DataFolder(data_dir).models)
+    models, _ = load_usable(spark, open_folder(spark, data_dir).models)
     featured = features.with_light_features(_inbox(spark, data_dir).cleaned())
     return scoring.alignment_report(featured, models, features.LIGHT_INPUTS)
 
 
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's probability and decision for each record, from that record alone."""
-    data = DataFolder(data_dir)
+    data = open_folder(spark, data_dir)
     return score.score_uploads(spark, data.uploads, data.dictionary, data.models, new_folder(spark, "scores")).table
 
 
 def score_uploads_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with the full features; customer windows see the history and all uploaded records."""
-    data, output = DataFolder(data_dir), new_folder(spark, "scores")
+    data, output = open_folder(spark, data_dir), new_folder(spark, "scores")
     result = score.score_with_history(spark, data.uploads, data.dictionary, data.models, data.payments, output)
     identity = [*RECORD_KEY, "transaction_id", "customer_id", TIMESTAMP]
     return select(result.table, [*identity, *features.BEHAVIOUR_FEATURES, *score.DECISION])
@@ -110,7 +110,7 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_uploads_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history with each transaction once, after the uploads are merged in; first copies win."""
-    data, table = DataFolder(data_dir), new_folder(spark, "history")
+    data, table = open_folder(spark, data_dir), new_folder(spark, "history")
     history.start_history(spark, data.payments, table)
     merged = history.merge_uploads(spark, data.uploads, data.dictionary, table).table
     shown = ["customer_id", TIMESTAMP, "amount_usd", "fee", LABEL]
@@ -119,7 +119,7 @@ def merge_uploads_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of behaviour features after the uploads are added, and what that did to each row."""
-    data, table = DataFolder(data_dir), new_folder(spark, "customer-features")
+    data, table = open_folder(spark, data_dir), new_folder(spark, "customer-features")
     history.start_customer_features(spark, data.payments, table)
     refreshed = history.refresh_customer_features(spark, data.uploads, data.dictionary, table).table
     return select(refreshed, ["origin", "source_id", "line_no", *features.BEHAVIOUR_FEATURES, "change_kind"])

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library."""
+"""Spark settings that suit this library. No result depends on any of them."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these, so an existing session works just as well.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+RUNTIME_DEFAULTS = {
+    # The JVM never compiles a longer method, which fused code over dozens of columns easily is.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # The legacy timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+STARTUP_DEFAULTS = {
+    # Keeps a stream's row per transaction on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,9 +28,17 @@ SETTINGS = {
 }
 
 
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a running session those ``RUNTIME_DEFAULTS`` that its owner has not set."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(
     name: str = "riskloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())

@@ -72,11 +72,6 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, numbered=True) if _is_csv(path) else spark.read.parquet(path)
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed payment history of a data folder."""
-    return read_payments(spark, DataFolder(data_dir).payments)
-
-
 def read_dictionary(spark: SparkSession, path: str) -> list[str]:
     """The expected column names, trimmed and sorted, from a Parquet or CSV dictionary."""
     if _is_csv(path):

@@ -8,7 +8,7 @@ from riskloom.columns import PAYMENT_COLUMNS, ROW_ID, TIMESTAMP
 from riskloom.functions.clock import micros, utc_date
 from riskloom.operators import cleaning
 from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_INPUTS, LONGEST_SPAN
-from riskloom.operators.frames import aggregate, broadcast_if_small, select, with_columns
+from riskloom.operators.frames import aggregate, broadcast_if_small, narrowed_to, select, with_columns
 from riskloom.operators.fraud_rates import FRAUD_FIGURES
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.tables import PAYMENTS_SCHEMA, stream_table
@@ -63,7 +63,10 @@ def follow_customer_profiles(
     def update(batch: DataFrame, batch_no: int) -> None:
         # In time order, Parquet's statistics let later batches skip what is too old.
         arrived = activity.write(batch.sortWithinPartitions(TIMESTAMP), batch_no)
-        touched = broadcast_if_small(_running_totals(arrived, profiles.read(before=batch_no)))
+        earlier = profiles.read(before=batch_no)
+        if batch_no:
+            earlier = narrowed_to(earlier, arrived, "customer_id")
+        touched = broadcast_if_small(_running_totals(arrived, earlier))
         profiles.write(_latest_windows(touched, activity.read(before=batch_no + 1)), batch_no)
 
     return start(arriving, profiles, progress, pace, update)

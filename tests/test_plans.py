@@ -9,7 +9,7 @@ import pytest
 from riskloom.operators import cleaning, frames
 from riskloom.operators.features import with_behaviour
 from riskloom.queries import exploration, features, splits, uploads
-from riskloom.sources.tables import read_history
+from riskloom.queries.inputs import read_history
 from tests.support import assert_same_rows
 
 
