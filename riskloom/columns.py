@@ -1,7 +1,11 @@
 """The payment columns, grouped by the role they play, and the library-wide defaults."""
 
+from collections.abc import Container
+
 ROW_ID = "row_id"
 TIMESTAMP = "txn_timestamp"
+# What some files call that column instead.
+TIMESTAMP_ALIAS = "timestamp"
 LABEL = "is_fraud"
 
 IDENTIFIERS = ("transaction_id", "customer_id", "device_id", "ip_address")
@@ -33,3 +37,8 @@ IS_LABELLED = f"{LABEL} IN (0, 1)"
 
 SEED = 42
 DECISION_THRESHOLD = 0.5
+
+
+def time_column(names: Container[str]) -> str:
+    """What a table or dictionary with these column names calls the payment time."""
+    return TIMESTAMP_ALIAS if TIMESTAMP_ALIAS in names and TIMESTAMP not in names else TIMESTAMP

@@ -1,0 +1,47 @@
+"""Sharing one fit between settings that differ only in their number of trees.
+
+The first 200 trees of a 400-tree ensemble are a 200-tree ensemble, so a grid over three sizes
+needs one fit, not three.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.ml import Transformer
+from pyspark.sql import SparkSession
+
+from riskloom.ml.learners import Boosted, Forest, Learner
+
+_TREE_COUNT = {Forest: "trees", Boosted: "rounds"}
+
+
+def shared_fits(settings: Sequence[Learner]) -> dict[Learner, list[int]]:
+    """The settings that must be fitted, each with the positions of all the settings it covers."""
+    fits: dict[Learner, list[int]] = {}
+    for position, setting in enumerate(settings):
+        largest = setting
+        if count := _TREE_COUNT.get(type(setting)):
+            sizes = [getattr(other, count) for other in settings if type(other) is type(setting)]
+            grown = [replace(setting, **{count: size}) for size in sorted(sizes, reverse=True)]
+            largest = next(candidate for candidate in grown if candidate in settings)
+        fits.setdefault(largest, []).append(position)
+    return fits
+
+
+def cut_to(spark: SparkSession, classifier: Transformer, setting: Learner) -> Transformer:
+    """The leading trees of a fitted ensemble, as many as ``setting`` has.
+
+    PySpark has no call for this, so the shorter model is put together on the JVM side.
+    """
+    count = _TREE_COUNT.get(type(setting))
+    if count is None or (n := getattr(setting, count)) == classifier.getNumTrees:
+        return classifier
+    whole, models = classifier._java_obj, spark._jvm.org.apache.spark.ml.classification
+    trees, shape = whole.trees()[:n], (classifier.numFeatures, classifier.numClasses)
+    if isinstance(setting, Forest):
+        shorter = models.RandomForestClassificationModel(classifier.uid, trees, *shape)
+    else:
+        shorter = models.GBTClassificationModel(classifier.uid, trees, whole.treeWeights()[:n], *shape)
+    return type(classifier)(shorter)

@@ -154,8 +154,11 @@ class ForestImputer:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the forests and then, as the mark of a complete save, their preprocessing."""
-        writers = [forest.write().overwrite() for forest in self.forests.values()]
-        side_by_side(spark, [partial(w.save, f"{path}/forest-{at}") for at, w in enumerate(writers)])
+        saves = [
+            partial(forest.write().overwrite().save, storage.replaceable(spark, f"{path}/forest-{at}"))
+            for at, forest in enumerate(self.forests.values())
+        ]
+        side_by_side(spark, saves)
         storage.write_json(spark, f"{path}/imputer.json", asdict(self.predictors) | {"ranges": self.ranges})
 
     @classmethod

@@ -16,7 +16,6 @@ from riskloom.operators.splits import Weighting
 WEIGHT = "weight"
 # The deepest tree that MLlib grows.
 DEEPEST = 30
-MAX_SETTINGS = 10
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class Forest:
     """A random forest that tries the square root of the inputs at each split."""
 
     trees: int = 150
-    depth: int = 8
+    depth: int = 6
     min_leaf_rows: int = 20
     weighting: Weighting = "balanced"
     seed: int = SEED
@@ -95,12 +94,13 @@ class Candidate:
 
     learner: Learner
     grid: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    max_settings: int = 10
 
-    def settings(self, at_most: int = MAX_SETTINGS, seed: int = SEED) -> list[Learner]:
+    def settings(self, seed: int = SEED) -> list[Learner]:
         """The whole grid if it is small, else a seeded random draw from it, in grid order."""
         points = list(itertools.product(*self.grid.values()))
-        drawn = sorted(random.Random(seed).sample(range(len(points)), min(at_most, len(points))))
-        return [replace(self.learner, **dict(zip(self.grid, points[at]))) for at in drawn]
+        drawn = random.Random(seed).sample(range(len(points)), min(self.max_settings, len(points)))
+        return [replace(self.learner, **dict(zip(self.grid, points[at]))) for at in sorted(drawn)]
 
 
 _BOOSTING_GRID = {"rounds": (200, 300, 400), "depth": (4, 6, 8), "rate": (0.01, 0.05, 0.1)}
@@ -117,12 +117,15 @@ CANDIDATES: Mapping[str, Candidate] = {
 def resized(
     overrides: Mapping[str, Mapping], candidates: Mapping[str, Candidate] = CANDIDATES
 ) -> dict[str, Candidate]:
-    """Candidates with other sizes, such as ``{"random_forest": {"trees": 50, "grid": {}}}``."""
+    """Candidates with other sizes, such as ``{"random_forest": {"trees": 50, "grid": {}}}``.
+
+    ``grid`` and ``max_settings`` replace those of the candidate; any other key is a learner's field.
+    """
     if unknown := sorted(overrides.keys() - candidates.keys()):
         raise ValueError(f"Unknown candidates {unknown}; choose from {sorted(candidates)}.")
     changed = dict(candidates)
     for name, override in overrides.items():
-        sizes = {key: value for key, value in override.items() if key != "grid"}
-        grid = override.get("grid", candidates[name].grid)
-        changed[name] = Candidate(replace(candidates[name].learner, **sizes), grid)
+        search = {key: value for key, value in override.items() if key in ("grid", "max_settings")}
+        sizes = {key: value for key, value in override.items() if key not in search}
+        changed[name] = replace(candidates[name], learner=replace(candidates[name].learner, **sizes), **search)
     return changed

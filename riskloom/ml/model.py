@@ -72,9 +72,9 @@ class FraudModel:
         """Add ``fraud_probability`` and ``fraud_prediction``. Gaps and new levels are fine."""
         return with_decision(predict(df, self.stages, df.columns))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save fills, vocabulary, scaling, feature names and classifier, replacing an earlier save."""
-        self.stages.write().overwrite().save(path)
+        self.stages.write().overwrite().save(storage.replaceable(spark, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:

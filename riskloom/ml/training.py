@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.columns import LABEL, ROW_ID, TIMESTAMP
 from riskloom.functions.sql import literal
+from riskloom.ml.ensembles import cut_to, shared_fits
 from riskloom.ml.learners import WEIGHT, Learner, Logistic
 from riskloom.ml.matrix import deal_rows
 from riskloom.ml.model import FEATURES, FraudModel, fit_preprocessing, predict
@@ -138,20 +139,25 @@ def tune(training: TrainingSet, settings: Sequence[Learner], folds: int = splits
     folded = splits.with_folds(training.rows, folds)
     sizes = aggregate(folded, ["fold_no", LABEL], {"n_rows": "count(*)"}).collect()
 
-    def trial(setting_no: int, fold_no: int) -> DataFrame:
+    def fit_and_score(fold_no: int, learner: Learner, covered: Sequence[int]) -> DataFrame:
         outside = {c: sum(n for fold, label, n in sizes if fold != fold_no and label == c) for c in (0, 1)}
+        if not all(outside.values()):
+            return local_frame(spark, [], f"fold_no int, {LABEL} int, {PROBABILITY} double, setting_no int")
+        classifier = _fit_part(folded.where(f"fold_no <> {fold_no}"), outside, learner)
         held_out = folded.where(f"fold_no = {fold_no}")
-        if all(outside.values()):
-            classifier = _fit_part(folded.where(f"fold_no <> {fold_no}"), outside, settings[setting_no])
-            scored = predict(held_out, classifier, ["fold_no", LABEL])
-        else:
-            scored = select(held_out, ["fold_no", LABEL], **{PROBABILITY: "double(NULL)"})
-        # Storing the scores lets the model go before the next one is fitted.
-        return with_columns(materialize(scored), {"setting_no": str(setting_no)})
+
+        def score(setting_no: int) -> DataFrame:
+            scored = predict(held_out, cut_to(spark, classifier, settings[setting_no]), ["fold_no", LABEL])
+            # Storing the scores lets the model go before the next one is fitted.
+            return with_columns(materialize(scored), {"setting_no": str(setting_no)})
+
+        return union_all(map(score, covered))
+
+    fits = [partial(fit_and_score, fold_no, *fit) for fit in shared_fits(settings).items() for fold_no in range(folds)]
+    scores = union_all(side_by_side(spark, fits))
 
     key = ["setting_no", "fold_no"]
     tried = [(setting_no, fold_no) for setting_no in range(len(settings)) for fold_no in range(folds)]
-    scores = union_all(side_by_side(spark, [partial(trial, *pair) for pair in tried]))
     results = local_frame(spark, tried, "setting_no int, fold_no int").join(evaluate(scores, by=key), key, "left")
     averaged = select(results, [*key, "pr_auc"], mean_pr_auc="avg(pr_auc) OVER (PARTITION BY setting_no)")
     is_chosen = "rank() OVER (ORDER BY mean_pr_auc DESC NULLS LAST, setting_no) = 1"

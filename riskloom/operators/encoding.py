@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import CATEGORIES
 from riskloom.functions.sql import literal, quote, text_array
-from riskloom.operators.frames import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, aggregate, select, unpivot, with_columns
+from riskloom.operators.frames import aggregate, fits_broadcast, select, unpivot, with_columns
 from riskloom.operators.layout import UNSAFE_RUN, safe_names
 from riskloom.operators.learned import Learned
 from riskloom.operators.ordering import with_position
@@ -116,10 +116,7 @@ def _translate(
     df: DataFrame, codes: DataFrame, columns: Sequence[str], source: str, target: str
 ) -> DataFrame:
     """One join per column: broadcast if its codes prove few, else shuffled with skew splitting."""
-    fits = (
-        f"count(*) <= {MAX_BROADCAST_ROWS} AND sum(octet_length(level_value)) <= {MAX_BROADCAST_BYTES}"
-    )
-    is_small = dict(aggregate(codes, ["column_name"], {"fits": fits}).collect())
+    is_small = dict(aggregate(codes, ["column_name"], {"fits": fits_broadcast(codes.select(source, target))}).collect())
     translated = df
     for column in columns:
         lookup = codes.where(f"column_name = {literal(column)}")

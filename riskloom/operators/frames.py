@@ -90,23 +90,28 @@ def local_frame(
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def fetch_if_small(df: DataFrame) -> pa.Table | None:
-    """All of ``df`` if it is within the broadcast limits, else ``None``."""
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    fits = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-    return head if fits else None
+def fits_broadcast(df: DataFrame) -> str:
+    """An aggregate that says if rows of ``df``, which has flat columns, are within both limits."""
+    widths = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{8 * len(df.columns)}L", *widths])
+    return f"count(*) <= {MAX_BROADCAST_ROWS} AND coalesce(sum({row_bytes}), 0) <= {MAX_BROADCAST_BYTES}"
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Prepare an aggregate for joining back to its rows.
+    """Store an aggregate for joining back to its rows, and broadcast it if it proves small.
 
-    It is broadcast if it proves small. Otherwise it is stored, which gives the join a shuffle of
-    its own on both sides: the shape in which Spark can split skewed partitions.
+    If it does not, having been stored gives the join a shuffle of its own on both sides: the
+    shape in which Spark can split skewed partitions.
     """
-    small = fetch_if_small(df)
-    if small is None:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(small, df.schema))
+    stored = materialize(df)
+    (fits,) = stored.selectExpr(fits_broadcast(stored)).first()
+    return F.broadcast(stored) if fits else stored
+
+
+def broadcast_hashes(df: DataFrame) -> DataFrame | None:
+    """A single column of 64-bit hashes as a broadcast side: ``None`` if there are too many."""
+    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(head)) if head.num_rows <= MAX_BROADCAST_ROWS else None
 
 
 def narrowed_to(table: DataFrame, df: DataFrame, key: str) -> DataFrame:

@@ -147,6 +147,7 @@ def screen_columns(df: DataFrame, columns: Sequence[str], bins: int = SCREENING_
     edges = f"array_distinct(approx_percentile(value, array({levels}), {4 * bins}))"
     per_column = aggregate(values.where(f"{LABEL} = 1"), ["column_name"], {"edges": edges})
 
+    # One row of at most ``bins`` edges per column, whatever the size of the table.
     paired = values.join(F.broadcast(per_column), "column_name", "left")
     searched = with_bucket(paired, "value", "edges", bins, "bucket")
     binned = with_columns(searched, {"bin": "2 * bucket - int(get(edges, bucket - 1) <=> value)"})

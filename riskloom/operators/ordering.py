@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literals, over, quote
 from riskloom.operators.frames import aggregate, local_frame, select, with_columns
+from riskloom.sources.storage import replaceable
 from riskloom.workspace import materialize, new_folder
 
 SLICES_PER_SHUFFLE_PARTITION = 4
@@ -43,7 +44,7 @@ def with_position(
     A row's position is then its index in its file plus the sizes of the files before.
     """
     spark = df.sparkSession
-    path = path or new_folder(spark, "sorted")
+    path = replaceable(spark, path) if path else new_folder(spark, "sorted")
     sort_rows(df, [*by, *order]).write.option("maxRecordsPerFile", 0).parquet(path, "overwrite")
     stored = spark.read.schema(df.schema).parquet(path)
     stored = select(stored, df.columns, _file="_metadata.file_name", _index="_metadata.row_index")

@@ -24,6 +24,10 @@ DECISION_COUNTS = {
     "n_passed": "count_if(fraud_prediction = 0)",
 }
 
+# Zero, written with a lambda. That keeps a projection out of whole-stage code generation, which
+# would put all trees into one method too long to compile. On its own it gets many short ones.
+_UNFUSED_ZERO = "aggregate(array(0D), 0D, (zero, x) -> zero)"
+
 
 def _supplied_value(feature: str, supplied: Sequence[str]) -> str | None:
     if feature in supplied:
@@ -62,11 +66,13 @@ class _Formula:
         self._columns = {name: f"{prefix}_{at}" for at, name in enumerate(model.feature_names)}
         self.inputs = {self._columns[name]: sql for name, sql in _inputs(model, supplied).items()}
 
-    def leaves(self) -> str:
-        """An array with the leaf value of every tree."""
-        return f"array({', '.join(self._subtree(tree, 0) for tree in self._model.trees.values())})"
+    def leaves(self) -> list[str]:
+        """The leaf value that each tree arrives at."""
+        first, *others = [self._subtree(tree, 0) for tree in self._model.trees.values()] or ["0D"]
+        return [f"({first} + {_UNFUSED_ZERO})", *others]
 
     def probability(self) -> str:
+        """The probability of fraud."""
         model = self._model
         if model.family == "linear":
             terms = [
@@ -75,7 +81,7 @@ class _Formula:
                 for f in model.features
             ]
             return sigmoid(f"{literal(model.intercept)} + {_balanced_sum(terms)}")
-        total = f"aggregate({self.leaves()}, 0D, (total, leaf) -> total + leaf)"
+        total = _balanced_sum(self.leaves())
         if model.family == "forest":
             return f"try_divide({total}, {len(model.trees)})"
         if model.family == "boosted":
@@ -125,11 +131,13 @@ def score_with_each(df: DataFrame, models: Sequence[SavedModel], supplied: Seque
 def loss_by_round(df: DataFrame, model: SavedModel, supplied: Sequence[str]) -> DataFrame:
     """The mean log loss of a boosted model on the labelled rows after each of its trees."""
     formula = _Formula(model, supplied)
+    terms = ", ".join([literal(model.intercept), *formula.leaves()])
+    reached = select(with_columns(df.where(IS_LABELLED), formula.inputs), [LABEL], terms=f"array({terms})")
     running = (
-        f"aggregate({formula.leaves()}, array({literal(model.intercept)}),"
+        "aggregate(slice(terms, 2, size(terms)), array(terms[0]),"
         " (sums, leaf) -> sums || array(element_at(sums, -1) + leaf))"
     )
-    summed = select(with_columns(df.where(IS_LABELLED), formula.inputs), [LABEL], sums=running)
+    summed = select(reached, [LABEL], sums=running)
     staged = summed.selectExpr(LABEL, "posexplode_outer(sums) AS (n_trees, log_odds)")
     losses = aggregate(staged, ["n_trees"], {"n": "count(*)", "loss": f"avg({log_loss('log_odds', LABEL)})"})
     trees = local_frame(df.sparkSession, list(enumerate(model.trees, 1)), "n_trees int, tree_no int")

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from riskloom.columns import TIMESTAMP
 from riskloom.functions.clock import floor_to, micros
 from riskloom.functions.sql import literal, over, quote, rows
-from riskloom.operators.frames import aggregate, fetch_if_small, select, union_all, with_columns
+from riskloom.operators.frames import aggregate, broadcast_hashes, select, union_all, with_columns
 from riskloom.operators.ordering import RunningTotal, with_running_totals
+from riskloom.workspace import materialize
 
 BUSY_KEY_ROWS = 20_000
 
@@ -61,18 +62,17 @@ def with_trailing(
     """
     timed = with_columns(df, {"_at": f"unix_micros({quote(time)})", "_hash": _key_hash(key)})
     sizes = aggregate(timed, ["_hash"], {"size": "count(*)"})
-    busy = fetch_if_small(sizes.where(f"size > {busy_rows}").select("_hash"))
+    busy = broadcast_hashes(sizes.where(f"size > {busy_rows}").select("_hash"))
 
     if busy is None:
         # Too many busy keys to list them. Their way is exact for all keys and needs no list.
         parts = [_by_running_totals(timed, key, aggregates)]
-    elif busy.num_rows == 0:
+    elif busy.isEmpty():
         parts = [_by_windows(timed, key, aggregates)]
     else:
-        listed = F.broadcast(df.sparkSession.createDataFrame(busy))
         parts = [
-            _by_windows(timed.join(listed, "_hash", "left_anti"), key, aggregates),
-            _by_running_totals(timed.join(listed, "_hash", "left_semi"), key, aggregates),
+            _by_windows(timed.join(busy, "_hash", "left_anti"), key, aggregates),
+            _by_running_totals(timed.join(busy, "_hash", "left_semi"), key, aggregates),
         ]
     return union_all(select(part, [*df.columns, *(a.name for a in aggregates)]) for part in parts)
 
@@ -109,7 +109,7 @@ def with_trailing_against(
             line.sighting_events(past_sightings),
             line.additional_sighting_events(line.sightings(own), past_sightings.drop(scope)),
         ]
-    sums = line.sums(events)
+    sums = materialize(line.sums(events))
     shared = sums.where(f"{quote(scope)} IS NULL").select(key, "_at", F.struct(*line.sum_names).alias("_past"))
     scoped = sums.where(f"{quote(scope)} IS NOT NULL").join(shared, [key, "_at"])
     both = with_columns(scoped, {s: f"{quote(s)} + _past.{quote(s)}" for s in line.sum_names})
@@ -137,11 +137,10 @@ def within_reach(
         f"{quote(key)} IS NOT NULL AND {moment} >= timestamp_micros({first - micros(before)}L) "
         f"AND {moment} <= timestamp_micros({last + micros(after)}L)"
     )
-    keys = fetch_if_small(select(df, [], _hash=_key_hash(key)).distinct())
+    keys = broadcast_hashes(select(df, [], _hash=_key_hash(key)).distinct())
     if keys is None:
         return near
-    listed = F.broadcast(df.sparkSession.createDataFrame(keys))
-    return near.join(listed, F.expr(f"{_key_hash(key)} = _hash"), "left_semi")
+    return near.join(keys, F.expr(f"{_key_hash(key)} = _hash"), "left_semi")
 
 
 def _key_hash(key: str) -> str:

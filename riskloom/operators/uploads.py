@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.columns import KEYS, LABEL, RECORD_KEY, TIMESTAMP, UNLABELLED_COLUMNS
+from riskloom.columns import KEYS, LABEL, RECORD_KEY, TIMESTAMP, UNLABELLED_COLUMNS, time_column
 from riskloom.functions import cells, csv_text
 from riskloom.functions.sql import literal, text_array
 from riskloom.operators.cleaning import clean_text, correct_values, type_keys, usable_payments
@@ -23,6 +23,10 @@ IS_ACCEPTED = "missing_columns = ''"
 _HEADER_NAMES = "array_remove(array_distinct(header), '')"
 
 
+def _payment_names(expected: Sequence[str]) -> str:
+    return text_array(time_column(expected) if name == TIMESTAMP else name for name in UNLABELLED_COLUMNS)
+
+
 def _with_header(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
     first = with_columns(uploads, {"first_line": csv_text.first_line("csv_text")})
     names = f"coalesce(IF(first_line = '', NULL, {csv_text.fields('first_line')}), array())"
@@ -67,7 +71,7 @@ def split_records(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
     def place(name: str) -> str:
         return f"int(array_position(header, {name})) - 1"
 
-    payment_columns = text_array(UNLABELLED_COLUMNS)
+    payment_columns = _payment_names(expected)
     layout = {
         "n_fields": "size(header)",
         "places": f"transform({payment_columns}, name -> {place('name')})",
@@ -138,7 +142,7 @@ def ingestion_status(uploads: DataFrame, expected: Sequence[str], stored: DataFr
 def column_types(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Per accepted upload and column: whether it is empty, numeric, boolean or text."""
     payment_columns = (
-        f"zip_with({text_array(UNLABELLED_COLUMNS)}, places,"
+        f"zip_with({_payment_names(expected)}, places,"
         " (name, place) -> struct(name AS name, place AS place))"
     )
     sound = split_records(uploads, expected).where("NOT malformed")

@@ -65,7 +65,7 @@ def refresh_customer_features(spark: SparkSession, uploads: str, dictionary: str
     Only the affected customers' rows near the new records are read again, and only rows that
     change are written. ``change_kind`` compares a row with the table as it was started.
     """
-    features = BatchTable.open(spark, table, _FEATURE_KEY)
+    features = BatchTable.open(spark, table)
     stored = features.read()
     records = select(
         Inbox.read(spark, uploads, dictionary).cleaned(),

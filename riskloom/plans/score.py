@@ -10,6 +10,7 @@ from riskloom.columns import IDENTIFIERS, RECORD_KEY, ROW_ID, TIMESTAMP
 from riskloom.ml.imputation import ForestImputer
 from riskloom.ml.model import FraudModel
 from riskloom.operators import features, scoring
+from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.frames import select
 from riskloom.operators.metrics import PROBABILITY
 from riskloom.operators.ordering import top_rows
@@ -26,6 +27,9 @@ PREVIEW_LENGTH = 5
 
 DECISION = (PROBABILITY, "fraud_prediction")
 SCORED_RECORD = (*RECORD_KEY, *IDENTIFIERS, TIMESTAMP, *DECISION)
+SCORE_SCHEMA = """
+    upload_id bigint, line_no bigint, transaction_id string, customer_id string, device_id string,
+    ip_address string, txn_timestamp timestamp, fraud_probability double, fraud_prediction int"""
 
 
 def score_lightly(records: DataFrame, model: saved_models.SavedModel) -> DataFrame:
@@ -96,11 +100,13 @@ def score_with_trained_model(
     output: str,
     history: str | None = None,
     imputer: str | None = None,
+    vocabulary: str | None = None,
 ) -> JobResult:
     """Score uploads with a model that a training job saved, from its files alone.
 
     A model that was trained on customer behaviour needs the payment ``history``. If its training
-    rows had their gaps filled by forests, pass that ``imputer`` too.
+    rows had their gaps filled by forests, pass that ``imputer`` too, and if they came with
+    indicators in place of categories, the ``vocabulary`` that was saved beside them.
     """
     trained = FraudModel.load(spark, model)
     needs_history = not set(trained.feature_names).isdisjoint(features.BEHAVIOUR_FEATURES)
@@ -114,6 +120,8 @@ def score_with_trained_model(
         featured = features.with_features_from_history(records, read_payments(spark, history))
     else:
         featured = features.with_row_features(records)
+    if vocabulary:
+        featured = Vocabulary.load(spark, vocabulary).transform(featured)
     scores, n_refused = _write_outcome(inbox, select(trained.score(featured), SCORED_RECORD), output)
     return publish(scores, output, model=model, refused_uploads=n_refused)
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.columns import CATEGORIES, IS_LABELLED, LABEL, ROW_ID, TIMESTAMP
 from riskloom.functions.sql import literal, literals
@@ -75,7 +76,7 @@ def fit_model(
     if not training.has_both_classes:
         return publish(_no_scores(rows), output, skipped=_ONE_CLASS)
     model = training.fit(learner)
-    model.save(f"{output}/model")
+    model.save(spark, f"{output}/model")
     if isinstance(learner, Boosted) and learner.weighting == "none":
         write_report_table(training.learning_curve(model), f"{output}/learning_curve", "tree_no", "\t")
     scored = model.score(rows.where(splits.IS_HELD_OUT))
@@ -104,7 +105,7 @@ def tune_model(
     trials = write_stage(with_columns(trials, tried), f"{output}/trials")
     if not training.has_both_classes:
         return publish(trials, output, skipped=_ONE_CLASS)
-    training.fit(best).save(f"{output}/model")
+    training.fit(best).save(spark, f"{output}/model")
     return publish(trials, output, chosen_setting=asdict(best))
 
 
@@ -146,7 +147,7 @@ def train_model(
         spark,
         [
             lambda: write_scores(model.score(rows.where(splits.IS_TEST)), winner),
-            lambda: model.save(f"{output}/model"),
+            lambda: model.save(spark, f"{output}/model"),
         ],
     )
     return publish(
@@ -177,7 +178,8 @@ def compare_candidates(
     scores, board = compare(training, rows.where(splits.IS_VALIDATION), learners)
     leaderboard = _leaderboard_records(board)
     winner = leaderboard[0]["model_name"] if leaderboard else None
-    return publish(scores.join(board.hint("broadcast"), "model_name"), output, leaderboard=leaderboard, winner=winner)
+    # The board has one row per candidate.
+    return publish(scores.join(F.broadcast(board), "model_name"), output, leaderboard=leaderboard, winner=winner)
 
 
 def _leaderboard_records(board: DataFrame) -> list[dict]:

@@ -13,7 +13,7 @@ from riskloom.operators.features import LIGHT_CALENDAR_PARTS, with_light_feature
 from riskloom.operators.profiling import count_invalid_timestamps
 from riskloom.plans.result import JobResult, publish
 from riskloom.sources.stages import write_stage
-from riskloom.sources.tables import read_dictionary, read_payments, read_uploads
+from riskloom.sources.tables import read_as_stored, read_dictionary, read_uploads
 from riskloom.workspace import side_by_side
 
 
@@ -81,7 +81,7 @@ def light_features(spark: SparkSession, cleaned: str, output: str) -> JobResult:
     An unreadable timestamp means that the input was never cleaned. That fails the job before it
     touches its earlier output.
     """
-    records = read_payments(spark, cleaned)
+    records = read_as_stored(spark, cleaned)
     if n_invalid := count_invalid_timestamps(records):
         raise ValueError(f"{cleaned} holds {n_invalid} unreadable {TIMESTAMP} values; clean it first.")
     featured = write_stage(with_light_features(parse_timestamps(records)), output)

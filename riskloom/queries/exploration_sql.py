@@ -7,6 +7,7 @@ from riskloom.queries.shared_sql import (
     HISTORY,
     WINDOW_FEATURES,
     corrected,
+    never_empty,
     stacked,
     with_features,
 )
@@ -59,7 +60,7 @@ WITH {HISTORY}
 SELECT column_name, count(value) AS n_known, avg(value) AS mean_value, stddev_samp(value) AS std_value,
     min(value) AS min_value, quantile_cont(value, 0.25) AS p25, median(value) AS p50,
     quantile_cont(value, 0.75) AS p75, max(value) AS max_value
-FROM ({stacked("history", (*MEASURES, "is_fraud"))}) GROUP BY column_name"""
+FROM ({stacked(never_empty("history"), (*MEASURES, "is_fraud"))}) GROUP BY column_name"""
 
 MEASURE_HISTOGRAMS = f"""
 WITH {HISTORY}, known AS (FROM ({stacked("history", _PLOTTED)}) WHERE value IS NOT NULL),

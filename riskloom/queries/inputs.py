@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import apply_defaults
-from riskloom.sources.tables import DataFolder, read_payments
+from riskloom.sources.tables import DataFolder, read_as_stored, read_payments
 
 
 def open_folder(spark: SparkSession, data_dir: str) -> DataFolder:
@@ -21,4 +21,4 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw training export."""
-    return read_payments(spark, open_folder(spark, data_dir).export)
+    return read_as_stored(spark, open_folder(spark, data_dir).export)

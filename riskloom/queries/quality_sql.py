@@ -1,7 +1,7 @@
 """DuckDB statements of the export's quality queries."""
 
 from riskloom.columns import CATEGORIES, MEASURES, PAYMENT_COLUMNS
-from riskloom.queries.shared_sql import EXPORT, EXPORT_COLUMNS, cleaned, listed, mended, number, stacked
+from riskloom.queries.shared_sql import EXPORT, EXPORT_COLUMNS, cleaned, listed, mended, never_empty, number, stacked
 
 INGEST_TRAINING_EXPORT = f"WITH {EXPORT} FROM kept"
 
@@ -37,16 +37,16 @@ SELECT column_name, value AS missing_count,
 FROM gaps"""
 
 TYPE_ANOMALIES = f"""
-WITH cells AS ({stacked("payments_raw", MEASURES, value=cleaned("{0}"))}),
+WITH cells AS ({stacked(never_empty("payments_raw"), MEASURES, "row_id", cleaned("{0}"))}),
 judged AS (SELECT *, {number("value")} AS parsed FROM cells)
-SELECT column_name, count(*) - count(value) AS n_missing, count(parsed) AS n_valid,
+SELECT column_name, count(row_id) - count(value) AS n_missing, count(parsed) AS n_valid,
     count(value) - count(parsed) AS n_invalid,
     (SELECT value FROM judged WHERE column_name = j.column_name AND parsed IS NULL AND value IS NOT NULL
      GROUP BY value ORDER BY count(*) DESC, value LIMIT 1) AS commonest_invalid
 FROM judged j GROUP BY column_name"""
 
 EXPORT_COLUMN_KINDS = f"""
-WITH cells AS ({stacked("payments_raw", EXPORT_COLUMNS, value=cleaned("{0}"))})
+WITH cells AS ({stacked(never_empty("payments_raw"), EXPORT_COLUMNS, value=cleaned("{0}"))})
 SELECT column_name,
     CASE WHEN count(value) = 0 THEN 'empty' WHEN count(value) = count({number("value")}) THEN 'numeric'
          WHEN bool_and(value IN ('true', 'false')) THEN 'boolean' ELSE 'text' END AS kind,

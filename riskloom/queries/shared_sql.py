@@ -80,6 +80,11 @@ def stacked(source: str, columns: Sequence[str], keep: str = "", value: str = "{
     return listed(columns, part, "\nUNION ALL ")
 
 
+def never_empty(source: str) -> str:
+    """``source`` plus a row of nulls, so that every column is reported even without rows."""
+    return f"(FROM {source} UNION ALL BY NAME SELECT NULL AS row_id)"
+
+
 EXPORT = f"""
 typed_export AS ({typed("payments_raw", "row_id", EXPORT_COLUMNS)}),
 usable AS (FROM typed_export WHERE txn_timestamp IS NOT NULL AND transaction_id IS NOT NULL),

@@ -1,4 +1,10 @@
-"""Fitting, comparing and tuning fraud models."""
+"""Fitting, comparing and tuning fraud models.
+
+MLlib runs one Spark job per level of every boosted tree, however few the rows: 6,000 jobs for the
+1,000-round model and some 40,000 for a boosting grid. That suits a scheduled job, and the jobs in
+``riskloom.plans`` default to those sizes. Here, the queries that would take that long default to
+fewer trees. Pass ``candidates=CANDIDATES`` to any of them for the full sizes.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +16,26 @@ from riskloom.columns import LABEL, RECORD_KEY, ROW_ID
 from riskloom.ml.backtest import monthly_retraining
 from riskloom.ml.learners import CANDIDATES, Candidate, resized
 from riskloom.operators.features import STORED_INPUTS
-from riskloom.operators.frames import select
+from riskloom.operators.frames import local_frame, select
 from riskloom.operators.metrics import PROBABILITY
 from riskloom.plans import train
 from riskloom.plans.end_to_end import train_from_export
-from riskloom.plans.score import DECISION, score_with_trained_model
+from riskloom.plans.score import DECISION, SCORE_SCHEMA, score_with_trained_model
 from riskloom.queries.inputs import open_folder, read_history
 from riskloom.workspace import new_folder
 
 Candidates = Mapping[str, Candidate]
 
-_SMALL_BOOSTING_GRID = {"rounds": (10,), "depth": (3, 4), "rate": (0.1,)}
-INTERACTIVE: Candidates = resized(
+_SHORT_BOOSTING = {"rounds": 10, "grid": {**CANDIDATES["boosted_balanced"].grid, "rounds": (6, 9, 12)}}
+FEWER_TREES = resized(
     {
-        "random_forest": {"grid": {"trees": (50,), "depth": (6, 10)}},
-        "boosted_weighted": {"rounds": 10, "grid": _SMALL_BOOSTING_GRID},
-        "boosted_balanced": {"rounds": 10, "grid": _SMALL_BOOSTING_GRID},
-        "boosted_plain": {"rounds": 10, "rate": 0.3},
+        "random_forest": {"grid": {**CANDIDATES["random_forest"].grid, "trees": (20, 30, 40)}},
+        "boosted_weighted": _SHORT_BOOSTING,
+        "boosted_balanced": _SHORT_BOOSTING,
+        "boosted_plain": {"rounds": 20, "rate": 0.3},
     }
 )
+SHORT_SEARCH = resized({name: {"max_settings": 4} for name in FEWER_TREES}, FEWER_TREES)
 
 _TRIAL = ("fold_no", "pr_auc", "mean_pr_auc", "is_chosen")
 
@@ -55,24 +62,25 @@ def fit_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates
     return _fit(spark, data_dir, "random_forest", candidates)
 
 
-def fit_boosted_weighted(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def fit_boosted_weighted(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Later payments as scored by boosted trees for which fraud counts tenfold."""
     return _fit(spark, data_dir, "boosted_weighted", candidates)
 
 
-def fit_boosted_balanced(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def fit_boosted_balanced(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Later payments as scored by class-balanced boosted trees."""
     return _fit(spark, data_dir, "boosted_balanced", candidates)
 
 
-def fit_boosted_plain(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def fit_boosted_plain(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
     """Later payments as scored by unweighted boosted trees; their learning curve is written."""
     return _fit(spark, data_dir, "boosted_plain", candidates)
 
 
-def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
     """Five candidates fitted on a 30% sample: their validation scores, metrics and the winner."""
-    result = train.compare_candidates(spark, open_folder(spark, data_dir).payments, new_folder(spark, "comparison"), candidates)
+    payments, output = open_folder(spark, data_dir).payments, new_folder(spark, "comparison")
+    result = train.compare_candidates(spark, payments, output, candidates)
     return select(result.table, ["model_name", ROW_ID, LABEL, PROBABILITY, "roc_auc", "pr_auc", "f1_score", "is_best"])
 
 
@@ -82,23 +90,24 @@ def tune_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = C
     return trials.withColumnRenamed("c", "c_value")
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def tune_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
     """Average precision per fold for each forest size; the best is refitted."""
     return _tune(spark, data_dir, "random_forest", candidates)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
     """Average precision per fold for random settings of balanced boosting; the best is refitted."""
     return _tune(spark, data_dir, "boosted_balanced", candidates)
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def train_fraud_model(spark: SparkSession, data_dir: str, candidates: Candidates = SHORT_SEARCH) -> DataFrame:
     """The latest payments as scored by the tuned winner of the comparison."""
-    result = train.train_from_payments(spark, open_folder(spark, data_dir).payments, new_folder(spark, "training"), candidates)
+    payments, output = open_folder(spark, data_dir).payments, new_folder(spark, "training")
+    result = train.train_from_payments(spark, payments, output, candidates)
     return select(result.table, [ROW_ID, LABEL, "model_name", *DECISION])
 
 
-def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candidates = INTERACTIVE) -> DataFrame:
+def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candidates = SHORT_SEARCH) -> DataFrame:
     """The export's latest transactions as scored at the end of the whole training path."""
     data = open_folder(spark, data_dir)
     result = train_from_export(spark, data.export, data.dictionary, new_folder(spark, "end-to-end"), candidates)
@@ -109,11 +118,11 @@ def retrain_and_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
     data, output = open_folder(spark, data_dir), new_folder(spark, "retraining")
     fitted = train.fit_model(spark, data.payments, f"{output}/fit", "logistic", stored_inputs_only=True)
-    shown = [*RECORD_KEY, "transaction_id", *DECISION]
     if "skipped" in fitted.report:
-        return select(fitted.table.selectExpr("*", "0L AS upload_id", "0L AS line_no"), shown)
-    model = f"{output}/fit/model"
-    return select(score_with_trained_model(spark, data.uploads, data.dictionary, model, f"{output}/scoring").table, shown)
+        scores = local_frame(spark, [], SCORE_SCHEMA)
+    else:
+        scores = score_with_trained_model(spark, data.uploads, data.dictionary, f"{output}/fit/model", output).table
+    return select(scores, [*RECORD_KEY, "transaction_id", *DECISION])
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

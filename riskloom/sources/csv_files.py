@@ -10,6 +10,7 @@ from riskloom.functions.sql import quote
 from riskloom.operators.cleaning import null_sentinels
 from riskloom.operators.frames import select, with_columns
 from riskloom.operators.ordering import with_position
+from riskloom.sources.storage import replaceable
 
 # Cells that stand for a missing value, exactly as written: the defaults of pandas' CSV reader.
 MISSING_TOKENS = (
@@ -46,14 +47,14 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with one CSV file per partition. Lines end in LF."""
     options = {"quoteAll": True, "lineSep": "\n", "timestampFormat": _TIMESTAMP_FORMAT}
-    df.write.csv(path, mode="overwrite", **_DIALECT, **options)
+    df.write.csv(replaceable(df.sparkSession, path), mode="overwrite", **_DIALECT, **options)
 
 
 def write_report_table(df: DataFrame, path: str, order: str | None = None, sep: str = ",") -> None:
     """Replace ``path`` with a single delimited file of rows that are already aggregated."""
     gathered = df.repartition(1)
     ordered = gathered.sortWithinPartitions(order) if order else gathered
-    ordered.write.csv(path, mode="overwrite", sep=sep, **_DIALECT)
+    ordered.write.csv(replaceable(df.sparkSession, path), mode="overwrite", sep=sep, **_DIALECT)
 
 
 def read_csv(

@@ -25,7 +25,8 @@ def write_stage(
     if file_format == "csv":
         write_csv(df, path)
         return read_csv(df.sparkSession, path, df.schema, line_end="\n")
-    df.write.option(_WRITE_MARKER, True).parquet(path, "overwrite", list(partition_by) or None)
+    writer = df.write.option(_WRITE_MARKER, True).mode("overwrite")
+    writer.parquet(storage.replaceable(df.sparkSession, path), partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return select(stored, df.columns) if partition_by else stored
 

@@ -7,6 +7,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-00000*,metadata}"
+
 
 class FileInfo(NamedTuple):
     """A file's full path, its size in bytes and when it last changed, in epoch milliseconds."""
@@ -42,6 +44,18 @@ def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
     )
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is unused or holds an earlier output, whole or not; else fail.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped location must not reach it.
+    """
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        if not file_system.globStatus(_resolve(spark, f"{path}/{_SIGNS_OF_OUTPUT}")[1]):
+            raise FileExistsError(f"{path} holds something other than an earlier output; choose another location.")
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small UTF-8 file."""
     file_system, location = _resolve(spark, path)

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.columns import TIMESTAMP, TIMESTAMP_ALIAS, time_column
 from riskloom.functions.cells import trimmed
 from riskloom.functions.sql import quote
+from riskloom.operators.cleaning import drop_missing_keys, type_payments
 from riskloom.operators.frames import select
 from riskloom.sources import storage
 from riskloom.sources.csv_files import read_csv
@@ -63,13 +65,20 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def read_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Read a payment table, raw or typed, with the columns it really has.
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a payment table, raw or typed, with the columns and types it really has.
 
     A path that ends in ``.csv`` (a file, folder or pattern) is read as text, with a ``row_id`` in
     file order. Anything else is Parquet.
     """
-    return read_csv(spark, path, numbered=True) if _is_csv(path) else spark.read.parquet(path)
+    df = read_csv(spark, path, numbered=True) if _is_csv(path) else spark.read.parquet(path)
+    return df.withColumnRenamed(TIMESTAMP_ALIAS, TIMESTAMP) if time_column(df.columns) != TIMESTAMP else df
+
+
+def read_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Read cleaned payments. CSV keeps no types, so its payment columns get theirs back."""
+    df = read_as_stored(spark, path)
+    return drop_missing_keys(type_payments(df), [TIMESTAMP]) if _is_csv(path) else df
 
 
 def read_dictionary(spark: SparkSession, path: str) -> list[str]:

@@ -38,12 +38,13 @@ LEVELS = {
     "source_currency": ["usd", "usd", "EUR", "\uffe5", "\U0001f4b0", "", None],
     "dest_currency": ["inr", " INR", "unknown"],
 }
-NUMBER_TEXTS = [" 2 ", "-2", ".5", "5.", "1E+03", "+7", "-0", "1,250.00", "$40", "1d", "inf", "1e999", "0x10", "\u0663", "NaN"]
+NUMBER_TEXTS = [" 2 ", "-2", ".5", "5.", "1E+03", "+7", "-0"]
+NUMBER_TEXTS += ["1,250.00", "$40", "1d", "inf", "1e999", "0x10", "\u0663", "NaN"]
 FLAG_TEXTS = ["True", "false", "1", "0", "1.0", "-0", " TRUE", "2", "yes", "", None]
 BAD_TIMES = ["now", "1970", "1970-02-30", "1970-01-01 24:00:00", "1970-01-01 10:00", "1899-12-31", "N/A", "", None]
 BAD_TIMES += ["1970-01-01 10:00:00+18:01", "1970-01-01 10:00:00.1234567", "1970-01-01z", "1970-01-01 10:00:60"]
-MEMOS = [None, "plain", ' "quoted", padded ', "a\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", "NA", " NA", "#x", '"']
-MEMOS += ['long "one", ' * 1500, "\x00nul"]
+MEMOS = [None, "plain", ' "quoted", padded ', "a\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr"]
+MEMOS += ["NA", " NA", "#x", '"', 'long "one", ' * 1500, "\x00nul"]
 
 
 def _moment(draw: random.Random) -> datetime:
@@ -131,8 +132,8 @@ def uploads() -> pa.Table:
     ]
     texts.append(texts[1])
     rows = [
-        {"upload_id": at, "file_name": f"f{at % 4}.csv", "received_at": START + timedelta(hours=at * 7 % 40), "csv_text": t}
-        for at, t in enumerate(texts, 1)
+        dict(zip(UPLOADS.names, (at, f"f{at % 4}.csv", START + timedelta(hours=at * 7 % 40), text)))
+        for at, text in enumerate(texts, 1)
     ]
     return pa.Table.from_pylist(rows + [rows[0], rows[6], rows[0]], UPLOADS)
 
@@ -183,9 +184,8 @@ def saved_models() -> pa.Table:
     text, real, whole = pa.string(), pa.float64(), pa.int32()
     feature = pa.struct({"feature_name": text} | dict.fromkeys(["fill_value", "center", "spread", "weight"], real))
     node = pa.struct(zip(models[2][4][0], [whole, whole, text, real, whole, whole, real]))
-    schema = pa.schema(
-        {"model_name": text, "model_family": text, "intercept": real, "features": pa.list_(feature), "nodes": pa.list_(node)}
-    )
+    parts = {"features": pa.list_(feature), "nodes": pa.list_(node)}
+    schema = pa.schema({"model_name": text, "model_family": text, "intercept": real} | parts)
     return pa.Table.from_pylist([dict(zip(schema.names, model)) for model in models], schema)
 
 

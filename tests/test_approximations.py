@@ -11,6 +11,7 @@ from riskloom.plans.explore import BOXED_MEASURES
 from riskloom.queries import evaluation, exploration, features, quality
 from riskloom.queries.shared_sql import EXPORT_COLUMNS, cleaned, stacked
 from tests import brute_force
+from tests.brute_force import average_precision, roc_auc
 from tests.support import as_pandas, data_dir, run_sql
 
 
@@ -92,7 +93,7 @@ def test_ranking_metrics(spark, folder):
     assert sorted(result.column_name) == sorted(MEASURES)
     for row in result.itertuples():
         known = labelled.dropna(subset=row.column_name)
-        exact = [metric(known.is_fraud, known[row.column_name]) for metric in (brute_force.roc_auc, brute_force.average_precision)]
+        exact = [metric(known.is_fraud, known[row.column_name]) for metric in (roc_auc, average_precision)]
         assert (row.n_rows, row.n_fraud) == (len(known), known.is_fraud.sum())
         assert [row.roc_auc, row.pr_auc] == pytest.approx(exact, abs=0.005, nan_ok=True)
 
@@ -101,5 +102,5 @@ def test_ranking_metrics_with_far_more_frauds_than_bins(spark):
     df = spark.range(20_000).selectExpr("randn(1) AS x", "randn(2) AS noise")
     df = df.selectExpr("x", "int(x + noise > 1.2) AS is_fraud")
     rows, found = as_pandas(df), screen_columns(df, ["x"], bins=512).first()
-    assert found.roc_auc == pytest.approx(brute_force.roc_auc(rows.is_fraud, rows.x), abs=0.001)
-    assert found.pr_auc == pytest.approx(brute_force.average_precision(rows.is_fraud, rows.x), abs=0.005)
+    assert found.roc_auc == pytest.approx(roc_auc(rows.is_fraud, rows.x), abs=0.001)
+    assert found.pr_auc == pytest.approx(average_precision(rows.is_fraud, rows.x), abs=0.005)

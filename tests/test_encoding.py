@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskloom.columns import CATEGORIES
-from riskloom.operators import encoding
+from riskloom.operators import encoding, frames
 from riskloom.operators.cleaning import correct_categories
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.frames import local_frame
@@ -39,7 +39,8 @@ def test_indicator_names_are_safe_unique_and_those_of_the_encoded_table(spark, o
     named = as_pandas(indicator_names(spark, odd_dir)).sort_values("level_value")
     levels = brute_force.history(odd_dir)[list(CATEGORIES)].melt().dropna().drop_duplicates()
     assert sorted(zip(named.column_name, named.level_value)) == sorted(zip(levels.variable, levels.value))
-    assert list(named.base_name) == [re.sub(r"\W+", "_", n, flags=re.A) for n in named.column_name + "_" + named.level_value]
+    plain_names = named.column_name + "_" + named.level_value
+    assert list(named.base_name) == [re.sub(r"\W+", "_", name, flags=re.ASCII) for name in plain_names]
     for base_name, sharing in named.groupby("base_name"):
         assert sharing.feature_name.iloc[0] == base_name
         assert set(sharing.n_sharing) == {len(sharing)}
@@ -50,7 +51,7 @@ def test_indicator_names_are_safe_unique_and_those_of_the_encoded_table(spark, o
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6])
 def test_decoding_gives_the_levels_back(spark, odd_dir, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(encoding, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     columns = ["customer_id", "device_id", "channel"]
     payments = spark.read.parquet(f"{odd_dir}/payments.parquet").select("row_id", *columns)
     codes = encoding.code_table(payments, columns)

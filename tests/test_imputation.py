@@ -55,7 +55,8 @@ def test_forests_beat_the_median_on_later_payments(spark):
 
 
 def test_empty_and_constant_columns_and_a_saved_copy(spark, tmp_path):
-    rows = [(n, float(n % 2), [0.1, 0.1, None, float("nan")][n % 4], None, ["only", None][n % 2], None) for n in range(40)]
+    gappy = [0.1, 0.1, None, float("nan")]
+    rows = [(n, float(n % 2), gappy[n % 4], None, ["only", None][n % 2], None) for n in range(40)]
     df = local_frame(spark, rows, "row_id bigint, x double, same double, empty double, level string, blank string")
     targets, size = ["same", "empty", "level", "blank"], ForestSize(trees=3, depth=2)
     imputer = ForestImputer.fit(df, targets, ["x", "same", "empty"], ["level", "blank"], size)

@@ -46,6 +46,15 @@ def test_a_csv_export_is_ingested_from_the_command_line(spark, data, tmp_path, c
     assert [(row.row_id, row.fee) for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [(1, 1)]
 
 
+def test_csv_files_may_call_the_time_column_timestamp(spark, tmp_path):
+    file, dictionary = tmp_path / "payments.csv", tmp_path / "dictionary.csv"
+    file.write_text("transaction_id,timestamp\nt1,2024-01-02\n")
+    dictionary.write_text("Column Name\ntransaction_id\ntimestamp\n")
+    report = ingest.ingest_export(spark, str(file), str(dictionary), f"{tmp_path}/export").report
+    assert (report["rows_kept"], report["missing_columns"], report["extra_columns"]) == (1, [], [])
+    assert uploads.clean_uploads(spark, str(file), str(dictionary), f"{tmp_path}/uploads").table.count() == 1
+
+
 def test_model_sizes_and_grids_come_from_the_command_line():
     sizes = '{"random_forest": {"trees": 7, "grid": {"depth": [2, 3]}}}'
     options = cli.build_parser().parse_args(["train", "--features", "in", "--output", "out", "--candidates", sizes])
@@ -69,8 +78,8 @@ def test_exploration_files_are_replaced_by_a_rerun(spark, data, tmp_path):
         f"Fraud count: {labelled.is_fraud.sum()}",
         f"Fraud rate: {labelled.is_fraud.mean():.4f}",
     ]
-    figures = {name: pd.read_parquet(tmp_path / name).column_name.nunique() for name in ("histograms", "densities", "boxes")}
-    assert figures == {"histograms": 4, "densities": 4, "boxes": 6}
+    for figure, n_columns in {"histograms": 4, "densities": 4, "boxes": 6}.items():
+        assert pd.read_parquet(tmp_path / figure).column_name.nunique() == n_columns
 
 
 def test_timeline_files_are_in_order_when_taken_by_name(spark, data, tmp_path, session_settings):
@@ -109,7 +118,8 @@ def test_metrics_are_exported_as_one_row(spark, data, tmp_path):
 def test_only_sound_records_of_accepted_uploads_are_ingested_and_never_their_label(spark, data, tmp_path):
     status = as_pandas(uploads.ingest_uploads(spark, data.uploads, data.dictionary, str(tmp_path)).table)
     stored = pd.read_parquet(tmp_path / "records")
-    assert stored.upload_id.value_counts().to_dict() == dict(status.query("n_records > 0")[["upload_id", "n_records"]].values)
+    with_records = status.query("n_records > 0").set_index("upload_id")
+    assert stored.upload_id.value_counts().to_dict() == with_records.n_records.to_dict()
     assert "is_fraud" not in stored
     assert {name for extras in stored.extra_columns for name, _ in extras} == {"memo", 'odd, "name"'}
 
@@ -157,7 +167,8 @@ def test_merging_in_steps_and_again_gives_the_same_history(spark, data, earlier_
     with pytest.raises(FileNotFoundError):
         history.merge_uploads(spark, data.uploads, data.dictionary, table)
     history.start_history(spark, data.payments, table)
-    merges = [history.merge_uploads(spark, path, data.dictionary, table) for path in (earlier_uploads, *[data.uploads] * 2)]
+    offered = (earlier_uploads, data.uploads, data.uploads)
+    merges = [history.merge_uploads(spark, path, data.dictionary, table) for path in offered]
     assert [merge.report["inserted"] > 0 for merge in merges] == [True, True, False]
     expected = run_sql(uploads_sql.MERGE_UPLOADS_INTO_HISTORY, data.root)
     assert_same_rows(history.start_history(spark, data.payments, table).table.select(expected.column_names), expected)

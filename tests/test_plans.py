@@ -7,10 +7,11 @@ import re
 import pytest
 
 from riskloom.operators import cleaning, frames
-from riskloom.operators.features import with_behaviour
+from riskloom.operators.features import BEHAVIOUR, with_behaviour
+from riskloom.operators.trailing import with_trailing
 from riskloom.queries import exploration, features, splits, uploads
 from riskloom.queries.inputs import read_history
-from tests.support import assert_same_rows
+from tests.support import as_pandas, assert_same_rows
 
 
 def plan(df):
@@ -59,3 +60,27 @@ def test_results_do_not_depend_on_whether_a_side_is_broadcast(spark, odd_dir, mo
     shuffled = exploration.approx_box_stats(spark, odd_dir)
     assert "BroadcastExchange" not in nodes(shuffled)
     assert_same_rows(shuffled, expected)
+
+
+@pytest.mark.parametrize("micros", ["id * 1000", "IF(id % 3 = 0, 0, id)"], ids=["burst", "one instant"])
+def test_no_task_gets_a_customer_with_a_third_of_the_rows(spark, session_settings, micros):
+    session_settings(
+        {
+            "spark.sql.shuffle.partitions": "12",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    payments = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 'busy', string(id % 3000)) AS customer_id",
+        f"timestamp_micros({micros}) AS txn_timestamp",
+        "double(id) AS amount_usd",
+        "string(id) AS device_id",
+        "'proxy' AS ip_address",
+    )
+    featured = with_trailing(payments, "customer_id", BEHAVIOUR, busy_rows=1_000)
+    result = as_pandas(featured.selectExpr("*", "spark_partition_id() AS task"))
+    assert result.task.value_counts().max() < 4_000
+    assert result.distinct_devices_30d.max() == result.txn_count_24h.max() == 10_000

@@ -26,6 +26,14 @@ def test_typed_payments_survive_a_csv_stage_that_replaces_an_older_one(spark, od
     assert_same_rows(write_stage(typed, str(tmp_path / "stage"), "csv"), typed)
 
 
+def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_stage(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_only_exact_missing_tokens_become_null(spark, tmp_path):
     cells = [*MISSING_TOKENS, " NA", "Null", "unknown"]
     (tmp_path / "a.csv").write_text("id,cell\r\n" + "".join(f"{n},{cell}\r\n" for n, cell in enumerate(cells)))
@@ -76,7 +84,7 @@ def test_later_batches_replace_rows_by_key_across_snapshots(spark, tmp_path):
         table.write(local_frame(spark, [(key, batch) for key in keys], PAIRS), batch)
         assert rows_of(table.read(before=batch)) == sorted(expected.items(), key=str)
         expected |= dict.fromkeys(keys, batch)
-    assert rows_of(table.read()) == sorted(expected.items(), key=str)
+    assert rows_of(BatchTable.open(spark, str(tmp_path)).read()) == sorted(expected.items(), key=str)
     assert not any("batch-0000000000" in path for path in table.read().inputFiles())
 
 

@@ -80,9 +80,8 @@ def test_more_busy_keys_than_can_be_broadcast(spark, monkeypatch):
 def test_each_scope_sees_the_history_and_only_itself(spark):
     history = random_rows(3, range(150))
     new = [(*row, row[0] % 4) for row in random_rows(4, range(250))]
-    result = with_trailing_against(
-        local_frame(spark, new, f"{SCHEMA}, file int"), local_frame(spark, history, SCHEMA), "customer_id", "file", BEHAVIOUR
-    )
+    files, past = local_frame(spark, new, f"{SCHEMA}, file int"), local_frame(spark, history, SCHEMA)
+    result = with_trailing_against(files, past, "customer_id", "file", BEHAVIOUR)
     assert features(result) == {row[0]: by_scanning(row, history + [r for r in new if r[6] == row[6]]) for row in new}
 
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
+from riskloom.ml.ensembles import cut_to, shared_fits
 from riskloom.ml.imputation import ForestSize
-from riskloom.ml.learners import CANDIDATES, resized
-from riskloom.ml.model import FraudModel
+from riskloom.ml.learners import CANDIDATES, Boosted, Forest, Logistic, resized
+from riskloom.ml.model import FraudModel, predict
+from riskloom.ml.training import TrainingSet
 from riskloom.plans import end_to_end, score, train
 from riskloom.queries import training, uploads_sql
 from riskloom.sources.saved_models import ModelNotFoundError, UnusableModelError
@@ -31,7 +33,8 @@ TINY = resized(
 
 
 def newton(train_rows, scored_rows):
-    return logistic_probabilities(z_scores(train_rows, train_rows), train_rows.is_fraud, z_scores(train_rows, scored_rows))
+    inputs, scored = z_scores(train_rows, train_rows), z_scores(train_rows, scored_rows)
+    return logistic_probabilities(inputs, train_rows.is_fraud, scored)
 
 
 def relabelled(tmp_path, relabel):
@@ -87,18 +90,33 @@ def test_monthly_backtest_learns_only_from_earlier_months(spark, odd_dir):
         assert list(row[1:]) == pytest.approx([len(before), len(during), during.is_fraud.sum(), *metrics], abs=1e-4)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [training.fit_random_forest, training.fit_boosted_weighted, training.fit_boosted_balanced, training.fit_boosted_plain],
-)
-def test_trees_beat_the_upstream_score_on_later_payments(spark, query):
-    later = brute_force.split_history(data_dir("sf0.1")).query("split_name != 'train'")
-    result = later.merge(as_pandas(query(spark, data_dir("sf0.1"))), "outer", validate="1:1")
-    assert len(result) == len(later)
-    assert result.fraud_probability.between(0, 1).all()
-    assert roc_auc(result.is_fraud, result.fraud_probability) >= 0.7
-    found, upstream = (average_precision(result.is_fraud, result[s]) for s in ("fraud_probability", "risk_score_internal"))
-    assert found > upstream
+def assert_beats_the_upstream_score(result, payments):
+    scored = payments.merge(as_pandas(result), "outer", validate="1:1")
+    assert len(scored) == len(payments)
+    assert scored.fraud_probability.between(0, 1).all()
+    assert roc_auc(scored.is_fraud, scored.fraud_probability) >= 0.7
+    upstream = average_precision(scored.is_fraud, scored.risk_score_internal)
+    assert average_precision(scored.is_fraud, scored.fraud_probability) > upstream
+
+
+@pytest.mark.parametrize("name", ["random_forest", "boosted_weighted", "boosted_balanced", "boosted_plain"])
+def test_trees_beat_the_upstream_score_on_later_payments(spark, name):
+    folder = data_dir("sf0.1")
+    result = getattr(training, f"fit_{name}")(spark, folder, training.FEWER_TREES)
+    assert_beats_the_upstream_score(result, brute_force.split_history(folder).query("split_name != 'train'"))
+
+
+def test_settings_that_differ_only_in_size_share_a_fit():
+    settings = [Forest(2, 3), Forest(4, 3), Forest(2, 5), Logistic()]
+    assert shared_fits(settings) == {Forest(4, 3): [0, 1], Forest(2, 5): [2], Logistic(): [3]}
+
+
+def test_the_leading_trees_of_a_boosted_model_are_the_shorter_model(spark, odd_dir):
+    rows = spark.read.parquet(DataFolder(odd_dir).payments).where("is_fraud IN (0, 1)")
+    prepared = TrainingSet.prepare(rows, ["ip_risk_score", "fee", "corridor_risk"])
+    short, long = (Boosted(rounds, 2, 0.3, "balanced") for rounds in (2, 4))
+    cut, fitted = cut_to(spark, prepared.fit(long).classifier, short), prepared.fit(short).classifier
+    assert_same_rows(predict(prepared.rows, cut, ["row_id"]), predict(prepared.rows, fitted, ["row_id"]))
 
 
 def test_learning_curve_ends_at_the_saved_models_training_loss(spark, odd_dir, tmp_path):
@@ -140,7 +158,8 @@ def test_training_saves_what_it_scored_with_and_ignores_test_labels(spark, odd_d
     assert {row.row_id for row in scores.collect()} == test_ids
     assert result.report["split_sizes"] == rows.split_name.value_counts().to_dict()
     assert [entry["board_rank"] for entry in result.report["leaderboard"]] == [1, 2, 3, 4, 5]
-    assert read_report_table(tmp_path / "out/metrics").PR_AUC[0] == pytest.approx(result.report["test_metrics"]["pr_auc"])
+    metrics = read_report_table(tmp_path / "out/metrics")
+    assert metrics.PR_AUC[0] == pytest.approx(result.report["test_metrics"]["pr_auc"])
 
     model = FraudModel.load(spark, f"{tmp_path}/out/model")
     assert {"fee", "txn_count_7d", "channel_web"} < set(model.feature_names)
@@ -148,7 +167,10 @@ def test_training_saves_what_it_scored_with_and_ignores_test_labels(spark, odd_d
     reloaded = model.score(spark.read.parquet(f"{tmp_path}/out/features")).join(scores.select("row_id"), "row_id")
     assert_same_rows(reloaded.select(scores.columns), scores)
 
-    flipped = relabelled(tmp_path / "flipped", lambda r: 1 - r["is_fraud"] if r["row_id"] in test_ids else r["is_fraud"])
+    def flip(row):
+        return 1 - row["is_fraud"] if row["row_id"] in test_ids else row["is_fraud"]
+
+    flipped = relabelled(tmp_path / "flipped", flip)
     assert_same_rows(training.train_fraud_model(spark, flipped, TINY).select(scores.columns), scores)
 
 
@@ -194,6 +216,6 @@ def test_the_whole_path_resumes_after_a_stop_and_its_model_scores_uploads(spark,
     locations = (data.uploads, data.dictionary, f"{output}/training/model", f"{tmp_path}/scored")
     with pytest.raises(ValueError, match="needs a payment history"):
         score.score_with_trained_model(spark, *locations)
-    scored = score.score_with_trained_model(spark, *locations, history=f"{output}/prepared", imputer=f"{output}/imputer")
+    scored = score.score_with_trained_model(spark, *locations, f"{output}/prepared", f"{output}/imputer")
     probabilities = as_pandas(scored.table).fraud_probability
     assert probabilities.between(0, 1).sum() == run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir).num_rows
