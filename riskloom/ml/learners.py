@@ -24,7 +24,7 @@ class Logistic:
 
     c: float = 1.0
     max_iterations: int = 3_000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-7
     weighting: Weighting = "balanced"
 
     def estimator(self, total_weight: float) -> Estimator:
@@ -106,7 +106,8 @@ class Candidate:
 _BOOSTING_GRID = {"rounds": (200, 300, 400), "depth": (4, 6, 8), "rate": (0.01, 0.05, 0.1)}
 
 CANDIDATES: Mapping[str, Candidate] = {
-    "logistic": Candidate(Logistic(), {"c": (0.01, 0.1, 1.0, 10.0)}),
+    # The full features are nearly collinear: the default tolerance would take five times the passes.
+    "logistic": Candidate(Logistic(tolerance=1e-4), {"c": (0.01, 0.1, 1.0, 10.0)}),
     "random_forest": Candidate(Forest(), {"trees": (200, 300, 400), "depth": (10, 20, DEEPEST)}),
     "boosted_weighted": Candidate(Boosted(100, 6, 0.3, "fraud"), _BOOSTING_GRID),
     "boosted_balanced": Candidate(Boosted(100, 5, 0.1, "balanced"), _BOOSTING_GRID),

@@ -13,7 +13,8 @@ from riskloom.functions.numbers import known
 from riskloom.functions.sql import literal, over
 from riskloom.operators.cleaning import correct_categories, flags_to_int
 from riskloom.operators.frames import aggregate, select, with_columns
-from riskloom.operators.trailing import Trailing, with_trailing, with_trailing_against, within_reach
+from riskloom.operators.trailing import Trailing, with_trailing, within_reach
+from riskloom.operators.trailing_by_file import with_trailing_by_file
 from riskloom.workspace import materialize
 
 DAY, WEEK, MONTH = timedelta(hours=24), timedelta(days=7), timedelta(days=30)
@@ -86,22 +87,31 @@ def with_full_features(payments: DataFrame) -> DataFrame:
     return with_row_features(correct_categories(with_behaviour(payments)))
 
 
-def with_features_from_history(
-    records: DataFrame, history: DataFrame, scope: str | None = None
-) -> DataFrame:
+def _with_reachable_history(records: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored = materialize(records)
+    return stored, within_reach(select(history, BEHAVIOUR_INPUTS), stored, "customer_id", LONGEST_SPAN)
+
+
+def with_features_from_history(records: DataFrame, history: DataFrame) -> DataFrame:
     """Give cleaned new records the derived features they would have had in training.
 
-    Their windows see the typed ``history`` and the other records or, with ``scope``, only the
-    records that share that column, such as those of the same file.
+    Their windows see the typed ``history`` and all the other records.
     """
-    records = materialize(records)
-    past = within_reach(select(history, BEHAVIOUR_INPUTS), records, "customer_id", LONGEST_SPAN)
-    if scope:
-        return with_row_features(with_trailing_against(records, past, "customer_id", scope, BEHAVIOUR))
+    records, past = _with_reachable_history(records, history)
     pool = with_columns(records, {"_is_new": "TRUE"}).unionByName(past, allowMissingColumns=True)
     return with_row_features(with_behaviour(pool).where("_is_new").drop("_is_new"))
 
 
+def with_features_by_upload(records: DataFrame, history: DataFrame, in_turns: bool = False) -> DataFrame:
+    """Like ``with_features_from_history``, but records see only their own upload beside the history.
+
+    With ``in_turns`` they also see the uploads that were received before theirs.
+    """
+    records, past = _with_reachable_history(records, history)
+    arrival = "received_at" if in_turns else None
+    return with_row_features(with_trailing_by_file(records, past, "customer_id", BEHAVIOUR, "upload_id", arrival))
+
+
 def shared_device_counts(payments: DataFrame) -> DataFrame:
     """Per payment, how many customers recently used its device and its address."""
     by_device = (

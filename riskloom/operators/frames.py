@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.numbers import is_known
-from riskloom.functions.sql import aliased, literal, quote, rows
+from riskloom.functions.sql import aliased, literal, quote, rows, text_array
 from riskloom.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -71,9 +71,13 @@ def unpivot(
 
 
 def known_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The finite values of numeric columns, as ``(*keep, column_name, value)``."""
-    doubles = select(df, keep, **{column: f"double({quote(column)})" for column in columns})
-    return unpivot(doubles, columns, keep).where(is_known("value"))
+    """The finite values of numeric columns, as ``(*keep, column_name, value)``.
+
+    Exploding an array gives one short loop, where ``unpivot`` would generate code per column.
+    """
+    doubles = ", ".join(f"double({quote(column)})" for column in columns)
+    exploded = df.selectExpr(*map(quote, keep), f"posexplode(CAST(array({doubles}) AS ARRAY<DOUBLE>)) AS (_at, value)")
+    return select(exploded.where(is_known("value")), keep, column_name=f"{text_array(columns)}[_at]", value="value")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

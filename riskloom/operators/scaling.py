@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import known
 from riskloom.functions.sql import literal, quote
-from riskloom.operators.frames import known_values, per_column, select, with_columns
+from riskloom.operators.frames import aggregate, known_values, with_columns
 from riskloom.operators.learned import Learned
 from riskloom.operators.selection import ValueIndex
 
@@ -49,15 +49,14 @@ class Standardizer(Learned):
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Standardizer:
         """Only known values count. A column without any has no mean, and all its scores are null."""
-        moments = per_column(
-            select(train, [], **{column: known(quote(column)) for column in columns}),
-            columns,
-            mean=lambda c: f"IF(min({c}) = max({c}), min({c}), avg({c}))",
-            deviation=lambda c: f"IF(min({c}) = max({c}), 0D, stddev_pop({c}))",
-        ).collect()
+        moments = {
+            "mean": "IF(min(value) = max(value), min(value), avg(value))",
+            "deviation": "IF(min(value) = max(value), 0D, stddev_pop(value))",
+        }
+        found = aggregate(known_values(train, columns), ["column_name"], moments).collect()
         return cls(
-            {row.column_name: row.mean for row in moments},
-            {row.column_name: row.deviation or 1.0 for row in moments},
+            dict.fromkeys(columns) | {row.column_name: row.mean for row in found},
+            dict.fromkeys(columns, 1.0) | {row.column_name: row.deviation or 1.0 for row in found},
         )
 
     def z_score(self, column: str, value: str) -> str:

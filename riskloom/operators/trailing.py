@@ -4,19 +4,12 @@ A row's window holds the rows with its key from ``span`` before its time up to i
 and ties included. A null key has no history, and an empty window gives 0.
 
 Most keys have few rows, and take one shuffle and ordinary window functions. A *busy* key would make
-one task do all its work, so it goes another way. Cut time into blocks as long as the span: a window
-then consists of the start of its own block and the end of the block before. If every row is also
-*echoed* one span later, into the next block, both parts become running totals within one block:
-the own rows up to now, and the echoes from now on. ``with_running_totals`` spreads those over the
-cluster. Nothing is ever subtracted from a sum, so a huge amount leaves no rounding error behind.
-
-Distinct values fit the same scheme. Within a block, a value counts from its first own sighting
-onwards, and until its last echo or that sighting, whichever comes first.
+one task do all its work, so its rows go through a ``Timeline`` instead. Both ways are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -25,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import TIMESTAMP
-from riskloom.functions.clock import floor_to, micros
-from riskloom.functions.sql import literal, over, quote, rows
+from riskloom.functions.clock import micros
+from riskloom.functions.sql import over, quote
 from riskloom.operators.frames import aggregate, broadcast_hashes, select, union_all, with_columns
-from riskloom.operators.ordering import RunningTotal, with_running_totals
-from riskloom.workspace import materialize
+from riskloom.operators.timeline import Timeline
 
 BUSY_KEY_ROWS = 20_000
 
@@ -66,56 +58,17 @@ def with_trailing(
 
     if busy is None:
         # Too many busy keys to list them. Their way is exact for all keys and needs no list.
-        parts = [_by_running_totals(timed, key, aggregates)]
+        parts = [_by_timeline(timed, key, aggregates)]
     elif busy.isEmpty():
         parts = [_by_windows(timed, key, aggregates)]
     else:
         parts = [
             _by_windows(timed.join(busy, "_hash", "left_anti"), key, aggregates),
-            _by_running_totals(timed.join(busy, "_hash", "left_semi"), key, aggregates),
+            _by_timeline(timed.join(busy, "_hash", "left_semi"), key, aggregates),
         ]
     return union_all(select(part, [*df.columns, *(a.name for a in aggregates)]) for part in parts)
 
 
-def with_trailing_against(
-    df: DataFrame,
-    history: DataFrame,
-    key: str,
-    scope: str,
-    aggregates: Sequence[Trailing],
-    time: str = TIMESTAMP,
-) -> DataFrame:
-    """Add trailing aggregates over ``history`` plus the rows of ``df`` that share ``scope``.
-
-    This scores many files at once as if each had arrived alone. The history is not copied per
-    scope: it is summed once, under a null scope, and each scope adds its own contribution.
-    ``df`` is read more than once, and its ``scope`` must not be null.
-    """
-    at = {"_at": f"unix_micros({quote(time)})"}
-    timed = with_columns(df, at)
-    no_scope = {scope: f"CAST(NULL AS {dict(df.dtypes)[scope]})"}
-    own = timed.where(f"{quote(key)} IS NOT NULL")
-    past = with_columns(history, at | no_scope).where(f"{quote(key)} IS NOT NULL")
-
-    line = _Timeline([key, scope], aggregates)
-    events = [
-        line.row_events(past, wanted=False),
-        line.row_events(own, wanted=True),
-        line.lookups(with_columns(own, no_scope)),
-    ]
-    if line.distinct:
-        past_sightings = line.sightings(past)
-        events += [
-            line.sighting_events(past_sightings),
-            line.additional_sighting_events(line.sightings(own), past_sightings.drop(scope)),
-        ]
-    sums = materialize(line.sums(events))
-    shared = sums.where(f"{quote(scope)} IS NULL").select(key, "_at", F.struct(*line.sum_names).alias("_past"))
-    scoped = sums.where(f"{quote(scope)} IS NOT NULL").join(shared, [key, "_at"])
-    both = with_columns(scoped, {s: f"{quote(s)} + _past.{quote(s)}" for s in line.sum_names})
-    return select(line.attach(timed, both), [*df.columns, *(a.name for a in aggregates)])
-
-
 def within_reach(
     history: DataFrame,
     df: DataFrame,
@@ -170,111 +123,7 @@ def _by_windows(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> D
     return with_columns(with_columns(timed.repartition(quote(key)), marks), results)
 
 
-def _by_running_totals(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> DataFrame:
-    keyed = timed.where(f"{quote(key)} IS NOT NULL")
-    line = _Timeline([key], aggregates)
-    events = [line.row_events(keyed, wanted=True)]
-    if line.distinct:
-        events.append(line.sighting_events(line.sightings(keyed)))
-    return line.attach(timed, line.sums(events))
-
-
-class _Timeline:
-    """Own and echoed amounts of groups of rows, laid out in time and summed per block.
-
-    Every aggregate has a trailing sum ``n_<name>``, and a mean also has ``total_<name>``. An event
-    holds an ``own_`` and an ``echo_`` amount for each sum, and says if its instant is wanted.
-    """
-
-    def __init__(self, groups: Sequence[str], aggregates: Sequence[Trailing]):
-        self._groups, self._aggregates = list(groups), aggregates
-        self.distinct = [a for a in aggregates if a.kind == "distinct"]
-        self._reach = {f"n_{a.name}": a.reach for a in aggregates}
-        self._reach |= {f"total_{a.name}": a.reach for a in aggregates if a.kind == "mean"}
-        self.sum_names = list(self._reach)
-        self._amounts = [f"{side}_{name}" for name in self._reach for side in ("own", "echo")]
-
-    def row_events(self, timed: DataFrame, wanted: bool) -> DataFrame:
-        """What rows add to counts and means."""
-        added = {
-            f"n_{a.name}": f"({a.value}) IS NOT NULL" for a in self._aggregates if a.kind != "distinct"
-        }
-        added |= {f"total_{a.name}": a.value for a in self._aggregates if a.kind == "mean"}
-        events = [self._event("_at", {f"own_{name}": sql for name, sql in added.items()}, wanted)]
-        for reach in sorted({self._reach[name] for name in added}):
-            echoed = {f"echo_{n}": sql for n, sql in added.items() if self._reach[n] == reach}
-            events.append(self._event(f"_at + {reach}", echoed))
-        return self._emit(timed, events)
-
-    def lookups(self, timed: DataFrame) -> DataFrame:
-        """Ask for the sums at these rows' instants without adding to them."""
-        return self._emit(timed, [self._event("_at", {}, wanted=True)])
-
-    def sightings(self, timed: DataFrame) -> DataFrame:
-        """Per counted value and block: its first own sighting and its last echo."""
-        seen = []
-        for kind, a in enumerate(self.distinct):
-            what, echo = {"_kind": str(kind), "_value": f"string({a.value})"}, f"_at + {a.reach}"
-            seen += [
-                what | {"_block": floor_to("_at", a.reach), "_first": "_at", "_last": "NULL"},
-                what | {"_block": floor_to(echo, a.reach), "_first": "NULL", "_last": echo},
-            ]
-        spotted = timed.selectExpr(*map(quote, self._groups), f"inline({rows(seen)})")
-        return aggregate(
-            spotted.where("_value IS NOT NULL"),
-            [*self._groups, "_kind", "_value", "_block"],
-            {"_first": "min(_first)", "_last": "max(_last)"},
-        )
-
-    def sighting_events(self, sightings: DataFrame) -> DataFrame:
-        """What sightings add to distinct counts."""
-        return self._emit(sightings, self._presence("_first", "_last", 1))
-
-    def additional_sighting_events(self, sightings: DataFrame, counted: DataFrame) -> DataFrame:
-        """What ``sightings`` add to ``counted`` ones: the presence of both, less that of those."""
-        on = [name for name in counted.columns if name not in ("_first", "_last")]
-        paired = sightings.join(select(counted, on, _had_first="_first", _had_last="_last"), on, "left")
-        together = self._presence("least(_first, _had_first)", "greatest(_last, _had_last)", 1)
-        return self._emit(paired, together + self._presence("_had_first", "_had_last", -1))
-
-    def sums(self, events: Iterable[DataFrame]) -> DataFrame:
-        """The trailing sums at every wanted instant of every group."""
-        merged = {amount: f"sum({quote(amount)})" for amount in self._amounts}
-        instants = aggregate(union_all(events), [*self._groups, "_at"], {"_wanted": "max(_wanted)"} | merged)
-        blocks = {f"_block{reach}": floor_to("_at", reach) for reach in self._reach.values()}
-        totals = [
-            RunningTotal(f"all_{side}_{name}", f"{side}_{name}", side == "echo", f"_block{reach}")
-            for name, reach in self._reach.items()
-            for side in ("own", "echo")
-        ]
-        summed = with_running_totals(with_columns(instants, blocks), "_at", totals, self._groups)
-        sums = {n: f"{quote(f'all_own_{n}')} + {quote(f'all_echo_{n}')}" for n in self._reach}
-        return select(summed.where("_wanted"), [*self._groups, "_at"], **sums)
-
-    def attach(self, timed: DataFrame, sums: DataFrame) -> DataFrame:
-        """Give rows the aggregates of their instants."""
-        results = {}
-        for a in self._aggregates:
-            count, total = quote(f"n_{a.name}"), quote(f"total_{a.name}")
-            results[a.name] = f"try_divide({total}, {count})" if a.kind == "mean" else f"bigint({count})"
-        instant = [*self._groups, "_at"]
-        joined = timed.join(select(sums, instant, **results), instant, "left")
-        return with_columns(joined, {name: f"coalesce({quote(name)}, 0)" for name in results})
-
-    def _presence(self, first: str, last: str, weight: int) -> list[dict[str, str]]:
-        def amounts(side: str) -> dict[str, str]:
-            return {
-                f"{side}_n_{a.name}": f"IF(_kind = {kind}, {weight}, 0)"
-                for kind, a in enumerate(self.distinct)
-            }
-
-        echo_until = f"IF({last} IS NULL OR {first} <=> _block, NULL, least({last}, {first} - 1))"
-        return [self._event(first, amounts("own")), self._event(echo_until, amounts("echo"))]
-
-    def _event(self, at: str, amounts: Mapping[str, str], wanted: bool = False) -> dict[str, str]:
-        filled = {name: f"coalesce(double({sql}), 0D)" for name, sql in amounts.items()}
-        return {"_at": at, "_wanted": literal(wanted)} | dict.fromkeys(self._amounts, "0D") | filled
-
-    def _emit(self, df: DataFrame, events: Sequence[Mapping[str, str]]) -> DataFrame:
-        emitted = df.selectExpr(*map(quote, self._groups), f"inline({rows(events)})")
-        return emitted.where("_at IS NOT NULL")
+def _by_timeline(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> DataFrame:
+    timeline = Timeline([key], aggregates)
+    events = timeline.events(timed.where(f"{quote(key)} IS NOT NULL"), wanted=True)
+    return timeline.attach(timed, timeline.sums(events))

@@ -70,5 +70,5 @@ def stream_score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_growing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full-feature scores of arriving files; windows see every payment that has arrived so far."""
+    """Full-feature scores of arriving files; each sees the history and all files received before it."""
     return _full_scores(spark, data_dir, grow_history=True)

@@ -50,9 +50,17 @@ SELECT c.received_at::DATE AS received_on, count(DISTINCT upload_id) AS n_upload
 FROM checked c LEFT JOIN records USING (upload_id) LEFT JOIN scored USING (upload_id, line_no)
 GROUP BY ALL"""
 
-STREAM_SCORE_WITH_HISTORY = f"""
+
+def _scored_with_history(visible_upload: str) -> str:
+    return f"""
 WITH RECURSIVE {HISTORY}, {UPLOADS}, {POOL},
-featured AS ({with_features("clean", "pool", "coalesce(b.upload_id = a.upload_id, TRUE)")}),
+featured AS ({with_features("clean", "pool", f"(b.upload_id IS NULL OR {visible_upload})")}),
 {scored("featured", FULL, "deployed")}
 SELECT upload_id, line_no, transaction_id, {listed(WINDOW_FEATURES)}, fraud_probability, fraud_prediction
 FROM scored"""
+
+
+STREAM_SCORE_WITH_HISTORY = _scored_with_history("b.upload_id = a.upload_id")
+
+# Holds as long as batches come in the order in which their files were received.
+STREAM_SCORE_GROWING_HISTORY = _scored_with_history("(b.received_at, b.upload_id) <= (a.received_at, a.upload_id)")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import LABEL, RECORD_KEY, ROW_ID
 from riskloom.ml.backtest import monthly_retraining
-from riskloom.ml.learners import CANDIDATES, Candidate, resized
+from riskloom.ml.learners import CANDIDATES, Candidate, Logistic, resized
 from riskloom.operators.features import STORED_INPUTS
 from riskloom.operators.frames import local_frame, select
 from riskloom.operators.metrics import PROBABILITY
@@ -37,6 +37,9 @@ FEWER_TREES = resized(
 )
 SHORT_SEARCH = resized({name: {"max_settings": 4} for name in FEWER_TREES}, FEWER_TREES)
 
+# On the measures and flags alone, the solver reaches the optimum itself in a few more passes.
+PRECISE = resized({"logistic": {"tolerance": Logistic.tolerance}})
+
 _TRIAL = ("fold_no", "pr_auc", "mean_pr_auc", "is_chosen")
 
 
@@ -52,7 +55,7 @@ def _tune(spark: SparkSession, data_dir: str, name: str, candidates: Candidates)
     return select(result.table, [*candidates[name].grid, *_TRIAL])
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
+def fit_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = PRECISE) -> DataFrame:
     """Later payments as scored by a balanced logistic regression on the measures and flags."""
     return _fit(spark, data_dir, "logistic", candidates)
 
@@ -84,7 +87,7 @@ def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates =
     return select(result.table, ["model_name", ROW_ID, LABEL, PROBABILITY, "roc_auc", "pr_auc", "f1_score", "is_best"])
 
 
-def tune_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
+def tune_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = PRECISE) -> DataFrame:
     """Average precision per fold for each strength of regularisation; the best is refitted."""
     trials = _tune(spark, data_dir, "logistic", candidates)
     return trials.withColumnRenamed("c", "c_value")
@@ -117,7 +120,7 @@ def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candid
 def retrain_and_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
     data, output = open_folder(spark, data_dir), new_folder(spark, "retraining")
-    fitted = train.fit_model(spark, data.payments, f"{output}/fit", "logistic", stored_inputs_only=True)
+    fitted = train.fit_model(spark, data.payments, f"{output}/fit", "logistic", PRECISE, stored_inputs_only=True)
     if "skipped" in fitted.report:
         scores = local_frame(spark, [], SCORE_SCHEMA)
     else:
@@ -127,5 +130,5 @@ def retrain_and_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a logistic model would have done in each month, retrained on everything before it."""
-    months = monthly_retraining(read_history(spark, data_dir), CANDIDATES["logistic"].learner, STORED_INPUTS)
+    months = monthly_retraining(read_history(spark, data_dir), Logistic(), STORED_INPUTS)
     return select(months, ["month_start", "n_train", "n_rows", "n_fraud", "roc_auc", "pr_auc"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.columns import UNLABELLED_COLUMNS
-from riskloom.queries import streams, streams_sql, uploads_sql
+from riskloom.queries import streams_sql, uploads_sql
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.tables import DataFolder
 from riskloom.streaming import arrivals, payments
@@ -93,8 +93,3 @@ def test_a_folder_of_csv_files_grows_the_history_without_revising_scores(spark,
     assert [row.file_name for row in refused.collect()] == ["wrong.csv"]
     with pytest.raises(ValueError, match="progress is not at"):
         weekly_counts(f"{tmp_path}/lost")
-
-
-def test_files_that_arrive_together_see_each_other_in_a_growing_history(spark, odd_dir):
-    result = streams.stream_score_growing_history(spark, odd_dir)
-    assert_same_rows(result, run_sql(uploads_sql.SCORE_UPLOADS_WITH_HISTORY, odd_dir).select(result.columns))

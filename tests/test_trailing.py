@@ -9,7 +9,8 @@ import pytest
 from riskloom.operators import frames
 from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_FEATURES
 from riskloom.operators.frames import local_frame
-from riskloom.operators.trailing import with_trailing, with_trailing_against, within_reach
+from riskloom.operators.trailing import with_trailing, within_reach
+from riskloom.operators.trailing_by_file import with_trailing_by_file
 
 SCHEMA = "id int, customer_id string, txn_timestamp timestamp, amount_usd double, device_id string, ip_address string"
 ALL_QUIET, SOME_BUSY, ALL_BUSY = 10**6, 60, 0
@@ -77,12 +78,17 @@ def test_more_busy_keys_than_can_be_broadcast(spark, monkeypatch):
     assert features(result) == {row[0]: by_scanning(row, rows) for row in rows}
 
 
-def test_each_scope_sees_the_history_and_only_itself(spark):
-    history = random_rows(3, range(150))
-    new = [(*row, row[0] % 4) for row in random_rows(4, range(250))]
-    files, past = local_frame(spark, new, f"{SCHEMA}, file int"), local_frame(spark, history, SCHEMA)
-    result = with_trailing_against(files, past, "customer_id", "file", BEHAVIOUR)
-    assert features(result) == {row[0]: by_scanning(row, history + [r for r in new if r[6] == row[6]]) for row in new}
+@pytest.mark.parametrize("arrival", [None, "arrival"])
+def test_a_file_sees_the_history_itself_and_in_turns_the_files_before(spark, arrival):
+    history = random_rows(3, range(100))
+    new = [(*row, row[0] % 17 % 5, row[0] % 17) for row in random_rows(4, range(300))]
+
+    def visible(row):
+        return history + [other for other in new if other[6:] == row[6:] or (arrival and other[6:] < row[6:])]
+
+    files, past = local_frame(spark, new, f"{SCHEMA}, arrival int, file int"), local_frame(spark, history, SCHEMA)
+    result = with_trailing_by_file(files, past, "customer_id", BEHAVIOUR, "file", arrival)
+    assert features(result) == {row[0]: by_scanning(row, visible(row)) for row in new}
 
 
 def test_history_is_narrowed_to_what_new_rows_can_see(spark):
