@@ -81,19 +81,23 @@ def with_bucket(df: DataFrame, value: str, edges: str, max_edges: int, name: str
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """The sum of column ``amount`` up to and including each row, as column ``name``.
+    """The sum of column ``amount`` up to each row, as column ``name``.
 
-    ``descending`` sums from the far end. The sum starts afresh whenever column ``restart``
-    changes, which must never decrease along the order.
+    ``descending`` sums from the far end, and ``inclusive`` counts the row itself. The sum starts
+    afresh whenever column ``restart`` changes, which must never decrease along the order.
     """
 
     name: str
     amount: str
     descending: bool = False
+    inclusive: bool = True
     restart: str | None = None
 
-    def order(self, column: str) -> str:
-        return f"{quote(column)} {'DESC' if self.descending else 'ASC'} NULLS FIRST"
+
+def _window_sum(total: RunningTotal, partition: Sequence[str], order: str, inclusive: bool) -> str:
+    direction = "DESC" if total.descending else "ASC"
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
+    return f"sum({quote(total.amount)}) {over(partition, f'{quote(order)} {direction} NULLS FIRST', frame)}"
 
 
 def with_running_totals(
@@ -113,13 +117,8 @@ def with_running_totals(
     pieces = aggregate(sliced, piece, {"_start": f"min({quote(order)})", **subtotals})
     if by:
         pieces = pieces.repartition(*map(quote, by))
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried, running = {}, {}
-    for total in totals:
-        scope = [*by, total.restart] if total.restart else by
-        summed = f"sum({quote(total.amount)})"
-        carried[total.amount] = f"{summed} {over(scope, total.order('_start'), earlier)}"
-        running[total.name] = f"{summed} {over(piece, total.order(order), 'ROWS UNBOUNDED PRECEDING')}"
+    carried = {t.amount: _window_sum(t, [*by, t.restart] if t.restart else by, "_start", False) for t in totals}
+    running = {t.name: f"coalesce({_window_sum(t, piece, order, t.inclusive)}, 0)" for t in totals}
 
     # The carrying rows have a null ``order``, which sorts first in both directions.
     led = sliced.unionByName(select(pieces, piece, **carried), allowMissingColumns=True)

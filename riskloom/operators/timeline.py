@@ -1,16 +1,19 @@
 """Trailing aggregates as running totals, which can be spread over a cluster for even one key.
 
-Cut time into blocks as long as the span. A window then consists of the start of its own block and
-the end of the block before. If every row is also *echoed* one span later, into the next block, both
-parts become running totals within one block: the own rows up to now, and the echoes from now on.
-Nothing is ever subtracted from a sum of amounts, so a huge one leaves no rounding error behind.
+A row is in the window for its *lifetime*: the span plus one microsecond. So a count is the running
+total of +1 when a row enters and -1 when it expires.
 
-Distinct values fit the same scheme. Within a block, a value counts from its first own sighting
-onwards, and until its last echo or that sighting, whichever comes first.
+A distinct value must count once, however often it is seen. Time is cut into blocks of one lifetime,
+within which no sighting expires. The value enters at its first sighting in a block, and leaves in
+the next block, when its last sighting expires or a new one takes over.
+
+Amounts are never subtracted, since a huge one would leave its rounding error behind for good. Their
+sum is that of the rows that entered so far in this block, plus those that will expire later in it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import TYPE_CHECKING
 
@@ -32,21 +35,26 @@ class Timeline:
     """Turns rows into events, and events into trailing sums, within groups.
 
     Rows bring their time in microseconds as ``_at``. Every aggregate has a trailing sum
-    ``n_<name>``, and a mean also has ``total_<name>``. An event holds an ``own_`` and an ``echo_``
-    amount for each sum, and says whether the sums are ``_wanted`` at its instant.
+    ``n_<name>``, and a mean also has ``total_<name>``. An event holds the change to each count,
+    the amounts that come ``in_`` and go ``out_``, and whether sums are ``_wanted`` at its instant.
     """
 
     def __init__(self, groups: Sequence[str], aggregates: Sequence[Trailing]):
         self._groups, self._aggregates = list(groups), aggregates
         self._distinct = [a for a in aggregates if a.kind == "distinct"]
-        self._reach = {f"n_{a.name}": a.reach for a in aggregates}
-        self._reach |= {f"total_{a.name}": a.reach for a in aggregates if a.kind == "mean"}
-        self._amounts = [f"{side}_{name}" for name in self._reach for side in ("own", "echo")]
+        self._means = [a for a in aggregates if a.kind == "mean"]
+        self._totals = [RunningTotal(f"n_{a.name}", f"change_{a.name}") for a in aggregates]
+        for a in self._means:
+            block = f"_block{a.lifetime}"
+            self._totals += [
+                RunningTotal(f"entered_{a.name}", f"in_{a.name}", restart=block),
+                RunningTotal(f"expiring_{a.name}", f"out_{a.name}", restart=block, descending=True, inclusive=False),
+            ]
 
     @property
     def sum_names(self) -> list[str]:
         """The columns that ``sums`` computes."""
-        return list(self._reach)
+        return [f"n_{a.name}" for a in self._aggregates] + [f"total_{a.name}" for a in self._means]
 
     @property
     def counts_distinct(self) -> bool:
@@ -62,26 +70,28 @@ class Timeline:
 
     def row_events(self, timed: DataFrame, wanted: bool = False) -> DataFrame:
         """What rows add to counts and means."""
-        added = {f"n_{a.name}": f"({a.value}) IS NOT NULL" for a in self._aggregates if a.kind != "distinct"}
-        added |= {f"total_{a.name}": a.value for a in self._aggregates if a.kind == "mean"}
-        events = [self._event("_at", {f"own_{name}": sql for name, sql in added.items()}, wanted)]
-        for reach in sorted({self._reach[name] for name in added}):
-            echoed = {f"echo_{name}": sql for name, sql in added.items() if self._reach[name] == reach}
-            events.append(self._event(f"_at + {reach}", echoed))
-        return self._emit(timed, events)
+        entering, expiring = {}, defaultdict(dict)
+        for a in self._aggregates:
+            if a.kind != "distinct":
+                entering[f"change_{a.name}"] = f"int(({a.value}) IS NOT NULL)"
+                expiring[a.lifetime][f"change_{a.name}"] = f"-int(({a.value}) IS NOT NULL)"
+            if a.kind == "mean":
+                entering[f"in_{a.name}"] = expiring[a.lifetime][f"out_{a.name}"] = a.value
+        expiries = [self._event(f"_at + {lifetime}", amounts) for lifetime, amounts in expiring.items()]
+        return self._emit(timed, [self._event("_at", entering, wanted), *expiries])
 
     def lookups(self, timed: DataFrame) -> DataFrame:
         """Events that ask for the sums at these rows' instants without adding to them."""
         return self._emit(timed, [self._event("_at", {}, wanted=True)])
 
     def sightings(self, timed: DataFrame) -> DataFrame:
-        """Per counted value and block: its ``_first`` own sighting and its ``_last`` echo."""
+        """Per counted value and block: its ``_first`` sighting there, and the ``_last`` expiry."""
         seen = []
         for kind, a in enumerate(self._distinct):
-            what, echo = {"_kind": str(kind), "_value": f"string({a.value})"}, f"_at + {a.reach}"
+            what, expiry = {"_kind": str(kind), "_value": f"string({a.value})"}, f"_at + {a.lifetime}"
             seen += [
-                what | {"_block": floor_to("_at", a.reach), "_first": "_at", "_last": "NULL"},
-                what | {"_block": floor_to(echo, a.reach), "_first": "NULL", "_last": echo},
+                what | {"_block": floor_to("_at", a.lifetime), "_first": "_at", "_last": "NULL"},
+                what | {"_block": floor_to(expiry, a.lifetime), "_first": "NULL", "_last": expiry},
             ]
         spotted = timed.selectExpr(*map(quote, self._groups), f"inline({rows(seen)})")
         ends = {"_first": "min(_first)", "_last": "max(_last)"}
@@ -94,17 +104,14 @@ class Timeline:
 
     def sums(self, events: Iterable[DataFrame]) -> DataFrame:
         """The trailing sums at every wanted instant of every group."""
-        merged = {"_wanted": "max(_wanted)"} | {amount: f"sum({quote(amount)})" for amount in self._amounts}
+        merged = {"_wanted": "max(_wanted)"} | {t.amount: f"sum({quote(t.amount)})" for t in self._totals}
         instants = aggregate(union_all(events), [*self._groups, "_at"], merged)
-        blocks = {f"_block{reach}": floor_to("_at", reach) for reach in self._reach.values()}
-        totals = [
-            RunningTotal(f"all_{side}_{name}", f"{side}_{name}", side == "echo", f"_block{reach}")
-            for name, reach in self._reach.items()
-            for side in ("own", "echo")
-        ]
-        summed = with_running_totals(with_columns(instants, blocks), "_at", totals, self._groups)
-        sums = {name: f"{quote(f'all_own_{name}')} + {quote(f'all_echo_{name}')}" for name in self._reach}
-        return select(summed.where("_wanted"), [*self._groups, "_at"], **sums)
+        blocks = {f"_block{a.lifetime}": floor_to("_at", a.lifetime) for a in self._means}
+        summed = with_running_totals(with_columns(instants, blocks), "_at", self._totals, self._groups)
+        totals = {
+            f"total_{a.name}": f"{quote(f'entered_{a.name}')} + {quote(f'expiring_{a.name}')}" for a in self._means
+        }
+        return select(with_columns(summed.where("_wanted"), totals), [*self._groups, "_at", *self.sum_names])
 
     def attach(self, timed: DataFrame, sums: DataFrame) -> DataFrame:
         """Give rows the aggregates of their instants. Spark splits the join where one is crowded."""
@@ -117,15 +124,15 @@ class Timeline:
         return with_columns(joined, {name: f"coalesce({quote(name)}, 0)" for name in results})
 
     def _presence(self, first: str, last: str, weight: int) -> list[dict[str, str]]:
-        def amounts(side: str) -> dict[str, str]:
-            return {f"{side}_n_{a.name}": f"IF(_kind = {kind}, {weight}, 0)" for kind, a in enumerate(self._distinct)}
+        def change(by: int) -> dict[str, str]:
+            return {f"change_{a.name}": f"IF(_kind = {kind}, {by}, 0)" for kind, a in enumerate(self._distinct)}
 
-        echo_until = f"IF({last} IS NULL OR {first} <=> _block, NULL, least({last}, {first} - 1))"
-        return [self._event(first, amounts("own")), self._event(echo_until, amounts("echo"))]
+        leaves = f"IF({last} IS NULL, NULL, least({last}, {first}))"
+        return [self._event(first, change(weight)), self._event(leaves, change(-weight))]
 
     def _event(self, at: str, amounts: Mapping[str, str], wanted: bool = False) -> dict[str, str]:
         filled = {name: f"coalesce(double({sql}), 0D)" for name, sql in amounts.items()}
-        return {"_at": at, "_wanted": literal(wanted)} | dict.fromkeys(self._amounts, "0D") | filled
+        return {"_at": at, "_wanted": literal(wanted)} | {total.amount: "0D" for total in self._totals} | filled
 
     def _emit(self, df: DataFrame, events: Sequence[Mapping[str, str]]) -> DataFrame:
         emitted = df.selectExpr(*map(quote, self._groups), f"inline({rows(events)})")

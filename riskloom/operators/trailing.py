@@ -40,6 +40,11 @@ class Trailing:
         """The span in microseconds."""
         return micros(self.span)
 
+    @property
+    def lifetime(self) -> int:
+        """After how many microseconds a row is first outside the window."""
+        return self.reach + 1
+
 
 def with_trailing(
     df: DataFrame,
@@ -117,7 +122,7 @@ def _by_windows(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> D
                 marks[enters] = f"IF({skip} OR _at - lag(_at) {alike} <= {a.reach}, NULL, 1)"
                 marks[expires] = f"IF({skip} OR lead(_at) {alike} - _at <= {a.reach}, NULL, 1)"
             so_far = over([key], "_at", "RANGE UNBOUNDED PRECEDING")
-            too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {a.reach + 1} PRECEDING"
+            too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {a.lifetime} PRECEDING"
             figure = f"count({enters}) {so_far} - count({expires}) {over([key], '_at', too_old)}"
         results[a.name] = f"IF({quote(key)} IS NULL, 0, coalesce({figure}, 0))"
     return with_columns(with_columns(timed.repartition(quote(key)), marks), results)
