@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -23,6 +25,8 @@ from riskloom.operators.scaling import MedianFill
 from riskloom.sources import storage
 from riskloom.workspace import materialize, side_by_side
 
+NUMERIC_BINS = 32
+
 
 @dataclass(frozen=True)
 class ForestSize:
@@ -54,23 +58,42 @@ class _Predictors:
         }
         return {f"_as_number_{c}": sql for c, sql in (self.fill.expressions() | codes).items()}
 
-    def vector(self, target: str) -> Column:
-        """The predictors other than ``target``, with categories marked as such for MLlib."""
-        numeric = [column for column in self.fill.medians if column != target]
-        coded = {c: levels for c, levels in self.vocabulary.levels.items() if c != target and levels}
-        attributes = {
-            "numeric": [{"idx": at, "name": column} for at, column in enumerate(numeric)],
-            "nominal": [
-                {"idx": at, "name": column, "num_vals": len(levels) + 1}
-                for at, (column, levels) in enumerate(coded.items(), len(numeric))
-            ],
-        }
-        described = {kind: listed for kind, listed in attributes.items() if listed}
-        metadata = {"ml_attr": {"attrs": described, "num_attrs": len(numeric) + len(coded)}}
-        values = F.expr(f"array({names(f'_as_number_{c}' for c in [*numeric, *coded])})")
+    def vector(self, target: str, n_examples: float = math.inf) -> Column:
+        """The predictors other than ``target``, with categories marked as such for MLlib.
+
+        MLlib refuses a category with more codes than there are examples; it then passes as a number.
+        """
+        columns = [column for column in (*self.fill.medians, *self.vocabulary.levels) if column != target]
+        n_codes = {c: len(levels) + 1 for c, levels in self.vocabulary.levels.items() if 0 < len(levels) < n_examples}
+        attributes = defaultdict(list)
+        for at, column in enumerate(columns):
+            if column in n_codes:
+                attributes["nominal"].append({"idx": at, "name": column, "num_vals": n_codes[column]})
+            else:
+                attributes["numeric"].append({"idx": at, "name": column})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}}
+        values = F.expr(f"array({names(f'_as_number_{column}' for column in columns)})")
         return array_to_vector(values).alias("features", metadata=metadata)
 
 
+def _grow(rows: DataFrame, predictors: _Predictors, target: str, n_examples: int, size: ForestSize) -> Transformer:
+    levels = predictors.vocabulary.levels
+    forest, label = RandomForestRegressor, rows[quote(target)].alias("label")
+    if target in levels:
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(levels[target]))}}
+        forest, label = RandomForestClassifier, rows[quote(target)].alias("label", metadata=classes)
+    estimator = forest(
+        numTrees=size.trees,
+        maxDepth=size.depth,
+        minInstancesPerNode=size.min_leaf_rows,
+        maxBins=max([NUMERIC_BINS, *(len(values) + 1 for values in levels.values())]),
+        featureSubsetStrategy="onethird",
+        seed=size.seed,
+    )
+    examples = rows.where(f"{quote(target)} IS NOT NULL")
+    return estimator.fit(examples.select(predictors.vector(target, n_examples), label))
+
+
 @dataclass(frozen=True)
 class ForestImputer:
     """Regression forests for numeric columns and classification forests for text columns.
@@ -109,26 +132,11 @@ class ForestImputer:
             for c in targets
         }
         rows = materialize(deal_rows(select(train, [ROW_ID], **as_numbers, **truths), n_rows))
-        extremes = per_column(rows, targets, low="min({})".format, high="max({})".format).collect()
-        ranges = {column: (low, high) for column, low, high in extremes if low is not None}
-
-        settings = {
-            "numTrees": size.trees,
-            "maxDepth": size.depth,
-            "minInstancesPerNode": size.min_leaf_rows,
-            "maxBins": max([32, *(len(levels) + 1 for levels in vocabulary.levels.values())]),
-            "featureSubsetStrategy": "onethird",
-            "seed": size.seed,
-        }
-
-        def grow(target: str) -> Transformer:
-            forest = RandomForestClassifier if target in categorical else RandomForestRegressor
-            examples = rows.where(f"{quote(target)} IS NOT NULL")
-            examples = examples.select(predictors.vector(target), F.expr(f"{quote(target)} AS label"))
-            return forest(**settings).fit(examples)
-
-        forests = side_by_side(spark, [partial(grow, target) for target in ranges])
-        return cls(predictors, dict(zip(ranges, forests)), ranges)
+        figures = {"n": "count({})".format, "low": "min({})".format, "high": "max({})".format}
+        learnable = [target for target in per_column(rows, targets, **figures).collect() if target.n]
+        ranges = {target.column_name: (target.low, target.high) for target in learnable}
+        fits = [partial(_grow, rows, predictors, target.column_name, target.n, size) for target in learnable]
+        return cls(predictors, dict(zip(ranges, side_by_side(spark, fits))), ranges)
 
     def with_predictions(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_<column>`` for every column with a forest, whether it has a gap or not."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import CATEGORIES
 from riskloom.functions.sql import literal, quote, text_array
-from riskloom.operators.frames import aggregate, fits_broadcast, select, unpivot, with_columns
+from riskloom.operators.frames import aggregate, select, unpivot, with_columns
+from riskloom.operators.joins import BUSY_KEY_ROWS, fits_broadcast, listed_keys, salted_lookup
 from riskloom.operators.layout import UNSAFE_RUN, safe_names
 from riskloom.operators.learned import Learned
 from riskloom.operators.ordering import with_position
@@ -115,11 +116,15 @@ def decode_levels(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> Da
 def _translate(
     df: DataFrame, codes: DataFrame, columns: Sequence[str], source: str, target: str
 ) -> DataFrame:
-    """One join per column: broadcast if its codes prove few, else shuffled with skew splitting."""
+    """One join per column: broadcast if its codes prove few, else shuffled with busy levels salted."""
     is_small = dict(aggregate(codes, ["column_name"], {"fits": fits_broadcast(codes.select(source, target))}).collect())
     translated = df
     for column in columns:
-        lookup = codes.where(f"column_name = {literal(column)}")
-        lookup = select(lookup, [], **{column: source, f"_new_{column}": target})
-        translated = translated.join(F.broadcast(lookup) if is_small.get(column) else lookup, column, "left")
+        own_codes = codes.where(f"column_name = {literal(column)}")
+        lookup = select(own_codes, [], **{column: source, f"_new_{column}": target})
+        if is_small.get(column, True):
+            translated = translated.join(F.broadcast(lookup), column, "left")
+        else:
+            busy = listed_keys(own_codes.where(f"n_rows > {BUSY_KEY_ROWS}"), [source])
+            translated = salted_lookup(translated, lookup, [column], busy)
     return select(translated, [], **{c: quote(f"_new_{c}" if c in columns else c) for c in df.columns})

@@ -12,13 +12,9 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.numbers import is_known
 from riskloom.functions.sql import aliased, literal, quote, rows, text_array
-from riskloom.workspace import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 64 << 20
 
-
-def select(df: DataFrame, columns: Iterable[str], **expressions: str) -> DataFrame:
+def select(df: DataFrame, columns: Iterable[str], /, **expressions: str) -> DataFrame:
     """The named columns, then the named SQL expressions."""
     return df.selectExpr(*map(quote, columns), *aliased(expressions))
 
@@ -94,41 +90,6 @@ def local_frame(
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def fits_broadcast(df: DataFrame) -> str:
-    """An aggregate that says if rows of ``df``, which has flat columns, are within both limits."""
-    widths = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{8 * len(df.columns)}L", *widths])
-    return f"count(*) <= {MAX_BROADCAST_ROWS} AND coalesce(sum({row_bytes}), 0) <= {MAX_BROADCAST_BYTES}"
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Store an aggregate for joining back to its rows, and broadcast it if it proves small.
-
-    If it does not, having been stored gives the join a shuffle of its own on both sides: the
-    shape in which Spark can split skewed partitions.
-    """
-    stored = materialize(df)
-    (fits,) = stored.selectExpr(fits_broadcast(stored)).first()
-    return F.broadcast(stored) if fits else stored
-
-
-def broadcast_hashes(df: DataFrame) -> DataFrame | None:
-    """A single column of 64-bit hashes as a broadcast side: ``None`` if there are too many."""
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    return F.broadcast(df.sparkSession.createDataFrame(head)) if head.num_rows <= MAX_BROADCAST_ROWS else None
-
-
-def narrowed_to(table: DataFrame, df: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``table`` with a key of ``df``: a mere scan while those keys are few."""
-    return table.join(broadcast_if_small(select(df, [key]).distinct()), key, "left_semi")
-
-
-def not_yet_in(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose key a large ``table`` lacks, without shuffling all of its keys."""
-    present = narrowed_to(select(table, [key]), df, key).distinct()
-    return df.join(broadcast_if_small(present), key, "left_anti")
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; large inputs pass untouched."""
     cores = df.sparkSession.sparkContext.defaultParallelism

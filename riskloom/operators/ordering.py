@@ -115,6 +115,7 @@ def with_running_totals(
 
     subtotals = {total.amount: f"sum({quote(total.amount)})" for total in totals}
     pieces = aggregate(sliced, piece, {"_start": f"min({quote(order)})", **subtotals})
+    # A group has one subtotal per slice and restart, however many rows it has.
     if by:
         pieces = pieces.repartition(*map(quote, by))
     carried = {t.amount: _window_sum(t, [*by, t.restart] if t.restart else by, "_start", False) for t in totals}

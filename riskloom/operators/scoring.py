@@ -156,8 +156,8 @@ def alignment_report(df: DataFrame, models: Sequence[SavedModel], supplied: Sequ
                     "feature_name": literal(feature),
                     "feature_pos": str(position),
                     "supplied": literal(value is not None),
-                    "n_filled": f"count_if({value} IS NULL)" if value else "0L",
-                    "n_nonzero": f"count_if({value} <> 0)" if value else "count_if(FALSE)",
+                    "n_filled": f"count_if({value or 0} IS NULL)",
+                    "n_nonzero": f"count_if({value or 0} <> 0)",
                 }
             )
     return df.selectExpr(f"{rows(entries)} AS entries").selectExpr("inline(entries)")

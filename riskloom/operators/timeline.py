@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.clock import floor_to
 from riskloom.functions.sql import literal, quote, rows
 from riskloom.operators.frames import aggregate, select, union_all, with_columns
+from riskloom.operators.joins import BUSY_KEY_ROWS, listed_keys, salted_lookup
 from riskloom.operators.ordering import RunningTotal, with_running_totals
 
 if TYPE_CHECKING:
@@ -113,14 +114,15 @@ class Timeline:
         }
         return select(with_columns(summed.where("_wanted"), totals), [*self._groups, "_at", *self.sum_names])
 
-    def attach(self, timed: DataFrame, sums: DataFrame) -> DataFrame:
-        """Give rows the aggregates of their instants. Spark splits the join where one is crowded."""
+    def attach(self, timed: DataFrame, sums: DataFrame, busy_rows: int = BUSY_KEY_ROWS) -> DataFrame:
+        """Give rows the aggregates of their instants. Even a single instant can be busy."""
         results = {}
         for a in self._aggregates:
             count, total = quote(f"n_{a.name}"), quote(f"total_{a.name}")
             results[a.name] = f"try_divide({total}, {count})" if a.kind == "mean" else f"bigint({count})"
         instant = [*self._groups, "_at"]
-        joined = timed.join(select(sums, instant, **results), instant, "left")
+        busy = listed_keys(timed, instant, f"count(*) > {busy_rows}")
+        joined = salted_lookup(timed, select(sums, instant, **results), instant, busy)
         return with_columns(joined, {name: f"coalesce({quote(name)}, 0)" for name in results})
 
     def _presence(self, first: str, last: str, weight: int) -> list[dict[str, str]]:

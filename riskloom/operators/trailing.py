@@ -15,16 +15,14 @@ from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.columns import TIMESTAMP
 from riskloom.functions.clock import micros
 from riskloom.functions.sql import over, quote
-from riskloom.operators.frames import aggregate, broadcast_hashes, select, union_all, with_columns
+from riskloom.operators.frames import select, union_all, with_columns
+from riskloom.operators.joins import BUSY_KEY_ROWS, join_listed, listed_keys
 from riskloom.operators.timeline import Timeline
 
-BUSY_KEY_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class Trailing:
@@ -57,19 +55,18 @@ def with_trailing(
 
     ``df`` is read more than once, so pass a stored or materialized table if it is costly.
     """
-    timed = with_columns(df, {"_at": f"unix_micros({quote(time)})", "_hash": _key_hash(key)})
-    sizes = aggregate(timed, ["_hash"], {"size": "count(*)"})
-    busy = broadcast_hashes(sizes.where(f"size > {busy_rows}").select("_hash"))
+    timed = with_columns(df, {"_at": f"unix_micros({quote(time)})"})
+    busy = listed_keys(df, [key], f"count(*) > {busy_rows}")
 
     if busy is None:
         # Too many busy keys to list them. Their way is exact for all keys and needs no list.
-        parts = [_by_timeline(timed, key, aggregates)]
+        parts = [_by_timeline(timed, key, aggregates, busy_rows)]
     elif busy.isEmpty():
         parts = [_by_windows(timed, key, aggregates)]
     else:
         parts = [
-            _by_windows(timed.join(busy, "_hash", "left_anti"), key, aggregates),
-            _by_timeline(timed.join(busy, "_hash", "left_semi"), key, aggregates),
+            _by_windows(join_listed(timed, [key], busy, "left_anti"), key, aggregates),
+            _by_timeline(join_listed(timed, [key], busy, "left_semi"), key, aggregates, busy_rows),
         ]
     return union_all(select(part, [*df.columns, *(a.name for a in aggregates)]) for part in parts)
 
@@ -95,15 +92,8 @@ def within_reach(
         f"{quote(key)} IS NOT NULL AND {moment} >= timestamp_micros({first - micros(before)}L) "
         f"AND {moment} <= timestamp_micros({last + micros(after)}L)"
     )
-    keys = broadcast_hashes(select(df, [], _hash=_key_hash(key)).distinct())
-    if keys is None:
-        return near
-    return near.join(keys, F.expr(f"{_key_hash(key)} = _hash"), "left_semi")
-
-
-def _key_hash(key: str) -> str:
-    """Keys are listed by hash, which bounds a list's bytes. A collision only costs time."""
-    return f"xxhash64({quote(key)})"
+    keys = listed_keys(df, [key])
+    return near if keys is None else join_listed(near, [key], keys, "left_semi")
 
 
 def _by_windows(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> DataFrame:
@@ -128,7 +118,7 @@ def _by_windows(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> D
     return with_columns(with_columns(timed.repartition(quote(key)), marks), results)
 
 
-def _by_timeline(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> DataFrame:
+def _by_timeline(timed: DataFrame, key: str, aggregates: Sequence[Trailing], busy_rows: int) -> DataFrame:
     timeline = Timeline([key], aggregates)
     events = timeline.events(timed.where(f"{quote(key)} IS NOT NULL"), wanted=True)
-    return timeline.attach(timed, timeline.sums(events))
+    return timeline.attach(timed, timeline.sums(events), busy_rows)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.columns import LABEL, PAYMENT_COLUMNS, RECORD_KEY, ROW_ID, TIMESTAMP
 from riskloom.operators import cleaning
 from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_INPUTS, LONGEST_SPAN, with_behaviour
-from riskloom.operators.frames import not_yet_in, select, with_columns
+from riskloom.operators.frames import select, with_columns
+from riskloom.operators.joins import not_yet_in
 from riskloom.operators.trailing import Trailing, within_reach
 from riskloom.plans.result import JobResult, publish
 from riskloom.plans.uploads import Inbox

@@ -117,17 +117,27 @@ def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candid
     return select(result.table, [ROW_ID, "transaction_id", LABEL, *DECISION])
 
 
-def retrain_and_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
+def _fit_and_score_uploads(spark: SparkSession, data_dir: str, name: str, candidates: Candidates) -> DataFrame:
     data, output = open_folder(spark, data_dir), new_folder(spark, "retraining")
-    fitted = train.fit_model(spark, data.payments, f"{output}/fit", "logistic", PRECISE, stored_inputs_only=True)
-    if "skipped" in fitted.report:
+    fit = train.fit_model(spark, data.payments, output, name, candidates, stored_inputs_only=name == "logistic")
+    if "skipped" in fit.report:
         scores = local_frame(spark, [], SCORE_SCHEMA)
     else:
-        scores = score_with_trained_model(spark, data.uploads, data.dictionary, f"{output}/fit/model", output).table
+        locations = (data.uploads, data.dictionary, f"{output}/model", f"{output}/scoring")
+        scores = score_with_trained_model(spark, *locations, history=data.payments).table
     return select(scores, [*RECORD_KEY, "transaction_id", *DECISION])
 
 
+def retrain_and_score_uploads(spark: SparkSession, data_dir: str, candidates: Candidates = PRECISE) -> DataFrame:
+    """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
+    return _fit_and_score_uploads(spark, data_dir, "logistic", candidates)
+
+
+def score_uploads_with_forest(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
+    """Uploaded records as scored by a newly saved forest, with their features from the history."""
+    return _fit_and_score_uploads(spark, data_dir, "random_forest", candidates)
+
+
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a logistic model would have done in each month, retrained on everything before it."""
     months = monthly_retraining(read_history(spark, data_dir), Logistic(), STORED_INPUTS)

@@ -6,16 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These only change how plans are run, so they are safe in a session that is shared with other code.
 RUNTIME_DEFAULTS = {
     # The JVM never compiles a longer method, which fused code over dozens of columns easily is.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The legacy timestamp encoding has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For sessions that this library starts itself.
 STARTUP_DEFAULTS = {
+    # The legacy timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps a stream's row per transaction on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,8 +8,9 @@ from riskloom.columns import PAYMENT_COLUMNS, ROW_ID, TIMESTAMP
 from riskloom.functions.clock import micros, utc_date
 from riskloom.operators import cleaning
 from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_INPUTS, LONGEST_SPAN
-from riskloom.operators.frames import aggregate, broadcast_if_small, narrowed_to, select, with_columns
+from riskloom.operators.frames import aggregate, select, with_columns
 from riskloom.operators.fraud_rates import FRAUD_FIGURES
+from riskloom.operators.joins import broadcast_if_small, narrowed_to
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.tables import PAYMENTS_SCHEMA, stream_table
 from riskloom.streaming.runner import Pace, RunningStream, start

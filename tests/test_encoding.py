@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskloom.columns import CATEGORIES
-from riskloom.operators import encoding, frames
+from riskloom.operators import encoding, joins
 from riskloom.operators.cleaning import correct_categories
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.frames import local_frame
@@ -49,9 +49,10 @@ def test_indicator_names_are_safe_unique_and_those_of_the_encoded_table(spark, o
     assert set(named.feature_name) == set(vocabulary.indicators())
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+@pytest.mark.parametrize("broadcast_rows", [0, 8, 10**6])
 def test_decoding_gives_the_levels_back(spark, odd_dir, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(encoding, "BUSY_KEY_ROWS", 40)
     columns = ["customer_id", "device_id", "channel"]
     payments = spark.read.parquet(f"{odd_dir}/payments.parquet").select("row_id", *columns)
     codes = encoding.code_table(payments, columns)

@@ -64,3 +64,12 @@ def test_empty_and_constant_columns_and_a_saved_copy(spark, tmp_path):
     assert set(map(tuple, filled.select(targets).collect())) == {(0.1, None, "only", None)}
     imputer.save(spark, str(tmp_path))
     assert_same_rows(ForestImputer.load(spark, str(tmp_path)).transform(df), filled)
+
+
+def test_a_column_known_only_once_and_a_category_with_many_levels(spark):
+    rows = [(n, 7.0 if n == 0 else None, f"level {n}" if n else None) for n in range(130)]
+    df = local_frame(spark, rows, "row_id bigint, rare double, wide string")
+    imputer = ForestImputer.fit(df, ["rare", "wide"], ["rare"], ["wide"], ForestSize(trees=2, depth=2))
+    filled = as_pandas(imputer.transform(df))
+    assert set(filled.rare) == {7}
+    assert filled.wide.str.startswith("level ").all()

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from riskloom.operators import cleaning, frames
+from riskloom.operators import cleaning, joins
 from riskloom.operators.features import BEHAVIOUR, with_behaviour
 from riskloom.operators.trailing import with_trailing
 from riskloom.queries import exploration, features, splits, uploads
@@ -55,7 +55,7 @@ def test_upload_scoring_stays_in_the_jvm_and_limits_before_its_last_shuffle(spar
 
 def test_results_do_not_depend_on_whether_a_side_is_broadcast(spark, odd_dir, monkeypatch, session_settings):
     expected = exploration.approx_box_stats(spark, odd_dir).toArrow()
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shuffled = exploration.approx_box_stats(spark, odd_dir)
     assert "BroadcastExchange" not in nodes(shuffled)
@@ -68,12 +68,10 @@ def test_no_task_gets_a_customer_with_a_third_of_the_rows(spark, session_setting
         {
             "spark.sql.shuffle.partitions": "12",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
-    payments = spark.range(0, 30_000, numPartitions=8).selectExpr(
+    payments = spark.range(0, 30_000, numPartitions=24).selectExpr(
         "IF(id % 3 = 0, 'busy', string(id % 3000)) AS customer_id",
         f"timestamp_micros({micros}) AS txn_timestamp",
         "double(id) AS amount_usd",

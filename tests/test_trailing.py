@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from riskloom.operators import frames
+from riskloom.operators import joins
 from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_FEATURES
 from riskloom.operators.frames import local_frame
 from riskloom.operators.trailing import with_trailing, within_reach
@@ -72,7 +72,7 @@ def test_matches_scanning_even_after_huge_amounts(spark, busy_rows):
 
 
 def test_more_busy_keys_than_can_be_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     rows = random_rows(2, range(150))
     result = with_trailing(local_frame(spark, rows, SCHEMA), "customer_id", BEHAVIOUR, busy_rows=5)
     assert features(result) == {row[0]: by_scanning(row, rows) for row in rows}

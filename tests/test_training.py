@@ -8,11 +8,13 @@ from pyspark.ml.feature import SQLTransformer
 
 from riskloom.ml.ensembles import cut_to, shared_fits
 from riskloom.ml.imputation import ForestSize
-from riskloom.ml.learners import CANDIDATES, Boosted, Forest, Logistic, resized
+from riskloom.ml.learners import CANDIDATES, Boosted, Candidate, Forest, Logistic, resized
 from riskloom.ml.model import FraudModel, predict
 from riskloom.ml.training import TrainingSet
 from riskloom.plans import end_to_end, score, train
+from riskloom.plans.features import build_feature_table
 from riskloom.queries import training, uploads_sql
+from riskloom.queries.shared_sql import HISTORY, POOL, UPLOADS, with_features
 from riskloom.sources.saved_models import ModelNotFoundError, UnusableModelError
 from riskloom.sources.tables import DataFolder
 from tests import brute_force, odd_tables
@@ -66,6 +68,23 @@ def test_uploads_are_scored_by_the_saved_logistic_model(spark, odd_dir):
     assert list(result.fraud_probability) == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_saved_forest_scores_uploads_on_the_features_that_sql_gives_them(spark, odd_dir, tmp_path):
+    train.fit_model(spark, DataFolder(odd_dir).payments, str(tmp_path), "random_forest", TINY)
+    featured = run_sql(f"WITH {HISTORY}, {UPLOADS}, {POOL} {with_features('clean', 'pool')}", odd_dir)
+    expected = FraudModel.load(spark, f"{tmp_path}/model").score(spark.createDataFrame(featured))
+    result = training.score_uploads_with_forest(spark, odd_dir, TINY)
+    assert_same_rows(result, expected.select(result.columns))
+
+
+def test_a_model_trained_on_the_encoded_table_scores_uploads_through_its_vocabulary(spark, odd_dir, tmp_path):
+    data, table = DataFolder(odd_dir), f"{tmp_path}/table"
+    build_feature_table(spark, data.payments, table)
+    train.train_model(spark, table, f"{tmp_path}/out", {"forest": Candidate(TINY["random_forest"].learner)})
+    locations = (data.uploads, data.dictionary, f"{tmp_path}/out/model", f"{tmp_path}/scored", data.payments)
+    scored = as_pandas(score.score_with_trained_model(spark, *locations, vocabulary=f"{table}/_vocabulary.json").table)
+    assert scored.fraud_probability.between(0, 1).sum() == run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir).num_rows
+
+
 def test_logistic_tuning_reweights_every_fold(spark, odd_dir):
     rows = brute_force.split_history(odd_dir).query("split_name == 'train'")
     folds = (rows.groupby("is_fraud").cumcount() * 3 // rows.groupby("is_fraud").row_id.transform("size")).to_numpy()
