@@ -1,11 +1,12 @@
 """One Spark session and one set of hand-built tables for all tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.session import build_session
 from tests import odd_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import as_arrow, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -15,11 +16,13 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC and not a whole hour off it, so that any use of the session zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "6g",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("riskloom-tests", "local[4]", settings)
+    session = build_session("riskloom-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -29,6 +32,35 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write_folder(tmp_path_factory.mktemp("odd"), odd_tables.all_tables())
 
 
+def _folder(tables, odd_dir):
+    return odd_dir if tables == "odd" else data_dir(tables)
+
+
+@pytest.fixture
+def folder(tables, odd_dir):
+    """The data folder that a test's ``tables`` parameter names: ``odd`` or a scale."""
+    return _folder(tables, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, odd_dir):
+    """Starts the queries of a module's selected tests together; alone, each mostly waits."""
+
+    def run(query, tables, **other_parameters):
+        return as_arrow(query(spark, _folder(tables, odd_dir)))
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, query, tables):
+    """What a test's ``query`` parameter returns on its ``tables``."""
+    return running_queries[request.node.nodeid].result()
+
+
 @pytest.fixture
 def session_settings(spark):
     """A function that changes session settings until the end of the test."""

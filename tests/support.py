@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 
 TABLES = ("payments", "payments_raw", "uploads", "data_dictionary", "saved_models")
 
@@ -18,6 +20,11 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def runs(query: Callable, *tables: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of a query, and its ``folder``, for each set of tables."""
+    return pytest.mark.parametrize("query, tables", [(query, name) for name in tables], ids=tables)
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with the tables of ``folder`` as views."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
@@ -41,6 +48,11 @@ def as_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     return as_arrow(result).to_pandas()
 
 
+def as_rows(result: pa.Table) -> list[Row]:
+    """A result as Spark would have collected it."""
+    return [Row(**record) for record in result.to_pylist()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types, nulls and rows in any order; doubles to nine digits."""
     actual, expected = as_arrow(actual), as_arrow(expected)

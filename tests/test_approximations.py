@@ -12,12 +12,7 @@ from riskloom.queries import evaluation, exploration, features, quality
 from riskloom.queries.shared_sql import EXPORT_COLUMNS, cleaned, stacked
 from tests import brute_force
 from tests.brute_force import average_precision, roc_auc
-from tests.support import as_pandas, data_dir, run_sql
-
-
-@pytest.fixture(params=["odd", "sf0.01"])
-def folder(request, odd_dir):
-    return odd_dir if request.param == "odd" else data_dir(request.param)
+from tests.support import as_pandas, as_rows, run_sql, runs
 
 
 def assert_quartiles(values, quartiles):
@@ -27,8 +22,9 @@ def assert_quartiles(values, quartiles):
         assert (values <= found).sum() >= (level - 0.001) * len(values) - 1
 
 
-def test_quartiles(spark, folder):
-    payments, result = brute_force.history(folder), exploration.approx_numeric_quartiles(spark, folder).collect()
+@runs(exploration.approx_numeric_quartiles, "odd", "sf0.01")
+def test_quartiles(result, folder):
+    payments, result = brute_force.history(folder), as_rows(result)
     assert [row.column_name for row in result] == list(MEASURES)
     for row in result:
         values = payments[row.column_name].dropna()
@@ -40,11 +36,12 @@ def test_quartiles(spark, folder):
         assert_quartiles(values, (row.p25, row.p50, row.p75))
 
 
-def test_boxes_are_exact_for_their_quartiles(spark, folder):
+@runs(exploration.approx_box_stats, "odd", "sf0.01")
+def test_boxes_are_exact_for_their_quartiles(result, folder):
     labelled = brute_force.split_history(folder)
     cells = labelled.melt(["channel", "is_fraud"], list(BOXED_MEASURES)).dropna()
     groups = dict(list(cells.groupby(["variable", "channel", "is_fraud"]).value))
-    result = exploration.approx_box_stats(spark, folder).collect()
+    result = as_rows(result)
     assert sorted(row[:3] for row in result) == sorted(groups)
     for row in result:
         values, reach = groups[row[:3]], 1.5 * (row.q3 - row.q1) + 1e-9
@@ -54,8 +51,9 @@ def test_boxes_are_exact_for_their_quartiles(spark, folder):
         assert (row.whisker_lo, row.whisker_hi) == (min(row.q1, inside.min()), max(row.q3, inside.max()))
 
 
-def test_density_curves(spark, folder):
-    payments, result = brute_force.history(folder), as_pandas(exploration.approx_density_curves(spark, folder))
+@runs(exploration.approx_density_curves, "odd", "sf0.01")
+def test_density_curves(result, folder):
+    payments, result = brute_force.history(folder), as_pandas(result)
     assert set(result.column_name) == {name for name in MEASURES if payments[name].nunique() > 1}
     for name, curve in result.sort_values("point_no").groupby("column_name"):
         values = payments[name].dropna().to_numpy()
@@ -66,20 +64,22 @@ def test_density_curves(spark, folder):
         assert np.abs(curve.density - true).max() <= 0.003 * true.max()
 
 
-def test_column_cardinality(spark, folder):
+@runs(quality.approx_column_cardinality, "odd", "sf0.01")
+def test_column_cardinality(result, folder):
     cells = stacked("payments_raw", EXPORT_COLUMNS, value=cleaned("{0}"))
     exact = run_sql(f"SELECT column_name, count(value) n, count(DISTINCT value) d FROM ({cells}) GROUP BY 1", folder)
-    result = as_pandas(quality.approx_column_cardinality(spark, folder)).merge(as_pandas(exact))
+    result = as_pandas(result).merge(as_pandas(exact))
     assert len(result) == len(EXPORT_COLUMNS)
     assert (result.n_values == result.n).all()
     assert ((result.approx_distinct - result.d).abs() <= 0.03 * result.d).all()
 
 
-def test_daily_device_and_address_counts(spark, folder):
+@runs(features.approx_device_ip_counts, "odd", "sf0.01")
+def test_daily_device_and_address_counts(result, folder):
     by_customer = {}
     for row in brute_force.history(folder).dropna(subset="customer_id").itertuples():
         by_customer.setdefault(row.customer_id, []).append((row.txn_timestamp.date(), row.device_id, row.ip_address))
-    result = features.approx_device_ip_counts(spark, folder).collect()
+    result = as_rows(result)
     assert sorted(row[:2] for row in result) == sorted({(c, p[0]) for c, paid in by_customer.items() for p in paid})
     for row in result:
         period = [p for p in by_customer[row.customer_id] if row.txn_date - timedelta(29) <= p[0] <= row.txn_date]
@@ -88,8 +88,9 @@ def test_daily_device_and_address_counts(spark, folder):
         assert [row.approx_devices_30d, row.approx_ips_30d] == pytest.approx(exact, rel=0.03)
 
 
-def test_ranking_metrics(spark, folder):
-    labelled, result = brute_force.split_history(folder), as_pandas(evaluation.approx_ranking_metrics(spark, folder))
+@runs(evaluation.approx_ranking_metrics, "odd", "sf0.01")
+def test_ranking_metrics(result, folder):
+    labelled, result = brute_force.split_history(folder), as_pandas(result)
     assert sorted(result.column_name) == sorted(MEASURES)
     for row in result.itertuples():
         known = labelled.dropna(subset=row.column_name)

@@ -9,17 +9,18 @@ from riskloom.operators.frames import local_frame
 from riskloom.queries import features
 from riskloom.queries.shared_sql import EXPORT, corrected, with_row_features
 from tests import brute_force
-from tests.support import as_pandas, assert_same_rows, data_dir, run_sql
+from tests.support import as_pandas, assert_same_rows, run_sql, runs
 
 
 def by_row(result):
     return as_pandas(result).set_index("row_id").sort_index()
 
 
-def test_prepared_stage_differs_from_the_cleaned_one_only_in_its_gaps(spark):
-    folder, measures = data_dir("sf0.01"), list(MEASURES)
+@runs(features.prepare_training_data, "sf0.01")
+def test_prepared_stage_differs_from_the_cleaned_one_only_in_its_gaps(result, folder):
+    measures = list(MEASURES)
     before = by_row(run_sql(f"WITH {EXPORT}, mended AS ({corrected('kept')}) {with_row_features('mended')}", folder))
-    after = by_row(features.prepare_training_data(spark, folder))
+    after = by_row(result)
     gaps, untouched = before[measures].isna(), after.columns.drop([*measures, "n_filled"])
     pd.testing.assert_frame_equal(after[untouched], before[untouched])
     pd.testing.assert_frame_equal(after[measures].mask(gaps), before[measures])
@@ -29,23 +30,24 @@ def test_prepared_stage_differs_from_the_cleaned_one_only_in_its_gaps(spark):
     assert filled.amount_usd.rank().corr(filled.fee.rank()) >= 0.6
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_categories_are_filled_with_their_own_levels(spark, odd_dir, scale):
-    folder, categories = odd_dir if scale == "odd" else data_dir(scale), list(CATEGORIES)
+@runs(features.impute_categories, "odd", "sf0.01")
+def test_categories_are_filled_with_their_own_levels(result, folder, tables):
+    categories = list(CATEGORIES)
     before = brute_force.history(folder).set_index("row_id").sort_index()[categories]
-    after = by_row(features.impute_categories(spark, folder))
+    after = by_row(result)
     assert ((after[categories] == before) | before.isna()).all().all()
     assert all(set(after[name]) == set(before[name].dropna()) for name in categories)
     assert list(after.n_filled) == list(before.isna().sum(axis=1))
-    if scale != "odd":
+    if tables != "odd":
         usual_home = before.groupby("source_currency").home_country.agg(lambda homes: homes.mode()[0])
         filled = after[before.home_country.isna() & before.source_currency.notna()]
         assert (filled.home_country == filled.source_currency.map(usual_home)).mean() >= 0.7
 
 
-def test_forests_beat_the_median_on_later_payments(spark):
-    rows = brute_force.split_history(data_dir("sf0.01")).set_index("row_id").sort_index()
-    result = by_row(features.imputation_holdout(spark, data_dir("sf0.01")))
+@runs(features.imputation_holdout, "sf0.01")
+def test_forests_beat_the_median_on_later_payments(result, folder):
+    rows = brute_force.split_history(folder).set_index("row_id").sort_index()
+    result = by_row(result)
     for name, bound in {"amount_usd": 0.75, "fee": 0.75, "device_trust_score": 0.95}.items():
         found = result[result.column_name == name]
         assert found.actual_value.to_dict() == rows.query("split_name != 'train'")[name].dropna().to_dict()

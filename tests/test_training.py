@@ -1,4 +1,4 @@
-"""Models against a Newton solver, on held-out rows, after saving, and with nothing to learn."""
+"""Training jobs: what they save, that they resume, and what they do with nothing to learn."""
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +18,8 @@ from riskloom.queries.shared_sql import HISTORY, POOL, UPLOADS, with_features
 from riskloom.sources.saved_models import ModelNotFoundError, UnusableModelError
 from riskloom.sources.tables import DataFolder
 from tests import brute_force, odd_tables
-from tests.brute_force import average_precision, logistic_probabilities, roc_auc, z_scores
-from tests.support import as_pandas, assert_same_rows, data_dir, read_report_table, run_sql
-
-# Enough to exercise the mechanics, where accuracy is not what is being tested.
-_TINY_BOOSTING = {"rounds": 2, "depth": 2, "min_leaf_rows": 2, "grid": {"rate": (0.1, 0.5)}}
-TINY = resized(
-    {
-        "logistic": {"c": 0.01, "grid": {"c": (0.001, 0.01)}},
-        "random_forest": {"trees": 3, "depth": 2, "min_leaf_rows": 2, "grid": {"trees": (2, 4)}},
-        "boosted_weighted": _TINY_BOOSTING,
-        "boosted_balanced": _TINY_BOOSTING,
-        "boosted_plain": _TINY_BOOSTING | {"rounds": 3, "grid": {}},
-    }
-)
-
-
-def newton(train_rows, scored_rows):
-    inputs, scored = z_scores(train_rows, train_rows), z_scores(train_rows, scored_rows)
-    return logistic_probabilities(inputs, train_rows.is_fraud, scored)
+from tests.support import as_pandas, assert_same_rows, read_report_table, run_sql
+from tests.tiny_models import TINY
 
 
 def relabelled(tmp_path, relabel):
@@ -51,23 +34,6 @@ def test_default_grids_give_at_most_ten_repeatable_settings():
     assert CANDIDATES["boosted_weighted"].settings() == CANDIDATES["boosted_weighted"].settings()
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_logistic_model_is_the_optimum_of_its_objective(spark, odd_dir, scale):
-    folder = odd_dir if scale == "odd" else data_dir(scale)
-    rows = brute_force.split_history(folder)
-    later = rows.query("split_name != 'train'").sort_values("row_id")
-    result = as_pandas(training.fit_logistic(spark, folder)).sort_values("row_id")
-    assert list(result.row_id) == list(later.row_id)
-    assert list(result.fraud_probability) == pytest.approx(newton(rows.query("split_name == 'train'"), later), abs=1e-4)
-
-
-def test_uploads_are_scored_by_the_saved_logistic_model(spark, odd_dir):
-    records = as_pandas(run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir))
-    result = records.merge(as_pandas(training.retrain_and_score_uploads(spark, odd_dir)), "outer", validate="1:1")
-    expected = newton(brute_force.split_history(odd_dir).query("split_name == 'train'"), result)
-    assert list(result.fraud_probability) == pytest.approx(expected, abs=1e-4)
-
-
 def test_a_saved_forest_scores_uploads_on_the_features_that_sql_gives_them(spark, odd_dir, tmp_path):
     train.fit_model(spark, DataFolder(odd_dir).payments, str(tmp_path), "random_forest", TINY)
     featured = run_sql(f"WITH {HISTORY}, {UPLOADS}, {POOL} {with_features('clean', 'pool')}", odd_dir)
@@ -85,46 +51,6 @@ def test_a_model_trained_on_the_encoded_table_scores_uploads_through_its_vocabul
     assert scored.fraud_probability.between(0, 1).sum() == run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir).num_rows
 
 
-def test_logistic_tuning_reweights_every_fold(spark, odd_dir):
-    rows = brute_force.split_history(odd_dir).query("split_name == 'train'")
-    folds = (rows.groupby("is_fraud").cumcount() * 3 // rows.groupby("is_fraud").row_id.transform("size")).to_numpy()
-    inputs, labels = z_scores(rows, rows), rows.is_fraud.to_numpy()
-    result = as_pandas(training.tune_logistic(spark, odd_dir))
-    assert len(result) == 12
-    for trial in result.itertuples():
-        held = folds == trial.fold_no
-        probabilities = logistic_probabilities(inputs[~held], labels[~held], inputs[held], trial.c_value)
-        assert trial.pr_auc == pytest.approx(average_precision(labels[held], probabilities), abs=1e-4)
-    assert list(result[result.is_chosen].c_value) == [result.groupby("c_value").pr_auc.mean().idxmax()] * 3
-
-
-def test_monthly_backtest_learns_only_from_earlier_months(spark, odd_dir):
-    rows = brute_force.split_history(odd_dir)
-    months = rows.txn_timestamp.dt.to_period("M").dt.start_time.dt.date
-    result = training.monthly_retrain_backtest(spark, odd_dir).orderBy("month_start").collect()
-    assert [row.month_start for row in result] == sorted(set(months))[1:]
-    for row in result:
-        before, during = rows[months < row.month_start], rows[months == row.month_start]
-        metrics = [metric(during.is_fraud, newton(before, during)) for metric in (roc_auc, average_precision)]
-        assert list(row[1:]) == pytest.approx([len(before), len(during), during.is_fraud.sum(), *metrics], abs=1e-4)
-
-
-def assert_beats_the_upstream_score(result, payments):
-    scored = payments.merge(as_pandas(result), "outer", validate="1:1")
-    assert len(scored) == len(payments)
-    assert scored.fraud_probability.between(0, 1).all()
-    assert roc_auc(scored.is_fraud, scored.fraud_probability) >= 0.7
-    upstream = average_precision(scored.is_fraud, scored.risk_score_internal)
-    assert average_precision(scored.is_fraud, scored.fraud_probability) > upstream
-
-
-@pytest.mark.parametrize("name", ["random_forest", "boosted_weighted", "boosted_balanced", "boosted_plain"])
-def test_trees_beat_the_upstream_score_on_later_payments(spark, name):
-    folder = data_dir("sf0.1")
-    result = getattr(training, f"fit_{name}")(spark, folder, training.FEWER_TREES)
-    assert_beats_the_upstream_score(result, brute_force.split_history(folder).query("split_name != 'train'"))
-
-
 def test_settings_that_differ_only_in_size_share_a_fit():
     settings = [Forest(2, 3), Forest(4, 3), Forest(2, 5), Logistic()]
     assert shared_fits(settings) == {Forest(4, 3): [0, 1], Forest(2, 5): [2], Logistic(): [3]}
@@ -149,26 +75,6 @@ def test_learning_curve_ends_at_the_saved_models_training_loss(spark, odd_dir, t
     assert curve.log_loss.iloc[-1] == pytest.approx(-np.log(likelihood).mean())
 
 
-def test_comparison_metrics_are_those_of_the_returned_scores(spark, odd_dir):
-    validation = brute_force.split_history(odd_dir).query("split_name == 'validation'")
-    result = as_pandas(training.compare_models(spark, odd_dir, TINY))
-    assert set(result.model_name) == set(CANDIDATES)
-    for _, rows in result.groupby("model_name"):
-        assert sorted(rows.row_id) == sorted(validation.row_id)
-        assert rows.roc_auc.iloc[0] == pytest.approx(roc_auc(rows.is_fraud, rows.fraud_probability))
-        assert rows.pr_auc.iloc[0] == pytest.approx(average_precision(rows.is_fraud, rows.fraud_probability))
-    assert set(result[result.is_best].model_name) == {result.groupby("model_name").pr_auc.max().idxmax()}
-
-
-@pytest.mark.parametrize("query", [training.tune_random_forest, training.tune_boosted_trees])
-def test_tree_tuning_marks_the_setting_with_the_best_mean(spark, odd_dir, query):
-    result = as_pandas(query(spark, odd_dir, TINY))
-    assert sorted(result.fold_no) == [0, 0, 1, 1, 2, 2]
-    chosen = result[result.is_chosen]
-    assert len(chosen) == 3
-    assert chosen.pr_auc.mean() == pytest.approx(result.mean_pr_auc.max())
-
-
 def test_training_saves_what_it_scored_with_and_ignores_test_labels(spark, odd_dir, tmp_path):
     rows = brute_force.split_history(odd_dir)
     test_ids = set(rows.query("split_name == 'test'").row_id)
