@@ -69,7 +69,8 @@ class Boosted:
     depth: int
     rate: float
     weighting: Weighting
-    min_leaf_rows: int = 20
+    # With fraud this rare, smaller leaves end up fitting single cases.
+    min_leaf_rows: int = 100
     seed: int = SEED
 
     def estimator(self, total_weight: float) -> Estimator:
@@ -115,9 +116,7 @@ CANDIDATES: Mapping[str, Candidate] = {
 }
 
 
-def resized(
-    overrides: Mapping[str, Mapping], candidates: Mapping[str, Candidate] = CANDIDATES
-) -> dict[str, Candidate]:
+def resized(overrides: Mapping[str, Mapping], candidates: Mapping[str, Candidate] = CANDIDATES) -> dict[str, Candidate]:
     """Candidates with other sizes, such as ``{"random_forest": {"trees": 50, "grid": {}}}``.
 
     ``grid`` and ``max_settings`` replace those of the candidate; any other key is a learner's field.

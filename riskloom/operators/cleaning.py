@@ -52,9 +52,7 @@ def normalize_case(df: DataFrame, lower: Sequence[str] = (), upper: Sequence[str
     return _map_text(lowered, upper, lambda text: f"upper({cells.trimmed(text)})")
 
 
-def correct_values(
-    df: DataFrame, corrections: Mapping[str, Mapping[str, str]] = cells.TYPOS
-) -> DataFrame:
+def correct_values(df: DataFrame, corrections: Mapping[str, Mapping[str, str]] = cells.TYPOS) -> DataFrame:
     """Mend whole values, each column by its own table of corrections."""
     present = text_columns(df, corrections)
     return with_columns(df, {c: cells.replaced(quote(c), corrections[c]) for c in present})

@@ -113,9 +113,7 @@ def decode_levels(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> Da
     return _translate(df, codes, columns, "level_code", "level_value")
 
 
-def _translate(
-    df: DataFrame, codes: DataFrame, columns: Sequence[str], source: str, target: str
-) -> DataFrame:
+def _translate(df: DataFrame, codes: DataFrame, columns: Sequence[str], source: str, target: str) -> DataFrame:
     """One join per column: broadcast if its codes prove few, else shuffled with busy levels salted."""
     is_small = dict(aggregate(codes, ["column_name"], {"fits": fits_broadcast(codes.select(source, target))}).collect())
     translated = df

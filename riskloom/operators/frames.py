@@ -43,9 +43,7 @@ def aggregate(df: DataFrame, by: Sequence[str], expressions: Mapping[str, str])
     return df.groupBy(*map(quote, by)).agg(*map(F.expr, aliased(expressions)))
 
 
-def per_column(
-    df: DataFrame, columns: Sequence[str], **statistics: Callable[[str], str]
-) -> DataFrame:
+def per_column(df: DataFrame, columns: Sequence[str], **statistics: Callable[[str], str]) -> DataFrame:
     """One row of aggregates per column, from a single pass, even if ``df`` is empty."""
     profile = rows(
         {"column_name": literal(column)}
@@ -81,9 +79,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def local_frame(
-    spark: SparkSession, records: Sequence[Sequence], schema: str | StructType
-) -> DataFrame:
+def local_frame(spark: SparkSession, records: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a constant relation, which needs neither a job nor a Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [record[at] for record in records] for at, name in enumerate(fields.names)}

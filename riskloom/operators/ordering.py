@@ -100,9 +100,7 @@ def _window_sum(total: RunningTotal, partition: Sequence[str], order: str, inclu
     return f"sum({quote(total.amount)}) {over(partition, f'{quote(order)} {direction} NULLS FIRST', frame)}"
 
 
-def with_running_totals(
-    df: DataFrame, order: str, totals: Sequence[RunningTotal], by: Sequence[str] = ()
-) -> DataFrame:
+def with_running_totals(df: DataFrame, order: str, totals: Sequence[RunningTotal], by: Sequence[str] = ()) -> DataFrame:
     """Add running totals, each of another column, along the numeric column ``order``.
 
     ``order`` must be non-null and unique within a group, so aggregate ties first. It is cut at its

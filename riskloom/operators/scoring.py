@@ -51,9 +51,7 @@ def _inputs(model: SavedModel, supplied: Sequence[str]) -> dict[str, str]:
     return inputs
 
 
-def align_features(
-    df: DataFrame, model: SavedModel, supplied: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
+def align_features(df: DataFrame, model: SavedModel, supplied: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep``, then exactly the values that the model is fed, in its order."""
     return select(df, keep, **_inputs(model, supplied))
 
@@ -105,9 +103,7 @@ def _balanced_sum(terms: Sequence[str]) -> str:
     return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
 
 
-def with_probability(
-    df: DataFrame, model: SavedModel, supplied: Sequence[str], name: str = PROBABILITY
-) -> DataFrame:
+def with_probability(df: DataFrame, model: SavedModel, supplied: Sequence[str], name: str = PROBABILITY) -> DataFrame:
     """Add the model's probability of fraud."""
     formula = _Formula(model, supplied)
     return select(with_columns(df, formula.inputs), df.columns, **{name: formula.probability()})
@@ -163,9 +159,7 @@ def alignment_report(df: DataFrame, models: Sequence[SavedModel], supplied: Sequ
     return df.selectExpr(f"{rows(entries)} AS entries").selectExpr("inline(entries)")
 
 
-def decision_changes(
-    df: DataFrame, model: SavedModel, full: Sequence[str], light: Sequence[str]
-) -> DataFrame:
+def decision_changes(df: DataFrame, model: SavedModel, full: Sequence[str], light: Sequence[str]) -> DataFrame:
     """How decisions differ when a model is given only the ``light`` inputs, not the ``full`` ones."""
     scored = df
     for side, supplied in {"full": full, "light": light}.items():

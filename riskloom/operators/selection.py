@@ -143,9 +143,7 @@ class ValueIndex:
         }
 
 
-def exact_quantiles(
-    df: DataFrame, column: str, by: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """One row per group with a column per named quantile, ready to be broadcast."""
     found = ValueIndex(df, column, by).quantiles(list(levels.values()))
     fields = [df.schema[name] for name in by] + [StructField(name, DoubleType()) for name in levels]

@@ -76,9 +76,7 @@ def _apportion(total: int, sizes: Mapping[Group, int]) -> dict[Group, int]:
     return shares
 
 
-def with_stratified_split(
-    df: DataFrame, held_out_share: float = HELD_OUT_SHARE, seed: int = SEED
-) -> DataFrame:
+def with_stratified_split(df: DataFrame, held_out_share: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add a random ``split_name`` with equal fraud shares; the held-out rows are halved."""
     drawn = _with_draw(df, "split", seed)
     order = RowOrder(drawn.where(IS_LABELLED), "_draw", ROW_ID, [LABEL])

@@ -100,9 +100,7 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(UPLOADS_SCHEMA).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet table as files are added to it."""
     reader = spark.readStream.schema(schema).options(**_batching(files_per_batch))
     return reader.parquet(_watchable(spark, path))

@@ -21,9 +21,7 @@ PROFILE_SCHEMA = """
     txn_count_7d bigint, avg_amount_7d double, distinct_devices_30d bigint, distinct_ips_30d bigint"""
 
 
-def follow_export(
-    spark: SparkSession, export: str, output: str, progress: str, pace: Pace = Pace()
-) -> RunningStream:
+def follow_export(spark: SparkSession, export: str, output: str, progress: str, pace: Pace = Pace()) -> RunningStream:
     """Keep a cleaned table with one row per transaction and its number of copies.
 
     The lowest row id wins even if it arrives last, so the state is each transaction's best row.
