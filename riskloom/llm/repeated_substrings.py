@@ -18,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import flat_bytes, flat_values, owners_of, ranges, sliced, sliding, whole_groups
 from riskloom.llm.corpus import Corpus
-from riskloom.llm.induced_sorting import MAX_PREFIX, sorted_suffixes
+from riskloom.llm.induced_sorting import MAX_PREFIX, Block, sorted_suffixes
 from riskloom.llm.scratch import Scratch, keep
 from riskloom.llm.spans import SPANS, covered_bytes, cut_out, far_apart, span_lists, unite
 from riskloom.llm.spill_queue import SpillQueue, spill_folder
@@ -40,13 +41,13 @@ _PLACES = "row long, start int, windows int, anchor long, echo boolean"
 class Sharding(NamedTuple):
     """Sizes that bound a task's memory. None of them changes a result.
 
-    A suffix array covers about ``shard_bytes``, and each of its queues holds ``queue_entries`` in
+    A suffix array covers up to ``shard_bytes``, and each of its queues holds ``queue_entries`` in
     memory. An anchor with more than ``crowd`` distinct pieces is split.
     """
 
-    shard_bytes: int = 6 << 20
+    shard_bytes: int = 12 << 20
     queue_entries: int = 1 << 22
-    crowd: int = 4096
+    crowd: int = 2048
 
 
 def remove_repeated_substrings(
@@ -69,7 +70,7 @@ def remove_repeated_substrings(
         with Scratch(docs.sparkSession, "anchors") as anchors:
             places = anchors.store(corpus.frame.select("row", content).mapInArrow(partial(_place, length), _PLACES)).frame
             shared = places.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(echo) AS shared")).where("shared")
-            suspects = places.join(anchors.store(shared.select("anchor")).for_join(), "anchor").repartition("row")
+            suspects = places.join(anchors.store(shared.select("anchor")).frame.hint("shuffle_hash"), "anchor").repartition("row")
             suspects = suspects.groupBy("row").agg(F.expr("collect_list(struct(start, windows, anchor)) AS places"))
             suspects = scratch.store(suspects).frame
 
@@ -100,21 +101,18 @@ def _unique_windows(pieces: DataFrame, length: int, sharding: Sharding, scratch:
     ready, size = [], 0
     for longer in [*ANCHOR_SHARES[1:], None]:
         # The place of a piece matters only if it has no copy, and is then its own minimum.
-        folded = pieces.groupBy("anchor", "text").agg(*map(F.expr, ("min(row) row", "min(start) start", "sum(copies) copies")))
-        folded = scratch.store(folded)
-        # Where every piece has a copy, every window is repeated and nothing is left to decide.
-        undecided = folded.frame.groupBy("anchor").agg(
-            F.min("copies").alias("fewest"), (F.lit(bool(longer)) & (F.count("*") > sharding.crowd)).alias("crowded")
-        )
-        undecided = scratch.store(undecided.where("fewest = 1").drop("fewest"))
-        judged = folded.frame.join(undecided.for_join(), "anchor")
-        ready.append(judged.where("NOT crowded").drop("crowded"))
+        figures = map(F.expr, ("min(row) AS row", "min(start) AS start", "sum(copies) AS copies"))
+        folded = scratch.store(pieces.groupBy("anchor", "text").agg(*figures))
         size += folded.size
-        if undecided.frame.where("crowded").isEmpty():
+        crowded = scratch.store(folded.frame.groupBy("anchor").count().where(f"count > {sharding.crowd}"))
+        if not (longer and crowded.rows):
+            ready.append(folded.frame)
             break
-        pieces = judged.where("crowded").mapInArrow(partial(_split, length, longer), folded.frame.schema)
+        ready.append(folded.frame.join(crowded.for_join(), "anchor", "left_anti"))
+        pieces = folded.frame.join(crowded.for_join(), "anchor", "left_semi")
+        pieces = pieces.mapInArrow(partial(_split, length, longer), folded.frame.schema)
 
-    tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, math.ceil(size / (2 * sharding.shard_bytes)))
+    tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, math.ceil(size / sharding.shard_bytes))
     shards = union_all(ready).repartition(tasks, "anchor").sortWithinPartitions("anchor")
     return shards.mapInArrow(partial(_clear, length, sharding, scratch.uri()), "row long, start int, end int")
 
@@ -175,23 +173,18 @@ def _split(length: int, anchor_share: float, batches: Iterator[pa.RecordBatch])
 
 
 def _clear(length: int, sharding: Sharding, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of each shard of pieces, and report the windows that have no equal neighbour."""
+    """The runs of unique windows in each shard of pieces."""
     for shard in whole_groups(batches, "anchor", sharding.shard_bytes):
+        # Where every piece of an anchor has a copy, every window is repeated and none can be cleared.
+        shard = shard.filter(pc.is_in(shard["anchor"], shard["anchor"].filter(pc.equal(shard["copies"], 1))))
         data, origins = flat_bytes(shard["text"])
         windows = np.diff(origins) - length + 1
         stretches = np.stack([windows, np.full(len(windows), length - 1)], axis=1).ravel()
         is_window = np.tile([True, False], len(windows)).repeat(stretches)
-        is_unique = is_window & (shard["copies"].to_numpy() == 1).repeat(np.diff(origins))
-
         with spill_folder(folder) as store:
-            last_window, last_string, strings_before = [0], [-1], 0
-            for at, shared in sorted_suffixes(data, length, lambda size: SpillQueue(size, sharding.queue_entries, store)):
-                strings = strings_before + np.cumsum(shared < length)
-                strings_before, counts = strings[-1], is_window[at]
-                at, strings = np.append(last_window, at[counts]), np.append(last_string, strings[counts])
-                twins = np.flatnonzero(strings[1:] == strings[:-1])
-                is_unique[at[twins]] = is_unique[at[twins + 1]] = False
-                last_window, last_string = at[-1], strings[-1]
+            suffixes = sorted_suffixes(data, length, partial(SpillQueue, page_size=sharding.queue_entries, store=store))
+            is_unique = _without_twins(is_window, suffixes, length)
+        is_unique &= (shard["copies"].to_numpy() == 1).repeat(np.diff(origins))
 
         starts, ends = np.flatnonzero(np.diff(is_unique, prepend=False, append=False)).reshape(-1, 2).T
         piece = np.searchsorted(origins, starts, "right") - 1
@@ -200,6 +193,19 @@ def _clear(length: int, sharding: Sharding, folder: str, batches: Iterator[pa.Re
         yield pa.record_batch({"row": shard["row"].take(piece)} | edges)
 
 
+def _without_twins(is_window: np.ndarray, suffixes: Iterator[Block], length: int) -> np.ndarray:
+    """Unmark the windows whose suffix shares ``length`` bytes with that of the next window, either way."""
+    is_unique, last_window, last_string, strings_before = is_window.copy(), 0, -1, 0
+    for positions, shared in suffixes:
+        strings = strings_before + np.cumsum(shared < length)
+        strings_before, counts = strings[-1], is_window[positions]
+        positions, strings = np.append(last_window, positions[counts]), np.append(last_string, strings[counts])
+        twins = np.flatnonzero(strings[1:] == strings[:-1])
+        is_unique[positions[twins]] = is_unique[positions[twins + 1]] = False
+        last_window, last_string = positions[-1], strings[-1]
+    return is_unique
+
+
 def _spans_between(edges: pa.Array, length: int) -> pa.Array:
     values, offsets = flat_values(edges)
     origins = far_apart(len(edges))
