@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from riskloom.columns import TIMESTAMP
-from riskloom.functions.clock import micros
+from riskloom.functions.clock import floor_to, micros
 from riskloom.functions.sql import over, quote
 from riskloom.operators.frames import select, union_all, with_columns
 from riskloom.operators.joins import BUSY_KEY_ROWS, join_listed, listed_keys
@@ -97,25 +98,34 @@ def within_reach(
 
 
 def _by_windows(timed: DataFrame, key: str, aggregates: Sequence[Trailing]) -> DataFrame:
-    """One shuffle by key. Counts are "entered so far" minus "expired so far", hence linear."""
-    marks, results = {}, {}
+    """One shuffle by key, and only frames that grow: Spark would add up a sliding one afresh for each row.
+
+    A count is "entered so far" minus "expired so far".
+    """
+    blocks, marks, results = {}, {}, {}
     for a in aggregates:
+        enters = expires = a.value
+        if a.kind == "distinct":
+            # Sightings of a value that follow each other within the span form one stay.
+            enters, expires = f"_enters_{len(marks)}", f"_expires_{len(marks)}"
+            alike = f"OVER (PARTITION BY {quote(key)}, {a.value} ORDER BY _at)"
+            skip = f"({a.value}) IS NULL"
+            marks[enters] = f"IF({skip} OR _at - lag(_at) {alike} <= {a.reach}, NULL, 1)"
+            marks[expires] = f"IF({skip} OR lead(_at) {alike} - _at <= {a.reach}, NULL, 1)"
+        so_far = over([key], "_at", "RANGE UNBOUNDED PRECEDING")
+        too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {a.lifetime} PRECEDING"
+        figure = f"count({enters}) {so_far} - count({expires}) {over([key], '_at', too_old)}"
         if a.kind == "mean":
-            figure = f"avg({a.value}) {over([key], '_at', f'RANGE {a.reach} PRECEDING')}"
-        else:
-            enters = expires = a.value
-            if a.kind == "distinct":
-                # Sightings of a value that follow each other within the span form one stay.
-                enters, expires = f"_enters_{len(marks)}", f"_expires_{len(marks)}"
-                alike = f"OVER (PARTITION BY {quote(key)}, {a.value} ORDER BY _at)"
-                skip = f"({a.value}) IS NULL"
-                marks[enters] = f"IF({skip} OR _at - lag(_at) {alike} <= {a.reach}, NULL, 1)"
-                marks[expires] = f"IF({skip} OR lead(_at) {alike} - _at <= {a.reach}, NULL, 1)"
-            so_far = over([key], "_at", "RANGE UNBOUNDED PRECEDING")
-            too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {a.lifetime} PRECEDING"
-            figure = f"count({enters}) {so_far} - count({expires}) {over([key], '_at', too_old)}"
+            # Amounts are never subtracted. Time is cut into blocks of one lifetime, so that a window is
+            # this block so far plus, if its oldest row lies in the block before, the rest of that one.
+            rest, block = f"_rest_{len(marks)}", floor_to("_at", a.lifetime)
+            in_block = f"sum(double({a.value})) OVER (PARTITION BY {quote(key)}, _block_{a.lifetime} ORDER BY _at"
+            blocks[f"_block_{a.lifetime}"], marks[rest] = block, f"{in_block} DESC)"
+            back_to_oldest = over([key], "_at DESC", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {a.reach} FOLLOWING")
+            before = f"IF(last(_at) {back_to_oldest} < {block}, last({rest}) {back_to_oldest}, NULL)"
+            figure = f"try_divide(coalesce({in_block}), 0) + coalesce({before}, 0), {figure})"
         results[a.name] = f"IF({quote(key)} IS NULL, 0, coalesce({figure}, 0))"
-    return with_columns(with_columns(timed.repartition(quote(key)), marks), results)
+    return reduce(with_columns, [blocks, marks, results], timed.repartition(quote(key)))
 
 
 def _by_timeline(timed: DataFrame, key: str, aggregates: Sequence[Trailing], busy_rows: int) -> DataFrame:
