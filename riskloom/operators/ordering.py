@@ -13,13 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literals, over, quote
+from riskloom.functions.sql import over, quote
 from riskloom.operators.frames import aggregate, local_frame, select, with_columns
 from riskloom.sources.storage import replaceable
 from riskloom.workspace import materialize, new_folder
 
-SLICES_PER_SHUFFLE_PARTITION = 4
-
 
 def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last, into range partitions that follow each other."""
@@ -103,11 +101,12 @@ def _window_sum(total: RunningTotal, partition: Sequence[str], order: str, inclu
 def with_running_totals(df: DataFrame, order: str, totals: Sequence[RunningTotal], by: Sequence[str] = ()) -> DataFrame:
     """Add running totals, each of another column, along the numeric column ``order``.
 
-    ``order`` must be non-null and unique within a group, so aggregate ties first. It is cut at its
-    own quantiles, which balances the slices wherever the values cluster. Each slice is then summed
-    by an ordinary window, led by one extra row that carries the subtotal of the slices before it.
+    ``order`` must be non-null and unique within a group, so aggregate ties first. The rows are
+    range-partitioned and stored, which fixes slices that are balanced wherever the values cluster. Each
+    is then summed by an ordinary window, led by one extra row with the subtotal of the slices before it.
     """
-    sliced = _with_slice(materialize(df), order)
+    ranged = df.repartitionByRange(*map(quote, [*by, order]))
+    sliced = materialize(with_columns(ranged, {"_slice": "spark_partition_id()"}))
     restarts = sorted({total.restart for total in totals if total.restart})
     piece = [*by, *restarts, "_slice"]
 
@@ -122,14 +121,3 @@ def with_running_totals(df: DataFrame, order: str, totals: Sequence[RunningTotal
     # The carrying rows have a null ``order``, which sorts first in both directions.
     led = sliced.unionByName(select(pieces, piece, **carried), allowMissingColumns=True)
     return with_columns(led, running).where(f"{quote(order)} IS NOT NULL").drop("_slice")
-
-
-def _with_slice(df: DataFrame, order: str) -> DataFrame:
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = partitions * SLICES_PER_SHUFFLE_PARTITION
-    value = f"double({quote(order)})"
-    levels = literals(step / slices for step in range(1, slices))
-    sketch = df.selectExpr(f"approx_percentile({value}, array({levels}), {4 * slices})").first()
-    edges = sorted(set(sketch[0] or [0.0]))
-    with_edges = with_columns(df, {"_edges": f"array({literals(edges)})"})
-    return with_bucket(with_edges, value, "_edges", len(edges), "_slice").drop("_edges")

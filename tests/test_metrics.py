@@ -41,3 +41,10 @@ def test_models_rank_by_metric_then_name_with_nulls_last(spark):
     board = local_frame(spark, [("a", None), ("c", 0.5), ("b", 0.5)], "model_name string, pr_auc double")
     ranked = [(row.model_name, row.is_best) for row in metrics.rank_models(board).orderBy("board_rank").collect()]
     assert ranked == [("b", True), ("c", False), ("a", False)]
+
+
+def test_metrics_do_not_depend_on_the_shuffle_partitions(spark, session_settings):
+    scored = spark.range(0, 3000, numPartitions=2).selectExpr("id % 700 / 700 AS fraud_probability", "int(id % 9 = 0) AS is_fraud")
+    few = metrics.evaluate(scored).first()
+    session_settings({"spark.sql.shuffle.partitions": "20000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    assert metrics.evaluate(scored).first() == pytest.approx(few, rel=1e-12)
