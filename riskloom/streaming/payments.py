@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import PAYMENT_COLUMNS, ROW_ID, TIMESTAMP
-from riskloom.functions.clock import micros, utc_date
+from riskloom.functions.clock import floor_to, micros, utc_date
 from riskloom.operators import cleaning
 from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_INPUTS, LONGEST_SPAN
 from riskloom.operators.frames import aggregate, select, with_columns
@@ -56,7 +56,7 @@ def follow_customer_profiles(
     """
     stream = stream_table(spark, payments, PAYMENTS_SCHEMA, pace.files_per_batch)
     arriving = select(stream.where("customer_id IS NOT NULL"), BEHAVIOUR_INPUTS)
-    activity = BatchTable(spark, f"{output}/activity", arriving.schema)
+    activity = BatchTable(spark, f"{output}/activity", arriving.schema, order=[TIMESTAMP])
     profiles = BatchTable(spark, f"{output}/profiles", PROFILE_SCHEMA, ["customer_id"])
 
     def update(batch: DataFrame, batch_no: int) -> None:
@@ -81,9 +81,19 @@ def _running_totals(arrived: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _reached_from(touched: DataFrame) -> str:
+    """A filter for the periods that these customers' windows reach, so a dormant one adds only their own."""
+    span = micros(LONGEST_SPAN)
+    ends = {end for (end,) in touched.selectExpr(floor_to("unix_micros(last_timestamp)", span)).distinct().collect()}
+    periods = ends | {end - span for end in ends}
+    starts = sorted(period for period in periods if period - span not in periods)
+    stops = sorted(period + span for period in periods if period + span not in periods)
+    ranges = [f"{TIMESTAMP} >= timestamp_micros({a}L) AND {TIMESTAMP} < timestamp_micros({b}L)" for a, b in zip(starts, stops)]
+    return " OR ".join(ranges) or "FALSE"
+
+
 def _latest_windows(touched: DataFrame, activity: DataFrame) -> DataFrame:
-    (earliest,) = touched.selectExpr("coalesce(unix_micros(min(last_timestamp)), 0)").first()
-    recent = activity.where(f"{TIMESTAMP} >= timestamp_micros({earliest - micros(LONGEST_SPAN)}L)")
+    recent = activity.where(_reached_from(touched))
     age = f"unix_micros(last_timestamp) - unix_micros({TIMESTAMP})"
     templates = {"count": "count({})", "mean": "coalesce(avg({}), 0D)", "distinct": "count(DISTINCT {})"}
     windows = {a.name: templates[a.kind].format(f"IF({age} <= {a.reach}, {a.value}, NULL)") for a in BEHAVIOUR}

@@ -6,7 +6,7 @@ import pytest
 
 from riskloom import workspace
 from riskloom.operators.frames import local_frame
-from riskloom.sources import saved_models, tables
+from riskloom.sources import saved_models, storage, tables
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import MISSING_TOKENS, read_csv
 from riskloom.sources.stages import write_stage
@@ -88,6 +88,17 @@ def test_later_batches_replace_rows_by_key_across_snapshots(spark, tmp_path):
     assert not any("batch-0000000000" in path for path in table.read().inputFiles())
 
 
+def test_an_old_table_is_read_from_few_folders_without_listing_any(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), PAIRS, merge_every=3, order=["v"])
+    for batch in range(22):
+        table.write(local_frame(spark, [("a", batch)], PAIRS), batch)
+        monkeypatch.setattr(storage, "glob", None)
+    reopened = BatchTable.open(spark, str(tmp_path))
+    for before in (0, 8, 9, 10, 22):
+        assert sorted(row.v for row in reopened.read(before).collect()) == list(range(before))
+    assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) == len([9, 9, 3, 1])
+
+
 def fake_session(master, settings):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
