@@ -12,6 +12,7 @@ from riskloom.ml.imputation import ForestSize
 from riskloom.ml.learners import CANDIDATES, resized
 from riskloom.plans import end_to_end, explore, features, history, ingest, prepare, score, train, uploads
 from riskloom.session import build_session
+from riskloom.sources.csv_files import CsvLayout
 from riskloom.streaming import arrivals, payments
 from riskloom.streaming.runner import Pace, RunningStream
 
@@ -27,6 +28,7 @@ JOBS: dict[str, Callable] = {
     "one-hot-encode": features.one_hot_encode,
     "label-encode": features.label_encode,
     "fit": train.fit_model,
+    "fit-any-layout": train.fit_any_layout,
     "tune": train.tune_model,
     "compare": train.compare_candidates,
     "train": train.train_model,
@@ -39,6 +41,8 @@ JOBS: dict[str, Callable] = {
     "score-uploads": score.score_uploads,
     "score-with-history": score.score_with_history,
     "score-with-trained-model": score.score_with_trained_model,
+    "score-any-uploads": score.score_any_uploads,
+    "explain-flags": score.explain_flags,
     "score-payments": score.score_payments,
     "start-history": history.start_history,
     "merge-uploads": history.merge_uploads,
@@ -67,6 +71,9 @@ _OPTIONS = {
         "type": lambda text: Pace(**json.loads(text)),
         "help": 'JSON, such as {"interval": "1 minute", "files_per_batch": 100}',
     },
+    "csv": {"type": lambda text: CsvLayout(**json.loads(text)), "help": 'JSON, such as {"multi_line": false}'},
+    "timestamp_formats": {"nargs": "+", "help": "Spark datetime patterns, such as 'MM/dd/yyyy HH:mm'"},
+    "extra_inputs": {"nargs": "+"},
     "identifiers": {"nargs": "*"},
     "model_names": {"nargs": "+"},
 }

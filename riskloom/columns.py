@@ -1,6 +1,6 @@
 """The payment columns, grouped by the role they play, and the library-wide defaults."""
 
-from collections.abc import Container
+from collections.abc import Container, Iterable
 
 ROW_ID = "row_id"
 TIMESTAMP = "txn_timestamp"
@@ -42,3 +42,8 @@ DECISION_THRESHOLD = 0.5
 def time_column(names: Container[str]) -> str:
     """What a table or dictionary with these column names calls the payment time."""
     return TIMESTAMP_ALIAS if TIMESTAMP_ALIAS in names and TIMESTAMP not in names else TIMESTAMP
+
+
+def present(wanted: Iterable[str], names: Container[str]) -> list[str]:
+    """Those of the ``wanted`` columns that a table with these column names has."""
+    return [name for name in wanted if name in names]

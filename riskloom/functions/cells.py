@@ -31,6 +31,7 @@ _DATE = r"(?:19|20|21)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _OFFSET = r"(?:z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _INSTANT = rf"\A{_DATE}(?:[ t]{_CLOCK}{_OFFSET}?)?\z"
+_EARLIEST, _LATEST = "TIMESTAMP '1900-01-01 00:00:00Z'", "TIMESTAMP '2199-12-31 23:59:59.999999Z'"
 
 
 def trimmed(text: str) -> str:
@@ -72,7 +73,8 @@ def instant(text: str, formats: Iterable[str] = ()) -> str:
     """An ISO 8601 date or date-time as a timestamp, or null. No offset means UTC.
 
     The pattern keeps out what a cast would invent a time for, such as ``now`` or ``2024``.
-    ``formats`` are further Spark datetime patterns, without a zone, tried in order.
+    ``formats`` are further Spark datetime patterns, without a zone, tried in order. Only the years
+    1900 to 2199 count.
     """
     in_utc = (
         f"CASE WHEN length({text}) = 10 THEN ' 00:00:00Z' "
@@ -80,5 +82,7 @@ def instant(text: str, formats: Iterable[str] = ()) -> str:
     )
     parsed = f"try_cast(upper({text}) || {in_utc} AS TIMESTAMP)"
     attempts = [f"IF({text} RLIKE {literal(_INSTANT)}, {parsed}, NULL)"]
-    attempts += [f"try_to_timestamp({text} || ' Z', {literal(f'{fmt} X')})" for fmt in formats]
+    for spelling in formats:
+        read = f"try_to_timestamp({text} || ' Z', {literal(f'{spelling} X')})"
+        attempts.append(f"IF({read} BETWEEN {_EARLIEST} AND {_LATEST}, {read}, NULL)")
     return f"coalesce({', '.join(attempts)})"

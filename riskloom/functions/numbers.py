@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 
 def is_known(value: str) -> str:
     """True for a value that is not null, NaN or infinite (Spark orders NaN above infinity)."""
@@ -23,7 +25,9 @@ def sigmoid(log_odds: str) -> str:
     return f"1 / (1 + exp(-({log_odds})))"
 
 
-def log_loss(log_odds: str, label: str) -> str:
-    """Negative log likelihood of a 0/1 label, finite however confident the score is."""
-    against = f"IF({label} = 1, -({log_odds}), {log_odds})"
-    return f"greatest({against}, 0D) + log1p(exp(-abs({log_odds})))"
+def balanced_sum(terms: Sequence[str]) -> str:
+    """The sum of one or more terms. Adding by halves keeps it shallow even for thousands."""
+    if len(terms) == 1:
+        return terms[0]
+    half = len(terms) // 2
+    return f"({balanced_sum(terms[:half])} + {balanced_sum(terms[half:])})"

@@ -20,7 +20,8 @@ from riskloom.functions.numbers import known
 from riskloom.functions.sql import literal, names, quote, text_array
 from riskloom.ml.matrix import deal_rows
 from riskloom.operators.encoding import Vocabulary
-from riskloom.operators.frames import per_column, select, with_columns
+from riskloom.operators.frames import per_column, select, unpivot, with_columns
+from riskloom.operators.ordering import top_rows
 from riskloom.operators.scaling import MedianFill
 from riskloom.sources import storage
 from riskloom.workspace import materialize, side_by_side
@@ -30,11 +31,16 @@ NUMERIC_BINS = 32
 
 @dataclass(frozen=True)
 class ForestSize:
-    """How large each column's forest is."""
+    """How large each column's forest is.
+
+    Forests tell apart, and fill in, the ``levels`` commonest values of a category. Any rarer value
+    stays as it is and counts as a gap among the predictors.
+    """
 
     trees: int = 50
     depth: int = 7
     min_leaf_rows: int = 5
+    levels: int = 255
     seed: int = SEED
 
 
@@ -44,6 +50,15 @@ def gap_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return dict(counted.where("n_gaps > 0").collect())
 
 
+def _common_levels(train: DataFrame, columns: Sequence[str], count: int) -> Vocabulary:
+    if not columns:
+        return Vocabulary({})
+    values = unpivot(train, columns).where("value IS NOT NULL")
+    counted = aggregate(values, values.columns, {"n_rows": "count(*)"})
+    found = top_rows(counted, count, "n_rows DESC, value", ["column_name"], "place").collect()
+    return Vocabulary({c: sorted(row.value for row in found if row.column_name == c) for c in columns})
+
+
 @dataclass(frozen=True)
 class _Predictors:
     """All predictors as numbers. Their own gaps take a median or code 0, never a learned fill."""
@@ -122,7 +137,7 @@ class ForestImputer:
         spark = train.sparkSession
         if not targets:
             return cls(_Predictors(MedianFill({}), Vocabulary({})), {}, {})
-        learn = [partial(MedianFill.fit, train, numeric), partial(Vocabulary.fit, train, categorical)]
+        learn = [partial(MedianFill.fit, train, numeric), partial(_common_levels, train, categorical, size.levels)]
         fill, vocabulary, n_rows = side_by_side(spark, [*learn, train.count])
         predictors = _Predictors(fill, vocabulary)
 
@@ -140,7 +155,10 @@ class ForestImputer:
 
     def with_predictions(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_<column>`` for every column with a forest, whether it has a gap or not."""
-        predicted = with_columns(df, self.predictors.expressions())
+        gaps = dict.fromkeys(self.predictors.fill.medians, "double(NULL)")
+        gaps |= dict.fromkeys(self.predictors.vocabulary.levels, "string(NULL)")
+        complete = with_columns(df, {column: gap for column, gap in gaps.items() if column not in df.columns})
+        predicted = with_columns(complete, self.predictors.expressions())
         for column, forest in self.forests.items():
             if column in self.predictors.vocabulary.levels:
                 value = f"{text_array(self.predictors.vocabulary.levels[column])}[int(prediction)]"
@@ -154,7 +172,7 @@ class ForestImputer:
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps and count them as ``n_filled``. A forest only runs where there is one."""
         is_text = self.predictors.vocabulary.levels
-        present = {c: quote(c) if c in is_text else known(quote(c)) for c in self.forests}
+        present = {c: quote(c) if c in is_text else known(quote(c)) for c in self.forests if c in df.columns}
         filled = {c: f"coalesce({sql}, {quote(f'predicted_{c}')})" for c, sql in present.items()}
         n_filled = " + ".join(["0", *(f"int({sql} IS NULL)" for sql in present.values())])
         complete = with_columns(self.with_predictions(df), filled | {"n_filled": n_filled})

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
 from riskloom.columns import LABEL, SEED
 from riskloom.operators.splits import Weighting
@@ -63,27 +63,21 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees under log loss."""
+    """Gradient-boosted trees under log loss. Every split considers all rows and inputs, so nothing is random.
+
+    ``l2`` shrinks leaf values, and a leaf needs a summed loss curvature of ``min_leaf_weight``.
+    """
 
     rounds: int
     depth: int
     rate: float
     weighting: Weighting
-    # With fraud this rare, smaller leaves end up fitting single cases.
-    min_leaf_rows: int = 100
-    seed: int = SEED
+    l2: float = 1.0
+    min_leaf_weight: float = 0.001
 
-    def estimator(self, total_weight: float) -> Estimator:
-        return GBTClassifier(
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="onethird",
-            seed=self.seed,
-        )
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.depth) < 1 or self.l2 <= 0:
+            raise ValueError("Boosting needs at least one round, one level and a positive l2.")
 
 
 Learner = Logistic | Forest | Boosted
@@ -107,12 +101,11 @@ class Candidate:
 _BOOSTING_GRID = {"rounds": (200, 300, 400), "depth": (4, 6, 8), "rate": (0.01, 0.05, 0.1)}
 
 CANDIDATES: Mapping[str, Candidate] = {
-    # The full features are nearly collinear: the default tolerance would take five times the passes.
-    "logistic": Candidate(Logistic(tolerance=1e-4), {"c": (0.01, 0.1, 1.0, 10.0)}),
+    "logistic": Candidate(Logistic(), {"c": (0.01, 0.1, 1.0, 10.0)}),
     "random_forest": Candidate(Forest(), {"trees": (200, 300, 400), "depth": (10, 20, DEEPEST)}),
     "boosted_weighted": Candidate(Boosted(100, 6, 0.3, "fraud"), _BOOSTING_GRID),
     "boosted_balanced": Candidate(Boosted(100, 5, 0.1, "balanced"), _BOOSTING_GRID),
-    "boosted_plain": Candidate(Boosted(1_000, 6, 0.03, "none")),
+    "boosted_plain": Candidate(Boosted(1_000, 6, 0.01, "none")),
 }
 
 

@@ -1,4 +1,4 @@
-"""Laying out training rows for MLlib, which passes over them many times."""
+"""Laying out training rows for the learners, which pass over them many times."""
 
 from __future__ import annotations
 
@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame
 
 from riskloom.columns import ROW_ID
 
-# Below the first, a task costs more to launch than to run; above the second, its rows stop
-# fitting comfortably in an executor's cache.
-MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 500_000
+# Tasks and their rows both grow with the square root of the table, from this size up to the most
+# that fit comfortably in an executor's cache.
+MIN_ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 200_000
 
 
 def deal_rows(df: DataFrame, n_rows: int) -> DataFrame:
-    """Spread rows evenly over a number of tasks that suits ``n_rows``.
+    """Spread rows evenly over a number of tasks that depends on ``n_rows`` alone.
 
     MLlib draws its random numbers per partition. Placing and ordering rows by their id makes a
-    seeded fit repeatable, however the input was stored and even if a task is run again.
+    seeded fit repeatable on any cluster, however the input was stored and even if a task is run again.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    worth_a_core = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    tasks = max(2, worth_a_core, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    tasks = max(2, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return df.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)

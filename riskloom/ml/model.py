@@ -1,87 +1,166 @@
-"""A trained classifier together with its preprocessing."""
+"""A trained classifier together with everything that its inputs went through, saved as one."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import aliased
+from riskloom.ml.classifiers import FAMILIES, Classifier
+from riskloom.ml.imputation import ForestImputer
+from riskloom.ml.inputs import Inputs
+from riskloom.operators import features, scoring
 from riskloom.operators.encoding import Vocabulary
-from riskloom.operators.frames import select
-from riskloom.operators.layout import safe_names
+from riskloom.operators.frames import select, with_columns
 from riskloom.operators.metrics import PROBABILITY, with_decision
-from riskloom.operators.scaling import MedianFill, Standardizer
 from riskloom.sources import storage
-from riskloom.sources.saved_models import ModelNotFoundError, UnusableModelError
-from riskloom.workspace import side_by_side
-
-FEATURES = "features"
-# Prepared inputs get columns of their own, so that scoring leaves the caller's values alone.
-INPUT_PREFIX = "input_"
-
-
-def fit_preprocessing(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scaled: bool = True
-) -> list[Transformer]:
-    """Learn median fills, indicators and, if ``scaled``, z-scores, as two built-in MLlib stages."""
-    fill, vocabulary = side_by_side(
-        train.sparkSession,
-        [lambda: MedianFill.fit(train, numeric), lambda: Vocabulary.fit(train, categorical)],
-    )
-    inputs = dict(zip(safe_names(numeric), fill.expressions().values()))
-    inputs |= vocabulary.indicators(taken=list(inputs))
-    if scaled:
-        scale = Standardizer.fit(select(train, [], **inputs), list(inputs))
-        inputs = {name: scale.z_score(name, sql) for name, sql in inputs.items()}
-    columns = {INPUT_PREFIX + name: sql for name, sql in inputs.items()}
-    return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(aliased(columns))} FROM __THIS__"),
-        VectorAssembler(inputCols=list(columns), outputCol=FEATURES),
-    ]
-
-
-def predict(df: DataFrame, classifier: Transformer, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and the ``fraud_probability`` that an MLlib model gives each row."""
-    scored = classifier.transform(df).withColumn("_by_class", vector_to_array("probability"))
-    return select(scored, keep, **{PROBABILITY: "_by_class[1]"})
+from riskloom.sources.saved_models import ModelNotFoundError, SavedModel, UnusableModelError, load_named
+from riskloom.sources.stages import IMPUTER, VOCABULARY, hand_on_learned_state
+
+MANIFEST = "model.json"
+_VERSIONS = "versions"
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A ``PipelineModel`` of built-in stages only, which any Spark application can load."""
+    """A classifier with its fills, scaling and levels.
 
-    stages: PipelineModel
+    If its training table had gaps filled by forests, or indicators in place of categories, a loaded
+    model has that ``imputer`` or ``vocabulary`` too.
+    """
 
-    @property
-    def classifier(self) -> Transformer:
-        """The last stage."""
-        return self.stages.stages[-1]
+    name: str
+    inputs: Inputs
+    classifier: Classifier
+    imputer: ForestImputer | None = None
+    vocabulary: Vocabulary | None = None
 
     @property
     def feature_names(self) -> list[str]:
         """The classifier's inputs, in order."""
-        assemblers = [stage for stage in self.stages.stages if isinstance(stage, VectorAssembler)]
-        return [name.removeprefix(INPUT_PREFIX) for a in assemblers[-1:] for name in a.getInputCols()]
+        return self.inputs.feature_names
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``fraud_probability`` and ``fraud_prediction``. Gaps and new levels are fine."""
-        return with_decision(predict(df, self.stages, df.columns))
+    def fill(self, records: DataFrame) -> DataFrame:
+        """Fill gaps as the training rows' were filled, which was before any feature was derived."""
+        if self.imputer is None:
+            return records
+        return select(self.imputer.transform(features.with_calendar(records)), records.columns)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save fills, vocabulary, scaling, feature names and classifier, replacing an earlier save."""
-        self.stages.write().overwrite().save(storage.replaceable(spark, path))
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``fraud_probability`` and ``fraud_prediction``. Gaps, new levels and absent columns are fine."""
+        prepared = self.inputs.prepare(with_columns(df, self._indicators(df.columns)))
+        return with_decision(select(self.classifier.with_probability(prepared, self.inputs), [*df.columns, PROBABILITY]))
+
+    def zeroed_features(self, columns: Collection[str]) -> list[str]:
+        """The features that a table with these columns does not supply, and that are therefore 0."""
+        return self.inputs.absent_features({*columns, *self._indicators(columns)})
+
+    def save(self, spark: SparkSession, path: str, training_table: str | None = None) -> None:
+        """Save a new version, with the imputer and vocabulary that lie beside ``training_table``.
+
+        The manifest is written last, so readers go on using the earlier version until then.
+        """
+        version = uuid.uuid4().hex
+        folder = f"{path}/{_VERSIONS}/{version}"
+        self.classifier.save(spark, f"{folder}/classifier")
+        manifest = {
+            "model_name": self.name,
+            "version": version,
+            "family": next(family for family, kind in FAMILIES.items() if isinstance(self.classifier, kind)),
+            "parts": ["classifier", *(hand_on_learned_state(spark, training_table, folder) if training_table else [])],
+            "feature_names": self.feature_names,
+            "inputs": asdict(self.inputs),
+        }
+        storage.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
-        """Load a saved model; fails if there is none or it has no feature names."""
-        if not storage.exists(spark, f"{path}/metadata"):
-            raise ModelNotFoundError(f"There is no trained model at {path}.")
-        model = cls(PipelineModel.load(path))
-        if not model.feature_names:
+        """Load the latest version; fails if there is none, it is incomplete or it has no feature names."""
+        manifest = _manifest(spark, path)
+        if not manifest.get("feature_names"):
             raise UnusableModelError(f"The model at {path} was saved without feature names.")
-        return model
+        parts = {part: f"{path}/{_VERSIONS}/{manifest['version']}/{part}" for part in manifest["parts"]}
+        if lost := [part for part, location in parts.items() if not storage.exists(spark, location)]:
+            raise UnusableModelError(f"The model at {path} is incomplete: it lacks {', '.join(lost)}.")
+        return cls(
+            manifest["model_name"],
+            Inputs(**manifest["inputs"]),
+            FAMILIES[manifest["family"]].load(spark, parts["classifier"]),
+            ForestImputer.load(spark, parts[IMPUTER]) if IMPUTER in parts else None,
+            Vocabulary.load(spark, parts[VOCABULARY]) if VOCABULARY in parts else None,
+        )
+
+    def _indicators(self, columns: Collection[str]) -> dict[str, str]:
+        return self.vocabulary.indicators(among=columns) if self.vocabulary else {}
+
+
+@dataclass(frozen=True)
+class TableModel:
+    """A row of a model table, to be used wherever a ``FraudModel`` can be."""
+
+    saved: SavedModel
+
+    @property
+    def name(self) -> str:
+        """Its name in the table."""
+        return self.saved.name
+
+    def fill(self, records: DataFrame) -> DataFrame:
+        """Such a model fills gaps only as it scores."""
+        return records
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``fraud_probability`` and ``fraud_prediction``."""
+        return scoring.score(df, self.saved, features.inputs_among(df.columns))
+
+    def zeroed_features(self, columns: Collection[str]) -> list[str]:
+        """The features that a table with these columns does not supply, and that are therefore 0."""
+        return scoring.zeroed_features(self.saved, features.inputs_among(columns))
+
+
+Model = FraudModel | TableModel
+
+
+def is_trained_model(spark: SparkSession, path: str) -> bool:
+    """Whether a training job has saved, or begun to save, a model at ``path``."""
+    return any(storage.exists(spark, f"{path}/{name}") for name in (MANIFEST, _VERSIONS))
+
+
+def load_model(spark: SparkSession, path: str, model_name: str) -> Model:
+    """The trained model at ``path``, or else the one called ``model_name`` in the model table there."""
+    if is_trained_model(spark, path):
+        return FraudModel.load(spark, path)
+    return TableModel(*load_named(spark, path, [model_name]))
+
+
+class LatestModel:
+    """The model at a location, for a stream: it is loaded again whenever training has saved a new one."""
+
+    def __init__(self, spark: SparkSession, path: str, model_name: str) -> None:
+        self._spark, self._path = spark, path
+        self._version = _manifest(spark, path).get("version") if is_trained_model(spark, path) else None
+        self._model = load_model(spark, path, model_name)
+
+    def get(self) -> Model:
+        """The newest complete version."""
+        if self._version and (version := self._saved_version()) != self._version:
+            self._version, self._model = version, FraudModel.load(self._spark, self._path)
+        return self._model
+
+    def _saved_version(self) -> str:
+        try:
+            return _manifest(self._spark, self._path)["version"]
+        except UnusableModelError:
+            # The manifest is being replaced at this very moment.
+            return self._version
+
+
+def _manifest(spark: SparkSession, path: str) -> dict:
+    if not storage.exists(spark, path):
+        raise ModelNotFoundError(f"There is no trained model at {path}.")
+    try:
+        return storage.read_json(spark, f"{path}/{MANIFEST}")
+    except (FileNotFoundError, ValueError) as error:
+        raise UnusableModelError(f"The model at {path} is incomplete: it has no readable {MANIFEST}.") from error

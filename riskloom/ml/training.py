@@ -2,95 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from riskloom.columns import LABEL, ROW_ID, TIMESTAMP
 from riskloom.functions.sql import literal
-from riskloom.ml.ensembles import cut_to, shared_fits
-from riskloom.ml.learners import WEIGHT, Learner, Logistic
+from riskloom.ml.classifiers import Classifier
+from riskloom.ml.fitting import Part, fit_all
+from riskloom.ml.inputs import Inputs
+from riskloom.ml.learners import Learner
 from riskloom.ml.matrix import deal_rows
-from riskloom.ml.model import FEATURES, FraudModel, fit_preprocessing, predict
+from riskloom.ml.model import FraudModel
 from riskloom.operators import splits
 from riskloom.operators.frames import aggregate, local_frame, select, union_all, with_columns
 from riskloom.operators.metrics import PROBABILITY, evaluate, rank_models
-from riskloom.workspace import materialize, side_by_side
-
-
-def _fit(rows: DataFrame, counts: splits.ClassCounts, learner: Learner) -> Transformer:
-    weights = splits.class_weights(learner.weighting, counts)
-    estimator = learner.estimator(sum(weights[label] * n for label, n in counts.items()))
-    return estimator.fit(with_columns(rows, {WEIGHT: splits.row_weight(weights)}))
-
-
-def _fit_part(rows: DataFrame, counts: splits.ClassCounts, learner: Learner) -> Transformer:
-    """Fit on a sample or on some folds, in which an input may happen to be constant.
-
-    MLlib would find a deviation of rounding noise for it and divide by that, which stalls the
-    logistic solver. Zeroing the input gives the same optimum: no coefficient for it.
-    """
-    if isinstance(learner, Logistic):
-        low, high = rows.select(Summarizer.metrics("min", "max").summary(rows[FEATURES])).first()[0]
-        varies = low.toArray() < high.toArray()
-        if not varies.all():
-            mask = ElementwiseProduct(scalingVec=Vectors.dense(varies), inputCol="_all", outputCol=FEATURES)
-            rows = mask.transform(rows.withColumnRenamed(FEATURES, "_all"))
-    return _fit(rows, counts, learner)
+from riskloom.operators.trees import log_loss_by_round
+from riskloom.workspace import materialize
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as stored feature vectors, with the preprocessing that was learned from them.
+    """Prepared training rows, with the inputs that were learned from them and their class counts.
 
     Samples and folds are filters on ``rows``, so any number of fits share one preparation.
     """
 
     rows: DataFrame
-    preprocessing: list[Transformer]
+    inputs: Inputs
     counts: splits.ClassCounts
 
     @classmethod
     def prepare(
-        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), scaled: bool = True
+        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), drop_first: Collection[str] = ()
     ) -> TrainingSet:
-        """``train`` is read several times. Only the logistic learner needs ``scaled`` inputs."""
-        counts, stages = side_by_side(
-            train.sparkSession,
-            [
-                partial(splits.class_counts, train),
-                partial(fit_preprocessing, train, numeric, categorical, scaled),
-            ],
-        )
+        """``train`` is read several times. The first level of the ``drop_first`` columns gets no indicator."""
+        inputs, counts = Inputs.fit(train, numeric, categorical, drop_first)
         kept = [name for name in (ROW_ID, TIMESTAMP, LABEL) if name in train.columns]
         dealt = deal_rows(select(train, [*kept, *numeric, *categorical]), sum(counts.values()))
-        vectors = select(PipelineModel(stages).transform(dealt), [*kept, FEATURES])
-        return cls(materialize(vectors), stages, counts)
+        return cls(select(inputs.prepare(dealt), [*kept, *inputs.columns]), inputs, counts)
 
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to learn."""
         return len(self.counts) == 2
 
-    def fit(self, learner: Learner) -> FraudModel:
+    def stored(self) -> TrainingSet:
+        """The same set, computed once. That pays when it serves more than one fit."""
+        return replace(self, rows=materialize(self.rows))
+
+    def fit(self, learner: Learner, name: str = "model") -> FraudModel:
         """Fit on all rows."""
         if not self.has_both_classes:
             raise ValueError("The training rows must hold both fraud and other payments.")
-        return FraudModel(PipelineModel([*self.preprocessing, _fit(self.rows, self.counts, learner)]))
+        whole = Part(self.counts, is_whole=True)
+        (classifier,) = fit_all(self.rows, self.inputs, [learner], [whole], lambda fitted, *_: fitted)
+        return FraudModel(name, self.inputs, classifier)
 
     def learning_curve(self, model: FraudModel) -> DataFrame:
         """The mean training log loss of a boosted model after each of its trees."""
-        # MLlib's logistic loss is twice the log loss.
-        losses = model.classifier.evaluateEachIteration(with_columns(self.rows, {WEIGHT: "1D"}))
-        curve = [(tree_no, loss / 2) for tree_no, loss in enumerate(losses)]
-        return local_frame(self.rows.sparkSession, curve, "tree_no int, log_loss double")
+        losses = log_loss_by_round(self.rows, model.classifier.trees, model.classifier.intercept, self.inputs.array)
+        return select(losses, [], tree_no="int(round_no)", log_loss="log_loss")
 
 
 class Comparison(NamedTuple):
@@ -105,20 +79,21 @@ def compare(training: TrainingSet, validation: DataFrame, learners: Mapping[str,
 
     If the sample lacks a class, each can only predict the sample's share of fraud.
     """
+    inputs, names = training.inputs, list(learners)
     sample = splits.with_exact_sample(training.rows).where("in_sample")
     counts = splits.class_counts(sample)
     sample = materialize(deal_rows(sample, sum(counts.values())))
-    prepared = PipelineModel(training.preprocessing).transform(validation)
-    held_out = materialize(select(prepared, [ROW_ID, LABEL, FEATURES]))
+    held_out = materialize(select(inputs.prepare(validation), [ROW_ID, LABEL, *inputs.columns]))
 
-    def score(name: str) -> DataFrame:
-        if len(counts) == 2:
-            scored = predict(held_out, _fit_part(sample, counts, learners[name]), [ROW_ID, LABEL])
-        else:
-            scored = select(held_out, [ROW_ID, LABEL], **{PROBABILITY: literal(float(1 in counts))})
-        return with_columns(materialize(scored), {"model_name": literal(name)})
+    def score(classifier: Classifier, at: int, part: Part) -> DataFrame:
+        scored = classifier.with_probability(held_out, inputs)
+        return materialize(select(scored, [ROW_ID, LABEL, PROBABILITY], model_name=literal(names[at])))
 
-    scores = union_all(side_by_side(sample.sparkSession, [partial(score, name) for name in learners]))
+    if len(counts) == 2:
+        scores = union_all(fit_all(sample, inputs, list(learners.values()), [Part(counts)], score))
+    else:
+        guess = {PROBABILITY: literal(float(1 in counts))}
+        scores = union_all(select(held_out, [ROW_ID, LABEL], **guess, model_name=literal(name)) for name in names)
     return Comparison(scores, materialize(rank_models(evaluate(scores, by=["model_name"]))))
 
 
@@ -138,23 +113,19 @@ def tune(training: TrainingSet, settings: Sequence[Learner], folds: int = splits
     spark = training.rows.sparkSession
     folded = splits.with_folds(training.rows, folds)
     sizes = aggregate(folded, ["fold_no", LABEL], {"n_rows": "count(*)"}).collect()
-
-    def fit_and_score(fold_no: int, learner: Learner, covered: Sequence[int]) -> DataFrame:
-        outside = {c: sum(n for fold, label, n in sizes if fold != fold_no and label == c) for c in (0, 1)}
-        if not all(outside.values()):
-            return local_frame(spark, [], f"fold_no int, {LABEL} int, {PROBABILITY} double, setting_no int")
-        classifier = _fit_part(folded.where(f"fold_no <> {fold_no}"), outside, learner)
-        held_out = folded.where(f"fold_no = {fold_no}")
-
-        def score(setting_no: int) -> DataFrame:
-            scored = predict(held_out, cut_to(spark, classifier, settings[setting_no]), ["fold_no", LABEL])
-            # Storing the scores lets the model go before the next one is fitted.
-            return with_columns(materialize(scored), {"setting_no": str(setting_no)})
-
-        return union_all(map(score, covered))
-
-    fits = [partial(fit_and_score, fold_no, *fit) for fit in shared_fits(settings).items() for fold_no in range(folds)]
-    scores = union_all(side_by_side(spark, fits))
+    parts = [
+        Part({c: sum(n for fold, label, n in sizes if fold != fold_no and label == c) for c in (0, 1)}, fold_no)
+        for fold_no in range(folds)
+    ]
+
+    def score(classifier: Classifier, setting_no: int, part: Part) -> DataFrame:
+        scored = classifier.with_probability(folded.where(f"fold_no = {part.held_out}"), training.inputs)
+        # Storing the scores lets the model go before the next one is fitted.
+        return materialize(select(scored, ["fold_no", LABEL, PROBABILITY], setting_no=str(setting_no)))
+
+    no_scores = local_frame(spark, [], f"fold_no int, {LABEL} int, {PROBABILITY} double, setting_no int")
+    learnable = [part for part in parts if all(part.counts.values())]
+    scores = union_all([no_scores, *fit_all(folded, training.inputs, settings, learnable, score)])
 
     key = ["setting_no", "fold_no"]
     tried = [(setting_no, fold_no) for setting_no in range(len(settings)) for fold_no in range(folds)]

@@ -6,6 +6,7 @@ Operators that default to a list of columns skip those the table lacks and pass
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -84,7 +85,6 @@ def _as_text(column: str, is_text: bool) -> str:
 
 
 _PAYMENT_TYPES = {
-    TIMESTAMP: _as_instant,
     **dict.fromkeys(MEASURES, _as_number),
     **dict.fromkeys((*FLAGS, LABEL), _as_flag),
 }
@@ -107,10 +107,13 @@ def flags_to_int(df: DataFrame, columns: Sequence[str] = FLAGS) -> DataFrame:
     return _convert(df, dict.fromkeys(columns, _as_flag))
 
 
-def type_payments(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
-    """Give every payment column its type and clean all other text. No row is dropped."""
-    rules = {name: _PAYMENT_TYPES.get(name, _as_text) for name in df.columns if name not in skip}
-    return _convert(df, rules)
+def type_payments(df: DataFrame, skip: Sequence[str] = (), timestamp_formats: Sequence[str] = ()) -> DataFrame:
+    """Give every payment column its type and clean all other text. No row is dropped.
+
+    ``timestamp_formats`` are Spark datetime patterns to try, in order, on times that are not ISO 8601.
+    """
+    types = _PAYMENT_TYPES | {TIMESTAMP: partial(_as_instant, formats=timestamp_formats)}
+    return _convert(df, {name: types.get(name, _as_text) for name in df.columns if name not in skip})
 
 
 def parse_timestamps(
@@ -133,9 +136,9 @@ def parse_timestamps(
     return drop_missing_keys(typed, [column]) if on_error == "drop" else typed
 
 
-def type_keys(df: DataFrame) -> DataFrame:
+def type_keys(df: DataFrame, timestamp_formats: Sequence[str] = ()) -> DataFrame:
     """Type only the transaction id and the timestamp, which decide whether a row is usable."""
-    typed = type_payments(df, skip=[name for name in df.columns if name not in KEYS])
+    typed = type_payments(df, [name for name in df.columns if name not in KEYS], timestamp_formats)
     return pin_columns(typed, {key: quote(key) for key in KEYS})
 
 
@@ -145,9 +148,9 @@ def drop_missing_keys(df: DataFrame, columns: Sequence[str] = KEYS) -> DataFrame
     return df.where(" AND ".join(checks)) if checks else df
 
 
-def usable_payments(df: DataFrame) -> DataFrame:
+def usable_payments(df: DataFrame, timestamp_formats: Sequence[str] = ()) -> DataFrame:
     """The typed rows that have a transaction id and a valid timestamp; repeats stay."""
-    return select(type_payments(drop_missing_keys(type_keys(df)), skip=KEYS), df.columns)
+    return select(type_payments(drop_missing_keys(type_keys(df, timestamp_formats)), skip=KEYS), df.columns)
 
 
 def dedupe_first(
@@ -170,5 +173,9 @@ def clean_export(raw: DataFrame) -> DataFrame:
 
     Unusable rows go first, so a broken first try never displaces a valid resend.
     """
-    kept = dedupe_first(drop_missing_keys(type_keys(raw)), ["transaction_id"])
-    return select(type_payments(kept, skip=KEYS), raw.columns)
+    return select(first_usable_copies(type_keys(raw)), raw.columns)
+
+
+def first_usable_copies(keyed: DataFrame) -> DataFrame:
+    """The rest of ``clean_export``, for rows that have been through ``type_keys``."""
+    return type_payments(dedupe_first(drop_missing_keys(keyed), ["transaction_id"]), skip=KEYS)

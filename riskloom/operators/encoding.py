@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CATEGORIES
-from riskloom.functions.sql import literal, quote, text_array
-from riskloom.operators.frames import aggregate, select, unpivot, with_columns
-from riskloom.operators.joins import BUSY_KEY_ROWS, fits_broadcast, listed_keys, salted_lookup
+from riskloom.functions.sql import literal, quote
+from riskloom.operators.frames import aggregate, local_frame, select, unpivot, with_columns
+from riskloom.operators.joins import (
+    BUSY_KEY_ROWS,
+    MAX_BROADCAST_BYTES,
+    MAX_BROADCAST_ROWS,
+    fits_broadcast,
+    listed_keys,
+    salted_lookup,
+)
 from riskloom.operators.layout import UNSAFE_RUN, safe_names
 from riskloom.operators.learned import Learned
 from riskloom.operators.ordering import with_position
 from riskloom.workspace import materialize
 
-MAX_INDICATORS = 10_000
 # The level that a code table gives to null.
 MISSING_LEVEL = "nan"
 
@@ -27,6 +33,16 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivot(df, columns, value="level_value").where("level_value IS NOT NULL").distinct()
 
 
+def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    """The rows of each non-null level, by column. For levels that each become a column or a model input."""
+    counts: dict[str, dict[str, int]] = {column: {} for column in columns}
+    if columns:
+        levels = unpivot(df, columns, value="level_value").where("level_value IS NOT NULL")
+        for column, level, n_rows in aggregate(levels, levels.columns, {"n_rows": "count(*)"}).collect():
+            counts[column][level] = n_rows
+    return counts
+
+
 @dataclass(frozen=True)
 class Vocabulary(Learned):
     """The levels that get an indicator, sorted, per column. Null and unseen values match none."""
@@ -34,30 +50,22 @@ class Vocabulary(Learned):
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        columns: Sequence[str] = CATEGORIES,
-        drop_first: bool = False,
-        max_indicators: int = MAX_INDICATORS,
-    ) -> Vocabulary:
-        """``drop_first`` leaves out each column's first level, which the others then imply."""
-        found = category_levels(train, columns).take(max_indicators + 1) if columns else []
-        if len(found) > max_indicators:
-            raise ValueError(
-                f"{', '.join(columns)} have over {max_indicators} levels between them, too many for "
-                "a column each. Use a code table for the wide ones."
-            )
-        levels = {c: sorted(level for column, level in found if column == c) for c in columns}
-        return cls({column: values[int(drop_first) :] for column, values in levels.items()})
-
-    def indicators(self, taken: Sequence[str] = ()) -> dict[str, str]:
-        """Each 0/1 indicator under a safe name, distinct from the names that are ``taken``."""
+    def fit(cls, train: DataFrame, columns: Sequence[str] = CATEGORIES, drop_first: bool = False) -> Vocabulary:
+        """``drop_first`` leaves out each column's first level, which the others then imply.
+
+        Columns that ``train`` lacks are skipped.
+        """
+        present = [column for column in columns if column in train.columns]
+        return cls({c: sorted(counts)[int(drop_first) :] for c, counts in level_counts(train, present).items()})
+
+    def indicators(self, taken: Sequence[str] = (), among: Collection[str] | None = None) -> dict[str, str]:
+        """Each 0/1 indicator under a safe name that is not ``taken``; optionally only for the columns ``among``."""
         pairs = [(column, level) for column, levels in self.levels.items() for level in levels]
         unique = safe_names([*taken, *(f"{column}_{level}" for column, level in pairs)])
         return {
             name: f"int({quote(column)} <=> {literal(level)})"
             for name, (column, level) in zip(unique[len(taken) :], pairs)
+            if among is None or column in among
         }
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -65,23 +73,26 @@ class Vocabulary(Learned):
         kept = [name for name in df.columns if name not in self.levels]
         return select(df, kept, **self.indicators(kept))
 
-    def active_indicators(self, separator: str) -> str:
-        """A row's indicators that are 1, each as ``<column>_<level>``, by column name."""
-        active = [
-            f"IF(array_contains({text_array(levels)}, {quote(c)}), {literal(f'{c}_')} || {quote(c)}, NULL)"
-            for c, levels in sorted(self.levels.items())
-        ]
-        return f"concat_ws({literal(separator)}, {', '.join(active)})"
-
     def with_slots(self, df: DataFrame) -> DataFrame:
-        """Add the sparse form: per column, the number of its indicator that is 1, or null."""
-        slots, unseen, n_slots = {}, [], 0
+        """Add the sparse form: per column, the number of its indicator that is 1, or null.
+
+        Levels are joined as a table, so a row costs the same however many there are.
+        """
+        slotted, unseen, n_slots = df, ["0"], 0
         for column, levels in self.levels.items():
-            place = f"array_position({text_array(levels)}, {quote(column)})"
-            slots[f"{column}_slot"] = f"int(nullif({place}, 0)) - 1 + {n_slots}"
-            unseen.append(f"int({place} <=> 0)")
+            slot = quote(f"{column}_slot")
+            table = local_frame(df.sparkSession, list(enumerate(levels, n_slots)), f"{slot} int, _level string")
+            fits = len(levels) <= MAX_BROADCAST_ROWS and sum(map(len, map(str.encode, levels))) <= MAX_BROADCAST_BYTES
+            matches = F.expr(f"{quote(column)} = _level")
+            slotted = slotted.join(F.broadcast(table) if fits else table.hint("merge"), matches, "left").drop("_level")
+            unseen.append(f"int({quote(column)} IS NOT NULL AND {slot} IS NULL)")
             n_slots += len(levels)
-        return with_columns(df, slots | {"n_slots": str(n_slots), "n_unseen": " + ".join(unseen)})
+        return with_columns(slotted, {"n_slots": str(n_slots), "n_unseen": " + ".join(unseen)})
+
+    def with_active_indicators(self, df: DataFrame, name: str, separator: str) -> DataFrame:
+        """Add a list of each row's indicators that are 1, as ``<column>_<level>``, by column name."""
+        active = [f"IF({quote(f'{c}_slot')} IS NULL, NULL, {literal(f'{c}_')} || {quote(c)})" for c in sorted(self.levels)]
+        return select(self.with_slots(df), df.columns, **{name: f"concat_ws({', '.join([literal(separator), *active])})"})
 
 
 def indicator_names(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from riskloom.columns import FLAGS, MEASURES, ROW_ID, TIMESTAMP
+from riskloom.columns import FLAGS, MEASURES, ROW_ID, TIMESTAMP, present
 from riskloom.functions.clock import utc_date, utc_hour
 from riskloom.functions.numbers import known
 from riskloom.functions.sql import literal, over
@@ -53,6 +53,17 @@ LONGEST_SPAN = max(trailing.span for trailing in BEHAVIOUR)
 
 DERIVED_FEATURES = (*CALENDAR_FEATURES, *AMOUNT_FEATURES, *BEHAVIOUR_FEATURES)
 
+# The columns, beside the timestamp, without which a feature cannot be derived and is left out.
+_SOURCES = {
+    "fee_pct": {"fee", "amount_usd"},
+    "log_amount": {"amount_usd"},
+    "txn_count_24h": {"customer_id"},
+    "txn_count_7d": {"customer_id"},
+    "avg_amount_7d": {"customer_id", "amount_usd"},
+    "distinct_devices_30d": {"customer_id", "device_id"},
+    "distinct_ips_30d": {"customer_id", "ip_address"},
+}
+
 # The numeric model inputs that each path supplies, from least to most.
 STORED_INPUTS = (*MEASURES, *FLAGS)
 LIGHT_INPUTS = (*STORED_INPUTS, *LIGHT_CALENDAR_PARTS)
@@ -62,6 +73,15 @@ FULL_INPUTS = (*STORED_INPUTS, *DERIVED_FEATURES)
 SKETCH_LG_K = 14
 
 
+def inputs_among(columns: Collection[str]) -> list[str]:
+    """The numeric model inputs that a table with these columns supplies."""
+    return present(FULL_INPUTS, columns)
+
+
+def _is_derivable(feature: str, df: DataFrame) -> bool:
+    return _SOURCES.get(feature, set()).issubset(df.columns)
+
+
 def with_calendar(df: DataFrame, parts: Sequence[str] = CALENDAR_PARTS) -> DataFrame:
     """Add the named calendar features."""
     return with_columns(df, {part: CALENDAR_FEATURES[part] for part in parts})
@@ -74,12 +94,14 @@ def with_light_features(df: DataFrame) -> DataFrame:
 
 def with_row_features(df: DataFrame) -> DataFrame:
     """Add all calendar features, the fee ratio and the log amount."""
-    return with_columns(df, CALENDAR_FEATURES | AMOUNT_FEATURES)
+    amounts = {name: sql for name, sql in AMOUNT_FEATURES.items() if _is_derivable(name, df)}
+    return with_columns(df, CALENDAR_FEATURES | amounts)
 
 
 def with_behaviour(df: DataFrame, aggregates: Sequence[Trailing] = BEHAVIOUR) -> DataFrame:
     """Add what each payment's customer did in the days up to it."""
-    return with_trailing(df, "customer_id", aggregates)
+    derivable = [trailing for trailing in aggregates if _is_derivable(trailing.name, df)]
+    return with_trailing(df, "customer_id", derivable) if derivable else df
 
 
 def with_full_features(payments: DataFrame) -> DataFrame:
@@ -102,13 +124,12 @@ def with_features_from_history(records: DataFrame, history: DataFrame) -> DataFr
     return with_row_features(with_behaviour(pool).where("_is_new").drop("_is_new"))
 
 
-def with_features_by_upload(records: DataFrame, history: DataFrame, in_turns: bool = False) -> DataFrame:
+def with_features_by_upload(records: DataFrame, history: DataFrame, arrival: str | None = None) -> DataFrame:
     """Like ``with_features_from_history``, but records see only their own upload beside the history.
 
-    With ``in_turns`` they also see the uploads that were received before theirs.
+    With an ``arrival`` column they also see the uploads that come before theirs in its order.
     """
     records, past = _with_reachable_history(records, history)
-    arrival = "received_at" if in_turns else None
     return with_row_features(with_trailing_by_file(records, past, "customer_id", BEHAVIOUR, "upload_id", arrival))
 
 

@@ -23,7 +23,7 @@ TEXT_KIND = """
     CASE WHEN n_values = 0 THEN 'empty' WHEN n_not_numeric = 0 THEN 'numeric'
          WHEN n_boolean = n_values THEN 'boolean' ELSE 'text' END"""
 
-_KEY_PROBLEMS = {
+KEY_PROBLEMS = {
     "rows_in": "count(*)",
     "invalid_timestamps": f"count_if({TIMESTAMP} IS NULL)",
     "missing_keys": f"count_if({TIMESTAMP} IS NOT NULL AND transaction_id IS NULL)",
@@ -51,15 +51,15 @@ def count_invalid_timestamps(df: DataFrame, column: str = TIMESTAMP) -> int:
 
 def key_problems(raw: DataFrame) -> DataFrame:
     """One row: rows read, rows without a valid timestamp, and further rows without an id."""
-    return aggregate(cleaning.type_keys(select(raw, KEYS)), [], _KEY_PROBLEMS)
+    return aggregate(cleaning.type_keys(select(raw, KEYS)), [], KEY_PROBLEMS)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row that accounts for every row of an export, under the first rule that removes it."""
     kept = {"rows_out": f"count(DISTINCT IF({TIMESTAMP} IS NULL, NULL, transaction_id))"}
-    counted = aggregate(cleaning.type_keys(select(raw, KEYS)), [], _KEY_PROBLEMS | kept)
+    counted = aggregate(cleaning.type_keys(select(raw, KEYS)), [], KEY_PROBLEMS | kept)
     duplicates = "rows_in - invalid_timestamps - missing_keys - rows_out"
-    return select(counted, _KEY_PROBLEMS, duplicates=duplicates, rows_out="rows_out")
+    return select(counted, KEY_PROBLEMS, duplicates=duplicates, rows_out="rows_out")
 
 
 def duplicate_transactions(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scoring with saved linear and tree models, as plain Spark expressions.
+"""Scoring with saved models: linear ones as Spark expressions, trees from arrays of their nodes.
 
 A model names its inputs. One is *supplied* if it is among the caller's numeric columns or is an
 indicator ``<category>_<value>``. A supplied value that is not known takes the model's fill value,
@@ -7,15 +7,20 @@ and an input that is not supplied is 0. Categories must be corrected already.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.columns import CATEGORIES, IS_LABELLED, LABEL
-from riskloom.functions.numbers import known, log_loss, sigmoid
-from riskloom.functions.sql import literal, quote, rows
+from riskloom.functions.numbers import balanced_sum, known, sigmoid
+from riskloom.functions.sql import literal, quote, rows, text_array
 from riskloom.operators.frames import aggregate, local_frame, select, with_columns
 from riskloom.operators.metrics import PROBABILITY, with_decision
+from riskloom.operators.trees import Trees, as_matrix, leaf_total, log_loss_by_round
 from riskloom.sources.saved_models import SavedModel
 
 DECISION_COUNTS = {
@@ -24,9 +29,8 @@ DECISION_COUNTS = {
     "n_passed": "count_if(fraud_prediction = 0)",
 }
 
-# Zero, written with a lambda. That keeps a projection out of whole-stage code generation, which
-# would put all trees into one method too long to compile. On its own it gets many short ones.
-_UNFUSED_ZERO = "aggregate(array(0D), 0D, (zero, x) -> zero)"
+# Smaller shares of a score are not reported.
+MIN_CONTRIBUTION = 1e-6
 
 
 def _supplied_value(feature: str, supplied: Sequence[str]) -> str | None:
@@ -56,57 +60,44 @@ def align_features(df: DataFrame, model: SavedModel, supplied: Sequence[str], ke
     return select(df, keep, **_inputs(model, supplied))
 
 
-class _Formula:
-    """A model's arithmetic over input columns whose names start with ``prefix``."""
-
-    def __init__(self, model: SavedModel, supplied: Sequence[str], prefix: str = "_x"):
-        self._model = model
-        self._columns = {name: f"{prefix}_{at}" for at, name in enumerate(model.feature_names)}
-        self.inputs = {self._columns[name]: sql for name, sql in _inputs(model, supplied).items()}
-
-    def leaves(self) -> list[str]:
-        """The leaf value that each tree arrives at."""
-        first, *others = [self._subtree(tree, 0) for tree in self._model.trees.values()] or ["0D"]
-        return [f"({first} + {_UNFUSED_ZERO})", *others]
-
-    def probability(self) -> str:
-        """The probability of fraud."""
-        model = self._model
-        if model.family == "linear":
-            terms = [
-                f"{literal(f.weight)} * ({self._columns[f.feature_name]} - {literal(f.center)})"
-                f" / {literal(f.spread)}"
-                for f in model.features
-            ]
-            return sigmoid(f"{literal(model.intercept)} + {_balanced_sum(terms)}")
-        total = _balanced_sum(self.leaves())
-        if model.family == "forest":
-            return f"try_divide({total}, {len(model.trees)})"
-        if model.family == "boosted":
-            return sigmoid(f"{literal(model.intercept)} + {total}")
-        raise ValueError(f"Model {model.name!r} is of the unknown family {model.family!r}.")
-
-    def _subtree(self, tree: Mapping[int, Row], node_no: int) -> str:
-        node = tree[node_no]
-        if node.feature_name is None:
-            return literal(node.leaf_value)
-        goes_left = f"{self._columns[node.feature_name]} <= {literal(node.threshold)}"
-        left, right = self._subtree(tree, node.left_no), self._subtree(tree, node.right_no)
-        return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
+def _input_array(model: SavedModel, supplied: Sequence[str]) -> str:
+    return f"array({', '.join(_inputs(model, supplied).values())})"
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Summing by halves keeps the expression shallow for models with thousands of inputs."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+def _trees(model: SavedModel) -> Trees:
+    """The model's nodes as arrays."""
+    place = {(node.tree_no, node.node_no): at for at, node in enumerate(model.nodes)}
+    column = {name: at for at, name in enumerate(model.feature_names)}
+    roots = np.array([at for (_, node_no), at in sorted(place.items()) if node_no == 0], np.int64)
+    feature, (high, value) = np.zeros(len(place), np.int64), np.zeros((2, len(place)))
+    children = np.arange(len(place)).repeat(2).reshape(-1, 2)
+    for at, (tree_no, _, name, threshold, left_no, right_no, leaf_value) in enumerate(model.nodes):
+        if name is None:
+            value[at] = leaf_value
+        else:
+            feature[at], high[at] = column[name], threshold
+            children[at] = place[tree_no, left_no], place[tree_no, right_no]
+    level, depth = roots, 0
+    while len(level := children[level[children[level, 0] != level]].ravel()):
+        depth += 1
+    return Trees(roots, feature, np.full(len(place), -np.inf), high, children, value, depth)
 
 
 def with_probability(df: DataFrame, model: SavedModel, supplied: Sequence[str], name: str = PROBABILITY) -> DataFrame:
     """Add the model's probability of fraud."""
-    formula = _Formula(model, supplied)
-    return select(with_columns(df, formula.inputs), df.columns, **{name: formula.probability()})
+    if model.family == "linear":
+        inputs = _inputs(model, supplied)
+        terms = [
+            f"{literal(f.weight)} * ({inputs[f.feature_name]} - {literal(f.center)}) / {literal(f.spread)}"
+            for f in model.features
+        ]
+        return with_columns(df, {name: sigmoid(f"{literal(model.intercept)} + {balanced_sum(terms)}")})
+    trees = _trees(model)
+    links = {"forest": f"try_divide(_total, {len(trees.roots)})", "boosted": sigmoid(f"{literal(model.intercept)} + _total")}
+    if model.family not in links:
+        raise ValueError(f"Model {model.name!r} is of the unknown family {model.family!r}.")
+    walked = df.withColumn("_total", leaf_total(trees, _input_array(model, supplied)))
+    return select(walked, df.columns, **{name: links[model.family]})
 
 
 def score(df: DataFrame, model: SavedModel, supplied: Sequence[str]) -> DataFrame:
@@ -116,28 +107,59 @@ def score(df: DataFrame, model: SavedModel, supplied: Sequence[str]) -> DataFram
 
 def score_with_each(df: DataFrame, models: Sequence[SavedModel], supplied: Sequence[str]) -> DataFrame:
     """One scored row per input row and ``model_name``, from a single pass over ``df``."""
-    formulas = {m.name: _Formula(m, supplied, f"_x{at}") for at, m in enumerate(models)}
-    inputs = {name: sql for formula in formulas.values() for name, sql in formula.inputs.items()}
-    results = {f"_p{at}": formula.probability() for at, formula in enumerate(formulas.values())}
-    stacked = rows({"model_name": literal(name), PROBABILITY: p} for name, p in zip(formulas, results))
-    scored = select(with_columns(df, inputs), df.columns, **results)
+    scored = df
+    for at, model in enumerate(models):
+        scored = with_probability(scored, model, supplied, f"_p{at}")
+    stacked = rows({"model_name": literal(model.name), PROBABILITY: f"_p{at}"} for at, model in enumerate(models))
     return with_decision(scored.selectExpr(*map(quote, df.columns), f"inline({stacked})"))
 
 
 def loss_by_round(df: DataFrame, model: SavedModel, supplied: Sequence[str]) -> DataFrame:
     """The mean log loss of a boosted model on the labelled rows after each of its trees."""
-    formula = _Formula(model, supplied)
-    terms = ", ".join([literal(model.intercept), *formula.leaves()])
-    reached = select(with_columns(df.where(IS_LABELLED), formula.inputs), [LABEL], terms=f"array({terms})")
-    running = (
-        "aggregate(slice(terms, 2, size(terms)), array(terms[0]),"
-        " (sums, leaf) -> sums || array(element_at(sums, -1) + leaf))"
+    losses = log_loss_by_round(df.where(IS_LABELLED), _trees(model), model.intercept, _input_array(model, supplied))
+    numbers = list(enumerate(sorted({node.tree_no for node in model.nodes})))
+    numbered = losses.join(local_frame(df.sparkSession, numbers, "round_no bigint, tree_no int"), "round_no")
+    return select(numbered, ["tree_no", "n_rows", "log_loss"])
+
+
+def explain(df: DataFrame, model: SavedModel, supplied: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Split each row's raw score into exact Shapley values, against the model's fill values.
+
+    The raw score is a forest's probability or another model's log-odds. Returns the columns ``keep``
+    with ``base_score``, ``feature_name``, ``feature_value`` and ``contribution``, for each feature that
+    contributes at least ``MIN_CONTRIBUTION`` either way.
+    """
+    baseline = np.array([feature.fill_value for feature in model.features])
+    if model.family == "linear":
+        slopes = np.array([feature.weight / feature.spread for feature in model.features])
+        base_score = model.intercept + slopes @ (baseline - [feature.center for feature in model.features])
+
+        def shares_of(inputs: np.ndarray) -> np.ndarray:
+            return slopes * (inputs - baseline)
+
+    else:
+        trees, start = _trees(model), model.intercept
+        if model.family == "forest":
+            trees, start = trees._replace(value=trees.value / max(1, len(trees.roots))), 0.0
+        base_score = start + trees.total(baseline[None])[0]
+        shares_of = partial(trees.shapley_values, baseline=baseline)
+
+    def split(inputs):
+        shares = shares_of(as_matrix(inputs))
+        return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1], np.int32), shares.ravel())
+
+    shared = select(df, keep, _inputs=_input_array(model, supplied))
+    # Marked so that Spark does not run it a second time to test for empty arrays.
+    shared = shared.withColumn("_shares", F.arrow_udf(split, "array<double>").asNondeterministic()("_inputs"))
+    listed = shared.selectExpr("*", "posexplode(_shares) AS (_at, contribution)")
+    return select(
+        listed.where(f"abs(contribution) >= {literal(MIN_CONTRIBUTION)}"),
+        keep,
+        base_score=literal(float(base_score)),
+        feature_name=f"{text_array(model.feature_names)}[_at]",
+        feature_value="_inputs[_at]",
+        contribution="contribution",
     )
-    summed = select(reached, [LABEL], sums=running)
-    staged = summed.selectExpr(LABEL, "posexplode_outer(sums) AS (n_trees, log_odds)")
-    losses = aggregate(staged, ["n_trees"], {"n": "count(*)", "loss": f"avg({log_loss('log_odds', LABEL)})"})
-    trees = local_frame(df.sparkSession, list(enumerate(model.trees, 1)), "n_trees int, tree_no int")
-    return select(trees.join(losses, "n_trees", "left"), ["tree_no"], n_rows="coalesce(n, 0)", log_loss="loss")
 
 
 def alignment_report(df: DataFrame, models: Sequence[SavedModel], supplied: Sequence[str]) -> DataFrame:

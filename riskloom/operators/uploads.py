@@ -15,10 +15,12 @@ from riskloom.columns import KEYS, LABEL, RECORD_KEY, TIMESTAMP, UNLABELLED_COLU
 from riskloom.functions import cells, csv_text
 from riskloom.functions.sql import literal, text_array
 from riskloom.operators.cleaning import clean_text, correct_values, type_keys, usable_payments
-from riskloom.operators.frames import aggregate, pin_columns, select, with_columns
+from riskloom.operators.frames import aggregate, pin_columns, select, spread, with_columns
+from riskloom.operators.joins import join_listed, listed_keys
 from riskloom.operators.profiling import TEXT_KIND, TEXT_KIND_COUNTS
 
 IS_ACCEPTED = "missing_columns = ''"
+LARGE_FILE_BYTES = 16 << 20
 
 _HEADER_NAMES = "array_remove(array_distinct(header), '')"
 
@@ -46,6 +48,12 @@ def refusals(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
     return check_headers(uploads, expected).where(f"NOT {IS_ACCEPTED}")
 
 
+def lacking_columns(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per upload, with the sorted array ``lacking`` of those ``columns`` that its header lacks."""
+    lacking = f"array_except({text_array(sorted(columns))}, header)"
+    return select(_with_header(uploads, []), ["upload_id"], lacking=lacking).distinct()
+
+
 def header_differences(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per upload and name that is ``missing`` from its header or ``extra`` in it."""
 
@@ -63,8 +71,8 @@ def header_differences(uploads: DataFrame, expected: Sequence[str]) -> DataFrame
 def split_records(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per record of the accepted uploads: its line, its ``fields``, and if it is malformed.
 
-    Files are cut into lines first. A single shuffle then both removes repeated deliveries and
-    deals the lines out evenly, so one huge file is parsed by all tasks. Instead of its header,
+    Most files are parsed where they are read. Only those that were delivered twice or are very large
+    are shuffled, line by line, so one huge file is parsed by all tasks. Instead of its header,
     a line carries where each payment column is (``places``) and which ``others`` there are.
     """
 
@@ -80,11 +88,24 @@ def split_records(uploads: DataFrame, expected: Sequence[str]) -> DataFrame:
             f" name -> struct(name AS name, {place('name')} AS place))"
         ),
     }
-    files = with_columns(_with_header(uploads, expected).where(IS_ACCEPTED), layout)
-    carried = ["upload_id", "received_at", *layout]
-    lines = files.selectExpr(*carried, f"posexplode({csv_text.lines('csv_text')}) AS (at, line_text)")
-    records = select(lines.where("at > 0 AND line_text <> ''"), [*carried, "line_text"], line_no="at + 1L")
-    split = pin_columns(records.distinct(), {"fields": csv_text.fields("line_text")})
+
+    def lines_of(deliveries: DataFrame) -> DataFrame:
+        files = with_columns(_with_header(deliveries, expected).where(IS_ACCEPTED), layout)
+        carried = ["upload_id", "received_at", *layout]
+        lines = files.selectExpr(*carried, f"posexplode({csv_text.lines('csv_text')}) AS (at, line_text)")
+        return select(lines.where("at > 0 AND line_text <> ''"), [*carried, "line_text"], line_no="at + 1L")
+
+    def dealt_out(deliveries: DataFrame) -> DataFrame:
+        return lines_of(deliveries.dropDuplicates(["upload_id"])).repartition(*RECORD_KEY)
+
+    repeated = listed_keys(uploads, ["upload_id"], "count(*) > 1")
+    if repeated is None:
+        records = dealt_out(uploads)
+    else:
+        marked = join_listed(spread(uploads), ["upload_id"], repeated, "left")
+        is_plain = f"_listed IS NULL AND octet_length(csv_text) <= {LARGE_FILE_BYTES}"
+        records = lines_of(marked.where(is_plain)).union(dealt_out(marked.where(f"NOT ({is_plain})")))
+    split = pin_columns(records, {"fields": csv_text.fields("line_text")})
     return with_columns(split, {"malformed": "fields IS NULL OR size(fields) <> n_fields"})
 
 
@@ -103,12 +124,12 @@ def raw_records(records: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, timestamp_formats: Sequence[str] = ()) -> DataFrame:
     """The well-formed records with a transaction id and a valid timestamp, typed and corrected."""
-    return correct_values(usable_payments(raw_records(records).drop("extra_columns")))
+    return correct_values(usable_payments(raw_records(records).drop("extra_columns"), timestamp_formats))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame, timestamp_formats: Sequence[str] = ()) -> DataFrame:
     """Exactly the records that ``clean_records`` leaves out, each with its first ``reason``."""
     key_cells = _cells(KEYS)
     stamp_text = cells.without_markers(cells.normalized(key_cells[TIMESTAMP]))
@@ -118,7 +139,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
              WHEN transaction_id IS NULL THEN 'missing_transaction_id'
              WHEN stamp_text IS NULL THEN 'missing_timestamp'
              ELSE 'invalid_timestamp' END"""
-    failed = type_keys(keyed).where(f"malformed OR transaction_id IS NULL OR {TIMESTAMP} IS NULL")
+    failed = type_keys(keyed, timestamp_formats).where(f"malformed OR transaction_id IS NULL OR {TIMESTAMP} IS NULL")
     return select(failed, RECORD_KEY, reason=reason, line_text="line_text")
 
 

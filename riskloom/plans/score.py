@@ -1,4 +1,7 @@
-"""Scoring uploads and stored payments. Upload jobs write ``<output>/scores`` and ``/refused``."""
+"""Scoring uploads and stored payments. Upload jobs write ``<output>/scores`` and ``/refused``.
+
+Wherever a job takes ``models``, that is a model table or the folder of a trained model.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +9,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import IDENTIFIERS, RECORD_KEY, ROW_ID, TIMESTAMP
-from riskloom.ml.imputation import ForestImputer
-from riskloom.ml.model import FraudModel
+from riskloom.columns import IDENTIFIERS, RECORD_KEY, ROW_ID, TIMESTAMP, present
+from riskloom.functions.sql import literal, quote, text_array
+from riskloom.ml.model import FraudModel, Model, is_trained_model, load_model
 from riskloom.operators import features, scoring
-from riskloom.operators.encoding import Vocabulary
-from riskloom.operators.frames import select
+from riskloom.operators.frames import select, union_all, with_columns
 from riskloom.operators.metrics import PROBABILITY
 from riskloom.operators.ordering import top_rows
-from riskloom.operators.uploads import IS_ACCEPTED
+from riskloom.operators.uploads import IS_ACCEPTED, lacking_columns
 from riskloom.plans.result import JobResult, publish
 from riskloom.plans.uploads import Inbox
 from riskloom.sources import saved_models
 from riskloom.sources.stages import write_stage
-from riskloom.sources.tables import read_payments
-from riskloom.workspace import side_by_side
+from riskloom.sources.tables import read_payments, read_uploads
+from riskloom.workspace import materialize, side_by_side
 
 DEPLOYED = "deployed"
 PREVIEW_LENGTH = 5
@@ -30,11 +32,20 @@ SCORED_RECORD = (*RECORD_KEY, *IDENTIFIERS, TIMESTAMP, *DECISION)
 SCORE_SCHEMA = """
     upload_id bigint, line_no bigint, transaction_id string, customer_id string, device_id string,
     ip_address string, txn_timestamp timestamp, fraud_probability double, fraud_prediction int"""
+FULL_SCORE_SCHEMA = f"""{SCORE_SCHEMA},
+    amount_usd double, txn_count_24h bigint, txn_count_7d bigint, avg_amount_7d double,
+    distinct_devices_30d bigint, distinct_ips_30d bigint, model_name string"""
 
 
-def score_lightly(records: DataFrame, model: saved_models.SavedModel) -> DataFrame:
+def score_lightly(records: DataFrame, model: Model) -> DataFrame:
     """Score cleaned records each on its own; inputs that need more than that are 0."""
-    return scoring.score(features.with_light_features(records), model, features.LIGHT_INPUTS)
+    return model.score(features.with_light_features(model.fill(records)))
+
+
+def with_windows_shown(scored: DataFrame, model: Model) -> DataFrame:
+    """The columns of ``FULL_SCORE_SCHEMA``, as far as the records have them."""
+    shown = present([*SCORED_RECORD, "amount_usd", *features.BEHAVIOUR_FEATURES], scored.columns)
+    return select(scored, shown, model_name=literal(model.name))
 
 
 def preview(scored: DataFrame) -> DataFrame:
@@ -51,16 +62,22 @@ def _write_outcome(inbox: Inbox, scored: DataFrame, output: str) -> tuple[DataFr
 
 
 def score_uploads(
-    spark: SparkSession, uploads: str, dictionary: str, models: str, output: str, model_name: str = DEPLOYED
+    spark: SparkSession,
+    uploads: str,
+    dictionary: str,
+    models: str,
+    output: str,
+    model_name: str = DEPLOYED,
+    timestamp_formats: Sequence[str] = (),
 ) -> JobResult:
     """Check, clean and score uploads with the light features, and report on each upload.
 
     ``<output>/dashboard`` has each upload's totals and ``<output>/preview`` its first predictions.
     """
-    (model,) = saved_models.load_named(spark, models, [model_name])
-    inbox = Inbox.read(spark, uploads, dictionary)
-    scored = select(score_lightly(inbox.cleaned(), model), SCORED_RECORD)
-    scores, n_refused = _write_outcome(inbox, scored, output)
+    model = load_model(spark, models, model_name)
+    inbox = Inbox.read(spark, uploads, dictionary, timestamp_formats)
+    scored = score_lightly(inbox.cleaned(), model)
+    scores, n_refused = _write_outcome(inbox, select(scored, SCORED_RECORD), output)
     dashboard = scoring.prediction_summary(scores, inbox.headers().where(IS_ACCEPTED))
     side_by_side(
         spark,
@@ -69,7 +86,7 @@ def score_uploads(
             lambda: write_stage(preview(scores), f"{output}/preview"),
         ],
     )
-    zeroed = scoring.zeroed_features(model, features.LIGHT_INPUTS)
+    zeroed = model.zeroed_features(scored.columns)
     return publish(scores, output, model=model.name, refused_uploads=n_refused, zeroed_features=zeroed)
 
 
@@ -81,15 +98,12 @@ def score_with_history(
     history: str,
     output: str,
     model_name: str = DEPLOYED,
+    timestamp_formats: Sequence[str] = (),
 ) -> JobResult:
     """Score uploads with the full features; windows see the history and all the new records."""
-    (model,) = saved_models.load_named(spark, models, [model_name])
-    inbox = Inbox.read(spark, uploads, dictionary)
-    featured = features.with_features_from_history(inbox.cleaned(), read_payments(spark, history))
-    scored = scoring.score(featured, model, features.FULL_INPUTS)
-    scores, n_refused = _write_outcome(inbox, select(scored, [*SCORED_RECORD, *features.BEHAVIOUR_FEATURES]), output)
-    zeroed = scoring.zeroed_features(model, features.FULL_INPUTS)
-    return publish(scores, output, model=model.name, refused_uploads=n_refused, zeroed_features=zeroed)
+    model = load_model(spark, models, model_name)
+    inbox = Inbox.read(spark, uploads, dictionary, timestamp_formats)
+    return _score_fully(inbox, model, read_payments(spark, history), output)
 
 
 def score_with_trained_model(
@@ -99,43 +113,96 @@ def score_with_trained_model(
     model: str,
     output: str,
     history: str | None = None,
-    imputer: str | None = None,
-    vocabulary: str | None = None,
+    timestamp_formats: Sequence[str] = (),
 ) -> JobResult:
-    """Score uploads with a model that a training job saved, from its files alone.
+    """Score uploads with a model that a training job saved, from its folder alone.
 
-    A model that was trained on customer behaviour needs the payment ``history``. If its training
-    rows had their gaps filled by forests, pass that ``imputer`` too, and if they came with
-    indicators in place of categories, the ``vocabulary`` that was saved beside them.
+    A model that was trained on customer behaviour needs the payment ``history``.
     """
     trained = FraudModel.load(spark, model)
     needs_history = not set(trained.feature_names).isdisjoint(features.BEHAVIOUR_FEATURES)
     if needs_history and not history:
         raise ValueError(f"The model at {model} uses customer behaviour, so it needs a payment history.")
-    inbox = Inbox.read(spark, uploads, dictionary)
-    records = inbox.cleaned()
-    if imputer:
-        records = ForestImputer.load(spark, imputer).transform(features.with_calendar(records))
-    if needs_history:
-        featured = features.with_features_from_history(records, read_payments(spark, history))
-    else:
+    inbox = Inbox.read(spark, uploads, dictionary, timestamp_formats)
+    return _score_fully(inbox, trained, read_payments(spark, history) if needs_history else None, output)
+
+
+def _score_fully(inbox: Inbox, model: Model, history: DataFrame | None, output: str) -> JobResult:
+    records = model.fill(inbox.cleaned())
+    if history is None:
         featured = features.with_row_features(records)
-    if vocabulary:
-        featured = Vocabulary.load(spark, vocabulary).transform(featured)
-    scores, n_refused = _write_outcome(inbox, select(trained.score(featured), SCORED_RECORD), output)
-    return publish(scores, output, model=model, refused_uploads=n_refused)
+    else:
+        featured = features.with_features_from_history(records, history)
+    scores, n_refused = _write_outcome(inbox, with_windows_shown(model.score(featured), model), output)
+    zeroed = model.zeroed_features(featured.columns)
+    return publish(scores, output, model=model.name, refused_uploads=n_refused, zeroed_features=zeroed)
+
+
+def score_any_uploads(
+    spark: SparkSession, uploads: str, model: str, output: str, timestamp_formats: Sequence[str] = ()
+) -> JobResult:
+    """Score every upload with a trained model, whichever columns its header lacks.
+
+    A measure or flag that a file lacks is 0, like any feature that needs a history, while a gap in a
+    column that it has is filled as in training. ``<output>/absent_features`` names the former for each
+    upload, and ``n_filled`` counts the latter for each record.
+    """
+    trained, deliveries = FraudModel.load(spark, model), read_uploads(spark, uploads)
+    records = Inbox(deliveries, [], timestamp_formats).cleaned()
+    stored = present(features.STORED_INPUTS, trained.inputs.numeric)
+    never_supplied = text_array(trained.zeroed_features(features.with_row_features(records).columns))
+    absent = {"absent_features": f"array_join(array_sort(lacking || {never_supplied}), ',')"}
+    by_upload = write_stage(with_columns(lacking_columns(deliveries, stored), absent), f"{output}/absent_features")
+
+    is_lacking = {name: f"array_contains(lacking, {literal(name)})" for name in stored}
+    n_filled = " + ".join(["0", *(f"int({quote(name)} IS NULL AND NOT {is_lacking[name]})" for name in stored)])
+    filled = trained.fill(with_columns(records.join(by_upload, "upload_id"), {"_gaps": n_filled}))
+    aligned = with_columns(filled, {name: f"IF({is_lacking[name]}, 0, {quote(name)})" for name in stored})
+    scored = trained.score(features.with_row_features(aligned))
+    scores = write_stage(select(scored, [*SCORED_RECORD, *absent], n_filled="_gaps"), f"{output}/scores")
+    return publish(scores, output, model=trained.name, incomplete_uploads=by_upload.where("size(lacking) > 0").count())
+
+
+def explain_flags(
+    spark: SparkSession,
+    uploads: str,
+    dictionary: str,
+    models: str,
+    history: str,
+    output: str,
+    timestamp_formats: Sequence[str] = (),
+) -> JobResult:
+    """Say why each model of a model table flags an uploaded record, as one Shapley value per feature."""
+    usable, refused = saved_models.load_usable(spark, models)
+    records = Inbox.read(spark, uploads, dictionary, timestamp_formats).cleaned()
+    featured = materialize(features.with_features_from_history(records, read_payments(spark, history)))
+
+    def reasons(model: saved_models.SavedModel) -> DataFrame:
+        flagged = scoring.score(featured, model, features.FULL_INPUTS).where("fraud_prediction = 1")
+        explained = scoring.explain(flagged, model, features.FULL_INPUTS, [*RECORD_KEY, "transaction_id", PROBABILITY])
+        return explained.selectExpr(f"{literal(model.name)} AS model_name", "*")
+
+    return publish(write_stage(union_all(map(reasons, usable)), output), output, refused_models=refused)
 
 
 def score_payments(
     spark: SparkSession, payments: str, models: str, output: str, model_names: Sequence[str] = ()
 ) -> JobResult:
-    """Score every payment with the named saved models, or with all that have feature names."""
-    if model_names:
-        chosen, refused = saved_models.load_named(spark, models, model_names), []
+    """Score every payment with a trained model, or with a table's named models or all that have feature names."""
+    table, refused = read_payments(spark, payments), []
+    if is_trained_model(spark, models):
+        trained = FraudModel.load(spark, models)
+        featured = features.with_full_features(materialize(trained.fill(table)) if trained.imputer else table)
+        scored = with_columns(trained.score(featured), {"model_name": literal(trained.name)})
+        zeroed = {trained.name: trained.zeroed_features(featured.columns)}
     else:
-        chosen, refused = saved_models.load_usable(spark, models)
-    featured = features.with_full_features(read_payments(spark, payments))
-    scored = scoring.score_with_each(featured, chosen, features.FULL_INPUTS)
-    scores = write_stage(select(scored, ["model_name", ROW_ID, *IDENTIFIERS, TIMESTAMP, *DECISION]), output)
-    zeroed = {model.name: scoring.zeroed_features(model, features.FULL_INPUTS) for model in chosen}
-    return publish(scores, output, refused_models=refused, zeroed_features=zeroed)
+        if model_names:
+            chosen = saved_models.load_named(spark, models, model_names)
+        else:
+            chosen, refused = saved_models.load_usable(spark, models)
+        featured = features.with_full_features(table)
+        supplied = features.inputs_among(featured.columns)
+        scored = scoring.score_with_each(featured, chosen, supplied)
+        zeroed = {model.name: scoring.zeroed_features(model, supplied) for model in chosen}
+    shown = present(["model_name", ROW_ID, *IDENTIFIERS, TIMESTAMP, *DECISION], scored.columns)
+    return publish(write_stage(select(scored, shown), output), output, refused_models=refused, zeroed_features=zeroed)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CATEGORIES, IS_LABELLED, LABEL, ROW_ID, TIMESTAMP
+from riskloom.columns import CATEGORIES, IS_LABELLED, LABEL, PAYMENT_COLUMNS, ROW_ID, TIMESTAMP, present
 from riskloom.functions.sql import literal, literals
-from riskloom.ml.learners import CANDIDATES, Boosted, Candidate, Learner, Logistic
+from riskloom.ml.learners import CANDIDATES, Boosted, Candidate
 from riskloom.ml.training import TrainingSet, compare, tune
-from riskloom.operators import layout, splits
+from riskloom.operators import cleaning, layout, splits
 from riskloom.operators.features import FULL_INPUTS, STORED_INPUTS, with_full_features
 from riskloom.operators.frames import aggregate, select, with_columns
 from riskloom.operators.metrics import PROBABILITY, evaluate, with_decision
@@ -46,16 +46,15 @@ def _no_scores(rows: DataFrame) -> DataFrame:
     return with_decision(with_columns(rows.where("FALSE"), {PROBABILITY: "double(NULL)"}))
 
 
-def _split_and_prepare(
-    spark: SparkSession, payments: str, learner: Learner, stored_inputs_only: bool
-) -> tuple[DataFrame, TrainingSet]:
+def _split_and_prepare(spark: SparkSession, payments: str, stored_inputs_only: bool) -> tuple[DataFrame, TrainingSet]:
     rows = splits.with_time_split(read_payments(spark, payments))
     numeric, categorical = (STORED_INPUTS, ()) if stored_inputs_only else (FULL_INPUTS, CATEGORIES)
     if not stored_inputs_only:
         needed = [ROW_ID, TIMESTAMP, LABEL, "split_name", *numeric, *categorical]
-        rows = materialize(select(with_full_features(rows).where(IS_LABELLED), needed))
-    scaled = isinstance(learner, Logistic)
-    return rows, TrainingSet.prepare(rows.where(splits.IS_TRAIN), numeric, categorical, scaled)
+        rows = with_full_features(rows).where(IS_LABELLED)
+        rows = materialize(select(rows, present(needed, rows.columns)))
+    inputs = (present(names, rows.columns) for names in (numeric, categorical))
+    return rows, TrainingSet.prepare(rows.where(splits.IS_TRAIN), *inputs)
 
 
 def fit_model(
@@ -72,11 +71,11 @@ def fit_model(
     score. Boosted trees without class weights also get their learning curve written out.
     """
     learner = candidates[candidate].learner
-    rows, training = _split_and_prepare(spark, payments, learner, stored_inputs_only)
+    rows, training = _split_and_prepare(spark, payments, stored_inputs_only)
     if not training.has_both_classes:
         return publish(_no_scores(rows), output, skipped=_ONE_CLASS)
-    model = training.fit(learner)
-    model.save(spark, f"{output}/model")
+    model = training.fit(learner, candidate)
+    model.save(spark, f"{output}/model", payments)
     if isinstance(learner, Boosted) and learner.weighting == "none":
         write_report_table(training.learning_curve(model), f"{output}/learning_curve", "tree_no", "\t")
     scored = model.score(rows.where(splits.IS_HELD_OUT))
@@ -96,7 +95,7 @@ def tune_model(
     Returns one row per setting and fold, with a column for each field of the grid.
     """
     settings = candidates[candidate].settings()
-    _, training = _split_and_prepare(spark, payments, settings[0], stored_inputs_only)
+    training = _split_and_prepare(spark, payments, stored_inputs_only)[1].stored()
     best, trials = tune(training, settings)
     tried = {
         name: f"array({literals(getattr(setting, name) for setting in settings)})[setting_no]"
@@ -105,7 +104,7 @@ def tune_model(
     trials = write_stage(with_columns(trials, tried), f"{output}/trials")
     if not training.has_both_classes:
         return publish(trials, output, skipped=_ONE_CLASS)
-    training.fit(best).save(spark, f"{output}/model")
+    training.fit(best, candidate).save(spark, f"{output}/model", payments)
     return publish(trials, output, chosen_setting=asdict(best))
 
 
@@ -124,7 +123,7 @@ def train_model(
         spark,
         [
             lambda: dict(aggregate(rows.where(IS_LABELLED), ["split_name"], {"n": "count(*)"}).collect()),
-            lambda: TrainingSet.prepare(rows.where(splits.IS_TRAIN), *layout.feature_roles(rows)),
+            lambda: TrainingSet.prepare(rows.where(splits.IS_TRAIN), *layout.feature_roles(rows)).stored(),
         ],
     )
 
@@ -142,12 +141,12 @@ def train_model(
     settings = candidates[winner].settings()
     chosen = tune(training, settings).best if len(settings) > 1 else settings[0]
 
-    model = training.fit(chosen)
+    model = training.fit(chosen, winner)
     scores, _ = side_by_side(
         spark,
         [
             lambda: write_scores(model.score(rows.where(splits.IS_TEST)), winner),
-            lambda: model.save(spark, f"{output}/model"),
+            lambda: model.save(spark, f"{output}/model", features),
         ],
     )
     return publish(
@@ -162,20 +161,53 @@ def train_model(
 
 
 def train_from_payments(
-    spark: SparkSession, payments: str, output: str, candidates: Mapping[str, Candidate] = CANDIDATES
+    spark: SparkSession,
+    payments: str,
+    output: str,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
+    extra_inputs: Sequence[str] = (),
 ) -> JobResult:
     """Derive the features of typed payments and run ``train_model`` on them."""
-    derive_features(spark, payments, f"{output}/features")
+    derive_features(spark, payments, f"{output}/features", extra_inputs)
     return train_model(spark, f"{output}/features", output, candidates)
 
 
+def fit_any_layout(
+    spark: SparkSession,
+    payments: str | DataFrame,
+    output: str,
+    candidate: str = "logistic",
+    candidates: Mapping[str, Candidate] = CANDIDATES,
+) -> JobResult:
+    """Fit a candidate on a payment table with its own set of columns, and score the later rows.
+
+    Payment columns that it lacks are skipped. Every other numeric column is an input, and every other
+    text column gives an indicator per cleaned level. Both are reported.
+    """
+    table = read_payments(spark, payments) if isinstance(payments, str) else payments
+    absent, others = layout.schema_diff(layout.require_columns(table, [ROW_ID, TIMESTAMP, LABEL]), PAYMENT_COLUMNS)
+    extra = layout.feature_roles(select(table, [name for name in others if name not in FULL_INPUTS]))
+    rows = cleaning.clean_text(with_full_features(splits.with_time_split(table)), extra.categorical)
+    numeric = [*present(FULL_INPUTS, rows.columns), *extra.numeric]
+    categorical = [*present(CATEGORIES, rows.columns), *extra.categorical]
+    rows = materialize(select(rows.where(IS_LABELLED), [ROW_ID, LABEL, "split_name", *numeric, *categorical]))
+
+    report = {"absent_columns": absent, "extra_inputs": sorted([*extra.numeric, *extra.categorical])}
+    training = TrainingSet.prepare(rows.where(splits.IS_TRAIN), numeric, categorical, drop_first=CATEGORIES)
+    if not training.has_both_classes:
+        return publish(_no_scores(rows), output, **report, skipped=_ONE_CLASS)
+    model = training.fit(candidates[candidate].learner, candidate)
+    model.save(spark, f"{output}/model", payments if isinstance(payments, str) else None)
+    return publish(model.score(rows.where(splits.IS_HELD_OUT)), output, **report)
+
+
 def compare_candidates(
     spark: SparkSession, payments: str, output: str, candidates: Mapping[str, Candidate] = CANDIDATES
 ) -> JobResult:
     """Rank the candidates on the validation period. Returns their scores beside their metrics."""
-    rows, training = _split_and_prepare(spark, payments, Logistic(), stored_inputs_only=False)
+    rows, training = _split_and_prepare(spark, payments, stored_inputs_only=False)
     learners = {name: candidate.learner for name, candidate in candidates.items()}
-    scores, board = compare(training, rows.where(splits.IS_VALIDATION), learners)
+    scores, board = compare(training.stored(), rows.where(splits.IS_VALIDATION), learners)
     leaderboard = _leaderboard_records(board)
     winner = leaderboard[0]["model_name"] if leaderboard else None
     # The board has one row per candidate.

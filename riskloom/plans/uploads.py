@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,16 @@ from riskloom.workspace import side_by_side
 
 @dataclass(frozen=True)
 class Inbox:
-    """Deliveries of files, and the column names that are expected in them."""
+    """Deliveries of files, the column names that are expected in them, and further spellings of their times."""
 
     deliveries: DataFrame
     expected: list[str]
+    timestamp_formats: Sequence[str] = ()
 
     @classmethod
-    def read(cls, spark: SparkSession, uploads: str, dictionary: str) -> Inbox:
+    def read(cls, spark: SparkSession, uploads: str, dictionary: str, timestamp_formats: Sequence[str] = ()) -> Inbox:
         """Open the deliveries and the dictionary at these locations."""
-        return cls(read_uploads(spark, uploads), read_dictionary(spark, dictionary))
+        return cls(read_uploads(spark, uploads), read_dictionary(spark, dictionary), timestamp_formats)
 
     def headers(self) -> DataFrame:
         """One row per upload, with the columns it lacks."""
@@ -39,7 +41,7 @@ class Inbox:
 
     def cleaned(self) -> DataFrame:
         """The typed records that can be scored."""
-        return parsing.clean_records(self.records())
+        return parsing.clean_records(self.records(), self.timestamp_formats)
 
     def write_refusals(self, output: str) -> int:
         """List the refused uploads and their missing columns at ``<output>/refused``; count them."""
@@ -60,18 +62,23 @@ def ingest_uploads(spark: SparkSession, uploads: str, dictionary: str, output: s
     return publish(status, output, **totals.first().asDict())
 
 
-def clean_uploads(spark: SparkSession, uploads: str, dictionary: str, output: str) -> JobResult:
+def clean_uploads(
+    spark: SparkSession, uploads: str, dictionary: str, output: str, timestamp_formats: Sequence[str] = ()
+) -> JobResult:
     """Store the typed records that have a transaction id and a valid timestamp."""
-    inbox = Inbox.read(spark, uploads, dictionary)
+    inbox = Inbox.read(spark, uploads, dictionary, timestamp_formats)
     cleaned, n_refused = side_by_side(
         spark, [lambda: write_stage(inbox.cleaned(), f"{output}/records"), lambda: inbox.write_refusals(output)]
     )
     return publish(cleaned, output, refused_uploads=n_refused)
 
 
-def quarantine_records(spark: SparkSession, uploads: str, dictionary: str, output: str) -> JobResult:
+def quarantine_records(
+    spark: SparkSession, uploads: str, dictionary: str, output: str, timestamp_formats: Sequence[str] = ()
+) -> JobResult:
     """Store the records that cleaning drops, as they were uploaded, each with its reason."""
-    rejected = write_stage(parsing.rejected_records(Inbox.read(spark, uploads, dictionary).records()), output)
+    records = Inbox.read(spark, uploads, dictionary).records()
+    rejected = write_stage(parsing.rejected_records(records, timestamp_formats), output)
     return publish(rejected, output, rejected=dict(rejected.groupBy("reason").count().collect()))
 
 

@@ -1,10 +1,4 @@
-"""Fitting, comparing and tuning fraud models.
-
-MLlib runs one Spark job per level of every boosted tree, however few the rows: 6,000 jobs for the
-1,000-round model and some 40,000 for a boosting grid. That suits a scheduled job, and the jobs in
-``riskloom.plans`` default to those sizes. Here, the queries that would take that long default to
-fewer trees. Pass ``candidates=CANDIDATES`` to any of them for the full sizes.
-"""
+"""Fitting, comparing and tuning fraud models, and scoring with what they save."""
 
 from __future__ import annotations
 
@@ -14,33 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import LABEL, RECORD_KEY, ROW_ID
 from riskloom.ml.backtest import monthly_retraining
-from riskloom.ml.learners import CANDIDATES, Candidate, Logistic, resized
-from riskloom.operators.features import STORED_INPUTS
+from riskloom.ml.learners import CANDIDATES, Candidate, Logistic
+from riskloom.operators.features import BEHAVIOUR_FEATURES, STORED_INPUTS
 from riskloom.operators.frames import local_frame, select
 from riskloom.operators.metrics import PROBABILITY
 from riskloom.plans import train
 from riskloom.plans.end_to_end import train_from_export
-from riskloom.plans.score import DECISION, SCORE_SCHEMA, score_with_trained_model
+from riskloom.plans.score import DECISION, FULL_SCORE_SCHEMA, SCORE_SCHEMA, score_any_uploads, score_with_trained_model
 from riskloom.queries.inputs import open_folder, read_history
+from riskloom.streaming.arrivals import score_arrivals_with_history
 from riskloom.workspace import new_folder
 
 Candidates = Mapping[str, Candidate]
 
-_SHORT_BOOSTING = {"rounds": 10, "grid": {**CANDIDATES["boosted_balanced"].grid, "rounds": (6, 9, 12)}}
-FEWER_TREES = resized(
-    {
-        "random_forest": {"grid": {**CANDIDATES["random_forest"].grid, "trees": (20, 30, 40)}},
-        "boosted_weighted": _SHORT_BOOSTING,
-        "boosted_balanced": _SHORT_BOOSTING,
-        "boosted_plain": {"rounds": 20, "rate": 0.3},
-    }
-)
-SHORT_SEARCH = resized({name: {"max_settings": 4} for name in FEWER_TREES}, FEWER_TREES)
-
-# On the measures and flags alone, the solver reaches the optimum itself in a few more passes.
-PRECISE = resized({"logistic": {"tolerance": Logistic.tolerance}})
-
 _TRIAL = ("fold_no", "pr_auc", "mean_pr_auc", "is_chosen")
+_WINNER_SCORE = (*RECORD_KEY, "transaction_id", "amount_usd", *BEHAVIOUR_FEATURES, "model_name", *DECISION)
 
 
 def _fit(spark: SparkSession, data_dir: str, name: str, candidates: Candidates) -> DataFrame:
@@ -55,7 +37,7 @@ def _tune(spark: SparkSession, data_dir: str, name: str, candidates: Candidates)
     return select(result.table, [*candidates[name].grid, *_TRIAL])
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = PRECISE) -> DataFrame:
+def fit_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Later payments as scored by a balanced logistic regression on the measures and flags."""
     return _fit(spark, data_dir, "logistic", candidates)
 
@@ -75,42 +57,42 @@ def fit_boosted_balanced(spark: SparkSession, data_dir: str, candidates: Candida
     return _fit(spark, data_dir, "boosted_balanced", candidates)
 
 
-def fit_boosted_plain(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
+def fit_boosted_plain(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Later payments as scored by unweighted boosted trees; their learning curve is written."""
     return _fit(spark, data_dir, "boosted_plain", candidates)
 
 
-def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Five candidates fitted on a 30% sample: their validation scores, metrics and the winner."""
     payments, output = open_folder(spark, data_dir).payments, new_folder(spark, "comparison")
     result = train.compare_candidates(spark, payments, output, candidates)
     return select(result.table, ["model_name", ROW_ID, LABEL, PROBABILITY, "roc_auc", "pr_auc", "f1_score", "is_best"])
 
 
-def tune_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = PRECISE) -> DataFrame:
+def tune_logistic(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Average precision per fold for each strength of regularisation; the best is refitted."""
     trials = _tune(spark, data_dir, "logistic", candidates)
     return trials.withColumnRenamed("c", "c_value")
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
+def tune_random_forest(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Average precision per fold for each forest size; the best is refitted."""
     return _tune(spark, data_dir, "random_forest", candidates)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, candidates: Candidates = FEWER_TREES) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Average precision per fold for random settings of balanced boosting; the best is refitted."""
     return _tune(spark, data_dir, "boosted_balanced", candidates)
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, candidates: Candidates = SHORT_SEARCH) -> DataFrame:
+def train_fraud_model(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """The latest payments as scored by the tuned winner of the comparison."""
     payments, output = open_folder(spark, data_dir).payments, new_folder(spark, "training")
     result = train.train_from_payments(spark, payments, output, candidates)
     return select(result.table, [ROW_ID, LABEL, "model_name", *DECISION])
 
 
-def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candidates = SHORT_SEARCH) -> DataFrame:
+def train_from_raw_export(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """The export's latest transactions as scored at the end of the whole training path."""
     data = open_folder(spark, data_dir)
     result = train_from_export(spark, data.export, data.dictionary, new_folder(spark, "end-to-end"), candidates)
@@ -128,7 +110,7 @@ def _fit_and_score_uploads(spark: SparkSession, data_dir: str, name: str, candid
     return select(scores, [*RECORD_KEY, "transaction_id", *DECISION])
 
 
-def retrain_and_score_uploads(spark: SparkSession, data_dir: str, candidates: Candidates = PRECISE) -> DataFrame:
+def retrain_and_score_uploads(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Uploaded records as scored by a logistic model that was trained, saved and loaded again."""
     return _fit_and_score_uploads(spark, data_dir, "logistic", candidates)
 
@@ -138,6 +120,38 @@ def score_uploads_with_forest(spark: SparkSession, data_dir: str, candidates: Ca
     return _fit_and_score_uploads(spark, data_dir, "random_forest", candidates)
 
 
+def score_incomplete_uploads(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
+    """The records of every upload as scored by a saved logistic model, with 0 for the inputs that a file lacks."""
+    data, output = open_folder(spark, data_dir), new_folder(spark, "incomplete")
+    if "skipped" in train.fit_model(spark, data.payments, output, "logistic", candidates, stored_inputs_only=True).report:
+        scores = local_frame(spark, [], f"{SCORE_SCHEMA}, absent_features string, n_filled int")
+    else:
+        scores = score_any_uploads(spark, data.uploads, f"{output}/model", f"{output}/scoring").table
+    return select(scores, [*RECORD_KEY, "transaction_id", "absent_features", "n_filled", *DECISION])
+
+
+def _serve_winner(spark: SparkSession, data_dir: str, candidates: Candidates, as_stream: bool) -> DataFrame:
+    data, output = open_folder(spark, data_dir), new_folder(spark, "winner")
+    inputs, scoring = (data.uploads, data.dictionary, f"{output}/training/model"), f"{output}/scoring"
+    if "skipped" in train_from_export(spark, data.export, data.dictionary, output, candidates).report["training"]:
+        scores = local_frame(spark, [], FULL_SCORE_SCHEMA)
+    elif as_stream:
+        scores = score_arrivals_with_history(spark, *inputs, data.payments, scoring, f"{scoring}-progress").result()
+    else:
+        scores = score_with_trained_model(spark, *inputs, scoring, data.payments).table
+    return select(scores, _WINNER_SCORE)
+
+
+def score_uploads_with_winner(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
+    """Uploaded records as scored, through its imputer and the history, by the model that the raw export trains."""
+    return _serve_winner(spark, data_dir, candidates, as_stream=False)
+
+
+def score_arrivals_with_winner(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
+    """Arriving files as scored by that same model; windows see the history and the file itself."""
+    return _serve_winner(spark, data_dir, candidates, as_stream=True)
+
+
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a logistic model would have done in each month, retrained on everything before it."""
     months = monthly_retraining(read_history(spark, data_dir), Logistic(), STORED_INPUTS)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import FLAGS, KEYS, LABEL, RECORD_KEY, ROW_ID, TIMESTAMP, UNLABELLED_COLUMNS
+from riskloom.ml.model import load_model
 from riskloom.operators import features, review, scoring
 from riskloom.operators import uploads as parsing
 from riskloom.operators.frames import select
 from riskloom.plans import history, score
 from riskloom.plans import uploads as jobs
 from riskloom.queries.inputs import open_folder
-from riskloom.sources.saved_models import load_named, load_usable
+from riskloom.sources.saved_models import load_usable
 from riskloom.workspace import new_folder
 
 
@@ -21,7 +22,7 @@ def _inbox(spark: SparkSession, data_dir: str) -> jobs.Inbox:
 
 
 def _light_scores(spark: SparkSession, data_dir: str, inbox: jobs.Inbox) -> DataFrame:
-    (model,) = load_named(spark, open_folder(spark, data_dir).models, [score.DEPLOYED])
+    model = load_model(spark, open_folder(spark, data_dir).models, score.DEPLOYED)
     return score.score_lightly(inbox.cleaned(), model)
 
 
@@ -85,6 +86,12 @@ def score_uploads_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return select(result.table, [*identity, *features.BEHAVIOUR_FEATURES, *score.DECISION])
 
 
+def explain_flagged_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved model and each record that it flags, what every feature contributes to the score."""
+    data, output = open_folder(spark, data_dir), new_folder(spark, "explanations")
+    return score.explain_flags(spark, data.uploads, data.dictionary, data.models, data.payments, output).table
+
+
 def upload_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records scored, flagged and passed for every accepted upload."""
     inbox = _inbox(spark, data_dir)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.columns import ROW_ID
 from riskloom.functions.sql import quote
 from riskloom.operators.cleaning import null_sentinels
-from riskloom.operators.frames import select, with_columns
-from riskloom.operators.ordering import with_position
+from riskloom.operators.frames import aggregate, local_frame, select, with_columns
 from riskloom.sources.storage import replaceable
+from riskloom.workspace import new_folder
 
 # Cells that stand for a missing value, exactly as written: the defaults of pandas' CSV reader.
 MISSING_TOKENS = (
@@ -44,6 +48,18 @@ _DIALECT = {
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """How the records of CSV files lie on their lines.
+
+    If no cell holds a line break, ``multi_line=False`` lets many tasks share one large file. Name the
+    ``line_end`` to keep carriage returns inside cells as they are.
+    """
+
+    multi_line: bool = True
+    line_end: str | None = None
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with one CSV file per partition. Lines end in LF."""
     options = {"quoteAll": True, "lineSep": "\n", "timestampFormat": _TIMESTAMP_FORMAT}
@@ -67,9 +83,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that share a header, with ``MISSING_TOKENS`` as nulls.
 
-    Without a ``schema`` all columns are text. Name the ``line_end`` to keep carriage returns inside
-    cells as they are. If no cell holds a line break, ``multi_line=False`` lets Spark split large
-    files. ``numbered`` adds a ``row_id`` in file order, unless the files bring their own.
+    Without a ``schema`` all columns are text. ``CsvLayout`` explains ``line_end`` and ``multi_line``.
+    ``numbered`` adds a ``row_id`` in file order, unless the files bring their own.
     """
     as_text = schema and StructType([StructField(field.name, StringType()) for field in schema])
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
@@ -84,11 +99,19 @@ def read_csv(
 
 
 def _with_row_id(scan: DataFrame) -> DataFrame:
+    """Number rows by their place in their split plus the sizes of the splits before. Nothing is shuffled.
+
+    The parsed rows are stored as they come, so the text is parsed once and the places cannot change.
+    """
     # Spark hands out file splits by size, so the increasing id alone is not file order.
-    place = {
-        "_path": "_metadata.file_path",
-        "_split": "_metadata.file_block_start",
-        "_seen": "monotonically_increasing_id()",
-    }
-    numbered = with_position(with_columns(scan, place), list(place), ROW_ID)
+    split = {"_path": "_metadata.file_path", "_split": "_metadata.file_block_start"}
+    placed, folder = with_columns(scan, split | {"_seen": "monotonically_increasing_id()"}), new_folder(scan.sparkSession, "csv")
+    placed.write.parquet(folder)
+    stored = scan.sparkSession.read.schema(placed.schema).parquet(folder)
+
+    sizes = sorted(aggregate(stored, list(split), {"first": "min(_seen)", "n_rows": "count(*)"}).collect())
+    firsts = accumulate((size.n_rows for size in sizes), initial=1)
+    shifts = [(path, start, first - seen) for (path, start, seen, _), first in zip(sizes, firsts)]
+    shifts = local_frame(scan.sparkSession, shifts, "_path string, _split bigint, _shift bigint")
+    numbered = with_columns(stored.join(F.broadcast(shifts), list(split)), {ROW_ID: "_seen + _shift"})
     return select(numbered, [ROW_ID, *scan.columns])

@@ -47,14 +47,6 @@ class SavedModel:
         """The model's inputs, in order."""
         return [feature.feature_name for feature in self.features]
 
-    @property
-    def trees(self) -> dict[int, dict[int, Row]]:
-        """Nodes by tree number, ascending, and node number."""
-        trees: dict[int, dict[int, Row]] = {}
-        for node in sorted(self.nodes, key=lambda node: node.tree_no):
-            trees.setdefault(node.tree_no, {})[node.node_no] = node
-        return trees
-
 
 def _read(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> list[SavedModel]:
     if not storage.exists(spark, path):

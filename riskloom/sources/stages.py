@@ -14,6 +14,9 @@ from riskloom.sources.csv_files import read_csv, write_csv
 COMPLETE_MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# What a job learned and applied to a stage lies inside it under these names, hidden from Spark's readers.
+IMPUTER, VOCABULARY = "_imputer", "_vocabulary.json"
+
 
 def write_stage(
     df: DataFrame,
@@ -34,3 +37,11 @@ def write_stage(
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last write to ``path`` ran to its end."""
     return storage.exists(spark, f"{path}/{COMPLETE_MARKER}")
+
+
+def hand_on_learned_state(spark: SparkSession, stage: str, target: str) -> list[str]:
+    """Copy a stage's imputer and vocabulary to what is made from it, and name those that it had."""
+    found = [name for name in (IMPUTER, VOCABULARY) if storage.exists(spark, f"{stage}/{name}")]
+    for name in found:
+        storage.copy(spark, f"{stage}/{name}", f"{target}/{name}")
+    return found

@@ -56,6 +56,13 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder to a path that is not in use."""
+    configuration = spark._jsc.hadoopConfiguration()
+    places = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, configuration)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -78,9 +85,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Create or replace one small JSON file."""
-    write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n")
+    write_text(spark, path, json.dumps(content, indent=indent, ensure_ascii=False, default=str) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from riskloom.functions.sql import quote
 from riskloom.operators.cleaning import drop_missing_keys, type_payments
 from riskloom.operators.frames import select
 from riskloom.sources import storage
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import CsvLayout, read_csv
 
 PAYMENTS_SCHEMA = """
     row_id bigint, transaction_id string, customer_id string, device_id string, ip_address string,
@@ -23,6 +23,7 @@ PAYMENTS_SCHEMA = """
     chargeback_history_count bigint, txn_velocity_1h bigint, txn_velocity_24h bigint,
     new_device boolean, location_mismatch boolean, is_fraud int"""
 UPLOADS_SCHEMA = "upload_id bigint, file_name string, received_at timestamp, csv_text string"
+_LANDED_AT = "_metadata.file_modification_time"
 
 MAX_DICTIONARY_ROWS = 100_000
 # The column of a CSV dictionary that lists the names.
@@ -65,13 +66,13 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, path: str, csv: CsvLayout = CsvLayout()) -> DataFrame:
     """Read a payment table, raw or typed, with the columns and types it really has.
 
     A path that ends in ``.csv`` (a file, folder or pattern) is read as text, with a ``row_id`` in
     file order. Anything else is Parquet.
     """
-    df = read_csv(spark, path, numbered=True) if _is_csv(path) else spark.read.parquet(path)
+    df = read_csv(spark, path, numbered=True, **asdict(csv)) if _is_csv(path) else spark.read.parquet(path)
     return df.withColumnRenamed(TIMESTAMP_ALIAS, TIMESTAMP) if time_column(df.columns) != TIMESTAMP else df
 
 
@@ -94,10 +95,13 @@ def read_dictionary(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Deliveries of whole files, from a Parquet table or from CSV files (``inbox/*.csv``)."""
+    """Deliveries of whole files, from a Parquet table or from CSV files (``inbox/*.csv``).
+
+    ``landed_at`` is when the file that holds a delivery was written, which is the order of a stream.
+    """
     if _is_csv(path):
         return _as_deliveries(spark.read.text(path, wholetext=True))
-    return spark.read.schema(UPLOADS_SCHEMA).parquet(path)
+    return spark.read.schema(UPLOADS_SCHEMA).parquet(path).selectExpr("*", f"{_LANDED_AT} AS landed_at")
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,7 +115,7 @@ def stream_uploads(spark: SparkSession, path: str, files_per_batch: int | None =
     if _is_csv(path):
         reader = spark.readStream.options(**_batching(files_per_batch))
         return _as_deliveries(reader.text(_watchable(spark, path), wholetext=True))
-    return stream_table(spark, path, UPLOADS_SCHEMA, files_per_batch)
+    return stream_table(spark, path, UPLOADS_SCHEMA, files_per_batch).selectExpr("*", f"{_LANDED_AT} AS landed_at")
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
@@ -120,8 +124,9 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
         [],
         upload_id="xxhash64(_metadata.file_path)",
         file_name="_metadata.file_name",
-        received_at="_metadata.file_modification_time",
+        received_at=_LANDED_AT,
         csv_text="value",
+        landed_at=_LANDED_AT,
     )
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskloom.columns import CATEGORIES
+from riskloom.ml.inputs import Inputs
 from riskloom.operators import encoding, joins
 from riskloom.operators.cleaning import correct_categories
 from riskloom.operators.encoding import Vocabulary
@@ -30,9 +31,14 @@ def test_an_indicator_never_takes_the_name_of_another_column(spark):
     assert Vocabulary.fit(df, ["c"]).transform(df).first().asDict() == {"c_x": 5, "c_x__2": 1}
 
 
-def test_too_many_levels_are_refused_not_cut_off(spark):
-    with pytest.raises(ValueError, match="over 2 levels"):
-        Vocabulary.fit(column(spark, "abc"), ["c"], max_indicators=2)
+def test_any_number_of_levels_gets_slots_and_sparse_vectors(spark):
+    rows = spark.range(12_001).selectExpr("id", "int(id % 2) AS is_fraud", "IF(id < 12000, format_string('v%05d', id), NULL) AS c")
+    vocabulary = Vocabulary.fit(rows, ["c"])
+    slotted = vocabulary.with_slots(vocabulary.with_active_indicators(rows, "active", "|"))
+    assert slotted.where("c_slot = id AND n_slots = 12000 AND active = 'c_' || c").count() == 12_000
+    inputs, _ = Inputs.fit(rows, [], ["c"])
+    last, null = (row.features for row in inputs.with_vector(inputs.prepare(rows.where("id >= 11999"))).collect())
+    assert (last.size, list(last.indices), list(null.indices)) == (12_000, [11_999], [])
 
 
 def test_indicator_names_are_safe_unique_and_those_of_the_encoded_table(spark, odd_dir):

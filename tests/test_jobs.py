@@ -13,9 +13,10 @@ from riskloom.columns import CATEGORIES, IDENTIFIERS
 from riskloom.operators import scoring
 from riskloom.operators.features import BEHAVIOUR_FEATURES, LIGHT_INPUTS, with_light_features
 from riskloom.plans import explore, features, history, ingest, score, train, uploads
-from riskloom.queries import quality_sql, uploads_sql
+from riskloom.queries import evaluation, quality_sql, uploads_sql
+from riskloom.sources.csv_files import CsvLayout
 from riskloom.sources.saved_models import load_named
-from riskloom.sources.tables import DataFolder
+from riskloom.sources.tables import DataFolder, read_as_stored
 from tests import brute_force, odd_tables
 from tests.support import as_pandas, assert_same_rows, read_report_table, run_sql
 
@@ -46,6 +47,42 @@ def test_a_csv_export_is_ingested_from_the_command_line(spark, data, tmp_path, c
     assert [(row.row_id, row.fee) for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [(1, 1)]
 
 
+def test_one_large_csv_file_with_its_own_time_formats_is_shared_by_many_tasks(spark, data, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "500"})
+    times = ["01/02/2024 10:00", "13/02/2024 10:00", "1/2/2024 10:00", "01/02/1899 10:00", "2024-03-04"] * 40
+    (tmp_path / "a.csv").write_text("transaction_id,txn_timestamp\n" + "".join(f"{n},{at}\n" for n, at in enumerate(times, 1)))
+    options = (["MM/dd/yyyy HH:mm", "dd/MM/yyyy HH:mm"], CsvLayout(multi_line=False))
+    assert len(read_as_stored(spark, f"{tmp_path}/a.csv", options[1]).inputFiles()) > 5
+    cleaned = as_pandas(ingest.ingest_export(spark, f"{tmp_path}/a.csv", data.dictionary, f"{tmp_path}/out", *options).table)
+    assert list(cleaned.row_id) == list(cleaned.transaction_id.astype(int))
+    expected = ["2024-01-02 10:00:00", "2024-02-13 10:00:00", "2024-03-04 00:00:00"] * 40
+    assert list(cleaned.sort_values("row_id").txn_timestamp.astype(str)) == expected
+
+
+def test_the_encoding_jobs_write_their_tables_and_what_decodes_them(spark, data, tmp_path):
+    payments = brute_force.history(data.root).set_index("row_id").sort_index()
+    features.one_hot_encode(spark, data.payments, f"{tmp_path}/hot")
+    encoded = pd.read_parquet(tmp_path / "hot").set_index("row_id").sort_index()
+    levels = json.loads((tmp_path / "hot/_vocabulary.json").read_text())["levels"]["channel"]
+    assert encoded.filter(like="channel_").values.tolist() == [[int(c == level) for level in levels] for c in payments.channel]
+
+    features.label_encode(spark, data.payments, f"{tmp_path}/coded")
+    codes = pd.read_parquet(tmp_path / "coded/codes/column_name=channel").set_index("level_code").level_value
+    coded = pd.read_parquet(tmp_path / "coded/payments").sort_values("row_id")
+    assert list(codes[coded.channel]) == list(payments.channel.fillna("nan"))
+
+
+def test_scoring_the_history_reports_refused_models_and_writes_the_loss_curve(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "new_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    scores, curve = evaluation.predict_with_saved_models(spark, data.root), evaluation.boosted_loss_by_round(spark, data.root)
+    report = json.loads((tmp_path / "predictions/_report.json").read_text())
+    assert report["refused_models"] == ["legacy"]
+    assert report["zeroed_features"].keys() == set(as_pandas(scores).model_name)
+    assert "email_age_days" in report["zeroed_features"]["deployed"]
+    written = read_report_table(tmp_path / "loss-curve", "\t")
+    assert list(written.log_loss) == pytest.approx(list(as_pandas(curve).sort_values("tree_no").log_loss))
+
+
 def test_csv_files_may_call_the_time_column_timestamp(spark, tmp_path):
     file, dictionary = tmp_path / "payments.csv", tmp_path / "dictionary.csv"
     file.write_text("transaction_id,timestamp\nt1,2024-01-02\n")

@@ -28,6 +28,16 @@ def test_all_five_behaviour_features_share_one_shuffle(spark, odd_dir):
     assert nodes(with_behaviour(read_history(spark, odd_dir))).count("Exchange") == 1
 
 
+def test_no_window_frame_slides(spark, odd_dir):
+    starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([-\w]+)", plan(with_behaviour(read_history(spark, odd_dir))))
+    assert starts and set(starts) == {"unboundedpreceding"}
+
+
+def test_no_shuffle_is_keyed_on_the_text_of_uploaded_lines(spark, odd_dir):
+    keys = re.findall(r"hashpartitioning\(.*", plan(uploads.daily_review_queue(spark, odd_dir)))
+    assert keys and not [key for key in keys if "line_text" in key or "csv_text" in key]
+
+
 def test_velocity_reads_only_its_columns(spark, odd_dir):
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan(features.customer_velocity(spark, odd_dir)))
     assert set(re.findall(r"(\w+):", read)) == {"row_id", "customer_id", "txn_timestamp", "amount_usd"}

@@ -1,7 +1,10 @@
 """Streams give the batch answer, whatever the order, the batching and the stops."""
 
+import os
 import random
+from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -93,3 +96,23 @@ def test_a_folder_of_csv_files_grows_the_history_without_revising_scores(spark,
     assert [row.file_name for row in refused.collect()] == ["wrong.csv"]
     with pytest.raises(ValueError, match="progress is not at"):
         weekly_counts(f"{tmp_path}/lost")
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_the_growing_history_has_one_order_however_files_are_batched(spark, odd_dir, tmp_path, files_per_batch):
+    data, inbox = DataFolder(odd_dir), tmp_path / "inbox"
+    inbox.mkdir()
+    # The first file to land was received last, and the other two land at the same instant.
+    for upload_id, landed, received in [(1, 100, 9), (2, 200, 2), (3, 200, 1)]:
+        delivery = [upload_id, "a.csv", odd_tables.START + timedelta(received), csv_file((f"t{upload_id}", "2024-06-03"))]
+        pq.write_table(pa.table([[cell] for cell in delivery], schema=odd_tables.UPLOADS), inbox / f"{upload_id}.parquet")
+        os.utime(inbox / f"{upload_id}.parquet", (landed, landed))
+    locations = (str(inbox), data.dictionary, data.models, data.payments, f"{tmp_path}/out", f"{tmp_path}/progress")
+    stream = arrivals.score_arrivals_with_history(spark, *locations, grow_history=True, pace=Pace(files_per_batch))
+    assert sorted((row.upload_id, row.txn_count_7d) for row in stream.result().collect()) == [(1, 1), (2, 3), (3, 2)]
+
+
+def test_the_state_of_a_stream_is_off_the_heap_in_any_session(spark, odd_dir, tmp_path):
+    stream = payments.follow_export(spark.newSession(), DataFolder(odd_dir).export, f"{tmp_path}/out", f"{tmp_path}/progress")
+    stream.result()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()

@@ -1,16 +1,17 @@
 """Training jobs: what they save, that they resume, and what they do with nothing to learn."""
 
+import inspect
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
-from riskloom.ml.ensembles import cut_to, shared_fits
+from riskloom.ml.fitting import shared_fits
 from riskloom.ml.imputation import ForestSize
-from riskloom.ml.learners import CANDIDATES, Boosted, Candidate, Forest, Logistic, resized
-from riskloom.ml.model import FraudModel, predict
-from riskloom.ml.training import TrainingSet
+from riskloom.ml.learners import CANDIDATES, Candidate, Forest, Logistic, resized
+from riskloom.ml.model import FraudModel
 from riskloom.plans import end_to_end, score, train
 from riskloom.plans.features import build_feature_table
 from riskloom.queries import training, uploads_sql
@@ -47,7 +48,9 @@ def test_a_model_trained_on_the_encoded_table_scores_uploads_through_its_vocabul
     build_feature_table(spark, data.payments, table)
     train.train_model(spark, table, f"{tmp_path}/out", {"forest": Candidate(TINY["random_forest"].learner)})
     locations = (data.uploads, data.dictionary, f"{tmp_path}/out/model", f"{tmp_path}/scored", data.payments)
-    scored = as_pandas(score.score_with_trained_model(spark, *locations, vocabulary=f"{table}/_vocabulary.json").table)
+    result = score.score_with_trained_model(spark, *locations)
+    assert result.report["zeroed_features"] == []
+    scored = as_pandas(result.table)
     assert scored.fraud_probability.between(0, 1).sum() == run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir).num_rows
 
 
@@ -56,12 +59,23 @@ def test_settings_that_differ_only_in_size_share_a_fit():
     assert shared_fits(settings) == {Forest(4, 3): [0, 1], Forest(2, 5): [2], Logistic(): [3]}
 
 
-def test_the_leading_trees_of_a_boosted_model_are_the_shorter_model(spark, odd_dir):
-    rows = spark.read.parquet(DataFolder(odd_dir).payments).where("is_fraud IN (0, 1)")
-    prepared = TrainingSet.prepare(rows, ["ip_risk_score", "fee", "corridor_risk"])
-    short, long = (Boosted(rounds, 2, 0.3, "balanced") for rounds in (2, 4))
-    cut, fitted = cut_to(spark, prepared.fit(long).classifier, short), prepared.fit(short).classifier
-    assert_same_rows(predict(prepared.rows, cut, ["row_id"]), predict(prepared.rows, fitted, ["row_id"]))
+def test_every_query_defaults_to_the_full_sizes():
+    defaults = [inspect.signature(query).parameters.get("candidates") for query in vars(training).values() if inspect.isfunction(query)]
+    assert all(default.default in (CANDIDATES, default.empty) for default in defaults if default)
+    logistic, forest, *boosters = (candidate.learner for candidate in CANDIDATES.values())
+    assert (logistic, forest.trees, [booster.rounds for booster in boosters]) == (Logistic(tolerance=1e-7), 150, [100, 100, 1000])
+    assert {setting.trees for setting in CANDIDATES["random_forest"].settings()} == {200, 300, 400}
+    assert {setting.rounds for setting in CANDIDATES["boosted_balanced"].settings()} == {200, 300, 400}
+
+
+def test_a_table_without_some_columns_and_with_one_more_trains(spark, odd_dir, tmp_path):
+    payments = spark.read.parquet(DataFolder(odd_dir).payments).drop("corridor_risk", "fee", "device_id", "channel")
+    payments.selectExpr("*", "double(is_fraud) AS giveaway").write.parquet(f"{tmp_path}/payments")
+    only = {"stumps": Candidate(TINY["boosted_balanced"].learner)}
+    result = train.train_from_payments(spark, f"{tmp_path}/payments", f"{tmp_path}/out", only, ["giveaway"])
+    assert result.report["test_metrics"]["roc_auc"] == 1
+    features = set(FraudModel.load(spark, f"{tmp_path}/out/model").feature_names)
+    assert {"giveaway", "log_amount"} < features and not {"corridor_risk", "fee_pct", "distinct_devices_30d"} & features
 
 
 def test_learning_curve_ends_at_the_saved_models_training_loss(spark, odd_dir, tmp_path):
@@ -101,7 +115,8 @@ def test_training_saves_what_it_scored_with_and_ignores_test_labels(spark, odd_d
 
 def test_without_fraud_nothing_is_fitted(spark, tmp_path):
     folder = relabelled(tmp_path, lambda row: 0)
-    for query in (training.retrain_and_score_uploads, training.train_fraud_model, training.monthly_retrain_backtest):
+    scoring = (training.retrain_and_score_uploads, training.score_incomplete_uploads)
+    for query in (*scoring, training.train_fraud_model, training.monthly_retrain_backtest):
         assert query(spark, folder).count() == 0
     assert set(as_pandas(training.compare_models(spark, folder)).fraud_probability) == {0}
     trials = as_pandas(training.tune_logistic(spark, folder))
@@ -141,6 +156,20 @@ def test_the_whole_path_resumes_after_a_stop_and_its_model_scores_uploads(spark,
     locations = (data.uploads, data.dictionary, f"{output}/training/model", f"{tmp_path}/scored")
     with pytest.raises(ValueError, match="needs a payment history"):
         score.score_with_trained_model(spark, *locations)
-    scored = score.score_with_trained_model(spark, *locations, f"{output}/prepared", f"{output}/imputer")
-    probabilities = as_pandas(scored.table).fraud_probability
-    assert probabilities.between(0, 1).sum() == run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir).num_rows
+    scored = score.score_with_trained_model(spark, *locations, f"{output}/prepared")
+    records = as_pandas(run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir))
+    scored = records.merge(as_pandas(scored.table), on=["upload_id", "line_no"], suffixes=("_sent", ""))
+    assert scored.fraud_probability.between(0, 1).sum() == len(records)
+    assert scored.amount_usd_sent.isna().any() and scored.amount_usd.equals(scored.amount_usd_sent.fillna(scored.amount_usd))
+    assert scored.amount_usd.notna().all()
+
+
+def test_the_test_labels_of_a_raw_export_influence_no_score(spark, odd_dir, tmp_path):
+    candidates = {name: TINY[name] for name in ("random_forest", "boosted_balanced")}
+    scores = training.train_from_raw_export(spark, odd_dir, candidates)
+    flips = {row.row_id: str(1 - row.is_fraud) for row in scores.collect()}
+    tables = odd_tables.all_tables()
+    rows = [row | {"is_fraud": flips.get(row["row_id"], row["is_fraud"])} for row in tables["payments_raw"].to_pylist()]
+    flipped = odd_tables.write_folder(tmp_path, tables | {"payments_raw": pa.Table.from_pylist(rows, odd_tables.EXPORT)})
+    assert flips
+    assert_same_rows(training.train_from_raw_export(spark, flipped, candidates), scores.withColumn("is_fraud", 1 - scores.is_fraud))

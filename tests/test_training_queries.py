@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.ml.learners import CANDIDATES
 from riskloom.queries import training, uploads_sql
+from riskloom.queries.shared_sql import EXPORT
 from tests import brute_force
 from tests.brute_force import average_precision, logistic_probabilities, roc_auc, z_scores
 from tests.support import as_pandas, as_rows, run_sql, runs
@@ -88,13 +89,34 @@ def test_tree_tuning_marks_the_setting_with_the_best_mean(result):
     assert chosen.pr_auc.mean() == pytest.approx(result.mean_pr_auc.max())
 
 
-@pytest.mark.parametrize("tables", ["sf0.1"])
-@pytest.mark.parametrize("query", sized(training.FEWER_TREES, *TREE_FITS))
-def test_trees_beat_the_upstream_score_on_later_payments(result, folder):
-    payments = brute_force.split_history(folder).query("split_name != 'train'")
-    scored = payments.merge(as_pandas(result), "outer", validate="1:1")
-    assert len(scored) == len(payments)
+def assert_beats_the_upstream_score(payments, scores):
+    scored = payments.merge(scores, "outer", validate="1:1")
+    assert len(scored) == len(payments) and scored.is_fraud.sum() >= 100
     assert scored.fraud_probability.between(0, 1).all()
     assert roc_auc(scored.is_fraud, scored.fraud_probability) >= 0.7
     upstream = average_precision(scored.is_fraud, scored.risk_score_internal)
     assert average_precision(scored.is_fraud, scored.fraud_probability) > upstream
+
+
+@pytest.mark.parametrize("tables", ["sf0.1"])
+@pytest.mark.parametrize("query", sized(CANDIDATES, *TREE_FITS))
+def test_trees_beat_the_upstream_score_on_later_payments(result, folder):
+    assert_beats_the_upstream_score(brute_force.split_history(folder).query("split_name != 'train'"), as_pandas(result))
+
+
+@runs(training.compare_models, "sf0.1")
+def test_the_winner_beats_the_upstream_score_on_the_validation_period(result, folder):
+    validation = brute_force.split_history(folder).query("split_name == 'validation'")
+    assert_beats_the_upstream_score(validation, as_pandas(result).query("is_best"))
+
+
+@runs(training.train_fraud_model, "sf0.1")
+def test_the_tuned_winner_beats_the_upstream_score_on_the_latest_payments(result, folder):
+    assert_beats_the_upstream_score(brute_force.split_history(folder).query("split_name == 'test'"), as_pandas(result))
+
+
+@runs(training.train_from_raw_export, "sf0.1")
+def test_the_model_of_the_raw_export_beats_the_upstream_score(result, folder):
+    labelled = "SELECT row_id, is_fraud, risk_score_internal FROM kept WHERE is_fraud IN (0, 1)"
+    rows = as_pandas(run_sql(f"WITH {EXPORT} {labelled} ORDER BY txn_timestamp, row_id", folder))
+    assert_beats_the_upstream_score(rows[int(len(rows) * 0.85) :], as_pandas(result))

@@ -2,7 +2,7 @@
 
 from riskloom.ml.learners import resized
 
-_TINY_BOOSTING = {"rounds": 2, "depth": 2, "min_leaf_rows": 2, "grid": {"rate": (0.1, 0.5)}}
+_TINY_BOOSTING = {"rounds": 2, "depth": 2, "grid": {"rate": (0.1, 0.5)}}
 TINY = resized(
     {
         "logistic": {"c": 0.01, "grid": {"c": (0.001, 0.01)}},
