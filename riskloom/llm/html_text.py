@@ -2,14 +2,15 @@
 
 Parser events are folded into lines, one per block of text, so the layout of the source does not
 matter and no tree is built. A line's ratio is its prose over its tags. The ratios are smoothed with
-a Gaussian kernel and clustered into high and low. The high lines locate the article; the region
-then extends to the element that holds them, which brings back headings and short paragraphs.
+a Gaussian kernel and clustered into high and low. The content region is where the high lines of one
+element lie, together with the headings and short paragraphs that adjoin them there.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -39,7 +40,7 @@ PARAGRAPHS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".sp
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(
     ("td", "th"), {"td", "th", "tr"}
 )
-# Words in a class, id or role that mark page furniture, and those that mark the article.
+# Words in a class, id or role that mark page furniture, and the roles that mark the article.
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
@@ -47,10 +48,18 @@ FURNITURE_WORDS = frozenset(
     "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
-ARTICLE_WORDS = frozenset("article articlebody main".split())
+ARTICLE_WORDS = frozenset(["article", "articlebody"])
 
-# The share of the high lines' prose that an element must hold to be the article.
-ARTICLE_SHARE = 0.8
+# What looks like furniture is a wrapper around the page if it holds a headline and this share of the prose.
+WRAPPER_SHARE = 0.8
+# Lines with more than this share of link text are a menu.
+MENU_SHARE = 0.6
+# In the search for the article, the prose of the low cluster counts this much.
+LOW_WEIGHT = 0.3
+# Prose counts this much for each container further out. Comments, each in its own, thus weigh little.
+OUTER_WEIGHT = 0.6
+# Prose counts this many times in an element that is marked as the article or has the headline.
+ARTICLE_WEIGHT = 5.0
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -72,24 +81,32 @@ def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0)
     return with_fields(spread(pages), text_udf(extract, "text string, n_chars long")(bytes_of(html)))
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An element, which spans the lines ``first:end``."""
+    """An element, which spans the lines ``first:end``. ``container`` is the block around it, paragraphs aside."""
 
     tag: str
     first: int
+    container: Element | None
     end: int = 0
+    names: str = ""
     is_furniture: bool = False
     is_article: bool = False
     is_unseen: bool = False
 
 
 class Line(NamedTuple):
-    """A block of text, how many of its characters are link text, and the tags since the line before."""
+    """A block of text, how many of its characters are link text, the tags since the line before, and its block."""
 
     text: str
     linked: int
     tags: int
+    block: Element
+
+    @property
+    def container(self) -> Element:
+        """The innermost block around the line that is no paragraph, heading or list."""
+        return self.block.container if self.block.tag in PARAGRAPHS else self.block
 
 
 class LineReader(HTMLParser):
@@ -100,23 +117,26 @@ class LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.blocks: list[Element] = []
         self._open: list[Element] = []
-        self._open_blocks: list[Element] = []
+        self._open_blocks = [Element("html", 0, None)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._linked = self._unseen = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
-            while self._open_blocks and tag in ENDED_BY.get(self._open_blocks[-1].tag, ()):
+            while tag in ENDED_BY.get(self._open_blocks[-1].tag, ()):
                 self._close(self._open_blocks[-1].tag)
         elif tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         elif tag == "a" and self._depths[tag]:
             self._close(tag)
         self._tags += 1
         if tag not in EMPTY:
-            element = _element(tag, dict(attrs), len(self.lines))
+            around = self._open_blocks[-1]
+            element = Element(tag, len(self.lines), around.container if around.tag in PARAGRAPHS else around)
+            _classify(element, dict(attrs))
             self._open.append(element)
             self._depths[tag] += 1
             self._unseen += element.is_unseen
@@ -130,6 +150,7 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             if self._depths["a"]:
                 self._linked += len(" ".join(data.split()))
 
@@ -142,6 +163,15 @@ class LineReader(HTMLParser):
         while self._open:
             self._close(self._open[-1].tag)
         self._end_line()
+        self._open_blocks[0].end = len(self.lines)
+        self.blocks.append(self._open_blocks[0])
+
+    def _break_line(self) -> None:
+        """One break is white space, and two in a row part paragraphs."""
+        if self._after_break:
+            self._end_line()
+        self._pieces.append(" ")
+        self._after_break = True
 
     def _close(self, tag: str) -> None:
         while True:
@@ -159,15 +189,17 @@ class LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, min(self._linked, len(text)), max(self._tags, 1)))
+                self.lines.append(Line(text, min(self._linked, len(text)), max(self._tags, 1), self._open_blocks[-1]))
                 self._tags = 0
             self._pieces, self._linked = [], 0
 
 
-def _element(tag: str, attributes: dict[str, str | None], line: int) -> Element:
-    element = Element(tag, line, 0, tag in FURNITURE, tag in ARTICLE_WORDS, tag in UNSEEN)
+def _classify(element: Element, attributes: dict[str, str | None]) -> None:
+    tag = element.tag
+    element.is_furniture, element.is_article, element.is_unseen = tag in FURNITURE, tag == "article", tag in UNSEEN
     if attributes.keys() <= {"href"} or tag in ("html", "body"):
-        return element
+        return
+    element.names = attributes.get("class") or ""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     # A name such as "has-sidebar" describes the layout around the element, not the element.
     names = re.sub(r"\b(has|with|without|no|tag|category)[-_]\S+", "", names)
@@ -176,7 +208,6 @@ def _element(tag: str, attributes: dict[str, str | None], line: int) -> Element:
     element.is_furniture |= named_furniture
     element.is_article |= (attributes.get("role") or attributes.get("itemprop") or "").lower() in ARTICLE_WORDS
     element.is_unseen |= bool(hidden) or "hidden" in attributes or (named_furniture and tag not in BLOCKS)
-    return element
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
@@ -189,11 +220,16 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lengths, linked, tags = np.array([(len(line.text), line.linked, line.tags) for line in page.lines]).T
     eligible = ~_furniture(page.blocks, lengths, linked)
     prose = (lengths - linked) * eligible
-    dense = prose * high_cluster(smooth(prose / tags, sigma))
     if not prose.any():
         return ""
-    first, end = _region(page.blocks, dense if dense.any() else prose)
-    return "\n\n".join(page.lines[at].text for at in range(first, end) if eligible[at])
+    is_high = high_cluster(smooth(prose / tags, sigma)) & eligible
+    article = _article(page, prose * np.where(is_high, 1, LOW_WEIGHT))
+    inside = [at for at in range(article.first, article.end) if eligible[at]]
+    if not article.is_article:
+        homes = {page.lines[at].container for at in inside if is_high[at]} | {article}
+        content = [at for at in inside if page.lines[at].container in homes] or inside
+        inside = [at for at in inside if content[0] <= at <= content[-1]]
+    return "\n\n".join(page.lines[at].text for at in inside)
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -214,42 +250,48 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _furniture(blocks: list[Element], lengths: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """The lines whose text counts as markup: those in page furniture and in lists of links."""
-    text, links = offsets_of(lengths), offsets_of(linked)
-    prose = text - links
-    landmarks = np.zeros(len(lengths), int)
-    landmarks[[block.first for block in blocks if block.tag in ("main", "h1")]] = 1
-    landmarks = offsets_of(landmarks)
-    has_article = [block for block in blocks if block.is_article and not block.is_furniture][:1]
+    """The lines whose text counts as markup: those in page furniture and in menus."""
+    links, prose = offsets_of(linked).tolist(), offsets_of(lengths - linked).tolist()
+    landmarks = sorted(block.first for block in blocks if block.is_article and not block.is_furniture)[:1]
+    landmarks = landmarks or sorted(block.first for block in blocks if block.tag in ("main", "h1"))
     depth = np.zeros(len(lengths) + 1, int)
     for block in blocks:
-        first, end = block.first, block.end
+        own_links, own_prose = links[block.end] - links[block.first], prose[block.end] - prose[block.first]
         if block.is_furniture:
-            # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-            is_dropped = not (
-                block.tag in ("form", "div", "section", "main")
-                and landmarks[end] > landmarks[first]
-                and prose[end] - prose[first] >= ARTICLE_SHARE * prose[-1]
-                and all(first <= article.first < end for article in has_article)
-            )
+            has_landmark = bisect_left(landmarks, block.first) < bisect_left(landmarks, block.end)
+            is_wrapper = block.tag not in FURNITURE - {"form"} and own_prose >= WRAPPER_SHARE * prose[-1]
+            is_dropped = not (has_landmark and is_wrapper)
         else:
-            is_dropped = (end - first > 1 or block.tag == "div") and not block.is_article
-            is_dropped = is_dropped and links[end] - links[first] > 0.6 * (text[end] - text[first])
-            is_dropped = is_dropped and prose[end] - prose[first] < 0.5 * prose[-1]
+            is_group = not block.is_article and (block.end - block.first > 1 or block.tag == "div")
+            is_dropped = is_group and own_links > MENU_SHARE * (own_links + own_prose) and 2 * own_prose < prose[-1]
         if is_dropped:
-            depth[first] += 1
-            depth[end] -= 1
+            depth[block.first] += 1
+            depth[block.end] -= 1
     return np.cumsum(depth[:-1]) > 0
 
 
-def _region(blocks: list[Element], dense: np.ndarray) -> tuple[int, int]:
-    """The lines of the innermost container of most dense prose, preferring one that the page calls its article."""
-    mass = offsets_of(dense)
-    holders = [
-        block
-        for block in blocks
-        if block.tag not in PARAGRAPHS and mass[block.end] - mass[block.first] >= ARTICLE_SHARE * mass[-1]
-    ]
-    declared = [block for block in holders if block.is_article]
-    chosen = declared or [block for block in holders if block.end - block.first > 1 and block.tag != "body"] or holders
-    return (chosen[0].first, chosen[0].end) if chosen else (0, len(dense))
+def _article(page: LineReader, mass: np.ndarray) -> Element:
+    """The container that holds the most of ``mass`` most directly, widened to the whole of which it is a section."""
+    held, has_headline, kinds = defaultdict(float), set(), Counter()
+    for line, amount in zip(page.lines, mass.tolist()):
+        held[line.container] += amount
+        if line.block.tag == "h1" and amount:
+            has_headline.add(line.container)
+    for block in page.blocks:
+        # A container of a single line is just another way to write a paragraph.
+        held[block.container] += held[block] * (OUTER_WEIGHT if block.end - block.first > 1 else 1)
+        kinds[block.container, block.tag, block.names] += held[block] > 0
+
+    def weight(block: Element) -> float:
+        is_marked = block.is_article or block in has_headline
+        return held[block] * (ARTICLE_WEIGHT if is_marked else 1)
+
+    def is_section(block: Element) -> bool:
+        return block.tag == "section" or (bool(block.names) and block not in has_headline)
+
+    best = outer = max(page.blocks, key=weight)
+    while outer and not outer.is_article:
+        outer = outer.container
+    while kinds[best.container, best.tag, best.names] > 1 and is_section(best):
+        best = best.container
+    return outer or best

@@ -20,11 +20,16 @@ REMARKS = "".join(f"<div><b>reader{n}</b><p>{prose(20 + n, 120)}</p></div>" for
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>
-        <section id="comments">{REMARKS}</section></main><aside>{prose(9, 300)}</aside><footer>{prose(8, 30)}</footer>""",
+        <section id="comments">{REMARKS}</section></main>
+        <aside>{prose(9, 300)}</aside><footer>{prose(8, 30)}</footer>""",
     "named": f"""<div class="cookieNotice">{prose(9, 50)}</div><div class="page has-sidebar"><div id="content">{BODY}
         <div class="share-bar">Share this</div></div><div class="left_sidebar">{prose(8, 80)}</div></div>""",
     "anonymous": f"""<div><div>{LINKS}</div><div>{prose(9, 9)}</div><div>{BODY}</div>
         <div><h3>More</h3>{LINKS}</div><div><span>{prose(8, 12)}</span></div></div>""",
+    "anonymous comments": f"<div><div>{BODY}</div><div><h3>6 remarks</h3>{REMARKS}</div></div><div>{prose(8, 40)}</div>",
+    "in sections": f"<div>Site</div><div><section>{BODY.replace('<p>Short', '</section><section><p>Short')}</div>",
+    "no container": f"<div>Site</div>{LINKS}{BODY}{LINKS}<div>Imprint</div>",
+    "line breaks": f"<div>{LINKS}</div><div>{'<br> <br/>'.join(BLOCKS)}</div><div>Imprint</div>",
     "table": f"<table><tr><td colspan=2>Site<tr><td>{LINKS}<td>{BODY}<td>{prose(9, 6)}<tr><td>Imprint</table>",
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{BODY}</div><input name=q><button>Go</button></form>",
     "interrupted": "<article>"
