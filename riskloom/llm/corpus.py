@@ -15,7 +15,8 @@ from riskloom.workspace import new_folder
 # A home is up to 2 ** HOME_BITS consecutive rows of one input partition.
 HOME_BITS = 16
 
-_JOIN_ON_PART_OF_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
+# Unless this is off, Spark shuffles a table that is bucketed by home for a join on home and row.
+_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def column(name: str) -> Column:
@@ -51,6 +52,20 @@ def home_of(row: str = "row") -> Column:
     return F.shiftright(row, HOME_BITS).alias("home")
 
 
+def _bucketed(df: DataFrame, partitions: int) -> DataFrame:
+    """Store rows in buckets by ``home``. There are spare buckets, so that few hold several partitions."""
+    spark, table = df.sparkSession, f"riskloom_corpus_{uuid.uuid4().hex}"
+    if spark.conf.get(_NEEDS_ALL_KEYS, None) is None:
+        spark.conf.set(_NEEDS_ALL_KEYS, "false")
+    buckets = min(2 * partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = df.write.bucketBy(buckets, "home").option("parquet.compression.codec.zstd.level", 1)
+    writer.saveAsTable(table, format="parquet", path=new_folder(spark, "corpus"), compression="zstd")
+    stored = spark.table(table)
+    # The resolved plan remembers files and buckets, so the catalog can forget them.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents stored once, unshuffled, each under a ``row`` number that no retry can change.
@@ -65,25 +80,17 @@ class Corpus:
     @classmethod
     def pin(cls, docs: DataFrame, **working: Column) -> Corpus:
         """Write the copy to the shared folder, along with the given columns."""
-        spark, docs = docs.sparkSession, spread(docs)
-        if spark.conf.get(_JOIN_ON_PART_OF_KEY, None) is None:
-            spark.conf.set(_JOIN_ON_PART_OF_KEY, "false")
+        spark = docs.sparkSession
         stand_ins = {f"input_{at}": field for at, field in enumerate(docs.schema)}
         storable = {name: field for name, field in stand_ins.items() if field.dataType.typeName() != "void"}
-        numbered = docs.select(
+        numbered = spread(docs).select(
             F.monotonically_increasing_id().alias("row"),
             *[value.alias(name) for name, value in working.items()],
             *[column(field.name).alias(name) for name, field in storable.items()],
         ).select(home_of(), "*")
 
-        buckets = min(2 * docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        table = f"riskloom_corpus_{uuid.uuid4().hex}"
-        options = {"path": new_folder(spark, "corpus"), "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
-        numbered.write.bucketBy(max(buckets, 1), "home").options(**options).saveAsTable(table, format="parquet")
-        stored = spark.table(table)
-        # The resolved plan remembers files and buckets, so the catalog can forget them.
-        spark.sql(f"DROP TABLE {table}")
-
+        partitions = max(docs.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        stored = _bucketed(numbered, partitions)
         inputs = [(F.col(name) if name in storable else F.lit(None)).alias(f.name) for name, f in stand_ins.items()]
         return cls(stored.select("home", "row", *working, F.struct(*inputs).alias("original")))
 

@@ -85,8 +85,8 @@ class _Level:
         if names[order[0]] == len(valleys) - 1:
             whole_stretches = 0
         else:
-            blocks = [(at.astype(np.int32), shared) for at, shared in sorted_suffixes(names, self.limit, self.new_queue)]
-            order, whole_stretches = map(np.concatenate, zip(*blocks))
+            blocks = sorted_suffixes(names, self.limit, self.new_queue)
+            order, whole_stretches = map(np.concatenate, zip(*((at.astype(np.int32), shared) for at, shared in blocks)))
         positions = valleys[order]
         shared = valleys[order + whole_stretches] - positions
         known = shared[1:]
@@ -119,12 +119,14 @@ class _Level:
         large = ((at[keep], shared[keep]) for at, shared in _joined(ascending) if (keep := ~self.is_small[at]).any())
         return _joined(self._scan(large, self.counts[0], True, with_prefixes))
 
-    def _scan(self, seeds: Iterable[Block], seed_counts: np.ndarray, small: bool, with_prefixes: bool) -> Iterator[Block]:
+    def _scan(
+        self, seeds: Iterable[Block], seed_counts: np.ndarray, small: bool, with_prefixes: bool
+    ) -> Iterator[Block]:
         """Merge seeds, which come in the opposite order, with the suffixes of one kind that they induce.
 
         Within a symbol's bucket the scan meets the induced suffixes first and then the seeds.
         """
-        text, is_small, direction = self.text, self.is_small, -1 if small else 1
+        text, direction = self.text, -1 if small else 1
         keys = self.symbols - 1 - text if small else text
         own_counts, seed_counts = self.counts[int(small)][::direction], seed_counts[::direction]
         induced_through = np.cumsum(own_counts)
@@ -138,8 +140,13 @@ class _Level:
             # The empty suffix, which sorts first, induces the last one.
             queue.push(heads[text[-1:]], np.array([len(text) - 1 << _PREFIX_BITS]))
             heads[text[-1]] += 1
+        return self._drain(queue, keys, heads, small, with_prefixes)
 
-        induces = np.append(False, is_small[:-1] == small)
+    def _drain(
+        self, queue: SpillQueue, keys: np.ndarray, heads: np.ndarray, small: bool, with_prefixes: bool
+    ) -> Iterator[Block]:
+        """Pop everything. Each suffix pushes the one before it, if of the right kind, to the head of its bucket."""
+        induces = np.append(False, self.is_small[:-1] == small)
         prefixes = _Prefixes(self, small) if with_prefixes else None
         while len(popped := queue.pop()):
             at = popped >> _PREFIX_BITS
@@ -190,7 +197,9 @@ class _Prefixes:
             shared[0] = 0
         return shared
 
-    def of_induced(self, shared: np.ndarray, sources: np.ndarray, buckets: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    def of_induced(
+        self, shared: np.ndarray, sources: np.ndarray, buckets: np.ndarray, groups: np.ndarray
+    ) -> np.ndarray:
         """The values for the suffixes that ``sources``, grouped by bucket, induce."""
         firsts = groups[:-1]
         minima = np.empty(len(sources), np.int64)

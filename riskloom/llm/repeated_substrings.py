@@ -67,13 +67,7 @@ def remove_repeated_substrings(
         raise ValueError(f"length must be between 2 and {MAX_PREFIX}.")
     corpus, content = Corpus.pin(docs), Corpus.bytes(text).alias("text")
     with Scratch(docs.sparkSession, "repeated-substrings") as scratch:
-        with Scratch(docs.sparkSession, "anchors") as anchors:
-            places = anchors.store(corpus.frame.select("row", content).mapInArrow(partial(_place, length), _PLACES)).frame
-            shared = places.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(echo) AS shared")).where("shared")
-            suspects = places.join(anchors.store(shared.select("anchor")).frame.hint("shuffle_hash"), "anchor").repartition("row")
-            suspects = suspects.groupBy("row").agg(F.expr("collect_list(struct(start, windows, anchor)) AS places"))
-            suspects = scratch.store(suspects).frame
-
+        suspects = _suspect_places(corpus.frame.select("row", content), length, scratch)
         pieces = corpus.joined(suspects).select("row", "places", F.explode(F.array(content)).alias("text"))
         pieces = pieces.selectExpr("row", "text", "inline(places)").selectExpr(
             "anchor", f"substring(text, start + 1, windows + {length - 1}) AS text", "row", "start", "1L AS copies"
@@ -96,6 +90,16 @@ def remove_repeated_substrings(
     return Corpus.restore(rows, result)
 
 
+def _suspect_places(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """``(row, places)`` with the pieces whose anchor occurs more than once."""
+    with Scratch(texts.sparkSession, "anchors") as own:
+        places = own.store(texts.mapInArrow(partial(_place, length), _PLACES)).frame
+        anchors = places.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(echo) AS shared"))
+        shared = own.store(anchors.where("shared").select("anchor")).frame
+        suspects = places.join(shared.hint("shuffle_hash"), "anchor").repartition("row").groupBy("row")
+        return scratch.store(suspects.agg(F.expr("collect_list(struct(start, windows, anchor)) AS places"))).frame
+
+
 def _unique_windows(pieces: DataFrame, length: int, sharding: Sharding, scratch: Scratch) -> DataFrame:
     """``(row, start, end)`` for the runs of windows that occur once among the pieces."""
     ready, size = [], 0

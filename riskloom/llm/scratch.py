@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from riskloom.operators.joins import BUSY_KEY_ROWS, listed_keys, salted_lookup
 from riskloom.session import apply_defaults
@@ -17,6 +19,9 @@ from riskloom.workspace import new_folder
 MAX_BROADCAST_BYTES = 16 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session with writes under way: its own value of that setting, and how many there are.
+_WRITES: dict[SparkSession, tuple[str, int]] = {}
+_WRITES_LOCK = Lock()
 
 
 class Stored(NamedTuple):
@@ -86,7 +91,7 @@ def _write(df: DataFrame, path: str) -> Stored:
     return Stored(spark.read.schema(df.schema).parquet(path), seen.get["rows"], seen.get["size"] or 0)
 
 
-def _bytes_of(value, kind):
+def _bytes_of(value: Column, kind: DataType) -> Column:
     """The width of a value. Arrays are taken to hold numbers."""
     match kind.typeName():
         case "string" | "binary":
@@ -102,9 +107,15 @@ def _bytes_of(value, kind):
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Once a table is written its shuffle files are dead weight, which Spark would keep until a collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _WRITES_LOCK:
+        before, running = _WRITES.get(spark, (spark.conf.get(_SHUFFLE_CLEANUP), 0))
+        _WRITES[spark] = before, running + 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _WRITES_LOCK:
+            if running := _WRITES.pop(spark)[1] - 1:
+                _WRITES[spark] = before, running
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
