@@ -144,14 +144,15 @@ def _prefixes(distinct: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
     """
     postings = distinct.selectExpr("node", "posexplode(signature)").selectExpr("node", "xxhash64(pos, col) AS key")
     lists = (
-        shared_postings(postings, ["node"], scratch)
+        shared_postings(postings, "node", scratch)
+        .repartition("node")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(length, bucket))) AS lists"), F.sum("length").alias("centrality"))
         .where(f"size(lists) >= {needed}")
         .withColumn("buckets", F.expr(f"array_distinct(slice(lists.bucket, 1, size(lists) - {needed - 1}))"))
     )
     short = "transform(signature, value -> smallint((shiftright(value, 16) & 65535) - 32768)) AS payload"
-    return lists.join(distinct, "node").selectExpr("node", "buckets", "centrality", short)
+    return lists.drop("lists").join(distinct.selectExpr("node", short), "node")
 
 
 def _collisions_at_least(needed: int) -> Similarity:

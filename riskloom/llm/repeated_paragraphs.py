@@ -61,7 +61,7 @@ def remove_repeated_paragraphs(
         with Scratch(docs.sparkSession, "paragraph-bands") as bands:
             postings = corpus.frame.select("row", content).mapInArrow(paragraphs.post, f"row long, {_PLACE}, key long")
             colliding = scratch.store(
-                shared_postings(bands.store(postings).frame, ["row", "start"], bands)
+                shared_postings(bands.store(postings).frame, "row ^ shiftleft(bigint(start), 16)", bands)
                 .repartition("row")
                 .groupBy("row")
                 .agg(F.collect_list(F.expr("struct(start, end, floating, IF(floating, 0, bucket) bucket)")).alias("hits"))

@@ -47,14 +47,16 @@ def jaccard_at_least(threshold: float) -> Similarity:
     )
 
 
-def shared_postings(postings: DataFrame, member: list[str], scratch: Scratch) -> DataFrame:
+def shared_postings(postings: DataFrame, member: str, scratch: Scratch) -> DataFrame:
     """The postings whose ``key`` has several, with the ``length`` of that list and a ``bucket`` name for it.
 
-    Lists with the same members get the same name, so a pair that collides again and again is
-    compared once.
+    ``member`` is a SQL number. Lists with the same members get the same name, so a pair that collides
+    again and again is compared once. The lists grow with the corpus and are never broadcast; Spark
+    splits the partitions of very long ones.
     """
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.bit_xor(F.xxhash64(*member)).alias("bucket"))
-    return postings.join(scratch.store(lists.where("length > 1")).for_join(), "key")
+    name = F.expr(f"xxhash64(count(*), min({member}), max({member})) AS bucket")
+    lists = postings.groupBy("key").agg(F.count("*").alias("length"), name)
+    return postings.join(scratch.store(lists.where("length > 1")).frame.hint("shuffle_hash"), "key")
 
 
 def spanning_links(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
