@@ -93,7 +93,7 @@ def _grouped(
 ) -> DataFrame:
     exact, needed = jaccard_at_least(threshold), match_threshold(threshold, coordinates, miss_rate)
     sketch = text_udf(partial(_sketch, width, coordinates), "n_shingles long, digest binary, signature array<long>")
-    full_set = text_udf(partial(_full_set, width), "array<long>")
+    full_set = text_udf(lambda texts: _sets(width, texts).as_lists(), "array<long>")
     corpus = Corpus.pin(docs)
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = corpus.frame.select(Corpus.rank(doc_id).alias("rank"), sketch(Corpus.bytes(text)).alias("sketch"))
@@ -132,11 +132,6 @@ def _sketch(width: int, coordinates: int, texts: pa.Array) -> pa.Array:
     return struct_array(n_shingles=np.diff(sets.offsets), digest=sets.digests(), signature=signature)
 
 
-def _full_set(width: int, texts: pa.Array) -> pa.Array:
-    sets = _sets(width, texts)
-    return list_array(sets.values.view(np.int64), sets.offsets)
-
-
 def _prefixes(distinct: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
     """For each node that can reach ``needed`` collisions: all its lists but the ``needed - 1`` longest.
 

@@ -20,14 +20,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.llm.arrays import flat_bytes, list_array, offsets_of, owners_of, ranges, sliced, sliding
+from riskloom.llm.arrays import flat_bytes, list_array, owners_of, ranges, sliced, sliding
 from riskloom.llm.corpus import Corpus
 from riskloom.llm.scratch import Scratch, keep, look_up
 from riskloom.llm.similar_sets import cluster_firsts, fold_copies, jaccard_at_least, shared_postings, spanning_links
 from riskloom.llm.spans import SPANS, covered_bytes, cut_out, united
 from riskloom.llm.words import Sets, Words, mix, odd_constants, shingle_sets, split_words, window_hashes
 
+_POSTING = "row long, start int, end int, floating boolean, key long"
+_DESCRIPTION = "start int, end int, digest binary, buckets array<long>, payload array<long>"
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame,
@@ -58,20 +62,10 @@ def remove_repeated_paragraphs(
     paragraphs = Paragraphs(width, min_words, passage_words, *tune_bands(threshold, recall))
     corpus, content = Corpus.pin(docs), Corpus.bytes(text).alias("text")
     with Scratch(docs.sparkSession, "repeated-paragraphs") as scratch:
-        with Scratch(docs.sparkSession, "paragraph-bands") as bands:
-            postings = corpus.frame.select("row", content).mapInArrow(paragraphs.post, f"row long, {_PLACE}, key long")
-            colliding = scratch.store(
-                shared_postings(bands.store(postings).frame, "row ^ shiftleft(bigint(start), 16)", bands)
-                .repartition("row")
-                .groupBy("row")
-                .agg(F.collect_list(F.expr("struct(start, end, floating, IF(floating, 0, bucket) bucket)")).alias("hits"))
-            )
-        described = corpus.joined(colliding.frame).select(Corpus.rank(doc_id).alias("rank"), content, "hits")
-        rank = described.schema["rank"].dataType.simpleString()
-        described = described.mapInArrow(
-            paragraphs.describe, f"rank {rank}, start int, end int, digest binary, buckets array<long>, payload array<long>"
-        )
-        described = scratch.store(described).frame
+        colliding = corpus.joined(_collisions(corpus.frame.select("row", content), paragraphs, scratch))
+        colliding = colliding.select(Corpus.rank(doc_id).alias("rank"), content, "hits")
+        schema = StructType([colliding.schema["rank"], *StructType.fromDDL(_DESCRIPTION)])
+        described = scratch.store(colliding.mapInArrow(paragraphs.describe, schema)).frame
         distinct = fold_copies(described, "buckets", "payload").withColumn("node", F.monotonically_increasing_id())
         distinct = scratch.store(distinct).frame
 
@@ -100,7 +94,13 @@ def tune_bands(threshold: float, recall: float, coordinates: int = 32) -> tuple[
     return bands, rows
 
 
-_PLACE = "start int, end int, floating boolean"
+def _collisions(texts: DataFrame, paragraphs: Paragraphs, scratch: Scratch) -> DataFrame:
+    """``(row, hits)`` with every paragraph and bucket in which it meets another."""
+    with Scratch(texts.sparkSession, "paragraph-bands") as own:
+        postings = own.store(texts.mapInArrow(paragraphs.post, _POSTING)).frame
+        shared = shared_postings(postings, "row ^ shiftleft(bigint(start), 16)", own).repartition("row")
+        hits = F.expr("collect_list(struct(start, end, floating, IF(floating, 0, bucket) AS bucket)) AS hits")
+        return scratch.store(shared.groupBy("row").agg(hits)).frame
 
 
 @dataclass(frozen=True)
@@ -139,23 +139,29 @@ class Paragraphs:
         for batch in sliced(batches, "text"):
             hits, text = batch["hits"].flatten(), owners_of(batch["hits"].offsets.to_numpy())
             hits = pa.Table.from_struct_array(hits).append_column("text", [text])
-            hits = hits.group_by(["text", "start", "end", "floating"], use_threads=False).aggregate([("bucket", "distinct")])
+            hits = hits.group_by(["text", "start", "end", "floating"], use_threads=False)
+            hits = hits.aggregate([("bucket", "distinct")])
             words, origins = split_words(batch["text"]), flat_bytes(batch["text"])[1]
             hashes = words.hashes()
             for floating in (False, True):
-                own = hits.filter(hits["floating"].to_numpy() == floating).combine_chunks()
-                origin = origins[own["text"].to_numpy()]
-                first, end = (np.searchsorted(words.starts, origin + own[edge].to_numpy()) for edge in ("start", "end"))
+                own = hits.filter(hits["floating"].to_numpy() == floating)
+                text = own["text"].to_numpy()
+                first, end = (
+                    words.starts.searchsorted(origins[text] + own[edge].to_numpy()) for edge in ("start", "end")
+                )
+                place = {"rank": batch["rank"].take(text), "start": own["start"], "end": own["end"]}
                 if floating:
-                    placed = mix(hashes[ranges(first, end - first)] + np.tile(odd_constants(self.min_words), len(first)))
-                    digest = Sets(placed, offsets_of(end - first)).digests()
-                    buckets = payload = list_array(np.zeros(0, np.int64), np.zeros(len(first) + 1))
+                    none = list_array(np.zeros(0, np.int64), np.zeros(len(first) + 1))
+                    content = {"digest": self._run_digests(hashes, first), "buckets": none, "payload": none}
                 else:
                     sets = shingle_sets(hashes, first, end - first, self.width)
-                    digest, buckets = sets.digests(), own["bucket_distinct"]
-                    payload = list_array(sets.values.view(np.int64), sets.offsets)
-                place = {"rank": batch["rank"].take(own["text"].to_numpy()), "start": own["start"], "end": own["end"]}
-                yield from pa.table(place | {"digest": digest, "buckets": buckets, "payload": payload}).to_batches()
+                    content = {"digest": sets.digests(), "buckets": own["bucket_distinct"], "payload": sets.as_lists()}
+                yield from pa.table(place | content).to_batches()
+
+    def _run_digests(self, hashes: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        """Digests of floating paragraphs, each taken as the set of its words with their positions."""
+        placed = mix(hashes[firsts[:, None] + np.arange(self.min_words)] + odd_constants(self.min_words))
+        return Sets(placed.ravel(), self.min_words * np.arange(len(firsts) + 1)).digests()
 
     def _line_bands(self, words: Words, hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
         """The first word, length and key of every band of every line that is long enough."""

@@ -28,11 +28,13 @@ class Similarity(NamedTuple):
     """One test of two arrays, in two forms.
 
     ``condition`` is SQL over ``payload`` and ``other``. ``roots`` takes flat payloads, their offsets
-    and the offsets of tiles, and names for each member the first one that it is connected to.
+    and the offsets of tiles, and names for each member the first one that it is connected to. For sets,
+    ``overlap_share`` is the least part of their summed sizes that two similar ones have in common.
     """
 
     condition: str
     roots: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    overlap_share: Fraction | None = None
 
 
 def jaccard_at_least(threshold: float) -> Similarity:
@@ -44,6 +46,7 @@ def jaccard_at_least(threshold: float) -> Similarity:
     return Similarity(
         f"{both}L * size(array_intersect(payload, other)) >= {sizes}L * (size(payload) + size(other))",
         partial(_jaccard_roots, both, sizes),
+        Fraction(sizes, both),
     )
 
 
@@ -65,31 +68,24 @@ def spanning_links(members: DataFrame, similarity: Similarity, scratch: Scratch)
     ``members`` has ``bucket``, ``node``, an array ``payload`` and ``centrality``; it is read more than
     once. A bucket that fits a block is one tile. In a larger one every member is first compared with
     the most central. Those that match need no comparison with each other, which makes a group of
-    close copies linear work. The others meet every member, a pair of blocks per tile, across the
-    cluster. A tile answers with a spanning forest, never with its pairs.
+    close copies linear work. Sets with too many values of their own to match anything are set aside,
+    which does the same for near misses. The rest meet every member, a pair of blocks per tile, across
+    the cluster. A tile answers with a spanning forest, never with its pairs.
     """
     members = members.withColumn("load", F.greatest(F.size("payload") / BLOCK_VALUES, F.lit(1 / BLOCK_MEMBERS)))
     crowded = scratch.store(members.groupBy("bucket").agg(F.sum("load").alias("blocks")).where("blocks > 1"))
-    tiles = members.selectExpr("xxhash64(bucket) AS tile", "node", "payload")
+    as_tile = ("xxhash64(bucket) AS tile", "node", "payload")
     if not crowded.rows:
-        return _links_within(tiles, similarity)
+        return _links_within(members.selectExpr(*as_tile), similarity)
 
     roomy, packed = (members.join(crowded.for_join(), "bucket", how) for how in ("left_anti", "left_semi"))
     leaders = packed.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "payload")).alias("best"))
     leaders = scratch.store(leaders.selectExpr("bucket", "best.node AS leader", "best.payload AS other"))
+    if similarity.overlap_share:
+        packed = packed.join(_within_reach(packed, similarity.overlap_share, scratch), ["bucket", "node"], "left_semi")
     judged = look_up(packed, leaders, ["bucket"]).withColumn("loose", ~F.expr(similarity.condition))
     judged = scratch.store(judged.drop("other")).frame
-    layout = judged.groupBy("bucket").agg(
-        F.expr("ceil(sum(IF(loose, load, 0))) AS loose_blocks"), F.expr("ceil(sum(IF(loose, 0, load))) AS close_blocks")
-    )
-    blocks = judged.join(scratch.store(layout.where("loose_blocks > 0")).for_join(), "bucket").selectExpr(
-        "*",
-        "IF(loose, pmod(xxhash64(node), loose_blocks), loose_blocks + pmod(xxhash64(node), close_blocks)) AS block",
-        "explode(sequence(0, loose_blocks + IF(loose, close_blocks, 0) - 1)) AS partner",
-    )
-    tiles = roomy.selectExpr("xxhash64(bucket) AS tile", "node", "payload").union(
-        blocks.selectExpr("xxhash64(bucket, least(block, partner), greatest(block, partner))", "node", "payload")
-    )
+    tiles = roomy.selectExpr(*as_tile).union(_tiled(judged, scratch))
     return _links_within(tiles, similarity).union(judged.where("NOT loose").select("node", "leader"))
 
 
@@ -128,6 +124,40 @@ def merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _within_reach(members: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """The members that could be similar to one of their bucket, going by counts alone.
+
+    A set overlaps another at most in the values that it does not have to itself. That limits the size
+    of its partners, its ``reach``, and two sets can only be similar if each is within the other's.
+    """
+    values = members.selectExpr("bucket", "node", "explode(payload) AS value").groupBy("bucket", "value")
+    private = values.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    counts = members.selectExpr("bucket", "node", "size(payload) AS size", "size(payload) AS shared")
+    counts = counts.union(private.selectExpr("bucket", "node", "0", "-1")).groupBy("bucket", "node")
+    reach = F.expr(f"sum(shared) * {share.denominator} DIV {share.numerator} - sum(size) AS reach")
+    reaches = scratch.store(counts.agg(F.sum("size").alias("size"), reach)).frame
+
+    # One entry per distinct size, however many members there are.
+    farthest = reaches.groupBy("bucket", "size").agg(F.max("reach").alias("reach")).groupBy("bucket")
+    farthest = farthest.agg(F.collect_list(F.struct("size", "reach")).alias("partners"))
+    return reaches.join(farthest, "bucket").where(
+        "exists(partners, other -> other.size <= reach AND size <= other.reach)"
+    )
+
+
+def _tiled(judged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Deal members into blocks, the loose ones first, and pair every loose block with every block."""
+    layout = judged.groupBy("bucket").agg(
+        F.expr("ceil(sum(IF(loose, load, 0))) AS loose_blocks"), F.expr("ceil(sum(IF(loose, 0, load))) AS close_blocks")
+    )
+    blocks = judged.join(scratch.store(layout.where("loose_blocks > 0")).for_join(), "bucket").selectExpr(
+        "*",
+        "IF(loose, pmod(xxhash64(node), loose_blocks), loose_blocks + pmod(xxhash64(node), close_blocks)) AS block",
+        "explode(sequence(0, loose_blocks + IF(loose, close_blocks, 0) - 1)) AS partner",
+    )
+    return blocks.selectExpr("xxhash64(bucket, least(block, partner), greatest(block, partner))", "node", "payload")
+
+
 def _links_within(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     find_roots = similarity.roots
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
+from riskloom.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Every ASCII character but letters and digits.
@@ -97,10 +97,16 @@ class Sets(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    def as_lists(self) -> pa.Array:
+        """The sets as an array of lists of longs."""
+        return list_array(self.values.view(np.int64), self.offsets)
+
     def digests(self) -> pa.Array:
         """128 bits that identify each set."""
-        halves = [self._reduce(np.add, values) for values in (self.values, mix(self.values))]
-        return binary_array(np.stack(halves, axis=1).tobytes(), 16 * np.arange(len(self.offsets)))
+        filled, sums = np.flatnonzero(np.diff(self.offsets)), np.zeros((len(self.offsets) - 1, 2), np.uint64)
+        for half, values in enumerate((self.values, mix(self.values))):
+            sums[filled, half] = np.add.reduceat(values, self.offsets[filled])
+        return binary_array(sums.tobytes(), 16 * np.arange(len(self.offsets)))
 
     def signatures(self, coordinates: int) -> np.ndarray:
         """One MinHash row per set. Two sets agree in a coordinate as often as their Jaccard similarity."""
@@ -111,12 +117,6 @@ class Sets(NamedTuple):
             minima[filled, coordinate] = np.minimum.reduceat(np.multiply(self.values, multiplier, permuted), starts)
         return minima
 
-    def _reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
-        filled = np.flatnonzero(np.diff(self.offsets))
-        results = np.zeros(len(self.offsets) - 1, np.uint64)
-        results[filled] = operation.reduceat(values, self.offsets[filled])
-        return results
-
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, width: int) -> Sets:
     """The distinct ``width``-word shingles of runs of words. A shorter run is one shingle; an empty one none."""

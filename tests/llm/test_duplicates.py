@@ -62,7 +62,9 @@ def test_words_and_shingle_sets_are_those_of_plain_python(texts, width):
     sets = shingle_sets(words.hashes(), words.bounds[:-1], np.diff(words.bounds), width)
     hashed, plain = np.split(sets.values, sets.offsets[1:-1]), [shingles_of(text, width) for text in texts]
     assert [len(values) for values in hashed] == list(map(len, plain))
-    assert [len(np.intersect1d(*pair)) for pair in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(plain, 2)]
+    assert [
+        len(np.intersect1d(*pair)) for pair in combinations(hashed, 2)
+    ] == [len(a & b) for a, b in combinations(plain, 2)]
 
 
 @settings(deadline=None)
@@ -87,7 +89,9 @@ def near_copies():
     # 17 of 20 shingles are exactly 85%, and 16 of 19 just less.
     ties = [prose(3, 22), prose(3, 19), prose(4, 21), prose(4, 18)]
     boilerplate = [f"{prose(5, 60)} {prose(100 + n, 12)}" for n in range(30)]
-    texts = [*crowd, *chain, *ties, *boilerplate, "One two", "one\tTWO", "two one", "É", "é", "a a a a", "a a a", "", None]
+    texts = [
+        *crowd, *chain, *ties, *boilerplate, "One two", "one\tTWO", "two one", "É", "é", "a a a a", "a a a", "", None
+    ]
     return rng.sample(texts, len(texts))
 
 
@@ -105,8 +109,12 @@ def test_near_groups_are_the_components_of_all_similar_pairs(spark, monkeypatch,
     assert [row[2:] for row in in_id_order(found)] == [(len(sets[i]), root, i == root) for i, root in enumerate(roots)]
 
 
-def test_a_large_group_of_close_copies_needs_one_link_per_member(spark):
-    members = spark.range(3000).selectExpr("0L AS bucket", "id AS node", "sequence(-40L, -1L) || array(id) AS payload")
+def test_a_large_group_of_close_copies_and_near_misses_needs_no_tiles(spark, monkeypatch):
+    # Even nodes change one of 40 common values and odd ones eight, which leaves them 65% alike.
+    changed = "value -> IF(pmod(value - id, 40) < IF(id % 2 = 0, 1, 8), 100 * (id + 1) + value, value)"
+    payload = f"transform(sequence(0L, 39L), {changed}) AS payload"
+    members = spark.range(3000).selectExpr("0L AS bucket", "id AS node", payload, "-(id % 2) AS centrality")
+    monkeypatch.setattr(similar_sets, "_links_within", lambda tiles, similarity: tiles.select("node", "tile"))
     with scratch.Scratch(spark, "test") as folder:
-        similarity = similar_sets.jaccard_at_least(0.8)
-        assert similar_sets.spanning_links(members.withColumn("centrality", F.lit(1)), similarity, folder).count() == 3000
+        links = similar_sets.spanning_links(members, similar_sets.jaccard_at_least(0.8), folder).collect()
+    assert sorted(map(tuple, links)) == [(node, 2998) for node in range(0, 3000, 2)]
