@@ -24,7 +24,7 @@ INITIAL_STAY = 0.98
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities, or expected counts, of the first state, of ``transition[from, to]`` and ``emission[symbol, state]``."""
+    """Probabilities or expected counts: ``initial[state]``, ``transition[from, to]``, ``emission[symbol, state]``."""
 
     initial: np.ndarray
     transition: np.ndarray
@@ -111,8 +111,9 @@ def train(sequences: DataFrame, background: np.ndarray, states: int, iterations:
     for state, row in enumerate(leading.collect()):
         state_of[row.symbol] = state
 
-    model = _maximize(_summed(sequences, partial(_assigned_counts, state_of, states), states, len(background)), background)
-    model = model._replace(transition=INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states)
+    counts = _summed(sequences, partial(_assigned_counts, state_of, states), states, len(background))
+    sticky = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
+    model = _maximize(counts, background)._replace(transition=sticky)
     for _ in range(iterations):
         shared = sequences.sparkSession.sparkContext.broadcast([part.astype(np.float32) for part in model])
         counts = _summed(
@@ -126,13 +127,18 @@ def train(sequences: DataFrame, background: np.ndarray, states: int, iterations:
 def log10_likelihood(model: HiddenMarkovModel, sequences: DataFrame) -> Column:
     """``log10_likelihoods`` of the column ``symbols``."""
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
-    score = text_udf(lambda some: pa.array(log10_likelihoods(HiddenMarkovModel(*shared.value), some)), "double", GROUP_BYTES)
-    return score("symbols")
+
+    def score(some: pa.Array) -> pa.Array:
+        return pa.array(log10_likelihoods(HiddenMarkovModel(*shared.value), some))
+
+    return text_udf(score, "double", GROUP_BYTES)("symbols")
 
 
 def _commonest(sequences: pa.Array) -> np.ndarray:
+    """Each sequence's commonest symbol, the lowest of equally common ones."""
     data, origins = flat_bytes(sequences)
-    pairs, counts = np.unique(owners_of(origins // SYMBOL.itemsize) * MAX_SYMBOLS + data.view(SYMBOL), return_counts=True)
+    sequence = owners_of(origins // SYMBOL.itemsize)
+    pairs, counts = np.unique(sequence * MAX_SYMBOLS + data.view(SYMBOL), return_counts=True)
     firsts = np.searchsorted(pairs, np.arange(len(sequences)) * MAX_SYMBOLS)
     return np.minimum.reduceat(pairs % MAX_SYMBOLS - counts * MAX_SYMBOLS, firsts) % MAX_SYMBOLS
 
@@ -158,7 +164,8 @@ def _summed(
         used = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"line": used} | dict(zip(names, total[used].T)))
 
-    partial_sums = sequences.select("symbols").mapInArrow(add_up, ", ".join(["line long", *(f"{name} double" for name in names)]))
+    schema = ", ".join(["line long", *(f"{name} double" for name in names)])
+    partial_sums = sequences.select("symbols").mapInArrow(add_up, schema)
     sums = partial_sums.groupBy("line").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     total = np.zeros((1 + states + symbols, states))
     total[sums["line"].to_numpy()] = np.stack([sums[name].to_numpy() for name in names], axis=1)
@@ -169,4 +176,6 @@ def _maximize(counts: HiddenMarkovModel, background: np.ndarray) -> HiddenMarkov
     """Counts as probabilities. As in Witten-Bell smoothing, a state with many kinds of symbols expects more."""
     emitted = counts.emission + np.outer(background, 1 + np.minimum(counts.emission, 1).sum(axis=0))
     initial, moves = counts.initial + 0.1, counts.transition + 0.1
-    return HiddenMarkovModel(initial / initial.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
+    return HiddenMarkovModel(
+        initial / initial.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0)
+    )

@@ -50,8 +50,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality. A fifth of the ids is held out of the labels."""
     docs = _texts(spark, data_dir)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)))
-    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return model.score(docs).select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from riskloom.operators.frames import local_frame
 from tests.llm.support import documents, in_id_order, prose, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ITEMS = [(2, prose(1, 30)), (10, prose(1, 12)), (3, "What's 2+2?"), (4, "Élan"), (5, "?!"), (6, None), (7, prose(2, 10))]
+ITEMS = [
+    (2, prose(1, 30)), (10, prose(1, 12)), (3, "What's 2+2?"), (4, "Élan"), (5, "?!"), (6, None), (7, prose(2, 10))
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -35,14 +37,23 @@ def by_hand(text):
 def test_hits_are_those_of_a_plain_search(spark, part_bytes):
     halves = prose(2, 10).split(" ", 4)
     texts = [prose(1, 9), prose(1, 10), prose(1, 50), prose(1, 20).replace(" ", "_-\n").replace("k", "K"), prose(3, 99)]
-    texts += [" ".join(halves[:4]), halves[4], "so WHAT S 2 2 is", "what s 2 22", "élan", f"Élan, {prose(2, 10)} x Élan"]
+    texts += [
+        " ".join(halves[:4]),
+        halves[4],
+        "so WHAT S 2 2 is",
+        "what s 2 22",
+        "élan",
+        f"Élan, {prose(2, 10)} x Élan",
+    ]
     docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id").union(documents(spark, [], 8))
     rows = in_id_order(find_contamination(docs, benchmark(spark), max_benchmark_bytes=part_bytes))
     assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == list(map(by_hand, texts))
 
 
 def test_words_confirm_what_hashes_propose(monkeypatch):
-    monkeypatch.setattr(decontamination, "window_hashes", lambda words, width: np.zeros(len(words) - width + 1, np.uint64))
+    monkeypatch.setattr(
+        decontamination, "window_hashes", lambda words, width: np.zeros(len(words) - width + 1, np.uint64)
+    )
     (windows,) = decontamination._window_sets(pa.array([b"a b", b"c d"]), 10)
     words = split_words(pa.array([b"x c d a", b"b c"]), NON_ALPHANUMERIC)
     texts, firsts, found = decontamination._occurrences(words, words.hashes(), windows)
@@ -51,6 +62,8 @@ def test_words_confirm_what_hashes_propose(monkeypatch):
 
 def test_documents_or_only_their_spans_are_removed(spark):
     docs = documents(spark, [f"über ({prose(2, 10)}) and Élan.", "clean", None])
-    assert [row.text for row in in_id_order(decontaminate(docs, benchmark(spark), "spans"))] == ["über () and .", "clean", None]
+    assert [
+        row.text for row in in_id_order(decontaminate(docs, benchmark(spark), "spans"))
+    ] == ["über () and .", "clean", None]
     assert list(map(tuple, in_id_order(decontaminate(docs, benchmark(spark))))) == [(1, "clean"), (2, None)]
     assert decontaminate(docs, benchmark(spark, [])).count() == 3

@@ -59,7 +59,9 @@ def test_very_deep_and_very_long_pages_lose_nothing():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </b> <b> <td> <![x]> <![ <!-- <? <script> < > &# x é".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <a> </b> <b> <td> <![x]> <![ <!-- <? <script> < > &# x é".split()))
+)
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()

@@ -35,11 +35,15 @@ def test_held_out_quality_is_predicted_and_its_labels_are_never_seen(spark, tmp_
 
 def test_scores_are_the_weighted_votes_of_the_exact_neighbours(spark):
     texts = [prose(n, 30).upper() if n % 3 == 0 else prose(n, 5 + n) for n in range(300)]
-    docs, labels = documents(spark, texts), local_frame(spark, [(n, n % 2) for n in range(300)], "doc_id long, quality int")
+    docs, labels = documents(spark, texts), local_frame(
+        spark, [(n, n % 2) for n in range(300)], "doc_id long, quality int"
+    )
     model = fit_quality_model(docs, labels, max_voters=50, neighbours=4)
     assert len(model.voters) == 50
     for row in model.score(docs).collect():
-        similarities = model.voters.astype(float) @ embed(term_frequencies(pa.array([row.text])), model.idf, model.basis)[0]
+        similarities = model.voters.astype(float) @ embed(
+            term_frequencies(pa.array([row.text])), model.idf, model.basis
+        )[0]
         nearest = similarities >= sorted(similarities)[-4]
         assert row.score == pytest.approx(np.average(model.labels[nearest], weights=similarities[nearest]))
 
@@ -50,11 +54,16 @@ def packed(sequences):
 
 def test_likelihoods_and_expected_counts_are_sums_over_all_state_paths():
     rng, sequences = np.random.default_rng(1), [[2], [0, 3, 3, 1, 2], [1, 0], [3, 1, 0, 0, 1]]
-    model = hidden_markov.HiddenMarkovModel(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T)
+    model = hidden_markov.HiddenMarkovModel(
+        rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T
+    )
     counts, likelihoods = hidden_markov.HiddenMarkovModel(*map(np.zeros_like, model)), []
     for symbols in sequences:
         paths = [list(path) for path in product(range(3), repeat=len(symbols))]
-        chances = [model.initial[p[0]] * model.transition[p[:-1], p[1:]].prod() * model.emission[symbols, p].prod() for p in paths]
+        chances = [
+            model.initial[p[0]] * model.transition[p[:-1], p[1:]].prod() * model.emission[symbols, p].prod()
+            for p in paths
+        ]
         likelihoods.append(sum(chances))
         for path, chance in zip(paths, chances):
             for table, cells in zip(counts, (path[0], (path[:-1], path[1:]), (symbols, path))):
@@ -66,7 +75,9 @@ def test_likelihoods_and_expected_counts_are_sums_over_all_state_paths():
 
 def test_training_across_partitions_raises_the_likelihood(spark):
     rng = np.random.default_rng(2)
-    sequences = packed([np.repeat(rng.integers(0, 2, 9), 7) * 3 + rng.choice(3, 63, p=[0.6, 0.2, 0.2]) for _ in range(60)])
+    sequences = packed(
+        [np.repeat(rng.integers(0, 2, 9), 7) * 3 + rng.choice(3, 63, p=[0.6, 0.2, 0.2]) for _ in range(60)]
+    )
     table = spark.createDataFrame(pa.table({"symbols": sequences}))
 
     def fit(partitions, iterations):
@@ -86,13 +97,18 @@ def test_unigram_figures_are_exact_and_the_model_beats_them_on_held_out_texts(sp
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), np.count_nonzero(own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own), rel=1e-12)
+        assert row.base_score == pytest.approx(
+            sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own), rel=1e-12
+        )
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
 
 
 def test_joined_and_broadcast_counts_give_the_same_scores(spark):
     docs = documents(spark, [*(prose(n, 200) for n in range(30)), *["w" * 500] * 4])
-    scored = [score_language(docs, F.col("doc_id") % 3 == 0, iterations=1, symbol_words=8, broadcast_words=n) for n in (0, 9999)]
+    scored = [
+        score_language(docs, F.col("doc_id") % 3 == 0, iterations=1, symbol_words=8, broadcast_words=n)
+        for n in (0, 9999)
+    ]
     for joined, broadcast in zip(*map(in_id_order, scored)):
         assert joined[3:] == pytest.approx(broadcast[3:])
 

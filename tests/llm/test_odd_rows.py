@@ -34,7 +34,11 @@ def small_table(docs, rows, schema):
 
 OPERATORS = {
     "urls": lambda docs: filter_urls(
-        docs, small_table(docs, [("org", None, "block")], "host string, path string, action string"), None, "text", "text"
+        docs,
+        small_table(docs, [("org", None, "block")], "host string, path string, action string"),
+        None,
+        "text",
+        "text",
     ),
     "quality": lambda docs: fit_quality_model(
         docs, small_table(docs, [(4, 1), (5, 0), (5, 0), (2, 1), (None, 1), (3, None)], "doc_id long, quality int")

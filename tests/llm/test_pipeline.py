@@ -16,8 +16,13 @@ ODD = [(300, None), (301, ""), (302, prose(302, 60_000)), (3, CLEAN[3]), (None,
 
 
 def write_folder(folder, rows):
-    docs = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    clashing = dict.fromkeys(["score", "kept", "spans", "row", "n_tokens"], pa.array(["theirs"] * len(rows), pa.string()))
+    docs = {
+        "doc_id": pa.array([row[0] for row in rows], pa.int64()),
+        "text": pa.array([row[1] for row in rows], pa.string()),
+    }
+    clashing = dict.fromkeys(
+        ["score", "kept", "spans", "row", "n_tokens"], pa.array(["theirs"] * len(rows), pa.string())
+    )
     labelled = [*range(20), *range(100, 112), None]
     tables = {
         "documents": docs | clashing,

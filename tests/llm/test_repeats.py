@@ -46,7 +46,12 @@ def assert_sorted_suffixes(text, limit, page, store):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.text("\0abÿ", min_size=1, max_size=60), st.integers(1, 4), st.sampled_from([1, 5, 200]), st.sampled_from([9, 999]))
+@given(
+    st.text("\0abÿ", min_size=1, max_size=60),
+    st.integers(1, 4),
+    st.sampled_from([1, 5, 200]),
+    st.sampled_from([9, 999]),
+)
 def test_suffixes_and_common_prefixes_match_a_plain_sort(store, text, repeats, limit, page):
     assert_sorted_suffixes(text.encode() * repeats, limit, page, store)
 
@@ -71,14 +76,18 @@ def by_hand(texts, length):
         yield len(text), removed.sum(), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
-@pytest.mark.parametrize("length, sharding", [(200, Sharding()), (24, Sharding(4000, 1500, 3))], ids=["roomy", "crowded"])
+@pytest.mark.parametrize(
+    "length, sharding", [(200, Sharding()), (24, Sharding(4000, 1500, 3))], ids=["roomy", "crowded"]
+)
 def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, length, sharding):
     rng = random.Random(5)
 
     def fresh(size):
         return "".join(rng.choices("abcdefgh", k=size))
 
-    exact, short, halves, passage, own = fresh(length), fresh(length - 1), fresh(length), fresh(2 * length), fresh(length)
+    exact, short, halves, passage, own = fresh(length), fresh(
+        length - 1
+    ), fresh(length), fresh(2 * length), fresh(length)
     texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", halves[:9], halves[9:], halves, f"{own}!{own}"]
     texts += ["z" * length, "y" * (length + 1), "xw" * 3000, f"é{exact}", f"ɩ{exact}", exact + passage, None, ""]
     texts += [fresh(length) + passage + fresh(length) for _ in range(40)] + [prose(1, 300)] * 3
@@ -108,14 +117,18 @@ def test_similar_paragraphs_stay_in_their_first_document_only(spark):
     texts = [f"{prose(10 + n, 40)}\n{paragraph}\n{prose(30 + n, 5)}" for n, paragraph in enumerate(paragraphs)]
     texts.append(f"{prose(3, 60)}\n{prose(3, 60)}")
     rows = in_id_order(remove_repeated_paragraphs(documents(spark, texts)))
-    assert [row.kept_text for row in rows] == [t.replace(paragraphs[n], "") if n in (1, 2, 4) else t for n, t in enumerate(texts)]
+    assert [row.kept_text for row in rows] == [
+        t.replace(paragraphs[n], "") if n in (1, 2, 4) else t for n, t in enumerate(texts)
+    ]
     assert [row.n_removed for row in rows] == [len(row.text.encode()) - len(row.kept_text.encode()) for row in rows]
 
 
 def test_every_passage_of_fifty_words_is_hit_wherever_it_stands(spark):
     passages = [prose(n, 50) for n in range(40)] * 2 + [prose(0, 50).replace(" ", "\n")] * 300
     parts = [(prose(1000 + n, n % 97), passage, prose(2000 + n, n % 89)) for n, passage in enumerate(passages)]
-    rows = in_id_order(remove_repeated_paragraphs(documents(spark, [f"{a} <{n} {b} {n}> {c}" for n, (a, b, c) in enumerate(parts)])))
+    rows = in_id_order(
+        remove_repeated_paragraphs(documents(spark, [f"{a} <{n} {b} {n}> {c}" for n, (a, b, c) in enumerate(parts)]))
+    )
     assert not any(row.n_removed for row in rows[:40])
     for row, (before, _, after) in zip(rows[40:], parts[40:]):
         assert len(row.text.split()) - len(row.kept_text.split()) >= 36

@@ -33,7 +33,13 @@ def test_the_longest_fitting_rule_decides(spark):
     urls = [
         *(None, "", "example.org/es/", "://", "https://org", "https://org/", "http://EXAMPLE.Org/es/x?y#z"),
         *("https://notexample.org/es/", "https://a.b.example.org/en/12", "https://example.org/ES/", "ftp://É.com/de/"),
-        *("https://x.com?/de/", "https://x.com:80/fr/", "x://y.com/de/://z.org/", "https://x.net/a\nb", "https://xcom/de/"),
+        *(
+            "https://x.com?/de/",
+            "https://x.com:80/fr/",
+            "x://y.com/de/://z.org/",
+            "https://x.net/a\nb",
+            "https://xcom/de/",
+        ),
         *("https://" + "a." * 20_000 + "com/de/", "https://x.com/de/", "https://x.com/de/"),
     ]
     rows = judged(spark, [(url, None) for url in urls], queries.URL_RULES)
