@@ -43,7 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``; input columns of those names give way."""
-    return BytePairCodec.load(VOCABULARY).encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    encoded = BytePairCodec.load(VOCABULARY).encode(docs)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
