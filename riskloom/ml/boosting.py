@@ -4,7 +4,7 @@ Growing one tree level by level takes a pass per level, and MLlib's booster make
 many trees are under way as they have levels. Each pass sums gradient histograms for the next level
 of every one of them, over all rows and features, and so completes one tree. That tree's leaves are
 Newton steps on the current gradients; only its upper splits were chosen a few rounds earlier. Any
-number of models, such as the settings and folds of a search, share the same passes.
+number of models, such as the settings of a search, share the same passes.
 
 Only histograms, whose size does not depend on the rows, leave the executors.
 """
@@ -35,29 +35,25 @@ BINS = 32
 PASSES_PER_CHECKPOINT = 20
 # Gradients are whole multiples of this. Their sums are then exact, in whatever order tasks finish.
 _GRAIN = 2.0**-20
+_TALLY_ROWS = 512
 
+# One partition's cells and labels, and the log-odds that each model gave its rows at the last checkpoint.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-class Request(NamedTuple):
-    """A model to fit on the rows outside fold ``held_out``, which have these class counts."""
 
-    learner: Boosted
-    counts: ClassCounts
-    held_out: int = -1
-
-
-def boost(rows: DataFrame, inputs: Inputs, requests: Sequence[Request]) -> list[tuple[float, Trees]]:
-    """The starting log-odds and the trees of each request, from rows that ``inputs`` has prepared."""
+def boost(
+    rows: DataFrame, inputs: Inputs, counts: ClassCounts, learners: Iterable[Boosted]
+) -> list[tuple[float, Trees]]:
+    """The starting log-odds and the trees of each learner, from rows that ``inputs`` has prepared."""
     shared_folder(rows.sparkSession)
-    fold = "fold_no" if "fold_no" in rows.columns else "0"
-    packed = select(rows, [], row=f"{inputs.array} || array(double({LABEL}), double({fold}))")
-    width = len(inputs.columns) + 2
+    packed, width = select(rows, [], row=f"{inputs.array} || array(double({LABEL}))"), len(inputs.columns) + 1
     # Hundreds of short passes over cached matrices: an RDD spares each of them a query plan.
     tables = packed.mapInArrow(_pack, "table binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
     # Rows are dealt out at random, so every partition has nearly the same quantiles.
     quantiles = tables.map(partial(_quantiles, len(inputs.numeric))).treeReduce(np.maximum)
     grid = _Grid.of([np.unique(edges) for edges in quantiles], inputs.level_counts)
 
-    models = [_Model(request, grid) for request in requests]
+    models = [_Model(learner, counts, grid) for learner in learners]
     blocks = _checkpointed(tables.map(partial(_first_block, grid, [model.intercept for model in models])))
     try:
         for pass_no in count(1):
@@ -123,21 +119,8 @@ class _Grid(NamedTuple):
         return np.stack(cells, axis=1).astype(np.min_scalar_type(self.size))
 
 
-class _Block(NamedTuple):
-    """One partition's rows, with the log-odds that each model gave them at the last checkpoint.
-
-    It is cached as a plain tuple, which executors can read without this package.
-    """
-
-    cells: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    log_odds: np.ndarray
-
-
-def _first_block(grid: _Grid, intercepts: Sequence[float], table: np.ndarray) -> tuple:
-    labels, folds = table[:, -2:].astype(np.int16).T
-    return grid.cells(table), labels, folds, np.tile(np.array(intercepts)[:, None], len(table))
+def _first_block(grid: _Grid, intercepts: Sequence[float], table: np.ndarray) -> _Block:
+    return grid.cells(table), table[:, -1].astype(np.int8), np.tile(np.array(intercepts)[:, None], len(table))
 
 
 class _Order(NamedTuple):
@@ -151,49 +134,50 @@ class _Order(NamedTuple):
     n_complete: int
     frontiers: list[range]
     weights: np.ndarray
-    held_out: int
 
 
-def _histograms(n_cells: int, orders: dict[int, _Order], stored: tuple) -> list[list[np.ndarray]]:
+def _histograms(n_cells: int, orders: dict[int, _Order], block: _Block) -> list[list[np.ndarray]]:
     """Per model: gradient and curvature by node, then for each tree under way by frontier node and cell."""
-    block, results = _Block(*stored), []
+    (cells, labels, checkpointed), results = block, []
     for at, order in orders.items():
-        used = block.folds != order.held_out
-        cells, labels = block.cells[used], block.labels[used]
         complete, under_way = np.split(np.concatenate(list(order.trees.walk(cells))), [order.n_complete], axis=1)
-        chance = 0.5 + 0.5 * np.tanh((block.log_odds[at, used] + order.trees.value[complete].sum(axis=1)) / 2)
-        slopes = np.rint(np.stack([chance - labels, chance * (1 - chance)]) * order.weights[labels] / _GRAIN) * _GRAIN
-        sums = [_tally(under_way, slopes, len(order.trees.value))]
+        chance = 0.5 + 0.5 * np.tanh((checkpointed[at] + order.trees.value[complete].sum(axis=1)) / 2)
+        # As one complex number, gradient and curvature are added up in a single sweep.
+        slopes = np.rint((chance - labels + 1j * chance * (1 - chance)) * (order.weights[labels] / _GRAIN)) * _GRAIN
+        sums = [_tally(under_way, np.zeros_like(labels), slopes, len(order.trees.value))]
         for nodes, frontier in zip(under_way.T, order.frontiers):
             (rows,) = (nodes >= frontier.start).nonzero()
-            slots = cells[rows] + (nodes[rows, None] - frontier.start) * n_cells
-            sums.append(_tally(slots, slopes[:, rows], len(frontier) * n_cells))
+            origins = (nodes[rows] - frontier.start) * n_cells
+            sums.append(_tally(cells.take(rows, axis=0), origins, slopes[rows], len(frontier) * n_cells))
         results.append(sums)
     return results
 
 
-def _tally(slots: np.ndarray, slopes: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(slots.ravel(), amounts.repeat(slots.shape[1]), size) for amounts in slopes])
+def _tally(slots: np.ndarray, origins: np.ndarray, slopes: np.ndarray, size: int) -> np.ndarray:
+    """Add each row's slopes to all its slots, counted from its origin."""
+    sums = np.zeros(size, complex)
+    for start in range(0, len(slots), _TALLY_ROWS):
+        rows = slice(start, start + _TALLY_ROWS)
+        np.add.at(sums, (slots[rows] + origins[rows, None]).ravel(), slopes[rows].repeat(slots.shape[1]))
+    return np.stack([sums.real, sums.imag])
 
 
 def _added(left: list[list[np.ndarray]], right: list[list[np.ndarray]]) -> list[list[np.ndarray]]:
     return [list(map(np.add, *pair)) for pair in zip(left, right)]
 
 
-def _advanced(news: Iterable[Trees | None], stored: tuple) -> tuple:
-    block = _Block(*stored)
-    log_odds = [own + trees.total(block.cells) if trees else own for own, trees in zip(block.log_odds, news)]
-    return tuple(block._replace(log_odds=np.stack(log_odds)))
+def _advanced(news: Iterable[Trees | None], block: _Block) -> _Block:
+    cells, labels, log_odds = block
+    return cells, labels, np.stack([own + trees.total(cells) if trees else own for own, trees in zip(log_odds, news)])
 
 
 class _Model:
-    """The trees of one request, complete and under way. Until the end they test cells, not values."""
+    """The trees of one learner, complete and under way. Until the end they test cells, not values."""
 
-    def __init__(self, request: Request, grid: _Grid) -> None:
-        self._learner, self._held_out, self._grid = request.learner, request.held_out, grid
-        weights = class_weights(request.learner.weighting, request.counts)
-        self._weights = np.array([weights[0], weights[1]])
-        self.intercept = math.log(weights[1] * request.counts[1] / (weights[0] * request.counts[0]))
+    def __init__(self, learner: Boosted, counts: ClassCounts, grid: _Grid) -> None:
+        weights = class_weights(learner.weighting, counts)
+        self._learner, self._grid, self._weights = learner, grid, np.array([weights[0], weights[1]])
+        self.intercept = math.log(weights[1] * counts[1] / (weights[0] * counts[0]))
         self._complete: list[Trees] = []
         self._under_way: list[tuple[Trees, int]] = []
         self._settled = 0
@@ -210,7 +194,7 @@ class _Model:
         trees = Trees.joined([*newer, *(tree for tree, _ in self._under_way)])
         ends = [*trees.roots[len(newer) + 1 :], len(trees.value)]
         frontiers = [range(end - width, end) for end, (_, width) in zip(ends, self._under_way)]
-        return _Order(trees, len(newer), frontiers, self._weights, self._held_out)
+        return _Order(trees, len(newer), frontiers, self._weights)
 
     def grow(self, sums: list[np.ndarray]) -> None:
         """Give every tree under way its next level."""

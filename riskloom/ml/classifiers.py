@@ -44,11 +44,12 @@ class ForestClassifier:
 
     def with_probability(self, prepared: DataFrame, inputs: Inputs) -> DataFrame:
         """Add ``fraud_probability``."""
-        voted, sizes = with_columns(inputs.with_vector(prepared), {"_votes": "0D"}), [g.getNumTrees for g in self.groves]
-        for grove, size in zip(self.groves, sizes):
-            votes = voted["_votes"] + vector_to_array("probability")[1] * size
+        voted = with_columns(inputs.with_vector(prepared), {"_votes": "0D"})
+        for grove in self.groves:
+            votes = voted["_votes"] + vector_to_array("probability")[1] * grove.getNumTrees
             voted = select(grove.transform(voted).withColumn("_votes", votes), voted.columns)
-        return select(voted, prepared.columns, **{PROBABILITY: f"_votes / {sum(sizes)}"})
+        n_trees = sum(grove.getNumTrees for grove in self.groves)
+        return select(voted, prepared.columns, **{PROBABILITY: f"_votes / {n_trees}"})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forests to a new folder."""
@@ -58,7 +59,8 @@ class ForestClassifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestClassifier:
         """Read what ``save`` wrote."""
-        return cls([RandomForestClassificationModel.load(grove.path) for grove in storage.glob(spark, f"{path}/grove-*")])
+        folders = storage.glob(spark, f"{path}/grove-*")
+        return cls([RandomForestClassificationModel.load(folder.path) for folder in folders])
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from riskloom.ml.boosting import Request, boost
+from riskloom.ml.boosting import boost
 from riskloom.ml.classifiers import BoostedClassifier, Classifier, ForestClassifier, LinearClassifier
 from riskloom.ml.inputs import FEATURES, Inputs
 from riskloom.ml.learners import WEIGHT, Boosted, Forest, Learner, Logistic
@@ -56,7 +56,7 @@ def fit_all(
     """``use(classifier, position of its setting, part)`` for every setting and part, in no set order.
 
     Fits run side by side, and each classifier is let go once it is used. Ensembles that differ only
-    in size share their trees, and all boosted models share their passes over the rows.
+    in size share their trees, and the boosted models of a part share their passes over it.
     """
 
     def linear(learner: Logistic, covered: Sequence[int], part: Part) -> list[T]:
@@ -73,19 +73,17 @@ def fit_all(
             results.append(use(ForestClassifier(tuple(groves)), at, part))
         return results
 
-    def boosted(fits: Mapping[Boosted, Sequence[int]]) -> list[T]:
-        pairs = [(learner, part) for learner in fits for part in parts]
-        models = boost(rows, inputs, [Request(learner, part.counts, part.held_out) for learner, part in pairs])
-        uses = [
-            partial(use, BoostedClassifier(intercept, trees.first(settings[at].rounds)), at, part)
-            for (learner, part), (intercept, trees) in zip(pairs, models)
-            for at in fits[learner]
+    def boosted(fits: Mapping[Boosted, Sequence[int]], part: Part) -> list[T]:
+        models = boost(_rows_of(part, rows), inputs, part.counts, fits)
+        return [
+            use(BoostedClassifier(intercept, trees.first(settings[at].rounds)), at, part)
+            for covered, (intercept, trees) in zip(fits.values(), models)
+            for at in covered
         ]
-        return side_by_side(rows.sparkSession, uses)
 
     fits = shared_fits(settings)
     boosters = {learner: covered for learner, covered in fits.items() if isinstance(learner, Boosted)}
-    tasks = [partial(boosted, boosters)] if boosters and parts else []
+    tasks = [partial(boosted, boosters, part) for part in parts if boosters]
     tasks += [
         partial(linear if isinstance(learner, Logistic) else forests, learner, covered, part)
         for learner, covered in fits.items()

@@ -20,7 +20,7 @@ from riskloom.functions.numbers import known
 from riskloom.functions.sql import literal, names, quote, text_array
 from riskloom.ml.matrix import deal_rows
 from riskloom.operators.encoding import Vocabulary
-from riskloom.operators.frames import per_column, select, unpivot, with_columns
+from riskloom.operators.frames import aggregate, per_column, select, unpivot, with_columns
 from riskloom.operators.ordering import top_rows
 from riskloom.operators.scaling import MedianFill
 from riskloom.sources import storage

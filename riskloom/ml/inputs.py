@@ -23,7 +23,13 @@ from riskloom.workspace import side_by_side
 
 FEATURES = "features"
 
-_MOMENTS = {"n": "count(*)", "mean": "avg(value)", "variance": "var_pop(value)", "low": "min(value)", "high": "max(value)"}
+_MOMENTS = {
+    "n": "count(*)",
+    "mean": "avg(value)",
+    "variance": "var_pop(value)",
+    "low": "min(value)",
+    "high": "max(value)",
+}
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,8 @@ class FraudModel:
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` and ``fraud_prediction``. Gaps, new levels and absent columns are fine."""
         prepared = self.inputs.prepare(with_columns(df, self._indicators(df.columns)))
-        return with_decision(select(self.classifier.with_probability(prepared, self.inputs), [*df.columns, PROBABILITY]))
+        scored = self.classifier.with_probability(prepared, self.inputs)
+        return with_decision(select(scored, [*df.columns, PROBABILITY]))
 
     def zeroed_features(self, columns: Collection[str]) -> list[str]:
         """The features that a table with these columns does not supply, and that are therefore 0."""

@@ -91,8 +91,12 @@ class Vocabulary(Learned):
 
     def with_active_indicators(self, df: DataFrame, name: str, separator: str) -> DataFrame:
         """Add a list of each row's indicators that are 1, as ``<column>_<level>``, by column name."""
-        active = [f"IF({quote(f'{c}_slot')} IS NULL, NULL, {literal(f'{c}_')} || {quote(c)})" for c in sorted(self.levels)]
-        return select(self.with_slots(df), df.columns, **{name: f"concat_ws({', '.join([literal(separator), *active])})"})
+        active = [
+            f"IF({quote(f'{column}_slot')} IS NULL, NULL, {literal(f'{column}_')} || {quote(column)})"
+            for column in sorted(self.levels)
+        ]
+        listed = f"concat_ws({', '.join([literal(separator), *active])})"
+        return select(self.with_slots(df), df.columns, **{name: listed})
 
 
 def indicator_names(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:

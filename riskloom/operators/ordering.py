@@ -105,8 +105,9 @@ def with_running_totals(df: DataFrame, order: str, totals: Sequence[RunningTotal
     range-partitioned and stored, which fixes slices that are balanced wherever the values cluster. Each
     is then summed by an ordinary window, led by one extra row with the subtotal of the slices before it.
     """
-    ranged = df.repartitionByRange(*map(quote, [*by, order]))
-    sliced = materialize(with_columns(ranged, {"_slice": "spark_partition_id()"}))
+    ranged = with_columns(df.repartitionByRange(*map(quote, [*by, order])), {"_part": "spark_partition_id()"})
+    # The renaming keeps a projection on top: Spark fails to plan a union of a bare checkpoint with itself.
+    sliced = materialize(ranged).withColumnRenamed("_part", "_slice")
     restarts = sorted({total.restart for total in totals if total.restart})
     piece = [*by, *restarts, "_slice"]
 

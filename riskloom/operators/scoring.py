@@ -93,7 +93,10 @@ def with_probability(df: DataFrame, model: SavedModel, supplied: Sequence[str],
         ]
         return with_columns(df, {name: sigmoid(f"{literal(model.intercept)} + {balanced_sum(terms)}")})
     trees = _trees(model)
-    links = {"forest": f"try_divide(_total, {len(trees.roots)})", "boosted": sigmoid(f"{literal(model.intercept)} + _total")}
+    links = {
+        "forest": f"try_divide(_total, {len(trees.roots)})",
+        "boosted": sigmoid(f"{literal(model.intercept)} + _total"),
+    }
     if model.family not in links:
         raise ValueError(f"Model {model.name!r} is of the unknown family {model.family!r}.")
     walked = df.withColumn("_total", leaf_total(trees, _input_array(model, supplied)))

@@ -80,8 +80,8 @@ class Trees(NamedTuple):
             if left != node:
                 feature = self.feature[node]
                 goes_left = (values[feature] >= self.low[node]) & (values[feature] <= self.high[node])
-                so_far = fits.get(feature, True)
-                pending += [(left, fits | {feature: so_far & goes_left}), (right, fits | {feature: so_far & ~goes_left})]
+                for child, goes_there in ((left, goes_left), (right, ~goes_left)):
+                    pending.append((child, fits | {feature: fits.get(feature, True) & goes_there}))
             elif fits:
                 by_baseline, by_row = np.split(np.array(list(fits.values())), [1], axis=1)
                 needed, barred = by_row > by_baseline, by_row < by_baseline

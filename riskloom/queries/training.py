@@ -123,7 +123,8 @@ def score_uploads_with_forest(spark: SparkSession, data_dir: str, candidates: Ca
 def score_incomplete_uploads(spark: SparkSession, data_dir: str, candidates: Candidates = CANDIDATES) -> DataFrame:
     """The records of every upload as scored by a saved logistic model, with 0 for the inputs that a file lacks."""
     data, output = open_folder(spark, data_dir), new_folder(spark, "incomplete")
-    if "skipped" in train.fit_model(spark, data.payments, output, "logistic", candidates, stored_inputs_only=True).report:
+    fit = train.fit_model(spark, data.payments, output, "logistic", candidates, stored_inputs_only=True)
+    if "skipped" in fit.report:
         scores = local_frame(spark, [], f"{SCORE_SCHEMA}, absent_features string, n_filled int")
     else:
         scores = score_any_uploads(spark, data.uploads, f"{output}/model", f"{output}/scoring").table

@@ -105,7 +105,8 @@ def _with_row_id(scan: DataFrame) -> DataFrame:
     """
     # Spark hands out file splits by size, so the increasing id alone is not file order.
     split = {"_path": "_metadata.file_path", "_split": "_metadata.file_block_start"}
-    placed, folder = with_columns(scan, split | {"_seen": "monotonically_increasing_id()"}), new_folder(scan.sparkSession, "csv")
+    placed = with_columns(scan, split | {"_seen": "monotonically_increasing_id()"})
+    folder = new_folder(scan.sparkSession, "csv")
     placed.write.parquet(folder)
     stored = scan.sparkSession.read.schema(placed.schema).parquet(folder)
 

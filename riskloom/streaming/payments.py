@@ -88,7 +88,9 @@ def _reached_from(touched: DataFrame) -> str:
     periods = ends | {end - span for end in ends}
     starts = sorted(period for period in periods if period - span not in periods)
     stops = sorted(period + span for period in periods if period + span not in periods)
-    ranges = [f"{TIMESTAMP} >= timestamp_micros({a}L) AND {TIMESTAMP} < timestamp_micros({b}L)" for a, b in zip(starts, stops)]
+    ranges = [
+        f"{TIMESTAMP} >= timestamp_micros({a}L) AND {TIMESTAMP} < timestamp_micros({b}L)" for a, b in zip(starts, stops)
+    ]
     return " OR ".join(ranges) or "FALSE"
 
 

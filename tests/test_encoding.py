@@ -32,7 +32,9 @@ def test_an_indicator_never_takes_the_name_of_another_column(spark):
 
 
 def test_any_number_of_levels_gets_slots_and_sparse_vectors(spark):
-    rows = spark.range(12_001).selectExpr("id", "int(id % 2) AS is_fraud", "IF(id < 12000, format_string('v%05d', id), NULL) AS c")
+    rows = spark.range(12_001).selectExpr(
+        "id", "int(id % 2) AS is_fraud", "IF(id < 12000, format_string('v%05d', id), NULL) AS c"
+    )
     vocabulary = Vocabulary.fit(rows, ["c"])
     slotted = vocabulary.with_slots(vocabulary.with_active_indicators(rows, "active", "|"))
     assert slotted.where("c_slot = id AND n_slots = 12000 AND active = 'c_' || c").count() == 12_000

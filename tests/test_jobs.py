@@ -50,10 +50,14 @@ def test_a_csv_export_is_ingested_from_the_command_line(spark, data, tmp_path, c
 def test_one_large_csv_file_with_its_own_time_formats_is_shared_by_many_tasks(spark, data, tmp_path, session_settings):
     session_settings({"spark.sql.files.maxPartitionBytes": "500"})
     times = ["01/02/2024 10:00", "13/02/2024 10:00", "1/2/2024 10:00", "01/02/1899 10:00", "2024-03-04"] * 40
-    (tmp_path / "a.csv").write_text("transaction_id,txn_timestamp\n" + "".join(f"{n},{at}\n" for n, at in enumerate(times, 1)))
+    (tmp_path / "a.csv").write_text(
+        "transaction_id,txn_timestamp\n" + "".join(f"{n},{at}\n" for n, at in enumerate(times, 1))
+    )
     options = (["MM/dd/yyyy HH:mm", "dd/MM/yyyy HH:mm"], CsvLayout(multi_line=False))
     assert len(read_as_stored(spark, f"{tmp_path}/a.csv", options[1]).inputFiles()) > 5
-    cleaned = as_pandas(ingest.ingest_export(spark, f"{tmp_path}/a.csv", data.dictionary, f"{tmp_path}/out", *options).table)
+    cleaned = as_pandas(
+        ingest.ingest_export(spark, f"{tmp_path}/a.csv", data.dictionary, f"{tmp_path}/out", *options).table
+    )
     assert list(cleaned.row_id) == list(cleaned.transaction_id.astype(int))
     expected = ["2024-01-02 10:00:00", "2024-02-13 10:00:00", "2024-03-04 00:00:00"] * 40
     assert list(cleaned.sort_values("row_id").txn_timestamp.astype(str)) == expected
@@ -64,7 +68,9 @@ def test_the_encoding_jobs_write_their_tables_and_what_decodes_them(spark, data,
     features.one_hot_encode(spark, data.payments, f"{tmp_path}/hot")
     encoded = pd.read_parquet(tmp_path / "hot").set_index("row_id").sort_index()
     levels = json.loads((tmp_path / "hot/_vocabulary.json").read_text())["levels"]["channel"]
-    assert encoded.filter(like="channel_").values.tolist() == [[int(c == level) for level in levels] for c in payments.channel]
+    assert encoded.filter(like="channel_").values.tolist() == [
+        [int(c == level) for level in levels] for c in payments.channel
+    ]
 
     features.label_encode(spark, data.payments, f"{tmp_path}/coded")
     codes = pd.read_parquet(tmp_path / "coded/codes/column_name=channel").set_index("level_code").level_value
@@ -74,7 +80,9 @@ def test_the_encoding_jobs_write_their_tables_and_what_decodes_them(spark, data,
 
 def test_scoring_the_history_reports_refused_models_and_writes_the_loss_curve(spark, data, tmp_path, monkeypatch):
     monkeypatch.setattr(evaluation, "new_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
-    scores, curve = evaluation.predict_with_saved_models(spark, data.root), evaluation.boosted_loss_by_round(spark, data.root)
+    scores, curve = evaluation.predict_with_saved_models(
+        spark, data.root
+    ), evaluation.boosted_loss_by_round(spark, data.root)
     report = json.loads((tmp_path / "predictions/_report.json").read_text())
     assert report["refused_models"] == ["legacy"]
     assert report["zeroed_features"].keys() == set(as_pandas(scores).model_name)

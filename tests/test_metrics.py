@@ -44,7 +44,11 @@ def test_models_rank_by_metric_then_name_with_nulls_last(spark):
 
 
 def test_metrics_do_not_depend_on_the_shuffle_partitions(spark, session_settings):
-    scored = spark.range(0, 3000, numPartitions=2).selectExpr("id % 700 / 700 AS fraud_probability", "int(id % 9 = 0) AS is_fraud")
+    scored = spark.range(0, 3000, numPartitions=2).selectExpr(
+        "id % 700 / 700 AS fraud_probability", "int(id % 9 = 0) AS is_fraud"
+    )
     few = metrics.evaluate(scored).first()
-    session_settings({"spark.sql.shuffle.partitions": "20000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    session_settings(
+        {"spark.sql.shuffle.partitions": "20000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    )
     assert metrics.evaluate(scored).first() == pytest.approx(few, rel=1e-12)

@@ -29,7 +29,9 @@ def test_all_five_behaviour_features_share_one_shuffle(spark, odd_dir):
 
 
 def test_no_window_frame_slides(spark, odd_dir):
-    starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([-\w]+)", plan(with_behaviour(read_history(spark, odd_dir))))
+    starts = re.findall(
+        r"specifiedwindowframe\(RangeFrame, ([-\w]+)", plan(with_behaviour(read_history(spark, odd_dir)))
+    )
     assert starts and set(starts) == {"unboundedpreceding"}
 
 

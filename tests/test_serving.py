@@ -19,13 +19,21 @@ from tests.tiny_models import TINY
 
 # Made-up payments of a customer whom the history knows.
 RECORDS = [
-    {"transaction_id": f"t{n}", "customer_id": "busy", "txn_timestamp": f"1970-01-0{n}", "fee": str(n), "channel": "web"}
+    {
+        "transaction_id": f"t{n}",
+        "customer_id": "busy",
+        "txn_timestamp": f"1970-01-0{n}",
+        "fee": str(n),
+        "channel": "web",
+    }
     for n in range(1, 5)
 ]
 
 
 def csv_file(columns=UNLABELLED_COLUMNS):
-    return "".join(odd_tables.csv_line(line) + "\n" for line in [columns, *([r.get(c) for c in columns] for r in RECORDS)])
+    return "".join(
+        odd_tables.csv_line(line) + "\n" for line in [columns, *([r.get(c) for c in columns] for r in RECORDS)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +55,9 @@ def test_a_stream_scores_a_file_as_the_batch_job_does(spark, odd_dir, model, tmp
     (tmp_path / "a.csv").write_text(csv_file())
     inputs = (f"{tmp_path}/*.csv", data.dictionary, model)
     batch = score.score_with_trained_model(spark, *inputs, f"{tmp_path}/batch", data.payments).table
-    stream = arrivals.score_arrivals_with_history(spark, *inputs, data.payments, f"{tmp_path}/out", f"{tmp_path}/progress")
+    stream = arrivals.score_arrivals_with_history(
+        spark, *inputs, data.payments, f"{tmp_path}/out", f"{tmp_path}/progress"
+    )
     assert batch.where("txn_count_7d > 4").count()
     assert_same_rows(stream.result(), batch)
 
@@ -85,7 +95,9 @@ def test_a_column_that_a_file_lacks_is_zero_while_a_gap_takes_the_median(spark,
     absent = sorted(set(trained.feature_names) - {"fee", "ip_risk_score"})
     assert set(zip(scores.absent_features, scores.n_filled)) == {(",".join(absent), 1)}
     assert result.report["incomplete_uploads"] == 2
-    spelled_out = pd.DataFrame({"fee": [1.0, 2.0, 3.0, 4.0], "ip_risk_score": trained.inputs.numeric["ip_risk_score"][0]})
+    spelled_out = pd.DataFrame(
+        {"fee": [1.0, 2.0, 3.0, 4.0], "ip_risk_score": trained.inputs.numeric["ip_risk_score"][0]}
+    )
     expected = trained.score(spark.createDataFrame(spelled_out.assign(**dict.fromkeys(absent, 0.0))))
     assert list(scores.fraud_probability) == pytest.approx(list(as_pandas(expected).fraud_probability))
 

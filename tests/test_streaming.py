@@ -104,8 +104,15 @@ def test_the_growing_history_has_one_order_however_files_are_batched(spark, odd_
     inbox.mkdir()
     # The first file to land was received last, and the other two land at the same instant.
     for upload_id, landed, received in [(1, 100, 9), (2, 200, 2), (3, 200, 1)]:
-        delivery = [upload_id, "a.csv", odd_tables.START + timedelta(received), csv_file((f"t{upload_id}", "2024-06-03"))]
-        pq.write_table(pa.table([[cell] for cell in delivery], schema=odd_tables.UPLOADS), inbox / f"{upload_id}.parquet")
+        delivery = [
+            upload_id,
+            "a.csv",
+            odd_tables.START + timedelta(received),
+            csv_file((f"t{upload_id}", "2024-06-03")),
+        ]
+        pq.write_table(
+            pa.table([[cell] for cell in delivery], schema=odd_tables.UPLOADS), inbox / f"{upload_id}.parquet"
+        )
         os.utime(inbox / f"{upload_id}.parquet", (landed, landed))
     locations = (str(inbox), data.dictionary, data.models, data.payments, f"{tmp_path}/out", f"{tmp_path}/progress")
     stream = arrivals.score_arrivals_with_history(spark, *locations, grow_history=True, pace=Pace(files_per_batch))
@@ -113,6 +120,8 @@ def test_the_growing_history_has_one_order_however_files_are_batched(spark, odd_
 
 
 def test_the_state_of_a_stream_is_off_the_heap_in_any_session(spark, odd_dir, tmp_path):
-    stream = payments.follow_export(spark.newSession(), DataFolder(odd_dir).export, f"{tmp_path}/out", f"{tmp_path}/progress")
+    stream = payments.follow_export(
+        spark.newSession(), DataFolder(odd_dir).export, f"{tmp_path}/out", f"{tmp_path}/progress"
+    )
     stream.result()
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()

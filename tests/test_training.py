@@ -60,10 +60,15 @@ def test_settings_that_differ_only_in_size_share_a_fit():
 
 
 def test_every_query_defaults_to_the_full_sizes():
-    defaults = [inspect.signature(query).parameters.get("candidates") for query in vars(training).values() if inspect.isfunction(query)]
+    defaults = [
+        inspect.signature(query).parameters.get("candidates")
+        for query in vars(training).values() if inspect.isfunction(query)
+    ]
     assert all(default.default in (CANDIDATES, default.empty) for default in defaults if default)
     logistic, forest, *boosters = (candidate.learner for candidate in CANDIDATES.values())
-    assert (logistic, forest.trees, [booster.rounds for booster in boosters]) == (Logistic(tolerance=1e-7), 150, [100, 100, 1000])
+    assert (
+        logistic, forest.trees, [booster.rounds for booster in boosters]
+    ) == (Logistic(tolerance=1e-7), 150, [100, 100, 1000])
     assert {setting.trees for setting in CANDIDATES["random_forest"].settings()} == {200, 300, 400}
     assert {setting.rounds for setting in CANDIDATES["boosted_balanced"].settings()} == {200, 300, 400}
 
@@ -138,7 +143,7 @@ def test_the_whole_path_resumes_after_a_stop_and_its_model_scores_uploads(spark,
     def run(candidates=forest):
         return end_to_end.train_from_export(spark, data.export, data.dictionary, output, candidates, ForestSize(2, 2))
 
-    def half_write(spark, source, folder):
+    def half_write(spark, source, folder, extra_inputs):
         spark.range(1).write.parquet(folder, "overwrite")
         raise RuntimeError("stop made up for the test")
 
@@ -160,7 +165,9 @@ def test_the_whole_path_resumes_after_a_stop_and_its_model_scores_uploads(spark,
     records = as_pandas(run_sql(uploads_sql.CLEAN_UPLOADS, odd_dir))
     scored = records.merge(as_pandas(scored.table), on=["upload_id", "line_no"], suffixes=("_sent", ""))
     assert scored.fraud_probability.between(0, 1).sum() == len(records)
-    assert scored.amount_usd_sent.isna().any() and scored.amount_usd.equals(scored.amount_usd_sent.fillna(scored.amount_usd))
+    assert scored.amount_usd_sent.isna().any() and scored.amount_usd.equals(
+        scored.amount_usd_sent.fillna(scored.amount_usd)
+    )
     assert scored.amount_usd.notna().all()
 
 
@@ -170,6 +177,10 @@ def test_the_test_labels_of_a_raw_export_influence_no_score(spark, odd_dir, tmp_
     flips = {row.row_id: str(1 - row.is_fraud) for row in scores.collect()}
     tables = odd_tables.all_tables()
     rows = [row | {"is_fraud": flips.get(row["row_id"], row["is_fraud"])} for row in tables["payments_raw"].to_pylist()]
-    flipped = odd_tables.write_folder(tmp_path, tables | {"payments_raw": pa.Table.from_pylist(rows, odd_tables.EXPORT)})
+    flipped = odd_tables.write_folder(
+        tmp_path, tables | {"payments_raw": pa.Table.from_pylist(rows, odd_tables.EXPORT)}
+    )
     assert flips
-    assert_same_rows(training.train_from_raw_export(spark, flipped, candidates), scores.withColumn("is_fraud", 1 - scores.is_fraud))
+    assert_same_rows(
+        training.train_from_raw_export(spark, flipped, candidates), scores.withColumn("is_fraud", 1 - scores.is_fraud)
+    )

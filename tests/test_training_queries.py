@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from riskloom.ml.learners import CANDIDATES
+from riskloom.ml.learners import CANDIDATES, resized
 from riskloom.queries import training, uploads_sql
 from riskloom.queries.shared_sql import EXPORT
 from tests import brute_force
@@ -13,6 +13,11 @@ from tests.support import as_pandas, as_rows, run_sql, runs
 from tests.tiny_models import TINY
 
 TREE_FITS = ("fit_random_forest", "fit_boosted_weighted", "fit_boosted_balanced", "fit_boosted_plain")
+# The whole jobs are tested with a short search; the comparison and each fit are tested at full size.
+BRIEF = resized(
+    {name: {"grid": {"depth": (4, 6)}} for name in ("random_forest", "boosted_weighted", "boosted_balanced")}
+    | {"boosted_plain": {"rounds": 100, "rate": 0.1}}
+)
 
 
 def sized(candidates, *names):
@@ -110,12 +115,12 @@ def test_the_winner_beats_the_upstream_score_on_the_validation_period(result, fo
     assert_beats_the_upstream_score(validation, as_pandas(result).query("is_best"))
 
 
-@runs(training.train_fraud_model, "sf0.1")
+@runs(partial(training.train_fraud_model, candidates=BRIEF), "sf0.1")
 def test_the_tuned_winner_beats_the_upstream_score_on_the_latest_payments(result, folder):
     assert_beats_the_upstream_score(brute_force.split_history(folder).query("split_name == 'test'"), as_pandas(result))
 
 
-@runs(training.train_from_raw_export, "sf0.1")
+@runs(partial(training.train_from_raw_export, candidates=BRIEF), "sf0.1")
 def test_the_model_of_the_raw_export_beats_the_upstream_score(result, folder):
     labelled = "SELECT row_id, is_fraud, risk_score_internal FROM kept WHERE is_fraud IN (0, 1)"
     rows = as_pandas(run_sql(f"WITH {EXPORT} {labelled} ORDER BY txn_timestamp, row_id", folder))

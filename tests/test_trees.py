@@ -102,7 +102,9 @@ def test_boosted_stumps_are_those_of_an_exhaustive_search(payments, training):
     for _ in range(25):
         chance = 1 / (1 + np.exp(-log_odds))
         gradient, curvature = weights * (chance - labels), weights * chance * (1 - chance)
-        left = max(sides, key=lambda side: sum(gradient[s].sum() ** 2 / (curvature[s].sum() + 1) for s in (side, ~side)))
+        left = max(
+            sides, key=lambda side: sum(gradient[s].sum() ** 2 / (curvature[s].sum() + 1) for s in (side, ~side))
+        )
         for side in (left, ~left):
             log_odds[side] -= 0.3 * gradient[side].sum() / (curvature[side].sum() + 1)
     assert list(rows.fraud_probability) == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
@@ -136,7 +138,10 @@ def test_seeded_fits_do_not_depend_on_the_cores_or_on_how_rows_are_stored(spark,
     def fitted(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         rows = spark.range(0, 100_000, numPartitions=cores).selectExpr(
-            "id AS row_id", "sin(id) AS a", "IF(id % 7 > 0, cos(3 * id), NULL) AS b", "int(hash(id) % 9 < sin(id)) AS is_fraud"
+            "id AS row_id",
+            "sin(id) AS a",
+            "IF(id % 7 > 0, cos(3 * id), NULL) AS b",
+            "int(hash(id) % 9 < sin(id)) AS is_fraud",
         )
         filled = ForestImputer.fit(rows, ["b"], ["a", "b"], [], ForestSize(2, 3)).transform(rows.where("row_id < 200"))
         return TrainingSet.prepare(rows, ["a", "b"]).fit(Forest(2, 3)).score(filled)
