@@ -5,30 +5,29 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import list_array, offsets_of, sliced, struct_array, text_udf
-from riskloom.llm.corpus import bytes_of, column, unused_name
+from riskloom.llm.arrays import list_array, offsets_of, struct_array, text_udf
+from riskloom.llm.corpus import column, text_of, unused_name
+from riskloom.llm.pre_tokens import split_pre_tokens
+from riskloom.llm.scratch import Scratch
+from riskloom.llm.word_counts import COUNTING_BYTES, commonest, count_words
 from riskloom.operators.frames import spread
 
-# How the published 50k byte-level vocabularies cut a text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-MAX_LEXICON_WORD_BYTES = 48
-
-_LOOKUP_BYTES = 4 << 20
+# Beyond this many pieces it pays to merge all occurrences of a pair in one step.
+_MANY_PIECES = 32
+# Any odd number will do; it spreads the pairs over the buckets of the rank map.
+_STRIDE = 2003
+# Leads the ids of a word that has no merges left.
+_DONE = -1
 
 
 @dataclass(frozen=True)
@@ -40,112 +39,114 @@ class BytePairCodec:
     """
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([code]) not in self.ranks for code in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
+    def load(cls, name: str, folder: str | None = None) -> BytePairCodec:
         """Read a file of ``<base64 piece> <rank>`` lines from a local folder, by default ``$TOKENIZER_DIR``."""
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}, pattern)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)})
 
     def encode(
-        self, docs: DataFrame, text: str = "text", output: str = "token_ids", lexicon_words: int = 500_000
+        self, docs: DataFrame, text: str = "text", output: str = "token_ids", lexicon_words: int = 1_000_000
     ) -> DataFrame:
-        """Add the token ids of each whole text. Each match of the pattern is merged on its own.
+        """Add the token ids of each whole text. Each match of ``SPLIT_PATTERN`` is merged on its own.
 
-        The corpus's distinct words are counted, and the ``lexicon_words`` commonest are merged once and
+        The corpus's distinct words are counted, and up to ``lexicon_words`` common ones are merged once and
         broadcast. Any other word is merged where it stands, by the same fold, so that number changes no
         result and texts are never shuffled. There are no special tokens. A null or empty text has no
-        tokens, bytes that are not UTF-8 read as U+FFFD, and no documents give no rows.
+        tokens, bytes that are not UTF-8 read as U+FFFD, repeated rows get the same ids, and no
+        documents give no rows.
         """
-        docs, pattern, name = spread(docs), self.pattern, unused_name(docs)
-        counts = docs.select(bytes_of(text).alias("text")).mapInArrow(
-            lambda batches: _count_words(batches, pattern), "word string, count long"
-        )
-        counts = counts.where(f"octet_length(word) <= {MAX_LEXICON_WORD_BYTES}").groupBy("word").agg(F.sum("count").alias("count"))
-        common = counts.orderBy(F.desc("count"), "word").limit(lexicon_words)
-        common = common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        lexicon = common.select("word", self.merge(F.col("word")).alias("ids")).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast([values.combine_chunks() for values in lexicon])
-
-        look_up = text_udf(
-            lambda texts: _look_up(texts, pattern, *shared.value), "runs array<array<int>>, gaps array<string>", _LOOKUP_BYTES
+        docs, context, name = spread(docs), docs.sparkSession.sparkContext, unused_name(docs)
+        content = F.make_valid_utf8(text_of(text)).cast("binary")
+        with Scratch(docs.sparkSession, "byte-pairs") as scratch:
+            counts = count_words(docs.select(content.alias("text")), lambda texts: split_pre_tokens(texts)[0])
+            # A word that occurs once is merged once either way.
+            common = commonest(scratch.store(counts.where("count > 1")).frame, lexicon_words)
+            dealt_out = common.repartition(context.defaultParallelism)
+            lexicon = dealt_out.select("word", self.merge(F.col("word")).alias("ids")).toArrow()
+        shared = context.broadcast([values.combine_chunks() for values in lexicon])
+
+        returns = "runs array<array<int>>, gaps array<binary>"
+        look_up = text_udf(lambda texts: _look_up(texts, *shared.value), returns, COUNTING_BYTES)
+        ids = F.zip_with(
+            F.col(name).runs,
+            F.col(name).gaps,
+            lambda run, gap: F.when(gap.isNull(), run).otherwise(F.concat(run, self.merge(gap))),
         )
-        looked_up, found = docs.withColumn(name, look_up(bytes_of(text))), F.col(name)
-        ids = F.zip_with(found.runs, found.gaps, lambda run, gap: F.when(gap.isNull(), run).otherwise(F.concat(run, self.merge(gap))))
-        return looked_up.withColumn(output, F.flatten(ids)).drop(name)
+        return docs.withColumn(name, look_up(content)).withColumn(output, F.flatten(ids)).drop(name)
 
     def merge(self, word: Column) -> Column:
-        """The token ids of one word: its bytes, with the best-ranked neighbours merged until none are left."""
-        return _let(self._rank_map(), lambda ranks: _fold(word, lambda piece: ranks[_bucket(piece, len(self.ranks))][piece]))
+        """The token ids of a binary word: its bytes, with the best-ranked neighbours merged until none are left."""
+        byte_ids = _literal([self.ranks[bytes([code])] for code in range(256)], "array<int>")
+        as_characters = F.split(F.decode(word, "ISO-8859-1"), "")
+        pieces = F.transform(as_characters, lambda byte: byte_ids[F.ascii(byte)])
+        return _fold(pieces, self._rank_lookup())
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. Null stays null; an id outside the vocabulary is an error."""
         by_rank = {rank: piece.hex() for piece, rank in self.ranks.items()}
         pieces = _literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<string>")
         unknown = F.raise_error("A token id is null or not in the vocabulary.")
-        found = F.transform(column(ids) if isinstance(ids, str) else ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown))
-        return F.unhex(F.array_join(found, ""))
+        ids = column(ids) if isinstance(ids, str) else ids
+        return F.unhex(F.array_join(F.transform(ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown)), ""))
 
-    def _rank_map(self) -> Column:
-        """Ranks by hexadecimal piece. Spark searches a map from the start, so it is cut into hash buckets."""
-        buckets = [{} for _ in range(_buckets(len(self.ranks)))]
-        for piece, rank in self.ranks.items():
-            name = piece.hex().upper()
-            buckets[crc32(name.encode()) % len(buckets)][name] = rank
-        return _literal(buckets, "array<map<string, int>>")
+    def _rank_lookup(self) -> Callable[[Column, Column], Column]:
+        """The rank of two tokens' joined bytes, or null, from a literal map.
 
+        Spark searches a map from its start, so this one is cut into buckets. There are at least as many
+        as ranks, so within a bucket the left token alone identifies a pair.
+        """
+        size = 1 << max(self.ranks.values()).bit_length()
+        buckets = [None] * size
+        for piece, rank in self.ranks.items():
+            for cut in range(1, len(piece)):
+                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
+                    left, right = self.ranks[piece[:cut]], self.ranks[piece[cut:]]
+                    bucket = (left * _STRIDE + right) % size
+                    buckets[bucket] = (buckets[bucket] or {}) | {left: rank}
+        ranks = _literal(buckets, "array<map<string, int>>")
+        return lambda left, right: ranks[(left * _STRIDE + right).bitwiseAND(size - 1)][left.cast("string")]
 
-def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Each step merges all occurrences of the best pair, so a word needs a step per distinct merge."""
 
-    def state(pieces: Column, done: bool) -> Column:
-        return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
+def _fold(pieces: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """Merge the best-ranked pair, the leftmost of equal ones, again and again."""
 
-    def merged(pieces: Column, ranks: Column, best: Column) -> Column:
-        marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "1").otherwise("0")), "")
-        # Mark i joins piece i to the one before it. Of overlapping pairs, as in "aaa", the left one wins.
+    def first_merged(ids: Column, ranks: Column) -> Column:
         return _let(
-            F.replace(marks, F.lit("11"), F.lit("10")).cast("binary"),
-            lambda joins: F.filter(
-                F.transform(
-                    pieces, lambda piece, at: F.when(_is_set(joins, at + 1), F.concat(piece, pieces[at + 1])).otherwise(piece)
-                ),
-                lambda piece, at: ~_is_set(joins, at),
-            ),
+            F.array_position(ranks, F.array_min(ranks)).cast("int"),
+            lambda at: F.concat(F.slice(ids, 1, at - 1), F.slice(ranks, at, 1), F.slice(ids, at + 2, _MANY_PIECES)),
         )
 
-    def step(pieces: Column) -> Column:
-        pair_ranks = F.transform(pieces, lambda piece, at: F.when(at > 0, _let(F.concat(pieces[at - 1], piece), rank_of)))
+    def all_merged(ids: Column, ranks: Column, best: Column) -> Column:
+        marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "L").otherwise("-")), "")
+        # A pair's left piece claims the next as its right piece, also where pairs overlap, as in "aaa".
+        roles = F.split(F.regexp_replace(marks, "L.", "LR"), "")
+        merged = F.zip_with(ids, roles, lambda id_, role: F.when(role == "L", best).when(role == "-", id_))
+        return F.filter(merged, lambda id_: id_.isNotNull())
+
+    def step(ids: Column) -> Column:
         return _let(
-            pair_ranks,
-            lambda ranks: _let(
-                F.array_min(ranks),
-                lambda best: F.when(best.isNull(), state(pieces, True)).otherwise(state(merged(pieces, ranks, best), False)),
-            ),
+            F.transform(ids, lambda left, at: rank_of(left, F.get(ids, at + 1))),
+            lambda ranks: F.when(F.array_min(ranks).isNull(), F.concat(F.array(F.lit(_DONE)), ids))
+            .when(F.size(ids) <= _MANY_PIECES, first_merged(ids, ranks))
+            .otherwise(_let(F.array_min(ranks), lambda best: all_merged(ids, ranks, best))),
         )
 
-    whole = F.hex(word)
-    start = F.when(rank_of(whole).isNotNull(), F.array(whole)).otherwise(F.regexp_extract_all(whole, F.lit(".."), 0))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.octet_length(word)),
-        state(start, False).cast("struct<pieces: array<string>, done: boolean>"),
-        lambda so_far, _: F.when(so_far.done, so_far).otherwise(step(so_far.pieces)),
-        lambda final: F.transform(final.pieces, rank_of),
-    )
+    def unless_done(ids: Column, _: Column) -> Column:
+        return F.when(ids[0] == _DONE, ids).otherwise(step(ids))
+
+    # A word of n bytes has fewer than n merges, so folding over its own bytes reaches the end.
+    return _let(pieces, lambda start: F.aggregate(start, start, unless_done, lambda ids: F.array_remove(ids, _DONE)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _is_set(marks: Column, at: Column) -> Column:
-    return F.substring(marks, at + 1, 1) == F.lit(b"1")
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -153,29 +154,9 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _buckets(pieces: int) -> int:
-    return pieces // 4
-
-
-def _bucket(piece: Column, pieces: int) -> Column:
-    return (F.crc32(piece) % _buckets(pieces)).cast("int")
-
-
-def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
-    find_all = regex.compile(pattern).findall
-    return (find_all(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())
-
-
-def _count_words(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _LOOKUP_BYTES):
-        counts = Counter(chain.from_iterable(_split(batch["text"], pattern)))
-        yield pa.record_batch({"word": pa.array(counts, pa.string()), "count": pa.array(counts.values(), pa.int64())})
-
-
-def _look_up(texts: pa.Array, pattern: str, known_words: pa.Array, known_ids: pa.Array) -> pa.Array:
+def _look_up(texts: pa.Array, known_words: pa.Array, known_ids: pa.Array) -> pa.Array:
     """Each text as ``runs`` of token ids, between which stand the ``gaps``: words that the lexicon lacks."""
-    split = [pa.array(words, pa.string()) for words in _split(texts, pattern)]
-    words, bounds = pa.concat_arrays(split), offsets_of([len(words) for words in split])
+    words, bounds = split_pre_tokens(texts)
     found = pc.index_in(words, known_words)
     ids, gaps = known_ids.take(found), np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
     ids_before = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())

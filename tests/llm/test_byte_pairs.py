@@ -3,19 +3,40 @@
 import hashlib
 import random
 import sys
+from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.byte_pairs import BytePairCodec
+from riskloom.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
 from tests.llm.support import documents, in_id_order, sample
 from tests.support import data_dir
 
 
 def encoder(codec):
-    return tiktoken.Encoding("test", pat_str=codec.pattern, mergeable_ranks=codec.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    return encoding.encode_ordinary
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text("  ''\n\xa0\u2003\x1cstrevmldSé1٣!😀", max_size=12), min_size=1, max_size=4))
+def test_words_are_the_matches_of_the_split_pattern(texts):
+    words, bounds = split_pre_tokens(pa.array(texts, pa.string()))
+    found = [[word.decode() for word in words[start:end].to_pylist()] for start, end in zip(bounds, bounds[1:])]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_all_short_texts_around_apostrophes_are_split_like_the_pattern():
+    texts = ["".join(letters) for letters in product("'sl \n!", repeat=6)]
+    words = split_pre_tokens(pa.array(texts))[0].to_pylist()
+    assert words == [word.encode() for text in texts for word in regex.findall(SPLIT_PATTERN, text)]
 
 
 def awkward_texts(codec):
