@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import binary_array, list_array, owners_of, sliced, struct_array, text_udf
+from riskloom.llm.arrays import binary_array, list_array, owners_of, struct_array, text_udf
 from riskloom.llm.corpus import Corpus
 from riskloom.llm.hidden_markov import MAX_SYMBOLS, SYMBOL, log10_likelihood, train
-from riskloom.llm.scratch import Scratch, keep
+from riskloom.llm.scratch import Scratch, Stored, keep
+from riskloom.llm.word_counts import COUNTING_BYTES, commonest, count_words
 from riskloom.llm.words import split_words
 
 # The symbols for the end of a text and for any rare word. Frequent words follow them.
 END, RARE, FIRST_WORD = 0, 1, 2
 MIN_SYMBOL_COUNT = 3
-MAX_BROADCAST_WORD_BYTES = 64
 
-_COUNTING_BYTES = 4 << 20
 _ENCODED = "symbols binary, n_known long, log_counts double, rare_log_counts double, n_rare long, others array<binary>"
 
 
@@ -41,9 +40,9 @@ def score_language(
     seen in training and ``train_tokens`` all training tokens. ``base_score`` is the log10 probability
     under add-one unigrams, as a yardstick for ``score``, the one under the hidden Markov model.
 
-    The ``states`` emit the ``symbol_words`` commonest words directly. All others share one symbol, whose
+    The ``states`` emit up to ``symbol_words`` common words directly. All others share one symbol, whose
     probability they divide by their add-one counts, with one share for any unseen word. Every word of
-    the corpus is counted: the counts of the ``broadcast_words`` commonest are broadcast and the rest
+    the corpus is counted: the counts of up to ``broadcast_words`` are broadcast and the rest
     are joined, so that number changes no result.
 
     A null text is empty and has just the end token. Repeated rows count each time and score alike.
@@ -55,50 +54,73 @@ def score_language(
     corpus = Corpus.pin(docs, held_out=F.lit(False) if held_out is None else held_out.eqNullSafe(True))
     with Scratch(spark, "language-model") as scratch:
         training = corpus.frame.where("NOT held_out").select(Corpus.bytes(text).alias("text"))
-        counts = training.mapInArrow(_count_words, "word binary, count long").groupBy("word")
-        counts = scratch.store(counts.agg(F.sum("count").alias("count")))
-        # No word is empty, so the empty word stands for the end.
-        tokens, ends = counts.frame.selectExpr("sum(count)", "sum(count) FILTER (WHERE length(word) = 0)").fillna(0).first()
-        head = counts.frame.where(f"length(word) BETWEEN 1 AND {MAX_BROADCAST_WORD_BYTES}")
-        head = head.orderBy(F.desc("count"), "word").limit(max(broadcast_words, symbol_words)).toArrow()
-        head_counts = head["count"].to_numpy()
-        own_symbols = min(symbol_words, int((head_counts >= MIN_SYMBOL_COUNT).sum()))
-
-        total_weight = tokens + counts.rows + 1
-        weights = np.concatenate([[ends + 1, 0], head_counts[:own_symbols] + 1])
-        weights[RARE] = max(1, total_weight - weights.sum())
-
-        shared = spark.sparkContext.broadcast((head["word"].combine_chunks(), np.log10(head_counts + 1), own_symbols))
-        encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, _COUNTING_BYTES)
+        counts = scratch.store(count_words(training, _tokens))
+        unigrams = _unigrams(counts, symbol_words, max(broadcast_words, symbol_words))
+
+        shared = spark.sparkContext.broadcast((unigrams.words, unigrams.log_counts, len(unigrams.weights) - FIRST_WORD))
+        encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, COUNTING_BYTES)
         encoded = corpus.frame.select("row", "held_out", encode(Corpus.bytes(text)).alias("encoded"))
         # Sequences of similar length advance together with the fewest steps.
         encoded = encoded.select("row", "held_out", "encoded.*").sortWithinPartitions(F.length("symbols"))
         encoded = scratch.store(encoded).frame
-        model = train(encoded.where("NOT held_out"), weights / weights.sum(), states, iterations)
-
-        looked_up = encoded.selectExpr("row", "explode(others) AS word").join(counts.for_join(), "word")
-        looked_up = looked_up.groupBy("row").agg(F.expr("count(*) AS n_joined"), F.expr("sum(log10(count + 1)) AS joined"))
-        scored = encoded.select(
-            *("row", "n_known", "n_rare", "log_counts", "rare_log_counts"),
-            F.expr(f"length(symbols) DIV {SYMBOL.itemsize} AS n_tokens"),
-            log10_likelihood(model, encoded).alias("likelihood"),
-        )
-        scores = scored.join(looked_up, "row", "left").fillna(0, ["n_joined", "joined"]).selectExpr(
-            "row",
-            "n_tokens",
-            f"n_known + n_joined + {int(ends > 0)} AS n_known",
-            f"{tokens}L AS train_tokens",
-            f"log_counts + joined + log10({ends + 1}) - n_tokens * log10({total_weight}) AS base_score",
-            f"likelihood + rare_log_counts + joined - n_rare * log10({weights[RARE]}) AS score",
-        )
-        scores = keep(scores, "language-scores").frame
+
+        model = train(encoded.where("NOT held_out"), unigrams.weights / unigrams.weights.sum(), states, iterations)
+        scores = keep(_scores(encoded, log10_likelihood(model, encoded), counts, unigrams), "language-scores").frame
     return Corpus.restore(corpus.joined(scores), F.struct("held_out", *scores.columns[1:]))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _COUNTING_BYTES):
-        yield pa.record_batch(pc.value_counts(split_words(batch["text"]).spellings()).flatten(), ["word", "count"])
-        yield pa.record_batch({"word": [b""], "count": [batch.num_rows]})
+class _Unigrams(NamedTuple):
+    """The bounded part of the counts.
+
+    These are the training tokens, the ends among them and the add-one total; the common words, commonest
+    first, with the log10 of their add-one counts; and the add-one count of each symbol.
+    """
+
+    tokens: int
+    ends: int
+    total_weight: int
+    words: pa.Array
+    log_counts: np.ndarray
+    weights: np.ndarray
+
+
+def _tokens(texts: pa.Array) -> pa.Array:
+    # No word is empty, so the empty word stands for the end.
+    return pa.concat_arrays([split_words(texts).spellings(), pa.repeat(b"", len(texts))])
+
+
+def _unigrams(counts: Stored, symbol_words: int, common_words: int) -> _Unigrams:
+    totals = counts.frame.selectExpr("sum(count) AS tokens", "sum(IF(length(word) = 0, count, 0)) AS ends")
+    tokens, ends = totals.fillna(0).first()
+    common = commonest(counts.frame, common_words).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    seen, total_weight = common["count"].to_numpy(), tokens + counts.rows + 1
+    has_symbol = seen > seen[symbol_words:].max(initial=MIN_SYMBOL_COUNT - 1)
+    weights = np.concatenate([[ends + 1, 0], seen[has_symbol] + 1])
+    weights[RARE] = max(1, total_weight - weights.sum())
+    return _Unigrams(tokens, ends, total_weight, common["word"].combine_chunks(), np.log10(seen + 1), weights)
+
+
+def _scores(encoded: DataFrame, likelihood: Column, counts: Stored, unigrams: _Unigrams) -> DataFrame:
+    """Complete the sums of ``_encode`` with the counts of the words that were not broadcast."""
+    others = encoded.selectExpr("row", "explode(others) AS word").join(counts.frame, "word")
+    others = others.groupBy("row").agg(F.expr("count(*) AS n_joined"), F.expr("sum(log10(count + 1)) AS joined"))
+    scored = encoded.select(
+        *("row", "n_known", "n_rare", "log_counts", "rare_log_counts"),
+        F.expr(f"length(symbols) DIV {SYMBOL.itemsize} AS n_tokens"),
+        likelihood.alias("likelihood"),
+    )
+    return (
+        scored.join(others, "row", "left")
+        .fillna(0, ["n_joined", "joined"])
+        .selectExpr(
+            "row",
+            "n_tokens",
+            f"n_known + n_joined + {int(unigrams.ends > 0)} AS n_known",
+            f"{unigrams.tokens}L AS train_tokens",
+            f"log_counts + joined + log10({unigrams.ends + 1}) - n_tokens * log10({unigrams.total_weight}) base_score",
+            f"likelihood + rare_log_counts + joined - n_rare * log10({unigrams.weights[RARE]}) AS score",
+        )
+    )
 
 
 def _encode(texts: pa.Array, head: pa.Array, log_counts: np.ndarray, own_symbols: int) -> pa.Array:
