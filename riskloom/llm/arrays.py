@@ -30,8 +30,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 
 def run_offsets(keys: np.ndarray) -> np.ndarray:
-    """Where the runs of equal keys begin, and where the last ends. There must be a key."""
-    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+    """Where the runs of equal keys begin, and where the last ends."""
+    is_edge = np.empty(len(keys) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(keys[1:], keys[:-1], is_edge[1:-1])
+    return is_edge.nonzero()[0]
 
 
 def sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:

@@ -23,8 +23,11 @@ from riskloom.llm.spill_queue import MAX_POP, SpillQueue
 # Positions of suffixes, and the common prefix of each with the one before it in the stream.
 Block = tuple[np.ndarray, np.ndarray]
 
-_PREFIX_BITS = 16
-MAX_PREFIX = (1 << _PREFIX_BITS) - 2
+# A queue entry has a common prefix in its low 16 bits, then a bit that marks a seed, then a position.
+_SEED, _POSITION_SHIFT = 1 << 16, 17
+MAX_PREFIX = _SEED - 2
+# Times count the suffixes of a scan from 0, and the empty suffix has -1.
+_NEVER = -2
 
 
 def sorted_suffixes(text: np.ndarray, limit: int, new_queue: Callable[[int], SpillQueue]) -> Iterator[Block]:
@@ -40,14 +43,16 @@ def sorted_suffixes(text: np.ndarray, limit: int, new_queue: Callable[[int], Spi
 
 
 def common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many symbols, up to ``most``, pairs of suffixes have in common, by comparing them."""
-    most = np.minimum(most, len(text) - np.maximum(left, right))
+    """How many symbols, up to ``most``, pairs of suffixes have in common, compared eight bytes at a time."""
+    most, stride = np.minimum(most, len(text) - np.maximum(left, right)), 8 // text.itemsize
+    eights = np.ndarray(len(text), "<u8", text.tobytes() + bytes(8), strides=text.itemsize)
     lengths, active, depth = np.zeros(len(left), np.int32), np.flatnonzero(most > 0), 0
     while len(active):
-        active = active[text[left[active] + depth] == text[right[active] + depth]]
-        lengths[active] = depth = depth + 1
-        active = active[most[active] > depth]
-    return lengths
+        difference = eights[depth:][left.take(active)] ^ eights[depth:][right.take(active)]
+        lengths[active] += np.bitwise_count(~difference & difference - 1) // (8 * text.itemsize)
+        depth += stride
+        active = active[(difference == 0) & (most.take(active) > depth)]
+    return np.minimum(lengths, np.maximum(most, 0))
 
 
 class _Level:
@@ -99,12 +104,9 @@ class _Level:
         number = np.full(len(text) // 2 + 1, -1, np.int32)
         number[valleys >> 1] = np.arange(len(valleys), dtype=np.int32)
         by_symbol = valleys[np.argsort(text[valleys], kind="stable")[::-1]]
-        order = np.concatenate(
-            [
-                number[at[(self.is_small[at] > self.is_small[at - 1]) & (at > 0)] >> 1]
-                for at, _ in self.induce(by_symbol, np.zeros(len(valleys), np.uint16), with_prefixes=False)
-            ]
-        )
+        is_valley = np.append(False, self.is_small[1:] > self.is_small[:-1])
+        induced = self.induce(by_symbol, np.zeros(len(valleys), np.uint16), with_prefixes=False)
+        order = np.concatenate([number.take(at.compress(is_valley.take(at)) >> 1) for at, _ in induced])
         positions, lengths = valleys[order], (np.diff(valleys, append=np.int32(len(text))) + 1)[order]
         most = lengths[1:] * (lengths[1:] == lengths[:-1])
         changes = np.cumsum(common_prefix(text, positions[1:], positions[:-1], most) != lengths[1:], dtype=np.int32)
@@ -116,8 +118,11 @@ class _Level:
         """All suffixes from the largest down, in the order that these descending valleys imply."""
         seeds = ((valleys[low : low + MAX_POP], shared[low : low + MAX_POP]) for low in range(0, len(valleys), MAX_POP))
         ascending = self._scan(seeds, np.bincount(self.text[valleys], minlength=self.symbols), False, with_prefixes)
-        large = ((at[keep], shared[keep]) for at, shared in _joined(ascending) if (keep := ~self.is_small[at]).any())
-        return _joined(self._scan(large, self.counts[0], True, with_prefixes))
+        return _joined(self._scan(map(self._large, _joined(ascending)), self.counts[0], True, with_prefixes))
+
+    def _large(self, block: Block) -> Block:
+        (large,) = (~self.is_small.take(block[0])).nonzero()
+        return block[0].take(large), block[1].take(large)
 
     def _scan(
         self, seeds: Iterable[Block], seed_counts: np.ndarray, small: bool, with_prefixes: bool
@@ -135,10 +140,11 @@ class _Level:
         queue = self.new_queue(int(induced_through[-1]) + remaining)
         for at, shared in seeds:
             at, shared, remaining = at[::-1].astype(np.int64), shared[::-1], remaining - len(at)
-            queue.push(induced_through[keys[at]] + remaining + np.arange(len(at)), at << _PREFIX_BITS | shared)
+            places = induced_through.take(keys.take(at)) + np.arange(remaining, remaining + len(at))
+            queue.push(places, at << _POSITION_SHIFT | _SEED | shared)
         if not small:
             # The empty suffix, which sorts first, induces the last one.
-            queue.push(heads[text[-1:]], np.array([len(text) - 1 << _PREFIX_BITS]))
+            queue.push(heads[text[-1:]], np.array([len(text) - 1 << _POSITION_SHIFT]))
             heads[text[-1]] += 1
         return self._drain(queue, keys, heads, small, with_prefixes)
 
@@ -146,24 +152,26 @@ class _Level:
         self, queue: SpillQueue, keys: np.ndarray, heads: np.ndarray, small: bool, with_prefixes: bool
     ) -> Iterator[Block]:
         """Pop everything. Each suffix pushes the one before it, if of the right kind, to the head of its bucket."""
-        induces = np.append(False, self.is_small[:-1] == small)
+        targets = np.full(len(keys), -1, np.min_scalar_type(-self.symbols))
+        np.copyto(targets[1:], keys[:-1], "unsafe", where=self.is_small[:-1] == small)
         prefixes = _Prefixes(self, small) if with_prefixes else None
         while len(popped := queue.pop()):
-            at = popped >> _PREFIX_BITS
-            shared = prefixes.of_popped(at, popped.astype(np.uint16)) if prefixes else np.zeros(len(at), np.uint16)
-            (sources,) = induces[at].nonzero()
+            at = popped >> _POSITION_SHIFT
+            shared = prefixes.of_popped(popped) if prefixes else np.zeros(len(at), np.uint16)
+            buckets = targets.take(at)
+            (sources,) = (buckets >= 0).nonzero()
             if len(sources):
-                packed = keys[at[sources] - 1].astype(np.int64) << 32 | sources
+                packed = buckets.take(sources).astype(np.int64) << 32 | sources
                 packed.sort()
                 buckets, sources = packed >> 32, packed & 0xFFFFFFFF
                 groups = run_offsets(buckets)
                 firsts, sizes = groups[:-1], groups[1:] - groups[:-1]
-                buckets = buckets[firsts]
-                entries = at[sources] - 1 << _PREFIX_BITS
+                buckets = buckets.take(firsts)
+                entries, places = at.take(sources) - 1 << _POSITION_SHIFT, heads.take(buckets)
                 if prefixes:
                     entries |= prefixes.of_induced(shared, sources, buckets, groups)
-                queue.push((heads[buckets] - firsts).repeat(sizes) + np.arange(len(sources)), entries)
-                heads[buckets] += sizes
+                queue.push((places - firsts).repeat(sizes) + np.arange(len(sources)), entries)
+                heads[buckets] = places + sizes
             if prefixes:
                 prefixes.advance(shared)
             yield at, shared
@@ -177,24 +185,21 @@ class _Prefixes:
     """
 
     def __init__(self, level: _Level, small: bool) -> None:
-        self.level, self.small, self.scanned = level, small, 0
-        self.previous = np.zeros(1, np.int64), np.zeros(1, np.uint16)
-        self.last_push = np.full(level.symbols, -1)
-        self.last_seen = np.full(level.limit + 1, -1)
+        self.level, self.scanned, self.previous = level, 0, np.array([_SEED])
+        self.last_push, self.last_seen = np.full(level.symbols, _NEVER), np.full(level.limit + 1, _NEVER)
+        if not small:
+            self.last_push[level.text[-1]] = -1
 
-    def of_popped(self, at: np.ndarray, carried: np.ndarray) -> np.ndarray:
+    def of_popped(self, popped: np.ndarray) -> np.ndarray:
         """Induced suffixes carry their own value, and seeds that of the next seed."""
-        level = self.level
-        at, carried = np.concatenate([self.previous[0], at]), np.concatenate([self.previous[1], carried])
-        self.previous = at[-1:], carried[-1:]
-        symbols, is_seed = level.text[at], level.is_small[at] != self.small
+        entries, self.previous = np.concatenate([self.previous, popped]), popped[-1:]
+        carried, is_seed = entries.astype(np.uint16), (entries & _SEED).astype(bool)
         shared = np.where(is_seed[1:], carried[:-1], carried[1:])
         # Where the kinds meet in a bucket, two suffixes share just a run of its symbol.
         (seams,) = (is_seed[1:] > is_seed[:-1]).nonzero()
-        shared[seams] = np.minimum(level.run[at[seams]], level.run[at[seams + 1]])
-        shared *= symbols[1:] == symbols[:-1]
-        if not self.scanned:
-            shared[0] = 0
+        text, run = self.level.text, self.level.run
+        before, after = entries.take(seams) >> _POSITION_SHIFT, popped.take(seams) >> _POSITION_SHIFT
+        shared[seams] = np.minimum(run.take(before), run.take(after)) * (text.take(before) == text.take(after))
         return shared
 
     def of_induced(
@@ -204,9 +209,11 @@ class _Prefixes:
         firsts = groups[:-1]
         minima = np.empty(len(sources), np.int64)
         minima[1:] = np.minimum.reduceat(np.concatenate([shared[1:], shared[:1]]), sources)[:-1]
-        earlier = np.maximum.accumulate(self.last_seen).searchsorted(self.last_push[buckets], "right")
-        minima[firsts] = np.minimum(earlier, np.minimum.accumulate(shared)[sources[firsts]])
-        self.last_push[buckets] = self.scanned + sources[groups[1:] - 1]
+        since = self.last_push.take(buckets)
+        earlier = np.maximum.accumulate(self.last_seen).searchsorted(since, "right")
+        earlier[since == _NEVER] = -1
+        minima[firsts] = np.minimum(earlier, np.minimum.accumulate(shared).take(sources.take(firsts)))
+        self.last_push[buckets] = self.scanned + sources.take(groups[1:] - 1)
         return np.minimum(minima + 1, self.level.limit)
 
     def advance(self, shared: np.ndarray) -> None:
