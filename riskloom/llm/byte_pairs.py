@@ -68,11 +68,10 @@ class BytePairCodec:
             # A word that occurs once is merged once either way.
             common = commonest(scratch.store(counts.where("count > 1")).frame, lexicon_words)
             dealt_out = common.repartition(context.defaultParallelism)
-            lexicon = dealt_out.select("word", self.merge(F.col("word")).alias("ids")).toArrow()
-        shared = context.broadcast([values.combine_chunks() for values in lexicon])
+            shared = context.broadcast(dealt_out.select("word", self.merge(F.col("word")).alias("ids")).toArrow())
 
         returns = "runs array<array<int>>, gaps array<binary>"
-        look_up = text_udf(lambda texts: _look_up(texts, *shared.value), returns, COUNTING_BYTES)
+        look_up = text_udf(lambda texts: _look_up(texts, shared.value), returns, COUNTING_BYTES)
         ids = F.zip_with(
             F.col(name).runs,
             F.col(name).gaps,
@@ -154,11 +153,12 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _look_up(texts: pa.Array, known_words: pa.Array, known_ids: pa.Array) -> pa.Array:
+def _look_up(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
     """Each text as ``runs`` of token ids, between which stand the ``gaps``: words that the lexicon lacks."""
     words, bounds = split_pre_tokens(texts)
-    found = pc.index_in(words, known_words)
-    ids, gaps = known_ids.take(found), np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    found = pc.index_in(words, lexicon["word"])
+    ids = lexicon["ids"].combine_chunks().take(found)
+    gaps = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
     ids_before = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
     runs = list_array(ids.flatten(), ids_before[np.sort(np.concatenate([bounds, gaps]))])
     gap_bounds = np.searchsorted(gaps, bounds)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -90,20 +91,40 @@ def fit_quality_model(
     and what is broadcast. Ids only connect labels with texts. Labels other than 0 and 1, null ids and
     wordless texts are ignored, several labels of one id are averaged, and repeated rows vote once.
     """
-    known = labels.where(column(label).isin(0, 1)).groupBy(column(doc_id).alias("id")).agg(F.avg(column(label)).alias("label"))
     texts = docs.select(column(doc_id).alias("id"), bytes_of(text).alias("text"))
-    chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_voters)
-    counted = spread(texts).join(F.broadcast(chosen), "id").select("id", "label", text_udf(_packed, "binary")("text").alias("terms"))
+    known = labels.where(column(label).isin(0, 1)).groupBy(column(doc_id).alias("id"))
+    known = known.agg(F.avg(column(label)).alias("label")).join(texts.select("id"), "id", "left_semi")
+    # Only the lowest lots can win, so the others need not meet in the one task that picks the voters.
+    lot = F.xxhash64("id") / 2.0**64 + 0.5
+    chosen = known.where(lot * known.count() <= 2 * max_voters + 100).orderBy(lot, "id").limit(max_voters)
+    counted = spread(texts).join(F.broadcast(chosen), "id")
+    counted = counted.select("id", "label", text_udf(_packed, "binary")("text").alias("terms"))
     sample = counted.distinct().orderBy(F.xxhash64("id", "terms"), "label").limit(max_voters).toArrow()
+    return _fit(sample, dimensions, neighbours)
 
-    frequencies = flat_bytes(sample["terms"].combine_chunks())[0].view(np.float16).reshape(-1, TERMS)
-    has_words = frequencies.any(axis=1)
-    frequencies, votes = frequencies[has_words], sample["label"].to_numpy()[has_words]
-    idf = 1 + np.log((1 + len(votes)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    blocks = np.array_split(frequencies, 1 + len(votes) // 1024)
-    gram = sum((weighted := _weighted(block, idf)).T @ weighted for block in blocks)
-    basis = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, : min(dimensions, len(votes))].copy()
-    return QualityModel(idf, basis, np.concatenate([embed(block, idf, basis) for block in blocks]), votes, neighbours)
+
+def _fit(sample: pa.Table, dimensions: int, neighbours: int) -> QualityModel:
+    """Work through the collected voters in small blocks, so that they are held only once."""
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield np.zeros((0, TERMS), np.float16), np.zeros(0)
+        for batch in sample.to_batches(BLOCK_ROWS):
+            frequencies = flat_bytes(batch["terms"])[0].view(np.float16).reshape(-1, TERMS)
+            has_words = frequencies.any(axis=1)
+            yield frequencies[has_words], batch["label"].to_numpy()[has_words]
+
+    labels = np.concatenate([own for _, own in blocks()])
+    idf = 1 + np.log((1 + len(labels)) / (1 + sum(np.count_nonzero(block, axis=0) for block, _ in blocks())))
+    gram = np.zeros((TERMS, TERMS), np.float32)
+    for block, _ in blocks():
+        weighted = _weighted(block, idf).astype(np.float32)
+        gram += weighted.T @ weighted
+
+    used = np.flatnonzero(gram.diagonal())
+    basis = np.zeros((TERMS, min(dimensions, len(labels), len(used))))
+    basis[used] = np.linalg.eigh(gram[np.ix_(used, used)]).eigenvectors[:, ::-1][:, : basis.shape[1]]
+    voters = np.concatenate([embed(block, idf, basis) for block, _ in blocks()])
+    return QualityModel(idf, basis, voters, labels, neighbours)
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:
@@ -113,7 +134,8 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
 
     classes = np.frombuffer(data.tobytes().translate(_CLASS_OF), np.uint8).astype(np.uint16)
     shapes = classes[:-2] << 6 | classes[1:-1] << 3 | classes[2:]
-    by_shape = [np.bincount(shapes[start : max(start, end - 2)], minlength=SHAPE_TERMS) for start, end in zip(origins, origins[1:])]
+    within_texts = (shapes[start : max(start, end - 2)] for start, end in zip(origins, origins[1:]))
+    by_shape = [np.bincount(own, minlength=SHAPE_TERMS) for own in within_texts]
 
     def count(text: np.ndarray, terms: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(text * width + terms, minlength=len(texts) * width).reshape(-1, width)
@@ -130,7 +152,7 @@ def _echoes(hashes: np.ndarray, text_of_word: np.ndarray) -> np.ndarray:
     pairs = mix(window_hashes(hashes, 2)[seconds - 1]) >> 32 << 32 | seconds.view(np.uint64)
     pairs.sort()
     words = (pairs & 0xFFFFFFFF).view(np.int64)
-    again = np.flatnonzero((pairs[1:] >> 32 == pairs[:-1] >> 32) & (text_of_word[words[1:]] == text_of_word[words[:-1]]))
+    again = np.flatnonzero((np.diff(pairs >> 32) == 0) & (np.diff(text_of_word[words]) == 0))
     echoes = np.zeros(len(hashes), np.int64)
     echoes[words[again + 1]] = np.minimum(np.frexp(words[again + 1] - words[again])[1], ECHO_TERMS - 1)
     return echoes
