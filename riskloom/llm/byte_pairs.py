@@ -7,18 +7,21 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import list_array, offsets_of, struct_array, text_udf
 from riskloom.llm.corpus import column, text_of, unused_name
 from riskloom.llm.pre_tokens import split_pre_tokens
-from riskloom.llm.scratch import Scratch
+from riskloom.llm.scratch import Scratch, keep
 from riskloom.llm.word_counts import COUNTING_BYTES, commonest, count_words
 from riskloom.operators.frames import spread
 
@@ -55,9 +58,11 @@ class BytePairCodec:
     ) -> DataFrame:
         """Add the token ids of each whole text. Each match of ``SPLIT_PATTERN`` is merged on its own.
 
-        The corpus's distinct words are counted, and up to ``lexicon_words`` common ones are merged once and
-        broadcast. Any other word is merged where it stands, by the same fold, so that number changes no
-        result and texts are never shuffled. There are no special tokens. A null or empty text has no
+        The corpus's distinct words are counted, and up to ``lexicon_words`` common ones are merged once,
+        into a file in the shared folder that every task reads. Any other word is merged where it stands,
+        by the same fold, so that number changes no result and texts are never shuffled.
+
+        There are no special tokens. A null or empty text has no
         tokens, bytes that are not UTF-8 read as U+FFFD, repeated rows get the same ids, and no
         documents give no rows.
         """
@@ -68,10 +73,11 @@ class BytePairCodec:
             # A word that occurs once is merged once either way.
             common = commonest(scratch.store(counts.where("count > 1")).frame, lexicon_words)
             dealt_out = common.repartition(context.defaultParallelism)
-            shared = context.broadcast(dealt_out.select("word", self.merge(F.col("word")).alias("ids")).toArrow())
+            merged = scratch.store(dealt_out.select("word", self.merge(F.col("word")).alias("ids")))
+            files = keep(merged.frame.coalesce(1), "lexicon").frame.inputFiles()
 
         returns = "runs array<array<int>>, gaps array<binary>"
-        look_up = text_udf(lambda texts: _look_up(texts, shared.value), returns, COUNTING_BYTES)
+        look_up = text_udf(_Lexicon(files).look_up, returns, COUNTING_BYTES)
         ids = F.zip_with(
             F.col(name).runs,
             F.col(name).gaps,
@@ -84,7 +90,7 @@ class BytePairCodec:
         byte_ids = _literal([self.ranks[bytes([code])] for code in range(256)], "array<int>")
         as_characters = F.split(F.decode(word, "ISO-8859-1"), "")
         pieces = F.transform(as_characters, lambda byte: byte_ids[F.ascii(byte)])
-        return _fold(pieces, self._rank_lookup())
+        return _fold(pieces, self._rank_lookup)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. Null stays null; an id outside the vocabulary is an error."""
@@ -94,6 +100,7 @@ class BytePairCodec:
         ids = column(ids) if isinstance(ids, str) else ids
         return F.unhex(F.array_join(F.transform(ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown)), ""))
 
+    @cached_property
     def _rank_lookup(self) -> Callable[[Column, Column], Column]:
         """The rank of two tokens' joined bytes, or null, from a literal map.
 
@@ -153,6 +160,24 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
+class _Lexicon:
+    """Stored words with their ids. A task reads them once, so they never pass through the application."""
+
+    def __init__(self, files: list[str]) -> None:
+        self._files, self._table = files, None
+
+    def look_up(self, texts: pa.Array) -> pa.Array:
+        if self._table is None:
+            self._table = pa.concat_tables(map(_read, self._files))
+        return _look_up(texts, self._table)
+
+
+def _read(uri: str) -> pa.Table:
+    store, path = fs.FileSystem.from_uri(uri)
+    with store.open_input_file(path) as file:
+        return pq.ParquetFile(file).read(use_threads=False)
+
+
 def _look_up(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
     """Each text as ``runs`` of token ids, between which stand the ``gaps``: words that the lexicon lacks."""
     words, bounds = split_pre_tokens(texts)
