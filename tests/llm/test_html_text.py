@@ -26,7 +26,8 @@ LAYOUTS = {
         <div class="share-bar">Share this</div></div><div class="left_sidebar">{prose(8, 80)}</div></div>""",
     "anonymous": f"""<div><div>{LINKS}</div><div>{prose(9, 9)}</div><div>{BODY}</div>
         <div><h3>More</h3>{LINKS}</div><div><span>{prose(8, 12)}</span></div></div>""",
-    "anonymous comments": f"<div><div>{BODY}</div><div><h3>6 remarks</h3>{REMARKS}</div></div><div>{prose(8, 40)}</div>",
+    "anonymous comments": f"""<div><div>{BODY}</div><div><h3>6 remarks</h3>{REMARKS}</div></div>
+        <div>{prose(8, 40)}</div>""",
     "in sections": f"<div>Site</div><div><section>{BODY.replace('<p>Short', '</section><section><p>Short')}</div>",
     "no container": f"<div>Site</div>{LINKS}{BODY}{LINKS}<div>Imprint</div>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br/>'.join(BLOCKS)}</div><div>Imprint</div>",
@@ -46,7 +47,8 @@ def test_only_the_article_is_extracted(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; un<em>bro</em>ken <a href=x>link</a><br>on<!-- x --></p><li>item"
+    page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; un<em>bro</em>ken "
+    page += "<a href=x>link</a><br>on<!-- x --></p><li>item"
     assert main_text(page) == "a&b <i> é😀 unbroken link on\n\nitem"
 
 
