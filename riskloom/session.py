@@ -32,9 +32,9 @@ STARTUP_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give a running session those ``RUNTIME_DEFAULTS`` that its owner has not set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
+    """Give a running session those ``defaults`` that its owner has not set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
