@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +26,7 @@ from riskloom.llm.pre_tokens import split_pre_tokens
 from riskloom.llm.scratch import Scratch, keep
 from riskloom.llm.word_counts import COUNTING_BYTES, commonest, count_words
 from riskloom.operators.frames import spread
+from riskloom.session import apply_defaults
 
 # Beyond this many pieces it pays to merge all occurrences of a pair in one step.
 _MANY_PIECES = 32
@@ -31,6 +34,8 @@ _MANY_PIECES = 32
 _STRIDE = 2003
 # Leads the ids of a word that has no merges left.
 _DONE = -1
+# Spark would spell out the whole vocabulary in every description of a plan, and it keeps those.
+_SHORT_PLANS = {"spark.sql.maxPlanStringLength": "200k"}
 
 
 @dataclass(frozen=True)
@@ -66,13 +71,15 @@ class BytePairCodec:
         tokens, bytes that are not UTF-8 read as U+FFFD, repeated rows get the same ids, and no
         documents give no rows.
         """
+        apply_defaults(docs.sparkSession, _SHORT_PLANS)
         docs, context, name = spread(docs), docs.sparkSession.sparkContext, unused_name(docs)
         content = F.make_valid_utf8(text_of(text)).cast("binary")
         with Scratch(docs.sparkSession, "byte-pairs") as scratch:
             counts = count_words(docs.select(content.alias("text")), lambda texts: split_pre_tokens(texts)[0])
             # A word that occurs once is merged once either way.
             common = commonest(scratch.store(counts.where("count > 1")).frame, lexicon_words)
-            dealt_out = common.repartition(context.defaultParallelism)
+            # Spark describes a plan anew after each of its shuffles, so the one with the rank map has none.
+            dealt_out = scratch.store(common.repartition(context.defaultParallelism)).frame
             merged = scratch.store(dealt_out.select("word", self.merge(F.col("word")).alias("ids")))
             files = keep(merged.frame.coalesce(1), "lexicon").frame.inputFiles()
 
@@ -100,6 +107,23 @@ class BytePairCodec:
         ids = column(ids) if isinstance(ids, str) else ids
         return F.unhex(F.array_join(F.transform(ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown)), ""))
 
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """``(left, right, merged)`` ids, for every token that merging can reach.
+
+        Wherever a token arises, its bytes have merged just as they would on their own. So of all the
+        pairs that spell it, only the last one of that run can ever be the best in a word.
+        """
+        for piece, rank in self.ranks.items():
+            parts = [piece[at : at + 1] for at in range(len(piece))]
+            while len(parts) > 2:
+                ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+                if (best := min(ranks)) == math.inf:
+                    break
+                at = ranks.index(best)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if len(parts) == 2:
+                yield self.ranks[parts[0]], self.ranks[parts[1]], rank
+
     @cached_property
     def _rank_lookup(self) -> Callable[[Column, Column], Column]:
         """The rank of two tokens' joined bytes, or null, from a literal map.
@@ -109,12 +133,9 @@ class BytePairCodec:
         """
         size = 1 << max(self.ranks.values()).bit_length()
         buckets = [None] * size
-        for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    left, right = self.ranks[piece[:cut]], self.ranks[piece[cut:]]
-                    bucket = (left * _STRIDE + right) % size
-                    buckets[bucket] = (buckets[bucket] or {}) | {left: rank}
+        for left, right, rank in self.merges():
+            bucket = (left * _STRIDE + right) % size
+            buckets[bucket] = (buckets[bucket] or {}) | {left: rank}
         ranks = _literal(buckets, "array<map<string, int>>")
         return lambda left, right: ranks[(left * _STRIDE + right).bitwiseAND(size - 1)][left.cast("string")]
 

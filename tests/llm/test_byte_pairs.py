@@ -59,6 +59,20 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name, lexicon_w
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
 
 
+def test_only_the_pair_that_merging_reaches_is_listed_for_a_token():
+    single = {bytes([code]): code for code in range(256)}
+    codec = BytePairCodec(single | {b"bc": 256, b"ab": 257, b"abc": 258, b"aa": 259, b"aaa": 260, b"xyz": 261})
+    a, b, c = b"abc"
+    assert list(codec.merges()) == [(b, c, 256), (a, b, 257), (a, 256, 258), (a, a, 259), (259, a, 260)]
+
+
+def test_every_piece_of_the_vocabulary_merges_into_its_own_token(spark):
+    codec = BytePairCodec.load(queries.VOCABULARY)
+    pieces = spark.createDataFrame(pa.table({"piece": list(codec.ranks), "rank": list(codec.ranks.values())}))
+    merged = pieces.repartition(8).select("rank", codec.merge(F.col("piece")).alias("ids")).toArrow()
+    assert merged["ids"].to_pylist() == [[rank] for rank in merged["rank"].to_pylist()]
+
+
 def test_the_query_digests_ids_and_decoded_bytes(spark):
     encode, expected = encoder(BytePairCodec.load(queries.VOCABULARY)), {}
     for doc in sample("documents"):
