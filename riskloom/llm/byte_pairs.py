@@ -72,13 +72,13 @@ class BytePairCodec:
         documents give no rows.
         """
         apply_defaults(docs.sparkSession, _SHORT_PLANS)
-        docs, context, name = spread(docs), docs.sparkSession.sparkContext, unused_name(docs)
+        context, name = docs.sparkSession.sparkContext, unused_name(docs)
         content = F.make_valid_utf8(text_of(text)).cast("binary")
         with Scratch(docs.sparkSession, "byte-pairs") as scratch:
-            counts = count_words(docs.select(content.alias("text")), lambda texts: split_pre_tokens(texts)[0])
+            counts = count_words(spread(docs).select(content.alias("text")), lambda texts: split_pre_tokens(texts)[0])
             # A word that occurs once is merged once either way.
             common = commonest(scratch.store(counts.where("count > 1")).frame, lexicon_words)
-            # Spark describes a plan anew after each of its shuffles, so the one with the rank map has none.
+            # Spark describes a plan anew after each of its shuffles, so none is added to those with the rank map.
             dealt_out = scratch.store(common.repartition(context.defaultParallelism)).frame
             merged = scratch.store(dealt_out.select("word", self.merge(F.col("word")).alias("ids")))
             files = keep(merged.frame.coalesce(1), "lexicon").frame.inputFiles()
