@@ -7,18 +7,20 @@ in its first document only.
 A passage that is pasted into the middle of a line, or runs over several short ones, is no line of
 its own and resembles none. Such passages are met by floating paragraphs: runs of words that begin
 where the words themselves say (winnowing), so that every copy of a passage yields the same ones.
-A floating paragraph has a single band, and only its identical copies are its cluster.
+A floating paragraph has a single band, and only its identical copies are its cluster. These are
+seeds: where the copies of one stop agreeing, every run beside it is compared too, which finds the
+very word at which each match ends.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +32,8 @@ from riskloom.llm.spans import SPANS, covered_bytes, cut_out, united
 from riskloom.llm.words import Sets, Words, mix, odd_constants, shingle_sets, split_words, window_hashes
 
 _POSTING = "row long, start int, end int, floating boolean, key long"
-_DESCRIPTION = "start int, end int, digest binary, buckets array<long>, payload array<long>"
+_DESCRIPTION = "start int, end int, digest binary, buckets array<long>, payload array<long>, before long, after long"
+_RUN = "start int, end int, digest binary"
 
 
 def remove_repeated_paragraphs(
@@ -52,7 +55,7 @@ def remove_repeated_paragraphs(
 
     A cluster stays in its document with the smallest id, null ids last, and goes from all others;
     of repeated rows one keeps it. Every passage of ``passage_words`` words that two documents share
-    is hit, and at most ``passage_words - min_words`` of its words survive at either end. ``spans`` are
+    goes whole from the later one, as does a shorter one in which a floating run matched. ``spans`` are
     the removed UTF-8 byte ranges and ``n_removed`` their bytes. Repeats within a single document stay.
     A null text stays null, an empty one empty, and no documents give no rows.
     """
@@ -61,11 +64,10 @@ def remove_repeated_paragraphs(
     exact = jaccard_at_least(threshold)
     paragraphs = Paragraphs(width, min_words, passage_words, *tune_bands(threshold, recall))
     corpus, content = Corpus.pin(docs), Corpus.bytes(text).alias("text")
+    ranked = [Corpus.rank(doc_id).alias("rank"), content]
     with Scratch(docs.sparkSession, "repeated-paragraphs") as scratch:
-        colliding = corpus.joined(_collisions(corpus.frame.select("row", content), paragraphs, scratch))
-        colliding = colliding.select(Corpus.rank(doc_id).alias("rank"), content, "hits")
-        schema = StructType([colliding.schema["rank"], *StructType.fromDDL(_DESCRIPTION)])
-        described = scratch.store(colliding.mapInArrow(paragraphs.describe, schema)).frame
+        colliding = _collisions(corpus.frame.select("row", content), paragraphs, scratch)
+        described = scratch.store(_reread(corpus, ranked, colliding, paragraphs.describe, _DESCRIPTION)).frame
         distinct = fold_copies(described, "buckets", "payload").withColumn("node", F.monotonically_increasing_id())
         distinct = scratch.store(distinct).frame
 
@@ -75,7 +77,9 @@ def remove_repeated_paragraphs(
 
         firsts = scratch.store(cluster_firsts(distinct, links, scratch).selectExpr("digest", "first.row AS keeper"))
         places = described.selectExpr("digest", "rank.row", "start", "end")
-        removals = look_up(places, firsts, ["digest"]).where("row != keeper").groupBy("row")
+        copies = look_up(places, firsts, ["digest"]).where("row != keeper").select("row", "start", "end")
+        fringes = scratch.store(_reread(corpus, ranked, _open_seeds(described, scratch), paragraphs.extend, _RUN)).frame
+        removals = copies.union(_later_copies(fringes, scratch)).groupBy("row")
         removals = removals.agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         removals = keep(removals.select("row", united(F.col("ranges")).alias("spans")), "paragraph-removals").frame
 
@@ -103,9 +107,35 @@ def _collisions(texts: DataFrame, paragraphs: Paragraphs, scratch: Scratch) -> D
         return scratch.store(shared.groupBy("row").agg(hits)).frame
 
 
+def _reread(corpus: Corpus, ranked: list[Column], hits: DataFrame, read: Callable, fields: str) -> DataFrame:
+    """Pass the ``rank`` and ``text`` of the rows with ``hits`` to ``read``, which gives ranks and ``fields``."""
+    texts = corpus.joined(hits).select(*ranked, "hits")
+    return texts.mapInArrow(read, StructType([texts.schema["rank"], *StructType.fromDDL(fields)]))
+
+
+def _open_seeds(described: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(row, hits)`` with the floating paragraphs beside which a match may end, and on which sides.
+
+    Where all copies go on alike they share a further seed, so that side needs no closer look.
+    """
+    seeds, sides = described.where("size(buckets) = 0"), ("before", "after")
+    differ = [F.expr(f"count({side}) < count(*) OR min({side}) != max({side}) AS {side}") for side in sides]
+    ends = seeds.groupBy("digest").agg(F.expr("min(rank.row) != max(rank.row) AS shared"), *differ)
+    ends = scratch.store(ends.where("shared AND (before OR after)").drop("shared"))
+    found = seeds.select("digest", "rank.row", "start").join(ends.for_join(), "digest")
+    return found.repartition("row").groupBy("row").agg(F.collect_list(F.struct("start", *sides)).alias("hits"))
+
+
+def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(row, start, end)`` of the runs that an earlier document has too."""
+    firsts = scratch.store(fold_copies(runs).where("copies > 1").selectExpr("digest", "first.row AS keeper"))
+    places = runs.select("digest", "rank.row", "start", "end").join(firsts.for_join(), "digest")
+    return places.where("row != keeper").select("row", "start", "end")
+
+
 @dataclass(frozen=True)
 class Paragraphs:
-    """The two passes over the texts: banding all paragraphs, and describing those that collided."""
+    """The passes over the texts: banding all paragraphs, describing those that collided, and finding their ends."""
 
     width: int
     min_words: int
@@ -135,7 +165,7 @@ class Paragraphs:
             )
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per paragraph in ``hits``. Lines come with their buckets and shingle sets."""
+        """One row per paragraph in ``hits``. Lines come with buckets and shingle sets, runs with surroundings."""
         for batch in sliced(batches, "text"):
             hits, text = batch["hits"].flatten(), owners_of(batch["hits"].offsets.to_numpy())
             hits = pa.Table.from_struct_array(hits).append_column("text", [text])
@@ -153,11 +183,43 @@ class Paragraphs:
                 if floating:
                     none = list_array(np.zeros(0, np.int64), np.zeros(len(first) + 1))
                     content = {"digest": self._run_digests(hashes, first), "buckets": none, "payload": none}
+                    content |= self._surroundings(words, hashes, text, first)
                 else:
                     sets = shingle_sets(hashes, first, end - first, self.width)
                     content = {"digest": sets.digests(), "buckets": own["bucket_distinct"], "payload": sets.as_lists()}
+                    content |= dict.fromkeys(("before", "after"), pa.nulls(len(first), pa.int64()))
                 yield from pa.table(place | content).to_batches()
 
+    def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per run that fits into one passage with a seed in ``hits``, on an open side of it."""
+        reach = self.passage_words - self.min_words
+        for batch in sliced(batches, "text"):
+            hits, text = batch["hits"].flatten(), owners_of(batch["hits"].offsets.to_numpy())
+            words, origins = split_words(batch["text"]), flat_bytes(batch["text"])[1]
+            start, before, after = (field.to_numpy(zero_copy_only=False) for field in hits.flatten())
+            seed = words.starts.searchsorted(origins[text] + start)
+            low = np.maximum(seed - reach * before, words.bounds[text])
+            high = np.minimum(seed + reach * after, words.bounds[text + 1] - self.min_words)
+            first = np.unique(ranges(low, high - low + 1))
+            text = np.searchsorted(words.bounds, first, "right") - 1
+            yield pa.record_batch(
+                {
+                    "rank": batch["rank"].take(text),
+                    "start": (words.starts[first] - origins[text]).astype(np.int32),
+                    "end": (words.ends(first + self.min_words - 1) - origins[text]).astype(np.int32),
+                    "digest": self._run_digests(words.hashes(), first),
+                }
+            )
+
+    def _surroundings(self, words: Words, hashes: np.ndarray, text: np.ndarray, first: np.ndarray) -> dict:
+        """Hashes of the words on either side of runs, as far as the next run may lie. Null if none need overlap."""
+        span = self.passage_words - self.min_words + 1
+        windows, sides = window_hashes(hashes, span).view(np.int64), {}
+        for side, begin in (("before", first - span), ("after", first + self.min_words)):
+            goes_on = (words.bounds[text] <= begin) & (begin + span <= words.bounds[text + 1]) & (span < self.min_words)
+            sides[side] = pa.array(windows[np.where(goes_on, begin, 0)], mask=~goes_on)
+        return sides
+
     def _run_digests(self, hashes: np.ndarray, firsts: np.ndarray) -> pa.Array:
         """Digests of floating paragraphs, each taken as the set of its words with their positions."""
         placed = mix(hashes[firsts[:, None] + np.arange(self.min_words)] + odd_constants(self.min_words))

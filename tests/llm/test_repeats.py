@@ -133,3 +133,21 @@ def test_every_passage_of_fifty_words_is_hit_wherever_it_stands(spark):
     for row, (before, _, after) in zip(rows[40:], parts[40:]):
         assert len(row.text.split()) - len(row.kept_text.split()) >= 36
         assert row.kept_text.startswith(before) and row.kept_text.endswith(after)
+
+
+@pytest.mark.parametrize("min_words", [36, 12])
+def test_shared_passages_and_exact_copies_go_whole(spark, min_words):
+    passages = [prose(n, 50 + 3 * n) for n in range(20)]
+    long = prose(99, 300).split()
+    # The first holder of a run has less of the passage around it than the later ones share.
+    passages += [*passages, " ".join(long[100:155]), *[" ".join(long[95:160])] * 2, *[" ".join(long)] * 2]
+    passages.append(" ".join(long[200:264]))
+    texts = [f"{prose(1000 + n, 150)} <{n} {passage} {n}> {prose(2000 + n, 150)}" for n, passage in enumerate(passages)]
+    texts += ["\n".join([prose(500, 3), prose(501, 70), prose(502, 4)])] * 2
+    rows, seen = in_id_order(remove_repeated_paragraphs(documents(spark, texts), min_words=min_words)), set()
+    for row in rows:
+        words = row.text.split()
+        gone = {at + n for at in range(len(words)) if tuple(words[at : at + 50]) in seen for n in range(50)}
+        assert row.kept_text.split() == [word for at, word in enumerate(words) if at not in gone]
+        seen |= shingles_of(row.text, 50)
+    assert rows[-1].kept_text == ""
