@@ -8,14 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, sliced, text_udf
+from riskloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, ranges, sliced, text_udf
+from riskloom.llm.scratch import Scratch
 
 # A sequence is a binary value of such symbols, and has at least one.
-SYMBOL = np.dtype("<u2")
-MAX_SYMBOLS = 1 << 16
+SYMBOL = np.dtype("<u4")
+MAX_SYMBOLS = 1 << 32
 
 # Sequences advance together in groups of about this many bytes.
 GROUP_BYTES = 4 << 20
@@ -31,6 +32,27 @@ class HiddenMarkovModel(NamedTuple):
     emission: np.ndarray
 
 
+class Tail(NamedTuple):
+    """Any number of further symbols, whose emissions stay in tables and are joined to where they occur.
+
+    ``symbols`` has each one's number ``symbol``, above all others, and its ``background`` probability.
+    ``places`` has the ``symbol`` that overrides a ``position`` of the sequence in ``row``.
+    """
+
+    symbols: DataFrame
+    places: DataFrame
+    scratch: Scratch
+
+
+class Fitted(NamedTuple):
+    """A ``HiddenMarkovModel``, and the ``places`` of its tail with an emission column per state."""
+
+    initial: np.ndarray
+    transition: np.ndarray
+    emission: np.ndarray
+    places: DataFrame | None
+
+
 class Lanes(NamedTuple):
     """Sequences laid out by time, longest first, so that one array operation advances them all.
 
@@ -98,40 +120,93 @@ def expected_counts(model: HiddenMarkovModel, sequences: pa.Array) -> HiddenMark
     return HiddenMarkovModel(posterior[: len(future)].sum(axis=0, dtype=float), moves * model.transition, emitted)
 
 
-def train(sequences: DataFrame, background: np.ndarray, states: int, iterations: int) -> HiddenMarkovModel:
+def train(
+    sequences: DataFrame, background: np.ndarray, states: int, iterations: int, tail: Tail | None = None
+) -> Fitted:
     """Fit a model to the binary column ``symbols``, with one pass over all of it per iteration.
 
-    ``background`` is a positive distribution over the symbols, towards which emissions are smoothed.
+    ``background``, together with that of the ``tail``, is a positive distribution over the symbols,
+    towards which emissions are smoothed. Every symbol of the tail must occur in ``sequences``.
     Random starts waste many passes on telling the states apart. Here every sequence begins in a state
     chosen by its commonest symbol, which separates languages and registers from the first pass.
     """
-    commonest = text_udf(lambda some: pa.array(_commonest(some)), "long")("symbols").alias("symbol")
-    leading = sequences.select(commonest).groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(states - 1)
-    state_of = np.full(len(background), states - 1)
-    for state, row in enumerate(leading.collect()):
-        state_of[row.symbol] = state
+    head, tasks = len(background), max(1, sequences.rdd.getNumPartitions())
+
+    def fit(placed: DataFrame, count: Callable[..., HiddenMarkovModel]) -> Fitted:
+        # Every task sends a table of counts, so the join must not add tasks.
+        return _maximize(*_summed(placed.coalesce(tasks), count, states, head, tail), background, tail)
+
+    def commonest(some: pa.Array, tails: pa.Array) -> pa.Array:
+        some, symbols, _ = _splice(some, tails, head)
+        return pa.array(symbols[_commonest(some)])
+
+    placed = _with_tails(sequences, tail and tail.places)
+    leading = placed.select(text_udf(commonest, "long", GROUP_BYTES)("symbols", "tail").alias("symbol"))
+    leading = leading.groupBy("symbol").count()
+    if tail:
+        # Storing frees the shuffle files of the join.
+        leading = tail.scratch.store(leading).frame
+    leading = leading.orderBy(F.desc("count"), "symbol").limit(states - 1)
+    assign = partial(_assigned_counts, [row.symbol for row in leading.collect()], states)
 
-    counts = _summed(sequences, partial(_assigned_counts, state_of, states), states, len(background))
     sticky = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
-    model = _maximize(counts, background)._replace(transition=sticky)
+    model = fit(placed, assign)._replace(transition=sticky)
     for _ in range(iterations):
-        shared = sequences.sparkSession.sparkContext.broadcast([part.astype(np.float32) for part in model])
-        counts = _summed(
-            sequences, lambda some: expected_counts(HiddenMarkovModel(*shared.value), some), states, len(background)
-        )
+        shared = sequences.sparkSession.sparkContext.broadcast([part.astype(np.float32) for part in model[:3]])
+
+        def expect(some: pa.Array, symbols: np.ndarray, entries: pa.Array) -> HiddenMarkovModel:
+            return expected_counts(_widened(HiddenMarkovModel(*shared.value), entries), some)
+
+        model = fit(_with_tails(sequences, model.places), expect)
         shared.destroy()
-        model = _maximize(counts, background)
     return model
 
 
-def log10_likelihood(model: HiddenMarkovModel, sequences: DataFrame) -> Column:
-    """``log10_likelihoods`` of the column ``symbols``."""
-    shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
+def with_likelihood(model: Fitted, sequences: DataFrame) -> DataFrame:
+    """Add ``likelihood``, the ``log10_likelihoods`` of the column ``symbols``."""
+    shared = sequences.sparkSession.sparkContext.broadcast(model[:3])
+
+    def score(some: pa.Array, tails: pa.Array) -> pa.Array:
+        head = HiddenMarkovModel(*shared.value)
+        some, _, entries = _splice(some, tails, len(head.emission))
+        return pa.array(log10_likelihoods(_widened(head, entries), some))
+
+    likelihood = text_udf(score, "double", GROUP_BYTES)("symbols", "tail")
+    return _with_tails(sequences, model.places).withColumn("likelihood", likelihood).drop("tail")
+
+
+def _state_names(states: int) -> list[str]:
+    return [f"state_{state}" for state in range(states)]
+
+
+def _with_tails(sequences: DataFrame, places: DataFrame | None) -> DataFrame:
+    """Add ``tail``, the list of each sequence's places."""
+    if places is None:
+        return sequences.withColumn("tail", F.array().cast("array<struct<position: int, symbol: long>>"))
+    entries = F.collect_list(F.struct(*places.drop("row").columns)).alias("tail")
+    joined = sequences.join(places.repartition("row").groupBy("row").agg(entries).hint("merge"), "row", "left")
+    # Sequences of similar length advance together with the fewest steps.
+    return joined.withColumn("tail", F.coalesce("tail", F.array())).sortWithinPartitions(F.length("symbols"))
 
-    def score(some: pa.Array) -> pa.Array:
-        return pa.array(log10_likelihoods(HiddenMarkovModel(*shared.value), some))
 
-    return text_udf(score, "double", GROUP_BYTES)("symbols")
+def _splice(sequences: pa.Array, tails: pa.Array, head: int) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Write the tails into their sequences, under consecutive numbers that follow the ``head`` symbols.
+
+    With them come the true symbol of every number, and one entry of the tails for each new number.
+    """
+    (data, origins), entries = flat_bytes(sequences), tails.flatten()
+    symbols, first, number = np.unique(entries.field("symbol").to_numpy(), return_index=True, return_inverse=True)
+    spliced, begins = data.view(SYMBOL).copy(), origins[owners_of(tails.offsets.to_numpy())] // SYMBOL.itemsize
+    spliced[begins + entries.field("position").to_numpy()] = head + number
+    return binary_array(spliced.view(np.uint8), origins), np.append(np.arange(head), symbols), entries.take(first)
+
+
+def _widened(model: HiddenMarkovModel, entries: pa.Array) -> HiddenMarkovModel:
+    """The model with the emissions of these entries of a tail after its own."""
+    if not len(entries):
+        return model
+    emission = np.stack([entries.field(name).to_numpy() for name in _state_names(len(model.initial))], axis=1)
+    return model._replace(emission=np.vstack([model.emission, emission]))
 
 
 def _commonest(sequences: pa.Array) -> np.ndarray:
@@ -143,39 +218,62 @@ def _commonest(sequences: pa.Array) -> np.ndarray:
     return np.minimum.reduceat(pairs % MAX_SYMBOLS - counts * MAX_SYMBOLS, firsts) % MAX_SYMBOLS
 
 
-def _assigned_counts(state_of: np.ndarray, states: int, sequences: pa.Array) -> HiddenMarkovModel:
+def _assigned_counts(
+    leading: list[int], states: int, sequences: pa.Array, symbols: np.ndarray, entries: pa.Array
+) -> HiddenMarkovModel:
     data, origins = flat_bytes(sequences)
-    state = state_of[_commonest(sequences)]
+    commonest, state = symbols[_commonest(sequences)], np.full(len(sequences), states - 1)
+    for own, symbol in enumerate(leading):
+        state[commonest == symbol] = own
     cells = data.view(SYMBOL) * np.int64(states) + state.repeat(np.diff(origins) // SYMBOL.itemsize)
-    emitted = np.bincount(cells, minlength=len(state_of) * states).reshape(-1, states)
+    emitted = np.bincount(cells, minlength=len(symbols) * states).reshape(-1, states)
     return HiddenMarkovModel(np.bincount(state, minlength=states), np.zeros((states, states)), emitted)
 
 
 def _summed(
-    sequences: DataFrame, count: Callable[[pa.Array], HiddenMarkovModel], states: int, symbols: int
-) -> HiddenMarkovModel:
-    """Add up counts within each partition and then across the cluster. Only the totals are collected."""
-    names = [f"state_{state}" for state in range(states)]
+    sequences: DataFrame, count: Callable[..., HiddenMarkovModel], states: int, head: int, tail: Tail | None
+) -> tuple[HiddenMarkovModel, DataFrame]:
+    """Add up counts within each partition and then across the cluster. Those of the tail stay a table."""
+    names, lines = _state_names(states), 1 + states + head
+
+    def as_batch(line: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"line": line} | dict(zip(names, counts.T.astype(np.float32))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + states + symbols, states))
+        total = np.zeros((lines, states))
         for batch in sliced(batches, "symbols", GROUP_BYTES):
-            total += np.vstack(count(batch["symbols"]))
+            some, symbols, entries = _splice(batch["symbols"], batch["tail"], head)
+            counts = np.vstack(count(some, symbols, entries))
+            total += counts[:lines]
+            yield as_batch(1 + states + symbols[head:], counts[lines:])
         used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"line": used} | dict(zip(names, total[used].T)))
+        yield as_batch(used, total[used])
 
-    schema = ", ".join(["line long", *(f"{name} double" for name in names)])
-    partial_sums = sequences.select("symbols").mapInArrow(add_up, schema)
-    sums = partial_sums.groupBy("line").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    total = np.zeros((1 + states + symbols, states))
-    total[sums["line"].to_numpy()] = np.stack([sums[name].to_numpy() for name in names], axis=1)
-    return HiddenMarkovModel(total[0], total[1 : 1 + states], total[1 + states :])
+    schema = ", ".join(["line long", *(f"{name} float" for name in names)])
+    partial_sums = sequences.select("symbols", "tail").mapInArrow(add_up, schema)
+    totals = [F.sum(name).cast("float").alias(name) for name in names]
+    sums = partial_sums.repartition("line").groupBy("line").agg(*totals)
+    if tail:
+        sums = tail.scratch.store(sums).frame
+    collected, total = sums.where(f"line < {lines}").toArrow(), np.zeros((lines, states))
+    total[collected["line"].to_numpy()] = np.stack([collected[name].to_numpy() for name in names], axis=1)
+    rest = sums.where(f"line >= {lines}").selectExpr(f"line - {1 + states} AS symbol", *names)
+    return HiddenMarkovModel(total[0], total[1 : 1 + states], total[1 + states :]), rest
 
 
-def _maximize(counts: HiddenMarkovModel, background: np.ndarray) -> HiddenMarkovModel:
+def _maximize(counts: HiddenMarkovModel, rest: DataFrame, background: np.ndarray, tail: Tail | None) -> Fitted:
     """Counts as probabilities. As in Witten-Bell smoothing, a state with many kinds of symbols expects more."""
-    emitted = counts.emission + np.outer(background, 1 + np.minimum(counts.emission, 1).sum(axis=0))
+    names, places = _state_names(len(counts.initial)), None
+    seen, kinds = counts.emission.sum(axis=0), 1 + np.minimum(counts.emission, 1).sum(axis=0)
+    if tail:
+        sums = rest.selectExpr(*(f"sum({name})" for name in names), *(f"sum(least({name}, 1))" for name in names))
+        seen, kinds = np.reshape(sums.first(), (2, -1)) + [seen, kinds]
+        chances = [
+            ((F.col(name) + F.col("background") * extra) / total).cast("float").alias(name)
+            for name, extra, total in zip(names, kinds.tolist(), (seen + kinds).tolist())
+        ]
+        emissions = rest.join(tail.symbols.hint("shuffle_hash"), "symbol").select("symbol", *chances)
+        places = tail.places.join(emissions.hint("shuffle_hash"), "symbol")
     initial, moves = counts.initial + 0.1, counts.transition + 0.1
-    return HiddenMarkovModel(
-        initial / initial.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0)
-    )
+    emission = (counts.emission + np.outer(background, kinds)) / (seen + kinds)
+    return Fitted(initial / initial.sum(), moves / moves.sum(axis=1, keepdims=True), emission, places)

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import binary_array, list_array, owners_of, struct_array, text_udf
 from riskloom.llm.corpus import Corpus
-from riskloom.llm.hidden_markov import MAX_SYMBOLS, SYMBOL, log10_likelihood, train
+from riskloom.llm.hidden_markov import MAX_SYMBOLS, SYMBOL, Tail, train, with_likelihood
 from riskloom.llm.scratch import Scratch, Stored, keep
-from riskloom.llm.word_counts import COUNTING_BYTES, commonest, count_words
+from riskloom.llm.word_counts import COUNTING_BYTES, MAX_COMMON_WORD_BYTES, commonest, count_words
 from riskloom.llm.words import split_words
 
 # The symbols for the end of a text and for any rare word. Frequent words follow them.
 END, RARE, FIRST_WORD = 0, 1, 2
 MIN_SYMBOL_COUNT = 3
 
-_ENCODED = "symbols binary, n_known long, log_counts double, rare_log_counts double, n_rare long, others array<binary>"
+_HAS_SYMBOL = f"length(word) > 0 AND count >= {MIN_SYMBOL_COUNT}"
+_ENCODED = (
+    "symbols binary, n_known long, log_counts double, rare_log_counts double, n_rare long, "
+    "others array<struct<position: int, word: binary>>"
+)
 
 
 def score_language(
@@ -30,7 +34,7 @@ def score_language(
     text: str = "text",
     states: int = 8,
     iterations: int = 3,
-    symbol_words: int = 30_000,
+    symbol_words: int = 300_000,
     broadcast_words: int = 300_000,
 ) -> DataFrame:
     """Add ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -40,10 +44,11 @@ def score_language(
     seen in training and ``train_tokens`` all training tokens. ``base_score`` is the log10 probability
     under add-one unigrams, as a yardstick for ``score``, the one under the hidden Markov model.
 
-    The ``states`` emit up to ``symbol_words`` common words directly. All others share one symbol, whose
-    probability they divide by their add-one counts, with one share for any unseen word. Every word of
-    the corpus is counted: the counts of up to ``broadcast_words`` are broadcast and the rest
-    are joined, so that number changes no result.
+    The ``states`` emit every word with ``MIN_SYMBOL_COUNT`` training occurrences directly, however many
+    there are. Rarer ones share one symbol, which teaches the states how often to expect a new word. They
+    divide its probability by their add-one counts, with one share for any unseen word. The emissions of
+    up to ``symbol_words`` and the counts of up to ``broadcast_words`` are broadcast and the rest are
+    joined, so these numbers change no result beyond rounding.
 
     A null text is empty and has just the end token. Repeated rows count each time and score alike.
     Without training rows every token is unknown, and no documents give no rows.
@@ -64,8 +69,10 @@ def score_language(
         encoded = encoded.select("row", "held_out", "encoded.*").sortWithinPartitions(F.length("symbols"))
         encoded = scratch.store(encoded).frame
 
-        model = train(encoded.where("NOT held_out"), unigrams.weights / unigrams.weights.sum(), states, iterations)
-        scores = keep(_scores(encoded, log10_likelihood(model, encoded), counts, unigrams), "language-scores").frame
+        others, tail = _join_others(encoded, counts, unigrams, scratch)
+        background = unigrams.weights / unigrams.symbol_weight
+        model = train(encoded.where("NOT held_out"), background, states, iterations, tail)
+        scores = keep(_scores(with_likelihood(model, encoded), others, unigrams), "language-scores").frame
     return Corpus.restore(corpus.joined(scores), F.struct("held_out", *scores.columns[1:]))
 
 
@@ -73,7 +80,7 @@ class _Unigrams(NamedTuple):
     """The bounded part of the counts.
 
     These are the training tokens, the ends among them and the add-one total; the common words, commonest
-    first, with the log10 of their add-one counts; and the add-one count of each symbol.
+    first, with the log10 of their add-one counts; and the add-one count of each broadcast symbol and of all symbols.
     """
 
     tokens: int
@@ -82,6 +89,7 @@ class _Unigrams(NamedTuple):
     words: pa.Array
     log_counts: np.ndarray
     weights: np.ndarray
+    symbol_weight: int
 
 
 def _tokens(texts: pa.Array) -> pa.Array:
@@ -90,35 +98,64 @@ def _tokens(texts: pa.Array) -> pa.Array:
 
 
 def _unigrams(counts: Stored, symbol_words: int, common_words: int) -> _Unigrams:
-    totals = counts.frame.selectExpr("sum(count) AS tokens", "sum(IF(length(word) = 0, count, 0)) AS ends")
-    tokens, ends = totals.fillna(0).first()
+    tokens, ends, word_weight = (
+        counts.frame.selectExpr(
+            "sum(count) AS tokens",
+            "sum(IF(length(word) = 0, count, 0)) AS ends",
+            f"sum(IF({_HAS_SYMBOL}, count + 1, 0)) AS word_weight",
+        )
+        .fillna(0)
+        .first()
+    )
     common = commonest(counts.frame, common_words).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     seen, total_weight = common["count"].to_numpy(), tokens + counts.rows + 1
     has_symbol = seen > seen[symbol_words:].max(initial=MIN_SYMBOL_COUNT - 1)
     weights = np.concatenate([[ends + 1, 0], seen[has_symbol] + 1])
-    weights[RARE] = max(1, total_weight - weights.sum())
-    return _Unigrams(tokens, ends, total_weight, common["word"].combine_chunks(), np.log10(seen + 1), weights)
-
-
-def _scores(encoded: DataFrame, likelihood: Column, counts: Stored, unigrams: _Unigrams) -> DataFrame:
+    weights[RARE] = max(1, total_weight - weights[END] - word_weight)
+    words, symbol_weight = common["word"].combine_chunks(), int(weights[:FIRST_WORD].sum()) + word_weight
+    return _Unigrams(tokens, ends, total_weight, words, np.log10(seen + 1), weights, symbol_weight)
+
+
+def _join_others(
+    encoded: DataFrame, counts: Stored, unigrams: _Unigrams, scratch: Scratch
+) -> tuple[DataFrame, Tail | None]:
+    """The ``row`` and ``count`` of each known token that ``_encode`` left open, and the symbols among them."""
+    is_long, head = F.length("word") > MAX_COMMON_WORD_BYTES, len(unigrams.weights)
+    words = counts.frame.where(_HAS_SYMBOL)
+    if head > FIRST_WORD:
+        words = words.where(is_long | (F.col("count") + 1 < int(unigrams.weights[-1])))
+    # The numbers go on in the order of the broadcast ones, so ties fall alike wherever those end.
+    words = words.orderBy(is_long, F.desc("count"), "word").withColumn("symbol", F.monotonically_increasing_id() + head)
+    words = scratch.store(words)
+    known = counts.frame.join(words.frame.drop("count").hint("shuffle_hash"), "word", "left")
+    others = encoded.selectExpr("row", "inline(others)").join(known.hint("shuffle_hash"), "word")
+    others = scratch.store(others.drop("word")).frame
+    symbols = words.frame.selectExpr("symbol", f"(count + 1) / {unigrams.symbol_weight} AS background")
+    return others, Tail(symbols, others.where("symbol IS NOT NULL").drop("count"), scratch) if words.rows else None
+
+
+def _scores(encoded: DataFrame, others: DataFrame, unigrams: _Unigrams) -> DataFrame:
     """Complete the sums of ``_encode`` with the counts of the words that were not broadcast."""
-    others = encoded.selectExpr("row", "explode(others) AS word").join(counts.frame, "word")
-    others = others.groupBy("row").agg(F.expr("count(*) AS n_joined"), F.expr("sum(log10(count + 1)) AS joined"))
+    others = others.groupBy("row").agg(
+        F.expr("count(*) AS n_joined"),
+        F.expr("count(symbol) AS n_tail"),
+        F.expr("sum(log10(count + 1)) AS joined"),
+        F.expr("sum(IF(symbol IS NULL, log10(count + 1), 0)) AS rare_joined"),
+    )
     scored = encoded.select(
-        *("row", "n_known", "n_rare", "log_counts", "rare_log_counts"),
+        *("row", "n_known", "n_rare", "log_counts", "rare_log_counts", "likelihood"),
         F.expr(f"length(symbols) DIV {SYMBOL.itemsize} AS n_tokens"),
-        likelihood.alias("likelihood"),
     )
     return (
         scored.join(others, "row", "left")
-        .fillna(0, ["n_joined", "joined"])
+        .fillna(0, ["n_joined", "n_tail", "joined", "rare_joined"])
         .selectExpr(
             "row",
             "n_tokens",
             f"n_known + n_joined + {int(unigrams.ends > 0)} AS n_known",
             f"{unigrams.tokens}L AS train_tokens",
             f"log_counts + joined + log10({unigrams.ends + 1}) - n_tokens * log10({unigrams.total_weight}) base_score",
-            f"likelihood + rare_log_counts + joined - n_rare * log10({unigrams.weights[RARE]}) AS score",
+            f"likelihood + rare_log_counts + rare_joined - (n_rare - n_tail) * log10({unigrams.weights[RARE]}) score",
         )
     )
 
@@ -128,7 +165,11 @@ def _encode(texts: pa.Array, head: pa.Array, log_counts: np.ndarray, own_symbols
     words = split_words(texts)
     spellings, text = words.spellings(), owners_of(words.bounds)
     ranks = pc.index_in(spellings, head).fill_null(len(head)).to_numpy()
-    logs, is_rare, others = np.append(log_counts, 0)[ranks], ranks >= own_symbols, np.flatnonzero(ranks == len(head))
+    logs, is_rare = np.append(log_counts, np.inf)[ranks], ranks >= own_symbols
+    # Words that may have a symbol in the tail pass as rare until the join tells.
+    others = np.flatnonzero(is_rare & (logs > np.log10(MIN_SYMBOL_COUNT + 0.5)))
+    logs[others] = 0
+    positions = (others - words.bounds[text[others]]).astype(np.int32)
     symbols = np.insert(np.where(is_rare, RARE, ranks + FIRST_WORD).astype(SYMBOL), words.bounds[1:], END)
     other_bounds = np.searchsorted(others, words.bounds)
     return struct_array(
@@ -137,5 +178,5 @@ def _encode(texts: pa.Array, head: pa.Array, log_counts: np.ndarray, own_symbols
         log_counts=np.bincount(text, logs, len(texts)).astype(float),
         rare_log_counts=np.bincount(text, logs * is_rare, len(texts)).astype(float),
         n_rare=np.bincount(text[is_rare], minlength=len(texts)),
-        others=list_array(spellings.take(others), other_bounds),
+        others=list_array(struct_array(position=positions, word=spellings.take(others)), other_bounds),
     )

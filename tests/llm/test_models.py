@@ -113,6 +113,17 @@ def test_joined_and_broadcast_counts_give_the_same_scores(spark):
         assert joined[3:] == pytest.approx(broadcast[3:])
 
 
+def test_words_beyond_the_broadcast_ones_have_emissions_of_their_own(spark):
+    texts = [" ".join(f"{n % 2}{word}" for word in prose(n, 200).split()) for n in range(30)]
+    docs = documents(spark, [*texts, *[f"{'w' * 500} " * 3] * 4, None])
+    scored = [
+        in_id_order(score_language(docs, F.col("doc_id") % 3 == 0, iterations=2, symbol_words=n, broadcast_words=n))
+        for n in (8, 9999)
+    ]
+    for joined, broadcast in zip(*scored):
+        assert joined[3:] == pytest.approx(broadcast[3:])
+
+
 def test_without_training_rows_nothing_is_known(spark):
     (row,) = score_language(documents(spark, ["some words"]), F.lit(True), iterations=1).collect()
     assert row[2:7] == (True, 3, 0, 0, 0) and -10 < row.score < 0
