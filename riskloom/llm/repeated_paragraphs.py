@@ -2,7 +2,7 @@
 
 Paragraphs are posted under the bands of their signatures. Those that collide are verified by the
 exact Jaccard similarity of their shingles, the verified links are clustered, and each cluster stays
-in its first document only.
+in its first document only. Lines too short to be paragraphs are joined with the short ones after them.
 
 A passage that is pasted into the middle of a line, or runs over several short ones, is no line of
 its own and resembles none. Such passages are met by floating paragraphs: runs of words that begin
@@ -32,8 +32,9 @@ from riskloom.llm.spans import SPANS, covered_bytes, cut_out, united
 from riskloom.llm.words import Sets, Words, mix, odd_constants, shingle_sets, split_words, window_hashes
 
 _POSTING = "row long, start int, end int, floating boolean, key long"
-_DESCRIPTION = "start int, end int, digest binary, buckets array<long>, payload array<long>, before long, after long"
-_RUN = "start int, end int, digest binary"
+_RANGE = "start int, end int"
+_RUN = f"{_RANGE}, digest binary"
+_DESCRIPTION = f"{_RUN}, buckets array<long>, payload array<long>, before long, after long, joined boolean"
 
 
 def remove_repeated_paragraphs(
@@ -53,6 +54,10 @@ def remove_repeated_paragraphs(
     ``width``-word shingles have a Jaccard similarity of ``threshold`` or more; the bands are tuned to
     find a pair at that very threshold with probability ``recall``.
 
+    Consecutive shorter lines count as one if they have ``min_words`` together, and so do the fewest
+    of them, from any line on, that have ``passage_words``. Such lines are cut from the first to the last
+    shingle that the kept copy has too, so that unrelated lines beside a copy stay.
+
     A cluster stays in its document with the smallest id, null ids last, and goes from all others;
     of repeated rows one keeps it. Every passage of ``passage_words`` words that two documents share
     goes whole from the later one, as does a shorter one in which a floating run matched. ``spans`` are
@@ -68,16 +73,22 @@ def remove_repeated_paragraphs(
     with Scratch(docs.sparkSession, "repeated-paragraphs") as scratch:
         colliding = _collisions(corpus.frame.select("row", content), paragraphs, scratch)
         described = scratch.store(_reread(corpus, ranked, colliding, paragraphs.describe, _DESCRIPTION)).frame
-        distinct = fold_copies(described, "buckets", "payload").withColumn("node", F.monotonically_increasing_id())
-        distinct = scratch.store(distinct).frame
+        # A cluster of lines is named by the digest of its first member.
+        named = F.col("rank").withField("cluster", F.expr("IF(size(buckets) > 0, digest, NULL)"))
+        distinct = fold_copies(described.withColumn("rank", named), "buckets", "payload")
+        distinct = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
 
         members = distinct.selectExpr("explode(buckets) AS bucket", "node", "payload", "copies AS centrality")
         contested = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
         links = spanning_links(scratch.store(members.join(contested.for_join(), "bucket")).frame, exact, scratch)
 
-        firsts = scratch.store(cluster_firsts(distinct, links, scratch).selectExpr("digest", "first.row AS keeper"))
-        places = described.selectExpr("digest", "rank.row", "start", "end")
-        copies = look_up(places, firsts, ["digest"]).where("row != keeper").select("row", "start", "end")
+        firsts = cluster_firsts(distinct, links, scratch).selectExpr("digest", "first.row AS keeper", "first.cluster")
+        firsts = scratch.store(firsts)
+        places = described.selectExpr("digest", "rank.row", "start", "end", "joined")
+        later = scratch.store(look_up(places, firsts, ["digest"]).where("row != keeper").drop("digest", "keeper")).frame
+        originals = _with_originals(later.where("joined"), described, firsts.frame, scratch)
+        trimmed = _reread(corpus, ranked, originals, paragraphs.trim, _RANGE).select("rank.row", "start", "end")
+        copies = later.where("NOT joined").select("row", "start", "end").union(trimmed)
         fringes = scratch.store(_reread(corpus, ranked, _open_seeds(described, scratch), paragraphs.extend, _RUN)).frame
         removals = copies.union(_later_copies(fringes, scratch)).groupBy("row")
         removals = removals.agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
@@ -113,6 +124,18 @@ def _reread(corpus: Corpus, ranked: list[Column], hits: DataFrame, read: Callabl
     return texts.mapInArrow(read, StructType([texts.schema["rank"], *StructType.fromDDL(fields)]))
 
 
+def _with_originals(copies: DataFrame, described: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(row, hits)`` with, per cluster, the ``ranges`` of these copies and the ``shingles`` of what stays."""
+    clusters = scratch.store(copies.select("cluster").distinct())
+    kept = scratch.store(firsts.join(clusters.for_join(), "cluster").withColumnRenamed("keeper", "row"))
+    shingles = described.select("digest", "rank.row", "payload").join(kept.for_join(), ["digest", "row"])
+    shingles = shingles.selectExpr("cluster", "explode(payload) AS shingle").groupBy("cluster")
+    shingles = scratch.store(shingles.agg(F.collect_set("shingle").alias("shingles")))
+    found = copies.groupBy("row", "cluster").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    found = found.join(shingles.for_join(), "cluster").groupBy("row")
+    return found.agg(F.collect_list(F.struct("ranges", "shingles")).alias("hits"))
+
+
 def _open_seeds(described: DataFrame, scratch: Scratch) -> DataFrame:
     """``(row, hits)`` with the floating paragraphs beside which a match may end, and on which sides.
 
@@ -133,6 +156,11 @@ def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
     return places.where("row != keeper").select("row", "start", "end")
 
 
+def _line_breaks(words: Words, data: np.ndarray) -> np.ndarray:
+    """The first word of every line that has any, and the end of the last."""
+    return np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
+
+
 @dataclass(frozen=True)
 class Paragraphs:
     """The passes over the texts: banding all paragraphs, describing those that collided, and finding their ends."""
@@ -171,8 +199,8 @@ class Paragraphs:
             hits = pa.Table.from_struct_array(hits).append_column("text", [text])
             hits = hits.group_by(["text", "start", "end", "floating"], use_threads=False)
             hits = hits.aggregate([("bucket", "distinct")])
-            words, origins = split_words(batch["text"]), flat_bytes(batch["text"])[1]
-            hashes = words.hashes()
+            words, (data, origins) = split_words(batch["text"]), flat_bytes(batch["text"])
+            hashes, breaks = words.hashes(), _line_breaks(words, data)
             for floating in (False, True):
                 own = hits.filter(hits["floating"].to_numpy() == floating)
                 text = own["text"].to_numpy()
@@ -188,6 +216,8 @@ class Paragraphs:
                     sets = shingle_sets(hashes, first, end - first, self.width)
                     content = {"digest": sets.digests(), "buckets": own["bucket_distinct"], "payload": sets.as_lists()}
                     content |= dict.fromkeys(("before", "after"), pa.nulls(len(first), pa.int64()))
+                next_line = breaks[breaks.searchsorted(first, "right")]
+                content["joined"] = (next_line < end) & (not floating)
                 yield from pa.table(place | content).to_batches()
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +241,23 @@ class Paragraphs:
                 }
             )
 
+    def trim(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each range in ``hits``, narrowed to its first and last shingle among those of the hit."""
+        for batch in sliced(batches, "text"):
+            words, origins = split_words(batch["text"]), flat_bytes(batch["text"])[1]
+            shingles, found = mix(window_hashes(words.hashes(), self.width)).view(np.int64), []
+            for hit, text in zip(batch["hits"].flatten(), owners_of(batch["hits"].offsets.to_numpy())):
+                edges = hit["ranges"].values.flatten()
+                first, end = (words.starts.searchsorted(origins[text] + edge.to_numpy()) for edge in edges)
+                inside = np.unique(ranges(first, end - first - self.width + 1))
+                shared = inside[np.isin(shingles[inside], hit["shingles"].values.to_numpy())]
+                low, high = shared.searchsorted(first), shared.searchsorted(end - self.width, "right")
+                first, last = shared[low[low < high]], shared[high[low < high] - 1] + self.width - 1
+                found.append(np.stack([np.full(len(first), text), words.starts[first], words.ends(last)]))
+            text, *edges = np.hstack(found)
+            start, end = ((edge - origins[text]).astype(np.int32) for edge in edges)
+            yield pa.record_batch({"rank": batch["rank"].take(text), "start": start, "end": end})
+
     def _surroundings(self, words: Words, hashes: np.ndarray, text: np.ndarray, first: np.ndarray) -> dict:
         """Hashes of the words on either side of runs, as far as the next run may lie. Null if none need overlap."""
         span = self.passage_words - self.min_words + 1
@@ -226,14 +273,22 @@ class Paragraphs:
         return Sets(placed.ravel(), self.min_words * np.arange(len(firsts) + 1)).digests()
 
     def _line_bands(self, words: Words, hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first word, length and key of every band of every line that is long enough."""
-        breaks = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
-        long = np.diff(breaks) >= self.min_words
-        first, length = breaks[:-1][long], np.diff(breaks)[long]
+        """The first word, length and key of every band of every line, or of joined ones, that is long enough."""
+        first, length = self._lines(_line_breaks(words, data), words.bounds)
         signatures = shingle_sets(hashes, first, length, self.width).signatures(self.bands * self.rows)
         keys = mix(signatures).reshape(-1, self.rows).sum(axis=1)
         return first.repeat(self.bands), length.repeat(self.bands), keys
 
+    def _lines(self, breaks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and length of long lines, of the stretches between them, and of passages within those."""
+        long = np.diff(breaks) >= self.min_words
+        edges = np.unique(np.concatenate([bounds, breaks[:-1][long], breaks[1:][long]]))
+        whole = np.diff(edges) >= self.min_words
+        begin = breaks[breaks + self.passage_words <= breaks[-1]]
+        end, stretch = breaks[breaks.searchsorted(begin + self.passage_words)], edges.searchsorted(begin, "right") - 1
+        part = (end <= edges[stretch + 1]) & (end - begin < np.diff(edges)[stretch])
+        return np.append(edges[:-1][whole], begin[part]), np.append(np.diff(edges)[whole], (end - begin)[part])
+
     def _floating(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first word and hash of each run that has the lowest hash within some passage."""
         runs, choices = mix(window_hashes(hashes, self.min_words)), self.passage_words - self.min_words + 1

@@ -151,3 +151,11 @@ def test_shared_passages_and_exact_copies_go_whole(spark, min_words):
         assert row.kept_text.split() == [word for at, word in enumerate(words) if at not in gone]
         seen |= shingles_of(row.text, 50)
     assert rows[-1].kept_text == ""
+
+
+def test_near_copies_made_of_short_lines_go_and_their_neighbours_stay(spark):
+    one, two = prose(1, 30), prose(2, 30)
+    copies = [f"{one}\n{two}", f"{edited(one, 28)}\n{two}", f"{one}\n\n{edited(two, 2)}"]
+    texts = [*copies[:2], "\n".join([prose(3, 20), prose(4, 2), copies[2], prose(5, 25)])]
+    rows = in_id_order(remove_repeated_paragraphs(documents(spark, texts)))
+    assert [row.kept_text for row in rows] == [texts[0], "", texts[2].replace(copies[2], "")]
