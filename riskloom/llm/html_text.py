@@ -2,8 +2,8 @@
 
 Parser events are folded into lines, one per block of text, so the layout of the source does not
 matter and no tree is built. A line's ratio is its prose over its tags. The ratios are smoothed with
-a Gaussian kernel and clustered into high and low. The content region is where the high lines of one
-element lie, together with the headings and short paragraphs that adjoin them there.
+a Gaussian kernel and clustered into high and low. The content is the page's main container and every
+other region of high lines, together with the headings and short paragraphs in their containers.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-PARAGRAPHS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 # Elements whose end tag may be left out, with the start tags that end them.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(
     ("td", "th"), {"td", "th", "tr"}
@@ -60,6 +61,8 @@ LOW_WEIGHT = 0.3
 OUTER_WEIGHT = 0.6
 # Prose counts this many times in an element that is marked as the article or has the headline.
 ARTICLE_WEIGHT = 5.0
+# Like containers that each open with a line of at most this many characters, not a heading, are signed comments.
+BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -229,7 +232,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         homes = {page.lines[at].container for at in inside if is_high[at]} | {article}
         content = [at for at in inside if page.lines[at].container in homes] or inside
         inside = [at for at in inside if content[0] <= at <= content[-1]]
-    return "\n\n".join(page.lines[at].text for at in inside)
+    eligible &= ~_comments(page, article)
+    regions = _regions(page, prose * eligible / tags, sigma) & eligible
+    regions[inside] = True
+    return "\n\n".join(page.lines[at].text for at in np.flatnonzero(regions))
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -270,6 +276,34 @@ def _furniture(blocks: list[Element], lengths: np.ndarray, linked: np.ndarray) -
     return np.cumsum(depth[:-1]) > 0
 
 
+def _comments(page: LineReader, article: Element) -> np.ndarray:
+    """The lines of reader comments that no name marks: like containers that each open with a byline."""
+    signed = defaultdict(list)
+    for block in page.blocks:
+        opening, holds_article = page.lines[block.first], block.first <= article.first < block.end
+        has_byline = len(opening.text) <= BYLINE_CHARS and opening.block.tag not in HEADINGS
+        if has_byline and block.end - block.first > 1 and not holds_article:
+            signed[block.container, block.tag, block.names].append(block)
+    depth = np.zeros(len(page.lines) + 1, int)
+    for block in (block for alike in signed.values() if len(alike) > 1 for block in alike):
+        depth[block.first] += 1
+        depth[block.end] -= 1
+    return np.cumsum(depth[:-1]) > 0
+
+
+def _regions(page: LineReader, ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """The lines that share a container, or a marked article, with a line of the high cluster."""
+    smoothed, marked = smooth(ratios, sigma), {}
+    for block in reversed(page.blocks):
+        if block.is_article or block.container in marked:
+            marked[block] = marked.get(block.container, block)
+    homes = [marked.get(line.container, line.container) for line in page.lines]
+    is_high = high_cluster(smoothed)
+    # A line that is high only through its neighbours starts no region.
+    chosen = {homes[at] for at in np.flatnonzero(is_high & (ratios > smoothed[~is_high].max(initial=0)))}
+    return np.array([home in chosen for home in homes])
+
+
 def _article(page: LineReader, mass: np.ndarray) -> Element:
     """The container that holds the most of ``mass`` most directly, widened to the whole of which it is a section."""
     held, has_headline, kinds = defaultdict(float), set(), Counter()

@@ -46,6 +46,13 @@ def test_only_the_article_is_extracted(layout):
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_every_region_of_dense_text_is_extracted(tag):
+    blocks = ["A headline", prose(1, 50), "A heading", prose(2, 85), prose(3, 85), "The end."]
+    page = '<{tag} class="intro"><h1>{}</h1><p>{}</p></{tag}><div class="text"><h2>{}</h2><p>{}<p>{}<p>{}</div>'
+    assert main_text(f"{LINKS}{page.format(*blocks, tag=tag)}<div>Imprint</div>") == "\n\n".join(blocks)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; un<em>bro</em>ken "
     page += "<a href=x>link</a><br>on<!-- x --></p><li>item"
