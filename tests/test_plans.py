@@ -94,3 +94,12 @@ def test_no_task_gets_a_customer_with_a_third_of_the_rows(spark, session_setting
     result = as_pandas(featured.selectExpr("*", "spark_partition_id() AS task"))
     assert result.task.value_counts().max() < 4_000
     assert result.distinct_devices_30d.max() == result.txn_count_24h.max() == 10_000
+
+
+def test_more_payments_make_more_window_tasks_and_not_larger_ones(spark, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "1"})
+    payments = spark.range(300_000).selectExpr("id % 50000 AS customer_id", "timestamp_micros(id) AS txn_timestamp")
+    featured = with_trailing(payments, "customer_id", BEHAVIOUR[:1])
+    result = as_pandas(featured.selectExpr("txn_count_24h", "spark_partition_id() AS task"))
+    assert result.task.value_counts().max() < 140_000
+    assert result.txn_count_24h.value_counts().to_dict() == dict.fromkeys(range(1, 7), 50_000)
