@@ -11,6 +11,7 @@ from riskloom.operators.features import BEHAVIOUR, BEHAVIOUR_FEATURES
 from riskloom.operators.frames import local_frame
 from riskloom.operators.trailing import with_trailing, within_reach
 from riskloom.operators.trailing_by_file import with_trailing_by_file
+from tests.test_plans import nodes
 
 SCHEMA = "id int, customer_id string, txn_timestamp timestamp, amount_usd double, device_id string, ip_address string"
 ALL_QUIET, SOME_BUSY, ALL_BUSY = 10**6, 60, 0
@@ -91,6 +92,32 @@ def test_a_file_sees_the_history_itself_and_in_turns_the_files_before(spark, arr
     assert features(result) == {row[0]: by_scanning(row, visible(row)) for row in new}
 
 
+@pytest.mark.parametrize("arrival", [None, "arrival"])
+def test_busy_and_quiet_keys_of_files_get_the_same_answers(spark, arrival):
+    new = [(*row, row[0] % 17 % 5 or None, row[0] % 17 or None) for row in random_rows(6, range(300))]
+    new += [new[1], (300, "a", None, 1.0, "d1", "i1", 1, 1)]
+    history = random_rows(5, range(100))
+
+    def expected(row):
+        if not (row[2] and row[7]):
+            return (0,) * 5
+        turns = [((other[6] or 0, other[7]), other) for other in new if other[2] and other[7]]
+        own = (row[6] or 0, row[7])
+        return by_scanning(row, history + [other for turn, other in turns if turn == own or (arrival and turn < own)])
+
+    files, past = local_frame(spark, new, f"{SCHEMA}, arrival int, file int"), local_frame(spark, history, SCHEMA)
+    result = with_trailing_by_file(files, past, "customer_id", BEHAVIOUR, "file", arrival, busy_rows=SOME_BUSY)
+    assert result.count() == len(new)
+    assert features(result) == {row[0]: expected(row) for row in new}
+
+
+def test_files_of_quiet_keys_need_no_join(spark):
+    files = local_frame(spark, [(*row, row[0] % 3) for row in random_rows(7, range(30))], f"{SCHEMA}, file int")
+    past = local_frame(spark, random_rows(8, range(30)), SCHEMA)
+    steps = nodes(with_trailing_by_file(files, past, "customer_id", BEHAVIOUR, "file"))
+    assert steps.count("Exchange") == 1 and not [step for step in steps if "Join" in step]
+
+
 def test_history_is_narrowed_to_what_new_rows_can_see(spark):
     times = {1: at(10, -1), 2: at(10), 3: at(40), 4: at(40, 1)}
     history = [(n, "a", time, 1.0, None, None) for n, time in times.items()] + [(5, "b", at(20), 1.0, None, None)]
