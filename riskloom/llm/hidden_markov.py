@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, ranges, sliced, text_udf
+from riskloom.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, sliced
 from riskloom.llm.scratch import Scratch
+from riskloom.llm.symbol_tail import PARCEL, SYMBOL, Tail, pack, unpack, visited
 
-# A sequence is a binary value of such symbols, and has at least one.
-SYMBOL = np.dtype("<u4")
 MAX_SYMBOLS = 1 << 32
 
 # Sequences advance together in groups of about this many bytes.
@@ -32,25 +32,13 @@ class HiddenMarkovModel(NamedTuple):
     emission: np.ndarray
 
 
-class Tail(NamedTuple):
-    """Any number of further symbols, whose emissions stay in tables and are joined to where they occur.
-
-    ``symbols`` has each one's number ``symbol``, above all others, and its ``background`` probability.
-    ``places`` has the ``symbol`` that overrides a ``position`` of the sequence in ``row``.
-    """
-
-    symbols: DataFrame
-    places: DataFrame
-    scratch: Scratch
-
-
 class Fitted(NamedTuple):
-    """A ``HiddenMarkovModel``, and the ``places`` of its tail with an emission column per state."""
+    """A ``HiddenMarkovModel``, and the ``parcels`` with the emissions of its tail."""
 
     initial: np.ndarray
     transition: np.ndarray
     emission: np.ndarray
-    places: DataFrame | None
+    parcels: DataFrame | None
 
 
 class Lanes(NamedTuple):
@@ -121,92 +109,76 @@ def expected_counts(model: HiddenMarkovModel, sequences: pa.Array) -> HiddenMark
 
 
 def train(
-    sequences: DataFrame, background: np.ndarray, states: int, iterations: int, tail: Tail | None = None
+    sequences: DataFrame,
+    background: np.ndarray,
+    states: int,
+    iterations: int,
+    tail: Tail | None = None,
+    total_weight: int = 1,
 ) -> Fitted:
     """Fit a model to the binary column ``symbols``, with one pass over all of it per iteration.
 
     ``background``, together with that of the ``tail``, is a positive distribution over the symbols,
-    towards which emissions are smoothed. Every symbol of the tail must occur in ``sequences``.
+    towards which emissions are smoothed. Every symbol of the tail must occur in ``sequences``, and its
+    background is its add-one count there over ``total_weight``.
     Random starts waste many passes on telling the states apart. Here every sequence begins in a state
     chosen by its commonest symbol, which separates languages and registers from the first pass.
     """
-    head, tasks = len(background), max(1, sequences.rdd.getNumPartitions())
+    head, wanted = len(background), tail and tail.wanted
+    sequences = sequences.select("block", "symbols") if tail else sequences.select("symbols")
 
-    def fit(placed: DataFrame, count: Callable[..., HiddenMarkovModel]) -> Fitted:
-        # Every task sends a table of counts, so the join must not add tasks.
-        return _maximize(*_summed(placed.coalesce(tasks), count, states, head, tail), background, tail)
+    def fit(parcels: DataFrame | None, width: int, count: Callable[..., HiddenMarkovModel]) -> Fitted:
+        add_up = partial(_block_counts, count, states, head, tail.shards if tail else 1)
+        schema = ", ".join(["line long", *(f"{name} float" for name in _state_names(states)), PARCEL])
+        sums = _summed(visited(sequences, parcels, width, add_up, schema), states, head, tail)
+        return _maximize(*sums, background, tail, total_weight)
 
-    def commonest(some: pa.Array, tails: pa.Array) -> pa.Array:
-        some, symbols, _ = _splice(some, tails, head)
-        return pa.array(symbols[_commonest(some)])
+    def commonest(batches: Iterable[pa.RecordBatch], further: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+        symbols = np.append(np.arange(head), further)
+        for batch in sliced(batches, "symbols", GROUP_BYTES):
+            yield pa.record_batch({"symbol": symbols[_commonest(batch["symbols"])]})
 
-    placed = _with_tails(sequences, tail and tail.places)
-    leading = placed.select(text_udf(commonest, "long", GROUP_BYTES)("symbols", "tail").alias("symbol"))
-    leading = leading.groupBy("symbol").count()
+    leading = visited(sequences, wanted, 0, commonest, "symbol long").groupBy("symbol").count()
     if tail:
-        # Storing frees the shuffle files of the join.
+        # Storing frees the shuffle files of the blocks.
         leading = tail.scratch.store(leading).frame
     leading = leading.orderBy(F.desc("count"), "symbol").limit(states - 1)
     assign = partial(_assigned_counts, [row.symbol for row in leading.collect()], states)
 
     sticky = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
-    model = fit(placed, assign)._replace(transition=sticky)
+    model = fit(wanted, 0, assign)._replace(transition=sticky)
     for _ in range(iterations):
         shared = sequences.sparkSession.sparkContext.broadcast([part.astype(np.float32) for part in model[:3]])
 
-        def expect(some: pa.Array, symbols: np.ndarray, entries: pa.Array) -> HiddenMarkovModel:
-            return expected_counts(_widened(HiddenMarkovModel(*shared.value), entries), some)
+        def expect(some: pa.Array, symbols: np.ndarray, emission: np.ndarray) -> HiddenMarkovModel:
+            return expected_counts(_widened(HiddenMarkovModel(*shared.value), emission), some)
 
-        model = fit(_with_tails(sequences, model.places), expect)
+        model = fit(model.parcels, states, expect)
         shared.destroy()
     return model
 
 
 def with_likelihood(model: Fitted, sequences: DataFrame) -> DataFrame:
-    """Add ``likelihood``, the ``log10_likelihoods`` of the column ``symbols``."""
+    """Replace the column ``symbols`` by ``likelihood``, its ``log10_likelihoods``."""
     shared = sequences.sparkSession.sparkContext.broadcast(model[:3])
 
-    def score(some: pa.Array, tails: pa.Array) -> pa.Array:
-        head = HiddenMarkovModel(*shared.value)
-        some, _, entries = _splice(some, tails, len(head.emission))
-        return pa.array(log10_likelihoods(_widened(head, entries), some))
+    def score(batches: Iterable[pa.RecordBatch], _: np.ndarray, emission: np.ndarray) -> Iterator[pa.RecordBatch]:
+        whole = _widened(HiddenMarkovModel(*shared.value), emission)
+        for batch in sliced(batches, "symbols", GROUP_BYTES):
+            likelihoods = pa.array(log10_likelihoods(whole, batch["symbols"]))
+            yield batch.drop_columns("symbols").append_column("likelihood", likelihoods)
 
-    likelihood = text_udf(score, "double", GROUP_BYTES)("symbols", "tail")
-    return _with_tails(sequences, model.places).withColumn("likelihood", likelihood).drop("tail")
+    schema = StructType([*sequences.drop("symbols").schema]).add("likelihood", "double")
+    return visited(sequences, model.parcels, len(model.initial), score, schema)
 
 
 def _state_names(states: int) -> list[str]:
     return [f"state_{state}" for state in range(states)]
 
 
-def _with_tails(sequences: DataFrame, places: DataFrame | None) -> DataFrame:
-    """Add ``tail``, the list of each sequence's places."""
-    if places is None:
-        return sequences.withColumn("tail", F.array().cast("array<struct<position: int, symbol: long>>"))
-    entries = F.collect_list(F.struct(*places.drop("row").columns)).alias("tail")
-    joined = sequences.join(places.repartition("row").groupBy("row").agg(entries).hint("merge"), "row", "left")
-    # Sequences of similar length advance together with the fewest steps.
-    return joined.withColumn("tail", F.coalesce("tail", F.array())).sortWithinPartitions(F.length("symbols"))
-
-
-def _splice(sequences: pa.Array, tails: pa.Array, head: int) -> tuple[pa.Array, np.ndarray, pa.Array]:
-    """Write the tails into their sequences, under consecutive numbers that follow the ``head`` symbols.
-
-    With them come the true symbol of every number, and one entry of the tails for each new number.
-    """
-    (data, origins), entries = flat_bytes(sequences), tails.flatten()
-    symbols, first, number = np.unique(entries.field("symbol").to_numpy(), return_index=True, return_inverse=True)
-    spliced, begins = data.view(SYMBOL).copy(), origins[owners_of(tails.offsets.to_numpy())] // SYMBOL.itemsize
-    spliced[begins + entries.field("position").to_numpy()] = head + number
-    return binary_array(spliced.view(np.uint8), origins), np.append(np.arange(head), symbols), entries.take(first)
-
-
-def _widened(model: HiddenMarkovModel, entries: pa.Array) -> HiddenMarkovModel:
-    """The model with the emissions of these entries of a tail after its own."""
-    if not len(entries):
-        return model
-    emission = np.stack([entries.field(name).to_numpy() for name in _state_names(len(model.initial))], axis=1)
-    return model._replace(emission=np.vstack([model.emission, emission]))
+def _widened(model: HiddenMarkovModel, emission: np.ndarray) -> HiddenMarkovModel:
+    """The model with the emissions of a block's further symbols after its own."""
+    return model._replace(emission=np.vstack([model.emission, emission])) if len(emission) else model
 
 
 def _commonest(sequences: pa.Array) -> np.ndarray:
@@ -219,7 +191,7 @@ def _commonest(sequences: pa.Array) -> np.ndarray:
 
 
 def _assigned_counts(
-    leading: list[int], states: int, sequences: pa.Array, symbols: np.ndarray, entries: pa.Array
+    leading: list[int], states: int, sequences: pa.Array, symbols: np.ndarray, emission: np.ndarray
 ) -> HiddenMarkovModel:
     data, origins = flat_bytes(sequences)
     commonest, state = symbols[_commonest(sequences)], np.full(len(sequences), states - 1)
@@ -230,50 +202,61 @@ def _assigned_counts(
     return HiddenMarkovModel(np.bincount(state, minlength=states), np.zeros((states, states)), emitted)
 
 
-def _summed(
-    sequences: DataFrame, count: Callable[..., HiddenMarkovModel], states: int, head: int, tail: Tail | None
-) -> tuple[HiddenMarkovModel, DataFrame]:
-    """Add up counts within each partition and then across the cluster. Those of the tail stay a table."""
-    names, lines = _state_names(states), 1 + states + head
-
-    def as_batch(line: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"line": line} | dict(zip(names, counts.T.astype(np.float32))))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((lines, states))
-        for batch in sliced(batches, "symbols", GROUP_BYTES):
-            some, symbols, entries = _splice(batch["symbols"], batch["tail"], head)
-            counts = np.vstack(count(some, symbols, entries))
-            total += counts[:lines]
-            yield as_batch(1 + states + symbols[head:], counts[lines:])
-        used = np.flatnonzero(total.any(axis=1))
-        yield as_batch(used, total[used])
-
-    schema = ", ".join(["line long", *(f"{name} float" for name in names)])
-    partial_sums = sequences.select("symbols", "tail").mapInArrow(add_up, schema)
+def _block_counts(
+    count: Callable[..., HiddenMarkovModel],
+    states: int,
+    head: int,
+    shards: int,
+    batches: Iterable[pa.RecordBatch],
+    further: np.ndarray,
+    emission: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    """The counts of some sequences: a row per ``line`` of the broadcast model, then parcels for the tail."""
+    lines, symbols = 1 + states + head, np.append(np.arange(head), further)
+    total = np.zeros((lines + len(further), states))
+    for batch in sliced(batches, "symbols", GROUP_BYTES):
+        for part, counts in zip(np.split(total, [1, 1 + states]), count(batch["symbols"], symbols, emission)):
+            part += counts
+    used, met = (np.flatnonzero(part.any(axis=1)) for part in np.split(total, [lines]))
+    rows = pa.table({"line": used} | dict(zip(_state_names(states), total[used].T.astype(np.float32))))
+    parcels = pack(further[met], total[lines + met], shards)
+    yield from pa.concat_tables([rows, parcels], promote_options="default").to_batches()
+
+
+def _summed(counts: DataFrame, states: int, head: int, tail: Tail | None) -> tuple[HiddenMarkovModel, DataFrame | None]:
+    """Add up ``_block_counts`` across the cluster. Those of the tail stay a table."""
+    names, total = _state_names(states), np.zeros((1 + states + head, states))
     totals = [F.sum(name).cast("float").alias(name) for name in names]
-    sums = partial_sums.repartition("line").groupBy("line").agg(*totals)
-    if tail:
-        sums = tail.scratch.store(sums).frame
-    collected, total = sums.where(f"line < {lines}").toArrow(), np.zeros((lines, states))
+    with Scratch(counts.sparkSession, "expected-counts") as scratch:
+        counts = scratch.store(counts).frame if tail else counts
+        rest = tail and tail.summed(counts.where("shard IS NOT NULL"), states)
+        sums = counts.where("line IS NOT NULL").select("line", *names).repartition("line").groupBy("line").agg(*totals)
+        collected = (scratch.store(sums).frame if tail else sums).toArrow()
     total[collected["line"].to_numpy()] = np.stack([collected[name].to_numpy() for name in names], axis=1)
-    rest = sums.where(f"line >= {lines}").selectExpr(f"line - {1 + states} AS symbol", *names)
     return HiddenMarkovModel(total[0], total[1 : 1 + states], total[1 + states :]), rest
 
 
-def _maximize(counts: HiddenMarkovModel, rest: DataFrame, background: np.ndarray, tail: Tail | None) -> Fitted:
+def _maximize(
+    counts: HiddenMarkovModel, rest: DataFrame | None, background: np.ndarray, tail: Tail | None, total_weight: int
+) -> Fitted:
     """Counts as probabilities. As in Witten-Bell smoothing, a state with many kinds of symbols expects more."""
-    names, places = _state_names(len(counts.initial)), None
+    states, parcels = len(counts.initial), None
     seen, kinds = counts.emission.sum(axis=0), 1 + np.minimum(counts.emission, 1).sum(axis=0)
+
+    def by_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "figures", GROUP_BYTES):
+            own = unpack(batch, states)[1].astype(float)
+            figures = {"seen": own.sum(axis=0), "kinds": np.minimum(own, 1).sum(axis=0)}
+            yield pa.record_batch({"state": np.arange(states)} | figures)
+
+    def smoothed(own: np.ndarray, towards: np.ndarray) -> np.ndarray:
+        return (own + np.outer(towards, kinds)) / (seen + kinds)
+
     if tail:
-        sums = rest.selectExpr(*(f"sum({name})" for name in names), *(f"sum(least({name}, 1))" for name in names))
-        seen, kinds = np.reshape(sums.first(), (2, -1)) + [seen, kinds]
-        chances = [
-            ((F.col(name) + F.col("background") * extra) / total).cast("float").alias(name)
-            for name, extra, total in zip(names, kinds.tolist(), (seen + kinds).tolist())
-        ]
-        emissions = rest.join(tail.symbols.hint("shuffle_hash"), "symbol").select("symbol", *chances)
-        places = tail.places.join(emissions.hint("shuffle_hash"), "symbol")
+        sums = rest.mapInArrow(by_state, "state long, seen double, kinds double").groupBy("state").sum("seen", "kinds")
+        seen, kinds = np.array(sorted(sums.collect())).T[1:] + [seen, kinds]
+        # Each occurrence is divided among the states, so a symbol's counts add up to its occurrences.
+        parcels = tail.sent(rest, states, lambda own: smoothed(own, (np.rint(own.sum(1, float)) + 1) / total_weight))
     initial, moves = counts.initial + 0.1, counts.transition + 0.1
-    emission = (counts.emission + np.outer(background, kinds)) / (seen + kinds)
-    return Fitted(initial / initial.sum(), moves / moves.sum(axis=1, keepdims=True), emission, places)
+    emission = smoothed(counts.emission, background)
+    return Fitted(initial / initial.sum(), moves / moves.sum(axis=1, keepdims=True), emission, parcels)

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import binary_array, list_array, owners_of, struct_array, text_udf
 from riskloom.llm.corpus import Corpus
-from riskloom.llm.hidden_markov import MAX_SYMBOLS, SYMBOL, Tail, train, with_likelihood
+from riskloom.llm.hidden_markov import MAX_SYMBOLS, train, with_likelihood
 from riskloom.llm.scratch import Scratch, Stored, keep
+from riskloom.llm.symbol_tail import SYMBOL, with_tail
 from riskloom.llm.word_counts import COUNTING_BYTES, MAX_COMMON_WORD_BYTES, commonest, count_words
 from riskloom.llm.words import split_words
 
 # The symbols for the end of a text and for any rare word. Frequent words follow them.
 END, RARE, FIRST_WORD = 0, 1, 2
 MIN_SYMBOL_COUNT = 3
+# Texts of up to this size in all form a block, which is sent the emissions of its words together.
+BLOCK_BYTES = 48 << 20
 
 _HAS_SYMBOL = f"length(word) > 0 AND count >= {MIN_SYMBOL_COUNT}"
 _ENCODED = (
@@ -58,20 +61,18 @@ def score_language(
     spark = docs.sparkSession
     corpus = Corpus.pin(docs, held_out=F.lit(False) if held_out is None else held_out.eqNullSafe(True))
     with Scratch(spark, "language-model") as scratch:
-        training = corpus.frame.where("NOT held_out").select(Corpus.bytes(text).alias("text"))
-        counts = scratch.store(count_words(training, _tokens))
-        unigrams = _unigrams(counts, symbol_words, max(broadcast_words, symbol_words))
-
-        shared = spark.sparkContext.broadcast((unigrams.words, unigrams.log_counts, len(unigrams.weights) - FIRST_WORD))
-        encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, COUNTING_BYTES)
-        encoded = corpus.frame.select("row", "held_out", encode(Corpus.bytes(text)).alias("encoded"))
-        # Sequences of similar length advance together with the fewest steps.
-        encoded = encoded.select("row", "held_out", "encoded.*").sortWithinPartitions(F.length("symbols"))
-        encoded = scratch.store(encoded).frame
-
-        others, tail = _join_others(encoded, counts, unigrams, scratch)
+        with Scratch(spark, "language-words") as words:
+            training = corpus.frame.where("NOT held_out").select(Corpus.bytes(text).alias("text"))
+            counts = words.store(count_words(training, _tokens))
+            unigrams = _unigrams(counts, symbol_words, max(broadcast_words, symbol_words))
+            encoded = words.store(_encoded(corpus, text, unigrams)).frame
+            others = scratch.store(_join_others(encoded, counts, unigrams, words)).frame
+            places = others.where("symbol IS NOT NULL").drop("count")
+            encoded, tail = with_tail(encoded.drop("others"), places, len(unigrams.weights), scratch)
+
         background = unigrams.weights / unigrams.symbol_weight
-        model = train(encoded.where("NOT held_out"), background, states, iterations, tail)
+        model = train(encoded.where("NOT held_out"), background, states, iterations, tail, unigrams.symbol_weight)
+        encoded = encoded.selectExpr("*", f"length(symbols) DIV {SYMBOL.itemsize} AS n_tokens")
         scores = keep(_scores(with_likelihood(model, encoded), others, unigrams), "language-scores").frame
     return Corpus.restore(corpus.joined(scores), F.struct("held_out", *scores.columns[1:]))
 
@@ -116,10 +117,19 @@ def _unigrams(counts: Stored, symbol_words: int, common_words: int) -> _Unigrams
     return _Unigrams(tokens, ends, total_weight, words, np.log10(seen + 1), weights, symbol_weight)
 
 
-def _join_others(
-    encoded: DataFrame, counts: Stored, unigrams: _Unigrams, scratch: Scratch
-) -> tuple[DataFrame, Tail | None]:
-    """The ``row`` and ``count`` of each known token that ``_encode`` left open, and the symbols among them."""
+def _encoded(corpus: Corpus, text: str, unigrams: _Unigrams) -> DataFrame:
+    """The ``row``, ``held_out`` and ``block`` of every text, and what ``_encode`` makes of it."""
+    context = corpus.frame.sparkSession.sparkContext
+    shared = context.broadcast((unigrams.words, unigrams.log_counts, len(unigrams.weights) - FIRST_WORD))
+    encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, COUNTING_BYTES)
+    block = text_udf(lambda _, rows: pa.repeat(rows[0], len(rows)), "long", BLOCK_BYTES)(Corpus.bytes(text), "row")
+    encoded = corpus.frame.select("row", "held_out", block.alias("block"), encode(Corpus.bytes(text)).alias("encoded"))
+    # Sequences of similar length advance together with the fewest steps.
+    return encoded.select("row", "held_out", "block", "encoded.*").sortWithinPartitions(F.length("symbols"))
+
+
+def _join_others(encoded: DataFrame, counts: Stored, unigrams: _Unigrams, scratch: Scratch) -> DataFrame:
+    """The place and ``count`` of each known token that ``_encode`` left open, and its ``symbol`` if it has one."""
     is_long, head = F.length("word") > MAX_COMMON_WORD_BYTES, len(unigrams.weights)
     words = counts.frame.where(_HAS_SYMBOL)
     if head > FIRST_WORD:
@@ -128,10 +138,7 @@ def _join_others(
     words = words.orderBy(is_long, F.desc("count"), "word").withColumn("symbol", F.monotonically_increasing_id() + head)
     words = scratch.store(words)
     known = counts.frame.join(words.frame.drop("count").hint("shuffle_hash"), "word", "left")
-    others = encoded.selectExpr("row", "inline(others)").join(known.hint("shuffle_hash"), "word")
-    others = scratch.store(others.drop("word")).frame
-    symbols = words.frame.selectExpr("symbol", f"(count + 1) / {unigrams.symbol_weight} AS background")
-    return others, Tail(symbols, others.where("symbol IS NOT NULL").drop("count"), scratch) if words.rows else None
+    return encoded.selectExpr("block", "row", "inline(others)").join(known.hint("shuffle_hash"), "word").drop("word")
 
 
 def _scores(encoded: DataFrame, others: DataFrame, unigrams: _Unigrams) -> DataFrame:
@@ -142,10 +149,7 @@ def _scores(encoded: DataFrame, others: DataFrame, unigrams: _Unigrams) -> DataF
         F.expr("sum(log10(count + 1)) AS joined"),
         F.expr("sum(IF(symbol IS NULL, log10(count + 1), 0)) AS rare_joined"),
     )
-    scored = encoded.select(
-        *("row", "n_known", "n_rare", "log_counts", "rare_log_counts", "likelihood"),
-        F.expr(f"length(symbols) DIV {SYMBOL.itemsize} AS n_tokens"),
-    )
+    scored = encoded.select("row", "n_tokens", "n_known", "n_rare", "log_counts", "rare_log_counts", "likelihood")
     return (
         scored.join(others, "row", "left")
         .fillna(0, ["n_joined", "n_tail", "joined", "rare_joined"])

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import hidden_markov, queries
+from riskloom.llm import hidden_markov, language_model, queries, symbol_tail
 from riskloom.llm.language_model import score_language
 from riskloom.llm.quality import embed, fit_quality_model, term_frequencies
 from riskloom.operators.frames import local_frame
+from riskloom.llm.scratch import Scratch
 from tests.llm.support import documents, in_id_order, prose, sample, words_of
 from tests.support import data_dir
 
@@ -124,6 +125,26 @@ def test_words_beyond_the_broadcast_ones_have_emissions_of_their_own(spark):
         assert joined[3:] == pytest.approx(broadcast[3:])
 
 
+def test_blocks_and_shards_change_no_score(spark, monkeypatch):
+    texts = [" ".join(f"{n % 2}{word}" for word in prose(n, 200).split()) for n in range(20)]
+    docs, held_out = documents(spark, [*texts, None, "", texts[1]]), F.col("doc_id") % 3 == 0
+    broadcast = in_id_order(score_language(docs, held_out, iterations=1))
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(symbol_tail, "SHARD_PLACES", 10)
+    sent = in_id_order(score_language(docs, held_out, iterations=1, symbol_words=0, broadcast_words=0))
+    for found, expected in zip(sent, broadcast, strict=True):
+        assert found[3:] == pytest.approx(expected[3:])
+
+
+def test_a_block_asks_for_a_symbol_once_however_often_it_occurs(spark):
+    sequences = spark.createDataFrame(pa.table({"block": [0], "row": [0], "symbols": packed([[1] * 900])}))
+    places = spark.range(900).selectExpr("0L AS block", "0L AS row", "int(id) AS position", "7 + id % 3 AS symbol")
+    with Scratch(spark, "test") as scratch:
+        spliced, tail = symbol_tail.with_tail(sequences, places, 2, scratch)
+        assert np.frombuffer(spliced.first().symbols, symbol_tail.SYMBOL).tolist() == [2, 3, 4] * 300
+        assert [np.frombuffer(row.numbers, np.int64).tolist() for row in tail.wanted.collect()] == [[7, 8, 9]]
+
+
 def test_without_training_rows_nothing_is_known(spark):
     (row,) = score_language(documents(spark, ["some words"]), F.lit(True), iterations=1).collect()
     assert row[2:7] == (True, 3, 0, 0, 0) and -10 < row.score < 0
