@@ -26,8 +26,15 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import flat_bytes, list_array, owners_of, ranges, sliced, sliding
 from riskloom.llm.corpus import Corpus
-from riskloom.llm.scratch import Scratch, keep, look_up
-from riskloom.llm.similar_sets import cluster_firsts, fold_copies, jaccard_at_least, shared_postings, spanning_links
+from riskloom.llm.scratch import Scratch, in_parts, keep, look_up
+from riskloom.llm.similar_sets import (
+    Similarity,
+    cluster_firsts,
+    fold_copies,
+    jaccard_at_least,
+    shared_postings,
+    spanning_links,
+)
 from riskloom.llm.spans import SPANS, covered_bytes, cut_out, united
 from riskloom.llm.words import Sets, Words, mix, odd_constants, shingle_sets, split_words, window_hashes
 
@@ -71,26 +78,15 @@ def remove_repeated_paragraphs(
     corpus, content = Corpus.pin(docs), Corpus.bytes(text).alias("text")
     ranked = [Corpus.rank(doc_id).alias("rank"), content]
     with Scratch(docs.sparkSession, "repeated-paragraphs") as scratch:
-        colliding = _collisions(corpus.frame.select("row", content), paragraphs, scratch)
-        described = scratch.store(_reread(corpus, ranked, colliding, paragraphs.describe, _DESCRIPTION)).frame
-        # A cluster of lines is named by the digest of its first member.
-        named = F.col("rank").withField("cluster", F.expr("IF(size(buckets) > 0, digest, NULL)"))
-        distinct = fold_copies(described.withColumn("rank", named), "buckets", "payload")
-        distinct = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
-
-        members = distinct.selectExpr("explode(buckets) AS bucket", "node", "payload", "copies AS centrality")
-        contested = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-        links = spanning_links(scratch.store(members.join(contested.for_join(), "bucket")).frame, exact, scratch)
-
-        firsts = cluster_firsts(distinct, links, scratch).selectExpr("digest", "first.row AS keeper", "first.cluster")
-        firsts = scratch.store(firsts)
-        places = described.selectExpr("digest", "rank.row", "start", "end", "joined")
-        later = scratch.store(look_up(places, firsts, ["digest"]).where("row != keeper").drop("digest", "keeper")).frame
-        originals = _with_originals(later.where("joined"), described, firsts.frame, scratch)
-        trimmed = _reread(corpus, ranked, originals, paragraphs.trim, _RANGE).select("rank.row", "start", "end")
-        copies = later.where("NOT joined").select("row", "start", "end").union(trimmed)
-        fringes = scratch.store(_reread(corpus, ranked, _open_seeds(described, scratch), paragraphs.extend, _RUN)).frame
-        removals = copies.union(_later_copies(fringes, scratch)).groupBy("row")
+        with Scratch(docs.sparkSession, "paragraph-clusters") as own:
+            colliding = _collisions(corpus.frame.select("row", content), paragraphs, own)
+            described = own.store(_reread(corpus, ranked, colliding, paragraphs.describe, _DESCRIPTION)).frame
+            seeds = scratch.store(_open_seeds(described, own)).frame
+            whole, originals = _cluster_copies(described, exact, own)
+            trimmed = _reread(corpus, ranked, originals, paragraphs.trim, _RANGE).select("rank.row", "start", "end")
+            copies = scratch.store(whole.union(trimmed)).frame
+        fringes = scratch.store(_reread(corpus, ranked, seeds, paragraphs.extend, _RUN))
+        removals = copies.union(in_parts(fringes, "digest", _later_copies, scratch)).groupBy("row")
         removals = removals.agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         removals = keep(removals.select("row", united(F.col("ranges")).alias("spans")), "paragraph-removals").frame
 
@@ -112,12 +108,36 @@ def tune_bands(threshold: float, recall: float, coordinates: int = 32) -> tuple[
 def _collisions(texts: DataFrame, paragraphs: Paragraphs, scratch: Scratch) -> DataFrame:
     """``(row, hits)`` with every paragraph and bucket in which it meets another."""
     with Scratch(texts.sparkSession, "paragraph-bands") as own:
-        postings = own.store(texts.mapInArrow(paragraphs.post, _POSTING)).frame
-        shared = shared_postings(postings, "row ^ shiftleft(bigint(start), 16)", own).repartition("row")
-        hits = F.expr("collect_list(struct(start, end, floating, IF(floating, 0, bucket) AS bucket)) AS hits")
+        postings = own.store(texts.mapInArrow(paragraphs.post, _POSTING))
+        shared = in_parts(postings, "key", _shared_places, own).repartition("row")
+        hits = F.expr("collect_list(struct(start, end, floating, bucket)) AS hits")
         return scratch.store(shared.groupBy("row").agg(hits)).frame
 
 
+def _shared_places(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    shared = shared_postings(postings, "row ^ shiftleft(bigint(start), 16)", scratch)
+    return shared.selectExpr("row", "start", "end", "floating", "IF(floating, 0, bucket) AS bucket")
+
+
+def _cluster_copies(described: DataFrame, exact: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The paragraphs outside their cluster's first document: those that go whole, and those still to be trimmed."""
+    # A cluster of lines is named by the digest of its first member.
+    named = F.col("rank").withField("cluster", F.expr("IF(size(buckets) > 0, digest, NULL)"))
+    distinct = fold_copies(described.withColumn("rank", named), "buckets", "payload")
+    distinct = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
+
+    members = distinct.selectExpr("explode(buckets) AS bucket", "node", "payload", "copies AS centrality")
+    contested = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    links = spanning_links(scratch.store(members.join(contested.for_join(), "bucket")).frame, exact, scratch)
+
+    firsts = cluster_firsts(distinct, links, scratch).selectExpr("digest", "first.row AS keeper", "first.cluster")
+    firsts = scratch.store(firsts)
+    places = described.selectExpr("digest", "rank.row", "start", "end", "joined")
+    later = scratch.store(look_up(places, firsts, ["digest"]).where("row != keeper").drop("digest", "keeper")).frame
+    originals = _with_originals(later.where("joined"), described, firsts.frame, scratch)
+    return later.where("NOT joined").select("row", "start", "end"), originals
+
+
 def _reread(corpus: Corpus, ranked: list[Column], hits: DataFrame, read: Callable, fields: str) -> DataFrame:
     """Pass the ``rank`` and ``text`` of the rows with ``hits`` to ``read``, which gives ranks and ``fields``."""
     texts = corpus.joined(hits).select(*ranked, "hits")
