@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, sliced
-from riskloom.llm.scratch import Scratch
-from riskloom.llm.symbol_tail import PARCEL, SYMBOL, Tail, pack, unpack, visited
+from riskloom.llm.arrays import cuts, flat_bytes, offsets_of, owners_of, ranges, sliced
+from riskloom.llm.symbol_tail import PARCEL, SYMBOL, Tail, pack, summed, unpack, visited
 
 MAX_SYMBOLS = 1 << 32
 
 # Sequences advance together in groups of about this many bytes.
 GROUP_BYTES = 4 << 20
+# The counts of this many symbols are added up at a time, which keeps them in the cache.
+_STRETCH = 1 << 12
 # The chance of staying in a state, before training.
 INITIAL_STAY = 0.98
 
@@ -60,52 +61,71 @@ def lay_out(sequences: pa.Array) -> Lanes:
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = offsets_of(running)
     sequence = np.argsort(-lengths, kind="stable")[ranges(0, running)]
-    return Lanes(data.view(SYMBOL)[origins[sequence] + owners_of(steps)], steps.tolist(), sequence)
+    symbols = data.view(SYMBOL).take(origins.take(sequence) + owners_of(steps))
+    return Lanes(symbols.astype(np.intp), steps.tolist(), sequence)
 
 
-def _forward(model: HiddenMarkovModel, lanes: Lanes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each step: its bounds, the state distributions given the past, and the chances of its symbols."""
-    ones = np.ones((len(model.initial), 1), model.initial.dtype)
-    expected = model.initial[None]
+def _forward(model: HiddenMarkovModel, lanes: Lanes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each step: the emissions of its symbols, the state distributions given the past, and the symbols' chances.
+
+    The chances are repeated for every state, since arrays of one shape are much quicker to divide.
+    """
+    ones, expected = np.ones_like(model.transition), model.initial[None]
     for low, high in zip(lanes.steps, lanes.steps[1:]):
-        belief = model.emission.take(lanes.symbols[low:high], axis=0)
-        belief *= expected[: high - low]
+        emission = model.emission.take(lanes.symbols[low:high], axis=0)
+        belief = emission * expected[: high - low]
         scale = belief.dot(ones)
         belief /= scale
-        yield low, high, belief, scale
+        yield emission, belief, scale
         expected = belief.dot(model.transition)
 
 
 def log10_likelihoods(model: HiddenMarkovModel, sequences: pa.Array) -> np.ndarray:
     """The exact probability of each sequence, summed over all state paths. Scaling prevents underflow."""
     lanes = lay_out(sequences)
-    scales = np.concatenate([scale for *_, scale in _forward(model, lanes)])
-    return np.bincount(lanes.sequence, np.log10(scales.ravel()), len(sequences))
+    scales = np.empty(len(lanes.symbols))
+    for low, high, (*_, scale) in zip(lanes.steps, lanes.steps[1:], _forward(model, lanes)):
+        scales[low:high] = scale[:, 0]
+    return np.bincount(lanes.sequence, np.log10(scales), len(sequences))
 
 
 def expected_counts(model: HiddenMarkovModel, sequences: pa.Array) -> HiddenMarkovModel:
     """The expectation step of Baum-Welch over whole sequences."""
-    lanes, kind = lay_out(sequences), model.emission.dtype
-    posterior = np.empty((len(lanes.symbols), len(model.initial)), kind)
-    scales = np.empty((len(lanes.symbols), 1), kind)
-    for low, high, belief, scale in _forward(model, lanes):
-        posterior[low:high], scales[low:high] = belief, scale
-
-    steps, moves = lanes.steps, np.zeros(model.transition.shape)
-    future, backwards = np.ones((len(sequences), len(model.initial)), kind), model.transition.T.copy()
-    for before, low, high in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
-        own = future[: high - low]
-        ahead = model.emission.take(lanes.symbols[low:high], axis=0)
-        ahead *= own
-        ahead /= scales[low:high]
-        posterior[low:high] *= own
-        moves += posterior[before : before + high - low].T.dot(ahead)
-        ahead.dot(backwards, out=own)
-    posterior[: len(future)] *= future
-
-    symbols = lanes.symbols.astype(np.intp)
-    emitted = np.stack([np.bincount(symbols, state, len(model.emission)) for state in posterior.T], axis=1)
-    return HiddenMarkovModel(posterior[: len(future)].sum(axis=0, dtype=float), moves * model.transition, emitted)
+    counts = HiddenMarkovModel(*(np.zeros(part.shape) for part in model))
+    for group in _groups(sequences):
+        _add_expected(counts, model, lay_out(group))
+    return counts
+
+
+def _add_expected(counts: HiddenMarkovModel, model: HiddenMarkovModel, lanes: Lanes) -> None:
+    """Only the two recursions go step by step. They leave all that the counts need at each symbol's place.
+
+    That is the state distribution ``before`` the symbol, and how well each state explains it and what lies ``ahead``.
+    """
+    (initial, moves, emitted), steps, n_sequences = counts, lanes.steps, lanes.steps[1]
+    before, ahead = np.empty((2, steps[-1], len(initial)), model.emission.dtype)
+    bounds = zip(steps, steps[1:], [*steps[2:], steps[-1]])
+    for (low, high, end), (emission, belief, scale) in zip(bounds, _forward(model, lanes)):
+        np.divide(emission, scale, ahead[low:high])
+        before[high:end] = belief[: end - high]
+
+    backwards = model.transition.T.copy()
+    for earlier, low, high in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
+        own = ahead[earlier : earlier + high - low]
+        own *= ahead[low:high].dot(backwards)
+
+    def emit(places: slice, posterior: np.ndarray) -> None:
+        # As one complex number, two states are added up in a single sweep.
+        kind = float if len(initial) % 2 else complex
+        for total, state in zip(emitted.view(kind).T, posterior.astype(float).view(kind).T):
+            np.add.at(total, lanes.symbols[places], state)
+
+    initial += model.initial * ahead[:n_sequences].sum(axis=0, dtype=float)
+    emit(slice(n_sequences), model.initial * ahead[:n_sequences])
+    for low in range(n_sequences, steps[-1], _STRETCH):
+        places = slice(low, low + _STRETCH)
+        moves += before[places].T.dot(ahead[places]) * model.transition
+        emit(places, before[places].dot(model.transition) * ahead[places])
 
 
 def train(
@@ -126,11 +146,12 @@ def train(
     """
     head, wanted = len(background), tail and tail.wanted
     sequences = sequences.select("block", "symbols") if tail else sequences.select("symbols")
+    # Every block has counts for the head, so its shards grow in number with the table.
+    shards = max(1, sequences.rdd.getNumPartitions()), tail.shards if tail else 1
 
     def fit(parcels: DataFrame | None, width: int, count: Callable[..., HiddenMarkovModel]) -> Fitted:
-        add_up = partial(_block_counts, count, states, head, tail.shards if tail else 1)
-        schema = ", ".join(["line long", *(f"{name} float" for name in _state_names(states)), PARCEL])
-        sums = _summed(visited(sequences, parcels, width, add_up, schema), states, head, tail)
+        add_up = partial(_block_counts, count, head, *shards)
+        sums = _summed(visited(sequences, parcels, width, add_up, PARCEL), states, head, tail)
         return _maximize(*sums, background, tail, total_weight)
 
     def commonest(batches: Iterable[pa.RecordBatch], further: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -172,8 +193,8 @@ def with_likelihood(model: Fitted, sequences: DataFrame) -> DataFrame:
     return visited(sequences, model.parcels, len(model.initial), score, schema)
 
 
-def _state_names(states: int) -> list[str]:
-    return [f"state_{state}" for state in range(states)]
+def _groups(sequences: pa.Array) -> Iterator[pa.Array]:
+    return (sequences[part] for part in cuts(flat_bytes(sequences)[1], GROUP_BYTES))
 
 
 def _widened(model: HiddenMarkovModel, emission: np.ndarray) -> HiddenMarkovModel:
@@ -193,47 +214,45 @@ def _commonest(sequences: pa.Array) -> np.ndarray:
 def _assigned_counts(
     leading: list[int], states: int, sequences: pa.Array, symbols: np.ndarray, emission: np.ndarray
 ) -> HiddenMarkovModel:
-    data, origins = flat_bytes(sequences)
-    commonest, state = symbols[_commonest(sequences)], np.full(len(sequences), states - 1)
-    for own, symbol in enumerate(leading):
-        state[commonest == symbol] = own
-    cells = data.view(SYMBOL) * np.int64(states) + state.repeat(np.diff(origins) // SYMBOL.itemsize)
-    emitted = np.bincount(cells, minlength=len(symbols) * states).reshape(-1, states)
-    return HiddenMarkovModel(np.bincount(state, minlength=states), np.zeros((states, states)), emitted)
+    initial, emitted = np.zeros(states), np.zeros((len(symbols), states))
+    for group in _groups(sequences):
+        data, origins = flat_bytes(group)
+        commonest, state = symbols[_commonest(group)], np.full(len(group), states - 1)
+        for own, symbol in enumerate(leading):
+            state[commonest == symbol] = own
+        cells = data.view(SYMBOL) * np.int64(states) + state.repeat(np.diff(origins) // SYMBOL.itemsize)
+        np.add.at(emitted.ravel(), cells, 1.0)
+        np.add.at(initial, state, 1.0)
+    return HiddenMarkovModel(initial, np.zeros((states, states)), emitted)
 
 
 def _block_counts(
     count: Callable[..., HiddenMarkovModel],
-    states: int,
     head: int,
-    shards: int,
+    head_shards: int,
+    tail_shards: int,
     batches: Iterable[pa.RecordBatch],
     further: np.ndarray,
     emission: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """The counts of some sequences: a row per ``line`` of the broadcast model, then parcels for the tail."""
-    lines, symbols = 1 + states + head, np.append(np.arange(head), further)
-    total = np.zeros((lines + len(further), states))
-    for batch in sliced(batches, "symbols", GROUP_BYTES):
-        for part, counts in zip(np.split(total, [1, 1 + states]), count(batch["symbols"], symbols, emission)):
-            part += counts
-    used, met = (np.flatnonzero(part.any(axis=1)) for part in np.split(total, [lines]))
-    rows = pa.table({"line": used} | dict(zip(_state_names(states), total[used].T.astype(np.float32))))
-    parcels = pack(further[met], total[lines + met], shards)
-    yield from pa.concat_tables([rows, parcels], promote_options="default").to_batches()
+    """The counts of some sequences as parcels: the lines of the broadcast model in negative shards, then the tail."""
+    symbols = np.append(np.arange(head), further)
+    for batch in batches:
+        total = np.vstack(count(batch["symbols"], symbols, emission), dtype=np.float32)
+        lines = len(total) - len(further)
+        used, met = map(np.flatnonzero, np.split(total.dot(np.ones_like(total[0])), [lines]))
+        parcels = pack(used, total.take(used, axis=0), head_shards)
+        yield from parcels.set_column(0, "shard", [-1 - parcels["shard"].to_numpy()]).to_batches()
+        yield from pack(further[met], total.take(lines + met, axis=0), tail_shards).to_batches()
 
 
 def _summed(counts: DataFrame, states: int, head: int, tail: Tail | None) -> tuple[HiddenMarkovModel, DataFrame | None]:
     """Add up ``_block_counts`` across the cluster. Those of the tail stay a table."""
-    names, total = _state_names(states), np.zeros((1 + states + head, states))
-    totals = [F.sum(name).cast("float").alias(name) for name in names]
-    with Scratch(counts.sparkSession, "expected-counts") as scratch:
-        counts = scratch.store(counts).frame if tail else counts
-        rest = tail and tail.summed(counts.where("shard IS NOT NULL"), states)
-        sums = counts.where("line IS NOT NULL").select("line", *names).repartition("line").groupBy("line").agg(*totals)
-        collected = (scratch.store(sums).frame if tail else sums).toArrow()
-    total[collected["line"].to_numpy()] = np.stack([collected[name].to_numpy() for name in names], axis=1)
-    return HiddenMarkovModel(total[0], total[1 : 1 + states], total[1 + states :]), rest
+    sums, total = summed(counts, states), np.zeros((1 + states + head, states))
+    sums = tail.scratch.store(sums).frame if tail else sums
+    lines, figures = unpack(sums.where("shard < 0").toArrow(), states)
+    total[lines] = figures
+    return HiddenMarkovModel(total[0], total[1 : 1 + states], total[1 + states :]), tail and sums.where("shard >= 0")
 
 
 def _maximize(

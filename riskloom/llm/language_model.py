@@ -10,12 +10,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import binary_array, list_array, owners_of, struct_array, text_udf
+from riskloom.llm.arrays import (
+    SLICE_BYTES,
+    binary_array,
+    cuts,
+    flat_bytes,
+    list_array,
+    owners_of,
+    struct_array,
+    text_udf,
+)
 from riskloom.llm.corpus import Corpus
 from riskloom.llm.hidden_markov import MAX_SYMBOLS, train, with_likelihood
 from riskloom.llm.scratch import Scratch, Stored, keep
 from riskloom.llm.symbol_tail import SYMBOL, with_tail
-from riskloom.llm.word_counts import COUNTING_BYTES, MAX_COMMON_WORD_BYTES, commonest, count_words
+from riskloom.llm.word_counts import MAX_COMMON_WORD_BYTES, commonest, count_words
 from riskloom.llm.words import split_words
 
 # The symbols for the end of a text and for any rare word. Frequent words follow them.
@@ -23,6 +32,8 @@ END, RARE, FIRST_WORD = 0, 1, 2
 MIN_SYMBOL_COUNT = 3
 # Texts of up to this size in all form a block, which is sent the emissions of its words together.
 BLOCK_BYTES = 48 << 20
+# The words of this much text share one hash table, when they are counted and when they are looked up.
+HASHING_BYTES = 32 << 20
 
 _HAS_SYMBOL = f"length(word) > 0 AND count >= {MIN_SYMBOL_COUNT}"
 _ENCODED = (
@@ -63,7 +74,7 @@ def score_language(
     with Scratch(spark, "language-model") as scratch:
         with Scratch(spark, "language-words") as words:
             training = corpus.frame.where("NOT held_out").select(Corpus.bytes(text).alias("text"))
-            counts = words.store(count_words(training, _tokens))
+            counts = words.store(count_words(training, _tokens, HASHING_BYTES))
             unigrams = _unigrams(counts, symbol_words, max(broadcast_words, symbol_words))
             encoded = words.store(_encoded(corpus, text, unigrams)).frame
             others = scratch.store(_join_others(encoded, counts, unigrams, words)).frame
@@ -93,9 +104,16 @@ class _Unigrams(NamedTuple):
     symbol_weight: int
 
 
-def _tokens(texts: pa.Array) -> pa.Array:
+def _split(texts: pa.Array) -> tuple[pa.ChunkedArray, tuple[np.ndarray, ...]]:
+    """The words of the texts in a chunk per slice, and where in its chunk those of each text begin."""
+    slices = (split_words(texts[part]) for part in cuts(flat_bytes(texts)[1], SLICE_BYTES))
+    spellings, bounds = zip(*((words.spellings(), words.bounds) for words in slices))
+    return pa.chunked_array(spellings), bounds
+
+
+def _tokens(texts: pa.Array) -> pa.ChunkedArray:
     # No word is empty, so the empty word stands for the end.
-    return pa.concat_arrays([split_words(texts).spellings(), pa.repeat(b"", len(texts))])
+    return pa.chunked_array([*_split(texts)[0].chunks, pa.repeat(b"", len(texts))])
 
 
 def _unigrams(counts: Stored, symbol_words: int, common_words: int) -> _Unigrams:
@@ -121,11 +139,10 @@ def _encoded(corpus: Corpus, text: str, unigrams: _Unigrams) -> DataFrame:
     """The ``row``, ``held_out`` and ``block`` of every text, and what ``_encode`` makes of it."""
     context = corpus.frame.sparkSession.sparkContext
     shared = context.broadcast((unigrams.words, unigrams.log_counts, len(unigrams.weights) - FIRST_WORD))
-    encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, COUNTING_BYTES)
+    encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, HASHING_BYTES)
     block = text_udf(lambda _, rows: pa.repeat(rows[0], len(rows)), "long", BLOCK_BYTES)(Corpus.bytes(text), "row")
     encoded = corpus.frame.select("row", "held_out", block.alias("block"), encode(Corpus.bytes(text)).alias("encoded"))
-    # Sequences of similar length advance together with the fewest steps.
-    return encoded.select("row", "held_out", "block", "encoded.*").sortWithinPartitions(F.length("symbols"))
+    return encoded.select("row", "held_out", "block", "encoded.*")
 
 
 def _join_others(encoded: DataFrame, counts: Stored, unigrams: _Unigrams, scratch: Scratch) -> DataFrame:
@@ -166,21 +183,29 @@ def _scores(encoded: DataFrame, others: DataFrame, unigrams: _Unigrams) -> DataF
 
 def _encode(texts: pa.Array, head: pa.Array, log_counts: np.ndarray, own_symbols: int) -> pa.Array:
     """Symbols, the sums of log counts that the broadcast words allow, and the words left to be joined."""
-    words = split_words(texts)
-    spellings, text = words.spellings(), owners_of(words.bounds)
+    spellings, bounds = _split(texts)
     ranks = pc.index_in(spellings, head).fill_null(len(head)).to_numpy()
-    logs, is_rare = np.append(log_counts, np.inf)[ranks], ranks >= own_symbols
+    ranks, log_counts = np.split(ranks, np.cumsum([own[-1] for own in bounds])), np.append(log_counts, np.inf)
+    slices = zip(spellings.chunks, bounds, ranks)
+    return pa.concat_arrays([_encode_ranked(*part, log_counts, own_symbols) for part in slices])
+
+
+def _encode_ranked(
+    spellings: pa.Array, bounds: np.ndarray, ranks: np.ndarray, log_counts: np.ndarray, own_symbols: int
+) -> pa.Array:
+    text, n_texts = owners_of(bounds), len(bounds) - 1
+    logs, is_rare = log_counts.take(ranks), ranks >= own_symbols
     # Words that may have a symbol in the tail pass as rare until the join tells.
     others = np.flatnonzero(is_rare & (logs > np.log10(MIN_SYMBOL_COUNT + 0.5)))
     logs[others] = 0
-    positions = (others - words.bounds[text[others]]).astype(np.int32)
-    symbols = np.insert(np.where(is_rare, RARE, ranks + FIRST_WORD).astype(SYMBOL), words.bounds[1:], END)
-    other_bounds = np.searchsorted(others, words.bounds)
+    positions = (others - bounds[text[others]]).astype(np.int32)
+    symbols = np.insert(np.where(is_rare, RARE, ranks + FIRST_WORD).astype(SYMBOL), bounds[1:], END)
+    other_bounds = np.searchsorted(others, bounds)
     return struct_array(
-        symbols=binary_array(symbols.view(np.uint8), (words.bounds + np.arange(len(texts) + 1)) * SYMBOL.itemsize),
-        n_known=np.diff(words.bounds - other_bounds),
-        log_counts=np.bincount(text, logs, len(texts)).astype(float),
-        rare_log_counts=np.bincount(text, logs * is_rare, len(texts)).astype(float),
-        n_rare=np.bincount(text[is_rare], minlength=len(texts)),
+        symbols=binary_array(symbols.view(np.uint8), (bounds + np.arange(n_texts + 1)) * SYMBOL.itemsize),
+        n_known=np.diff(bounds - other_bounds),
+        log_counts=np.bincount(text, logs, n_texts).astype(float),
+        rare_log_counts=np.bincount(text, logs * is_rare, n_texts).astype(float),
+        n_rare=np.bincount(text[is_rare], minlength=n_texts),
         others=list_array(struct_array(position=positions, word=spellings.take(others)), other_bounds),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import binary_array, flat_bytes, run_offsets
+from riskloom.llm.corpus import bucketed
 from riskloom.llm.scratch import Scratch
 
 # A sequence is a binary value of such symbols, and has at least one.
@@ -35,11 +36,6 @@ class Tail(NamedTuple):
     shards: int
     scratch: Scratch
 
-    def summed(self, parcels: DataFrame, width: int) -> DataFrame:
-        """One stored parcel per shard, with the sums of each symbol's ``width`` figures."""
-        shards, by_shard = self.shards, parcels.select("shard", "numbers", "figures").groupBy("shard")
-        return self.scratch.store(by_shard.applyInArrow(lambda own: pack(*unpack(own, width), shards), PARCEL)).frame
-
     def sent(self, sums: DataFrame, width: int, convert: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The wanted parcels, with what ``convert`` makes of the figures of ``summed``."""
 
@@ -47,7 +43,7 @@ class Tail(NamedTuple):
             symbols, figures = unpack(own, width)
             figures = convert(figures).astype(np.float32)
             asked, offsets = flat_bytes(wanted["numbers"].combine_chunks())
-            found = figures[symbols.searchsorted(asked.view(np.int64))]
+            found = figures.take(symbols.searchsorted(asked.view(np.int64)), axis=0)
             column = binary_array(found.tobytes(), offsets // symbols.itemsize * width * found.itemsize)
             return wanted.drop_columns("figures").append_column("figures", column)
 
@@ -70,17 +66,19 @@ def with_tail(sequences: DataFrame, places: DataFrame, head: int, scratch: Scrat
         data, origins = flat_bytes(own["symbols"].combine_chunks())
         rows, positions, symbols = (overrides[name].to_numpy() for name in ("row", "position", "symbol"))
         spliced, begins = data.view(SYMBOL).copy(), origins[own["row"].to_numpy().searchsorted(rows)] // SYMBOL.itemsize
-        spliced[begins + positions] = head + np.unique(symbols, return_inverse=True)[1]
-        return own.drop_columns("symbols").append_column("symbols", binary_array(spliced.view(np.uint8), origins))
-
-    def ask(own):
-        symbols = np.sort(own["symbol"].unique().to_numpy())
-        parcels = pack(symbols, np.zeros((len(symbols), 0)), shards)
-        return parcels.add_column(0, "block", pa.repeat(own["block"][0], len(parcels)))
+        further, numbers = np.unique(symbols, return_inverse=True)
+        spliced[begins + positions] = head + numbers
+        own = own.drop_columns("symbols").append_column("symbols", binary_array(spliced.view(np.uint8), origins))
+        wanted = pack(further, np.zeros((len(further), 0)), shards)
+        wanted = wanted.add_column(0, "block", pa.repeat(own["block"][0], len(wanted)))
+        return pa.concat_tables([own, wanted], promote_options="default")
 
-    spliced = sequences.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(splice, sequences.schema)
-    wanted = places.select("block", "symbol").groupBy("block").applyInArrow(ask, f"block long, {PARCEL}")
-    return scratch.store(spliced).frame, Tail(scratch.store(wanted).frame, shards, scratch)
+    schema = StructType([*sequences.schema, *StructType.fromDDL(PARCEL)]).toNullable()
+    both = sequences.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(splice, schema)
+    # In buckets by block, the sequences stay where they are in every pass and only parcels travel.
+    both = bucketed(both, "block", sequences.rdd.getNumPartitions(), f"{scratch.folder}/blocks")
+    wanted = scratch.store(both.where("shard IS NOT NULL").select("block", "shard", "numbers", "figures")).frame
+    return both.where("shard IS NULL").select(sequences.columns), Tail(wanted, shards, scratch)
 
 
 def visited(
@@ -92,22 +90,34 @@ def visited(
     """
     if parcels is None:
         nothing = np.zeros(0, np.int64), np.zeros((0, width), np.float32)
-        return sequences.mapInArrow(lambda batches: visit(batches, *nothing), schema)
+        return sequences.mapInArrow(lambda batches: visit(map(_by_length, batches), *nothing), schema)
 
     def apply(own, sent):
         if not len(own):
             return pa.table({})
-        # Sequences of similar length advance together with the fewest steps.
-        own = own.take(pc.sort_indices(pc.binary_length(own["symbols"])))
-        return pa.Table.from_batches(visit(own.to_batches(), *unpack(sent, width)))
+        return pa.Table.from_batches(visit(_by_length(own).to_batches(), *unpack(sent, width)))
 
     return sequences.groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(apply, schema)
 
 
+def _by_length(sequences: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    """Sequences of similar length advance together with the fewest steps."""
+    return sequences.take(pc.sort_indices(pc.binary_length(sequences["symbols"])))
+
+
+def summed(parcels: DataFrame, width: int) -> DataFrame:
+    """One parcel per shard, with the sums of each symbol's ``width`` figures."""
+
+    def add_up(own):
+        return pack(*unpack(own, width), 1).set_column(0, "shard", own["shard"][:1])
+
+    return parcels.groupBy("shard").applyInArrow(add_up, PARCEL)
+
+
 def pack(symbols: np.ndarray, figures: np.ndarray, shards: int) -> pa.Table:
     """Symbols, each with a line of figures, as one parcel per shard."""
-    order = np.argsort(symbols % shards, kind="stable")
-    symbols, figures = symbols[order], figures[order].astype(np.float32)
+    order = np.argsort((symbols % shards).astype(np.min_scalar_type(shards)), kind="stable")
+    symbols, figures = symbols[order], figures.astype(np.float32, copy=False).take(order, axis=0)
     offsets = run_offsets(symbols % shards)
     return pa.table(
         {
@@ -121,8 +131,11 @@ def pack(symbols: np.ndarray, figures: np.ndarray, shards: int) -> pa.Table:
 def unpack(parcels: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct symbols of some parcels, ascending, and the sums of their ``width`` figures."""
     numbers, figures = (b"".join(parcels[name].to_pylist()) for name in ("numbers", "figures"))
-    symbols, owners = np.unique(np.frombuffer(numbers, np.int64), return_inverse=True)
-    sums = np.empty((len(symbols), width), np.float32)
-    for at, column in enumerate(np.frombuffer(figures, np.float32).reshape(len(owners), width).T):
-        sums[:, at] = np.bincount(owners, column, len(symbols))
-    return symbols, sums
+    symbols = np.frombuffer(numbers, np.int64)
+    # Each parcel is in order already, of which the stable sort takes advantage.
+    order = np.argsort(symbols, kind="stable")
+    firsts = run_offsets(symbols[order])[:-1]
+    sums = np.frombuffer(figures, np.float32).reshape(len(symbols), width).take(order, axis=0)
+    if len(firsts) < len(symbols):
+        sums = np.add.reduceat(sums.astype(float), firsts).astype(np.float32)
+    return symbols[order[firsts]], sums

@@ -17,11 +17,11 @@ COUNTING_BYTES = 4 << 20
 MAX_COMMON_WORD_BYTES = 64
 
 
-def count_words(texts: DataFrame, words_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``(word, count)`` over the binary column ``text``. Tasks count their own words before the shuffle."""
+def count_words(texts: DataFrame, words_of: Callable[[pa.Array], pa.Array], size: int = COUNTING_BYTES) -> DataFrame:
+    """``(word, count)`` over the binary column ``text``. Tasks count slices of ``size`` before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", COUNTING_BYTES):
+        for batch in sliced(batches, "text", size):
             yield pa.record_batch(pc.value_counts(words_of(batch["text"])).flatten(), ["word", "count"])
 
     return texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))

@@ -148,3 +148,29 @@ def test_a_block_asks_for_a_symbol_once_however_often_it_occurs(spark):
 def test_without_training_rows_nothing_is_known(spark):
     (row,) = score_language(documents(spark, ["some words"]), F.lit(True), iterations=1).collect()
     assert row[2:7] == (True, 3, 0, 0, 0) and -10 < row.score < 0
+
+
+def test_a_pass_shuffles_the_parcels_and_not_the_sequences(spark):
+    sequences = spark.createDataFrame(pa.table({"block": [0, 1], "row": [0, 1], "symbols": packed([[1, 0], [0]])}))
+    places = spark.range(1).selectExpr("0L AS block", "0L AS row", "0 AS position", "7L AS symbol")
+    with Scratch(spark, "test") as scratch:
+        spliced, tail = symbol_tail.with_tail(sequences, places, 2, scratch)
+        passed = symbol_tail.visited(spliced, tail.wanted, 0, lambda batches, *_: batches, spliced.schema)
+        assert passed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert [row.symbols for row in in_id_order(passed, "row")] == packed([[2, 0], [0]]).to_pylist()
+
+
+@pytest.mark.parametrize("states", [3, 4])
+def test_counts_of_many_groups_are_the_sums_of_those_of_each_sequence(monkeypatch, states):
+    rng = np.random.default_rng(3)
+    model = hidden_markov.HiddenMarkovModel(
+        rng.dirichlet([1] * states), rng.dirichlet([1] * states, states), rng.dirichlet([1] * 9, states).T
+    )
+    sequences = [rng.integers(0, 9, length) for length in (1, 40, 7, 7, 90, 2)]
+    alone = [hidden_markov.expected_counts(model, packed([sequence])) for sequence in sequences]
+    monkeypatch.setattr(hidden_markov, "GROUP_BYTES", 200)
+    monkeypatch.setattr(hidden_markov, "_STRETCH", 5)
+    together = hidden_markov.expected_counts(model, packed(sequences))
+    for found, parts in zip(together, zip(*alone)):
+        assert found == pytest.approx(sum(parts))
+    assert together.emission.sum(axis=1) == pytest.approx(np.bincount(np.concatenate(sequences)))
