@@ -25,23 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import flat_bytes, list_array, owners_of, ranges, sliced, sliding
+from riskloom.llm.bundles import BUNDLE, records_of, shards_for
 from riskloom.llm.corpus import Corpus
-from riskloom.llm.scratch import Scratch, in_parts, keep, look_up
-from riskloom.llm.similar_sets import (
-    Similarity,
-    cluster_firsts,
-    fold_copies,
-    jaccard_at_least,
-    shared_postings,
-    spanning_links,
-)
+from riskloom.llm.paragraph_matches import POSTING, RUN, colliding, dealt_postings, dealt_runs, later_copies
+from riskloom.llm.scratch import Scratch, keep, look_up
+from riskloom.llm.similar_sets import Similarity, cluster_firsts, fold_copies, jaccard_at_least, spanning_links
 from riskloom.llm.spans import SPANS, covered_bytes, cut_out, united
 from riskloom.llm.words import Sets, Words, mix, odd_constants, shingle_sets, split_words, window_hashes
 
-_POSTING = "row long, start int, end int, floating boolean, key long"
 _RANGE = "start int, end int"
-_RUN = f"{_RANGE}, digest binary"
-_DESCRIPTION = f"{_RUN}, buckets array<long>, payload array<long>, before long, after long, joined boolean"
+_DESCRIPTION = (
+    f"{_RANGE}, digest binary, buckets array<long>, payload array<long>, before long, after long, joined boolean"
+)
+# A low guess of the bytes of a word with its space. It only sizes shards.
+_WORD_BYTES = 5
 
 
 def remove_repeated_paragraphs(
@@ -79,14 +76,13 @@ def remove_repeated_paragraphs(
     ranked = [Corpus.rank(doc_id).alias("rank"), content]
     with Scratch(docs.sparkSession, "repeated-paragraphs") as scratch:
         with Scratch(docs.sparkSession, "paragraph-clusters") as own:
-            colliding = _collisions(corpus.frame.select("row", content), paragraphs, own)
-            described = own.store(_reread(corpus, ranked, colliding, paragraphs.describe, _DESCRIPTION)).frame
+            hits = own.store(_collisions(corpus.frame.select("row", content), paragraphs)).frame
+            described = own.store(_reread(corpus, ranked, hits, paragraphs.describe, _DESCRIPTION)).frame
             seeds = scratch.store(_open_seeds(described, own)).frame
             whole, originals = _cluster_copies(described, exact, own)
             trimmed = _reread(corpus, ranked, originals, paragraphs.trim, _RANGE).select("rank.row", "start", "end")
             copies = scratch.store(whole.union(trimmed)).frame
-        fringes = scratch.store(_reread(corpus, ranked, seeds, paragraphs.extend, _RUN))
-        removals = copies.union(in_parts(fringes, "digest", _later_copies, scratch)).groupBy("row")
+        removals = copies.union(_fringe_copies(corpus, ranked, seeds, paragraphs, scratch)).groupBy("row")
         removals = removals.agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         removals = keep(removals.select("row", united(F.col("ranges")).alias("spans")), "paragraph-removals").frame
 
@@ -105,18 +101,13 @@ def tune_bands(threshold: float, recall: float, coordinates: int = 32) -> tuple[
     return bands, rows
 
 
-def _collisions(texts: DataFrame, paragraphs: Paragraphs, scratch: Scratch) -> DataFrame:
+def _collisions(texts: DataFrame, paragraphs: Paragraphs) -> DataFrame:
     """``(row, hits)`` with every paragraph and bucket in which it meets another."""
-    with Scratch(texts.sparkSession, "paragraph-bands") as own:
-        postings = own.store(texts.mapInArrow(paragraphs.post, _POSTING))
-        shared = in_parts(postings, "key", _shared_places, own).repartition("row")
-        hits = F.expr("collect_list(struct(start, end, floating, bucket)) AS hits")
-        return scratch.store(shared.groupBy("row").agg(hits)).frame
-
-
-def _shared_places(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    shared = shared_postings(postings, "row ^ shiftleft(bigint(start), 16)", scratch)
-    return shared.selectExpr("row", "start", "end", "floating", "IF(floating, 0, bucket) AS bucket")
+    lines = r"1 + length(text) - octet_length(replace(string(text), '\n'))"
+    n_bytes, n_lines = texts.selectExpr("sum(length(text)) AS bytes", f"sum({lines}) AS lines").fillna(0).first()
+    # Winnowing picks two runs in every ``reach + 2``.
+    shards = shards_for(paragraphs.bands * n_lines + 2 * n_bytes // (_WORD_BYTES * (paragraphs.reach + 2)))
+    return colliding(texts.mapInArrow(lambda batches: dealt_postings(paragraphs.post(batches), shards), BUNDLE), shards)
 
 
 def _cluster_copies(described: DataFrame, exact: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -169,11 +160,17 @@ def _open_seeds(described: DataFrame, scratch: Scratch) -> DataFrame:
     return found.repartition("row").groupBy("row").agg(F.collect_list(F.struct("start", *sides)).alias("hits"))
 
 
-def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(row, start, end)`` of the runs that an earlier document has too."""
-    firsts = scratch.store(fold_copies(runs).where("copies > 1").selectExpr("digest", "first.row AS keeper"))
-    places = runs.select("digest", "rank.row", "start", "end").join(firsts.for_join(), "digest")
-    return places.where("row != keeper").select("row", "start", "end")
+def _fringe_copies(
+    corpus: Corpus, ranked: list[Column], seeds: DataFrame, paragraphs: Paragraphs, scratch: Scratch
+) -> DataFrame:
+    """``(row, start, end)`` of the runs beside the ``_open_seeds`` that an earlier document has too."""
+    in_order = corpus.frame.select(*ranked).select("rank").orderBy("rank")
+    turns = scratch.store(in_order.select("rank.row", F.monotonically_increasing_id().alias("turn")))
+    shards = shards_for((2 * paragraphs.reach + 1) * (seeds.selectExpr("sum(size(hits))").first()[0] or 0))
+    seeds = seeds.join(turns.frame.hint("shuffle_hash"), "row")
+    texts = corpus.joined(seeds).select("row", "turn", *ranked, "hits").drop("rank")
+    runs = texts.mapInArrow(lambda batches: dealt_runs(paragraphs.extend(batches), shards), BUNDLE)
+    return later_copies(runs, shards)
 
 
 def _line_breaks(words: Words, data: np.ndarray) -> np.ndarray:
@@ -191,8 +188,13 @@ class Paragraphs:
     bands: int
     rows: int
 
-    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per paragraph and band."""
+    @property
+    def reach(self) -> int:
+        """By how many words two runs of one passage may be apart."""
+        return self.passage_words - self.min_words
+
+    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """One ``POSTING`` per paragraph and band."""
         for batch in sliced(batches, "text"):
             data, origins = flat_bytes(batch["text"])
             words = split_words(batch["text"])
@@ -202,21 +204,22 @@ class Paragraphs:
             first = np.concatenate([line, run])
             last = np.concatenate([line + length, run + self.min_words]) - 1
             text = np.searchsorted(words.bounds, first, "right") - 1
-            yield pa.record_batch(
-                {
-                    "row": batch["row"].take(text),
-                    "start": (words.starts[first] - origins[text]).astype(np.int32),
-                    "end": (words.ends(last) - origins[text]).astype(np.int32),
-                    "floating": np.arange(len(first)) >= len(line),
-                    "key": np.concatenate([line_key, run_key]).view(np.int64),
-                }
+            yield records_of(
+                POSTING,
+                row=batch["row"].to_numpy()[text],
+                start=words.starts[first] - origins[text],
+                end=words.ends(last) - origins[text],
+                floating=np.arange(len(first)) >= len(line),
+                key=np.concatenate([line_key, run_key]),
             )
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per paragraph in ``hits``. Lines come with buckets and shingle sets, runs with surroundings."""
         for batch in sliced(batches, "text"):
-            hits, text = batch["hits"].flatten(), owners_of(batch["hits"].offsets.to_numpy())
-            hits = pa.Table.from_struct_array(hits).append_column("text", [text])
+            packed, offsets = flat_bytes(batch["hits"])
+            hits, text = packed.view(POSTING), owners_of(offsets // POSTING.itemsize)
+            places = {name: hits[name].copy() for name in ("start", "end", "floating")}
+            hits = pa.table(places | {"text": text, "bucket": hits["key"].astype(np.int64)})
             hits = hits.group_by(["text", "start", "end", "floating"], use_threads=False)
             hits = hits.aggregate([("bucket", "distinct")])
             words, (data, origins) = split_words(batch["text"]), flat_bytes(batch["text"])
@@ -240,25 +243,24 @@ class Paragraphs:
                 content["joined"] = (next_line < end) & (not floating)
                 yield from pa.table(place | content).to_batches()
 
-    def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per run that fits into one passage with a seed in ``hits``, on an open side of it."""
-        reach = self.passage_words - self.min_words
+    def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """One ``RUN`` per run that fits into one passage with a seed in ``hits``, on an open side of it."""
         for batch in sliced(batches, "text"):
             hits, text = batch["hits"].flatten(), owners_of(batch["hits"].offsets.to_numpy())
             words, origins = split_words(batch["text"]), flat_bytes(batch["text"])[1]
             start, before, after = (field.to_numpy(zero_copy_only=False) for field in hits.flatten())
             seed = words.starts.searchsorted(origins[text] + start)
-            low = np.maximum(seed - reach * before, words.bounds[text])
-            high = np.minimum(seed + reach * after, words.bounds[text + 1] - self.min_words)
-            first = np.unique(ranges(low, high - low + 1))
+            low = np.maximum(seed - self.reach * before, words.bounds[text])
+            high = np.minimum(seed + self.reach * after, words.bounds[text + 1] - self.min_words)
+            first = np.flatnonzero(np.bincount(ranges(low, high - low + 1)))
             text = np.searchsorted(words.bounds, first, "right") - 1
-            yield pa.record_batch(
-                {
-                    "rank": batch["rank"].take(text),
-                    "start": (words.starts[first] - origins[text]).astype(np.int32),
-                    "end": (words.ends(first + self.min_words - 1) - origins[text]).astype(np.int32),
-                    "digest": self._run_digests(words.hashes(), first),
-                }
+            yield records_of(
+                RUN,
+                row=batch["row"].to_numpy()[text],
+                turn=batch["turn"].to_numpy()[text],
+                start=words.starts[first] - origins[text],
+                end=words.ends(first + self.min_words - 1) - origins[text],
+                digest=flat_bytes(self._run_digests(words.hashes(), first))[0].view(np.uint64).reshape(-1, 2),
             )
 
     def trim(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
