@@ -30,10 +30,10 @@ def _rounded(scored: DataFrame) -> DataFrame:
     return with_columns(scored, {PROBABILITY: f"round({PROBABILITY}, {SCORE_DECIMALS})"})
 
 
-def metrics_by_segment(scored: DataFrame) -> DataFrame:
-    """All metrics of a scored table within each channel, identity tier, country and month."""
+def metrics_by_segment(scored: DataFrame, n_rows: int = 0) -> DataFrame:
+    """All metrics of a scored table, of about ``n_rows``, within each channel, identity tier, country and month."""
     segmented = by_dimension(_rounded(scored), SEGMENTS, [LABEL, PROBABILITY])
-    return evaluate(segmented, by=["dimension", "group_value"])
+    return evaluate(segmented, by=["dimension", "group_value"], n_rows=n_rows)
 
 
 def leaderboard(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:

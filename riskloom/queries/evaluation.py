@@ -51,8 +51,9 @@ def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's metrics on the history, by channel, identity tier, country and month."""
     (model,) = load_named(spark, open_folder(spark, data_dir).models, [DEPLOYED])
-    featured = with_full_features(read_history(spark, data_dir))
-    return backtest.metrics_by_segment(scoring.with_probability(featured, model, FULL_INPUTS))
+    payments = read_history(spark, data_dir)
+    scored = scoring.with_probability(with_full_features(payments), model, FULL_INPUTS)
+    return backtest.metrics_by_segment(scored, payments.count())
 
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import pytest
 
+from riskloom.ml import backtest
 from riskloom.operators import metrics
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import SORTED_ROWS_PER_TASK, local_frame
 
 SCHEMA = "fraud_probability double, is_fraud int"
 WITH_TIES = [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 0), (0.3, 1), (0.1, 0)]
@@ -52,3 +53,16 @@ def test_metrics_do_not_depend_on_the_shuffle_partitions(spark, session_settings
         {"spark.sql.shuffle.partitions": "20000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     )
     assert metrics.evaluate(scored).first() == pytest.approx(few, rel=1e-12)
+
+
+def tied_scores(spark):
+    return spark.range(0, 3000, numPartitions=3).selectExpr(
+        "string(id % 2) AS model_name", "id % 70 / 70 AS fraud_probability", "int(id % 9 = 0) AS is_fraud"
+    )
+
+
+def test_many_scores_are_ranked_in_more_tasks_with_the_same_counts(spark):
+    job = tied_scores(spark), metrics.PROBABILITY, ["model_name"]
+    sized = metrics.threshold_counts(*job, n_rows=16 * SORTED_ROWS_PER_TASK)
+    assert sized.rdd.getNumPartitions() == 16
+    assert sorted(sized.collect()) == sorted(metrics.threshold_counts(*job).collect())
