@@ -36,11 +36,11 @@ def metrics_by_segment(scored: DataFrame, n_rows: int = 0) -> DataFrame:
     return evaluate(segmented, by=["dimension", "group_value"], n_rows=n_rows)
 
 
-def leaderboard(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
-    """Rank models by average precision on their rows of ``scored``, even if they have none."""
+def leaderboard(scored: DataFrame, model_names: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Rank models by average precision on their rows of ``scored``, about ``n_rows`` in all, even if they have none."""
     entrants = local_frame(scored.sparkSession, [(name,) for name in model_names], "model_name string")
     board = select(
-        entrants.join(evaluate(_rounded(scored), by=["model_name"]), "model_name", "left"),
+        entrants.join(evaluate(_rounded(scored), by=["model_name"], n_rows=n_rows), "model_name", "left"),
         ["model_name"],
         n_rows="coalesce(n_rows, 0)",
         roc_auc="roc_auc",

@@ -59,9 +59,10 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable saved models, ranked by average precision on the validation period."""
     models, _ = load_usable(spark, open_folder(spark, data_dir).models)
-    featured = with_full_features(splits.with_time_split(read_history(spark, data_dir)))
-    scored = scoring.score_with_each(featured.where(splits.IS_VALIDATION), models, FULL_INPUTS)
-    return backtest.leaderboard(scored, [model.name for model in models])
+    payments = splits.with_time_split(read_history(spark, data_dir))
+    scored = scoring.score_with_each(with_full_features(payments).where(splits.IS_VALIDATION), models, FULL_INPUTS)
+    n_scores = len(models) * payments.where(splits.IS_VALIDATION).count()
+    return backtest.leaderboard(scored, [model.name for model in models], n_scores)
 
 
 def boosted_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,9 @@ def test_many_scores_are_ranked_in_more_tasks_with_the_same_counts(spark):
     sized = metrics.threshold_counts(*job, n_rows=16 * SORTED_ROWS_PER_TASK)
     assert sized.rdd.getNumPartitions() == 16
     assert sorted(sized.collect()) == sorted(metrics.threshold_counts(*job).collect())
+
+
+def test_a_leaderboard_of_many_scores_is_the_same(spark):
+    few, many = (backtest.leaderboard(tied_scores(spark), "012", n) for n in (0, 2 * SORTED_ROWS_PER_TASK))
+    for found, expected in zip(sorted(many.collect()), sorted(few.collect()), strict=True):
+        assert list(found) == [pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in expected]
