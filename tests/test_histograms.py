@@ -39,3 +39,20 @@ def test_the_number_of_tasks_changes_no_tree(spark, monkeypatch):
     monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 500)
     monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 500)
     np.testing.assert_equal(tuple(training.fit(learner).classifier.trees), tuple(few))
+
+
+def test_large_tasks_replay_few_trees_and_grow_the_same_ones(spark, monkeypatch):
+    rows = spark.range(2_000).selectExpr("id AS row_id", "sin(id) AS a", "int(hash(id) % 9 < sin(id)) AS is_fraud")
+    training, learner = TrainingSet.prepare(rows, ["a"]), Boosted(22, 2, 0.3, "none")
+    expected = training.fit(learner).classifier.trees
+    next_order, replayed = boosting._Model.next_order, []
+
+    def watched(model):
+        order = next_order(model)
+        replayed.append(len(order.complete.roots) if order.complete else 0)
+        return order
+
+    monkeypatch.setattr(boosting._Model, "next_order", watched)
+    monkeypatch.setattr(boosting, "MIN_CACHED_SCORES", 1_000)
+    np.testing.assert_equal(tuple(training.fit(learner).classifier.trees), tuple(expected))
+    assert max(replayed) == 3
