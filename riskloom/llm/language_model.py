@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ from riskloom.llm.words import split_words
 # The symbols for the end of a text and for any rare word. Frequent words follow them.
 END, RARE, FIRST_WORD = 0, 1, 2
 MIN_SYMBOL_COUNT = 3
-# Texts of up to this size in all form a block, which is sent the emissions of its words together.
+# Texts of up to about this size in all form a block, which is sent the emissions of its words together.
 BLOCK_BYTES = 48 << 20
 # The words of this much text share one hash table, when they are counted and when they are looked up.
 HASHING_BYTES = 32 << 20
@@ -76,7 +77,7 @@ def score_language(
             training = corpus.frame.where("NOT held_out").select(Corpus.bytes(text).alias("text"))
             counts = words.store(count_words(training, _tokens, HASHING_BYTES))
             unigrams = _unigrams(counts, symbol_words, max(broadcast_words, symbol_words))
-            encoded = words.store(_encoded(corpus, text, unigrams)).frame
+            encoded = _in_blocks(words.store(_encoded(corpus, text, unigrams)).frame)
             others = scratch.store(_join_others(encoded, counts, unigrams, words)).frame
             places = others.where("symbol IS NOT NULL").drop("count")
             encoded, tail = with_tail(encoded.drop("others"), places, len(unigrams.weights), scratch)
@@ -136,13 +137,24 @@ def _unigrams(counts: Stored, symbol_words: int, common_words: int) -> _Unigrams
 
 
 def _encoded(corpus: Corpus, text: str, unigrams: _Unigrams) -> DataFrame:
-    """The ``row``, ``held_out`` and ``block`` of every text, and what ``_encode`` makes of it."""
+    """The ``row``, ``held_out`` and ``n_bytes`` of every text, and what ``_encode`` makes of it."""
     context = corpus.frame.sparkSession.sparkContext
     shared = context.broadcast((unigrams.words, unigrams.log_counts, len(unigrams.weights) - FIRST_WORD))
     encode = text_udf(lambda texts: _encode(texts, *shared.value), _ENCODED, HASHING_BYTES)
-    block = text_udf(lambda _, rows: pa.repeat(rows[0], len(rows)), "long", BLOCK_BYTES)(Corpus.bytes(text), "row")
-    encoded = corpus.frame.select("row", "held_out", block.alias("block"), encode(Corpus.bytes(text)).alias("encoded"))
-    return encoded.select("row", "held_out", "block", "encoded.*")
+    n_bytes = F.length(Corpus.bytes(text)).alias("n_bytes")
+    encoded = corpus.frame.select("row", "held_out", n_bytes, encode(Corpus.bytes(text)).alias("encoded"))
+    return encoded.select("row", "held_out", "n_bytes", "encoded.*")
+
+
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """Replace ``n_bytes`` by a ``block``, with as few blocks for each core as hold the texts.
+
+    In every pass a block exchanges figures for each of its distinct words. So blocks are filled across
+    the input's partitions, which may be far smaller.
+    """
+    cores, n_bytes = texts.sparkSession.sparkContext.defaultParallelism, texts.agg(F.sum("n_bytes")).first()[0]
+    blocks = cores * math.ceil((n_bytes or 1) / (cores * BLOCK_BYTES))
+    return texts.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).drop("n_bytes")
 
 
 def _join_others(encoded: DataFrame, counts: Stored, unigrams: _Unigrams, scratch: Scratch) -> DataFrame:

@@ -136,6 +136,20 @@ def test_blocks_and_shards_change_no_score(spark, monkeypatch):
         assert found[3:] == pytest.approx(expected[3:])
 
 
+def test_small_partitions_share_blocks_so_that_a_word_is_sent_to_few(spark, monkeypatch):
+    cores, asked = spark.sparkContext.defaultParallelism, Counter()
+
+    def watched(*arguments):
+        sequences, tail = symbol_tail.with_tail(*arguments)
+        asked.update(symbol for row in tail.wanted.collect() for symbol in np.frombuffer(row.numbers, np.int64))
+        return sequences, tail
+
+    monkeypatch.setattr(language_model, "with_tail", watched)
+    docs = documents(spark, ["the same words"] * 10 * cores).repartition(2 * cores)
+    score_language(docs, iterations=0, symbol_words=0)
+    assert len(asked) == 3 and max(asked.values()) <= cores
+
+
 def test_a_block_asks_for_a_symbol_once_however_often_it_occurs(spark):
     sequences = spark.createDataFrame(pa.table({"block": [0], "row": [0], "symbols": packed([[1] * 900])}))
     places = spark.range(900).selectExpr("0L AS block", "0L AS row", "int(id) AS position", "7 + id % 3 AS symbol")
