@@ -103,3 +103,13 @@ def test_more_payments_make_more_window_tasks_and_not_larger_ones(spark, session
     result = as_pandas(featured.selectExpr("txn_count_24h", "spark_partition_id() AS task"))
     assert result.task.value_counts().max() < 140_000
     assert result.txn_count_24h.value_counts().to_dict() == dict.fromkeys(range(1, 7), 50_000)
+
+
+def test_wider_payments_make_more_window_tasks_and_not_larger_ones(spark, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "1"})
+    notes = [f"string(id) AS note{n}" for n in range(40)]
+    payments = spark.range(60_000).selectExpr("id AS customer_id", "timestamp_micros(id) AS txn_timestamp", *notes)
+    featured = with_trailing(payments, "customer_id", BEHAVIOUR[:1])
+    result = as_pandas(featured.selectExpr("txn_count_24h", "spark_partition_id() AS task"))
+    assert result.task.value_counts().max() < 30_000
+    assert result.txn_count_24h.value_counts().to_dict() == {1: 60_000}
