@@ -1,9 +1,12 @@
 """Learned fills leave known values alone, stay in range and beat the median."""
 
+import time
+
 import pandas as pd
 import pytest
 
 from riskloom.columns import CATEGORIES, MEASURES
+from riskloom.ml import imputation, matrix
 from riskloom.ml.imputation import ForestImputer, ForestSize
 from riskloom.operators.frames import local_frame
 from riskloom.queries import features
@@ -75,3 +78,19 @@ def test_a_column_known_only_once_and_a_category_with_many_levels(spark):
     filled = as_pandas(imputer.transform(df))
     assert set(filled.rare) == {7}
     assert filled.wide.str.startswith("level ").all()
+
+
+def test_forests_whose_rows_fill_the_cache_take_turns(spark, monkeypatch):
+    running, together = set(), []
+
+    def grow(rows, predictors, target, *sizes):
+        running.add(target)
+        time.sleep(0.5)
+        together.append(len(running))
+        running.remove(target)
+
+    monkeypatch.setattr(imputation, "_grow", grow)
+    monkeypatch.setattr(matrix, "MAX_ROWS_PER_TASK", 5)
+    rows = spark.range(10 * spark.sparkContext.defaultParallelism).selectExpr("id AS row_id", "sin(id) a", "cos(id) b")
+    assert set(ForestImputer.fit(rows, ["a", "b"], ["a", "b"], []).forests) == {"a", "b"}
+    assert together == [1, 1]
