@@ -1,5 +1,7 @@
 """The work of a boosting task, against adding up row by row."""
 
+import gc
+
 import numpy as np
 import pytest
 
@@ -56,3 +58,15 @@ def test_large_tasks_replay_few_trees_and_grow_the_same_ones(spark, monkeypatch)
     monkeypatch.setattr(boosting, "MIN_CACHED_SCORES", 1_000)
     np.testing.assert_equal(tuple(training.fit(learner).classifier.trees), tuple(expected))
     assert max(replayed) == 3
+
+
+def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(spark, monkeypatch):
+    def watched(*arguments):
+        if len(gc.get_objects()) > 10_000:
+            raise AssertionError("The worker's libraries are still searched.")
+        return slope_sums(*arguments)
+
+    slope_sums = boosting.slope_sums
+    monkeypatch.setattr(boosting, "slope_sums", watched)
+    rows = spark.range(200).selectExpr("id AS row_id", "sin(id) AS a", "int(hash(id) % 9 < sin(id)) AS is_fraud")
+    assert len(TrainingSet.prepare(rows, ["a"]).fit(Boosted(2, 2, 0.3, "none")).classifier.trees.roots) == 2
