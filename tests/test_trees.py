@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 from riskloom.ml.fitting import Part, fit_all
 from riskloom.ml.imputation import ForestImputer, ForestSize
-from riskloom.ml.learners import Boosted, Forest
+from riskloom.ml.learners import DEEPEST, WEIGHT, Boosted, Forest
 from riskloom.ml.training import TrainingSet, tune
 from riskloom.operators import scoring, splits
 from riskloom.sources.saved_models import SavedModel
@@ -147,3 +147,12 @@ def test_seeded_fits_do_not_depend_on_the_cores_or_on_how_rows_are_stored(spark,
         return TrainingSet.prepare(rows, ["a", "b"]).fit(Forest(2, 3)).score(filled)
 
     assert_same_rows(fitted(4), fitted(8))
+
+
+def test_deep_forests_are_not_sent_to_their_tasks_and_grow_the_same_trees(training):
+    rows = training.inputs.with_vector(training.rows).selectExpr("*", f"1D AS {WEIGHT}")
+    deep = Forest(3, DEEPEST, 2).estimator(900)
+    assert deep.getCacheNodeIds() and not Forest().estimator(900).getCacheNodeIds()
+    cached, sent = deep.fit(rows), deep.fit(rows, {deep.cacheNodeIds: False})
+    assert max(tree.depth for tree in cached.trees) > 10
+    assert cached.toDebugString.splitlines()[1:] == sent.toDebugString.splitlines()[1:]
